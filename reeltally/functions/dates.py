@@ -1,15 +1,16 @@
 """Purchase dates, month labels and calendar periods.
 
-Instants are zoneless timestamps in UTC, so no result depends on the session's time zone.
+Instants are whole seconds since 1970 in UTC, so no result depends on the session's time zone.
 """
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reeltally.functions.numbers import parse_number
-from reeltally.functions.text import strip
+from reeltally.functions.text import matched_text
 
 WEEKLY = "WEEKLY"
 MONTHLY = "MONTHLY"
@@ -20,56 +21,49 @@ EPOCH_SECONDS_ABOVE = 10**9
 EPOCH_MILLISECONDS_ABOVE = 10**12
 
 # Instants outside this range are typing errors.
-FIRST_INSTANT = "1678-01-01 00:00:00"
-LAST_INSTANT = "2262-04-11 23:59:59"
-_LAST_EPOCH_SECOND = 9_223_372_799
-
-_ISO = (
-    r"\A(\d{4}-\d\d-\d\d)"
-    r"(?:([T ]\d\d:\d\d)(?:(:\d\d)(?:\.\d+)?)?(?:Z|([+-](?:[01]\d|2[0-3]):[0-5]\d))?)?\z"
-)
+FIRST_INSTANT = int(datetime(1678, 1, 1, tzinfo=UTC).timestamp())
+LAST_INSTANT = int(datetime(2262, 4, 11, 23, 59, 59, tzinfo=UTC).timestamp())
+
+SECONDS_PER_DAY = 86_400
+
+_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
+_ISO = rf"\A(\d{{4}}-\d\d-\d\d)(?:([T ]\d\d:\d\d)(?:(:\d\d)(?:\.\d+)?)?(?:Z|{_OFFSET})?)?\z"
 _DAY_FIRST = r"\A(\d\d?)([/.-])(\d\d?)\2(\d{4})( \d\d?:\d\d(?::\d\d)?)?\z"
 _MONTH_LABEL = r"\A(?:T|Tháng )([1-9]|1[0-2])/([1-9]\d{3})\z"
 
 
-def _timestamp(text: str) -> Column:
-    return F.lit(text).cast("timestamp_ntz")
+def instant_of(utc_time: Column) -> Column:
+    """Turn a timestamp without a zone, which stands for UTC, into an instant."""
+    return (utc_time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint")
 
 
-def parse_epoch(text: Column | str) -> Column:
-    """Read epoch seconds or milliseconds as an instant, to the second. Else null."""
-    number = parse_number(text)
+def parse_epoch(number: Column) -> Column:
+    """Take a number as epoch seconds or milliseconds. Null if it is plausible as neither."""
     seconds = F.when(number > EPOCH_MILLISECONDS_ABOVE, number / 1000).otherwise(number)
-    in_range = (number > EPOCH_SECONDS_ABOVE) & (seconds < _LAST_EPOCH_SECOND + 1)
-    return F.when(in_range, F.timestamp_add("SECOND", F.floor(seconds), _timestamp("1970-01-01")))
-
+    return F.when((number > EPOCH_SECONDS_ABOVE) & (seconds < LAST_INSTANT + 1), F.floor(seconds))
 
-def parse_text_date(text: Column | str) -> Column:
-    """Read an ISO or day-first date, with an optional time, as an instant. No zone means UTC."""
-    typed = strip(text)
-    wall_clock = F.regexp_replace(typed, _ISO, "$1$2$3").try_cast("timestamp_ntz")
-    offset = F.coalesce(F.nullif(F.regexp_extract(typed, _ISO, 4), F.lit("")), F.lit("+00:00"))
-    iso = wall_clock - offset.cast("interval hour to minute")
-    day_first = F.regexp_replace(typed, _DAY_FIRST, "$4-$3-$1$5").try_cast("timestamp_ntz")
-    return F.when(typed.rlike(_ISO), iso).when(typed.rlike(_DAY_FIRST), day_first)
 
+def parse_text_date(text: Column) -> Column:
+    """Read a stripped ISO or day-first date, with an optional time, as an instant.
 
-def parse_instant(text: Column | str) -> Column:
-    """Read a purchase time in any of the accepted formats. Each row is read on its own."""
-    return F.coalesce(parse_epoch(text), parse_text_date(text))
+    No zone means UTC, and no time midnight. Each row is read on its own.
+    """
+    iso = F.when(text.rlike(_ISO), F.regexp_replace(text, _ISO, "$1$2$3"))
+    either = iso.when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$4-$3-$1$5"))
+    offset = matched_text(F.substring(text, -6, 6), _OFFSET).cast("interval hour to minute")
+    return instant_of(either.try_cast("timestamp_ntz")) - 60 * F.zeroifnull(offset.cast("bigint"))
 
 
 def to_business_date(instant: Column, time_zone: str) -> Column:
     """Return an instant's calendar date in a zone, or null if the instant is implausible."""
-    plausible = instant.between(_timestamp(FIRST_INSTANT), _timestamp(LAST_INSTANT))
-    local = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), instant)
-    return F.when(plausible, local.cast("date"))
+    plausible = F.when(instant.between(FIRST_INSTANT, LAST_INSTANT), instant)
+    local = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(plausible), time_zone))
+    return F.date_from_unix_date(F.floor(local / SECONDS_PER_DAY).cast("int"))
 
 
 def parse_iso_day(text: Column | str) -> Column:
     """Read a real day written yyyy-MM-dd. Nothing else is guessed at."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), trimmed.try_cast("date"))
+    return matched_text(F.trim(text), r"(?!0000)\d{4}-\d\d-\d\d").try_cast("date")
 
 
 def week_start(day: Column | str) -> Column:

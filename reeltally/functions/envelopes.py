@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.text import empty_to_null
 
-CELLS = "array<struct<header: string, text: string>>"
+CELLS = "map<string, string>"
 
 # A Unicode noncharacter, which the standard reserves for marks like this one.
 _MARK = "\ufdd0"
@@ -53,8 +53,7 @@ def _objects(region: Column, members: Column) -> Column:
     )
 
 
-def regional_items(marked_envelope: Column) -> Column:
-    """List ``(region, item)`` where ``sources`` is an object of arrays. Null where it is not."""
+def _regional_items(marked_envelope: Column) -> Column:
     sources = F.from_json(marked_envelope, "sources map<string, string>")["sources"]
     regions = F.filter(F.map_entries(sources), lambda entry: entry["value"].startswith("["))
     return F.flatten(
@@ -65,12 +64,19 @@ def regional_items(marked_envelope: Column) -> Column:
     )
 
 
-def flat_items(marked_envelope: Column) -> Column:
-    """List ``(null, item)`` where ``sources`` is itself an array. Null where it is not."""
+def _flat_items(marked_envelope: Column) -> Column:
     sources = F.from_json(marked_envelope, "sources array<string>")["sources"]
     return _objects(F.lit(None).cast("string"), sources)
 
 
+def items(marked_envelope: Column) -> Column:
+    """List ``(region, item)`` for the objects under ``sources``, each item as compact JSON.
+
+    ``sources`` is an object whose arrays are regions, or itself one array without a region.
+    """
+    return F.coalesce(_regional_items(marked_envelope), _flat_items(marked_envelope))
+
+
 def _record_id(item: Column, known: Column) -> Column:
     primary = known["record_id"]
 
@@ -84,28 +90,25 @@ def _record_id(item: Column, known: Column) -> Column:
     return F.when((primary != "") & ~placeholder, primary).otherwise(empty_to_null(known["id"]))
 
 
-def item_records(items: Column) -> Column:
-    """Turn ``(region, item)`` pairs into ``(region, record_id, cells, broken)`` records.
+def item_records(page_items: Column) -> Column:
+    """Turn ``(region, item)`` pairs into ``(region, record_id, cells)`` records.
 
-    The cells are those under ``fields``, else the item's own entries. A record is broken if it has
-    ``fields`` that is not an object.
+    The cells are those under ``fields``, else the item's own entries. They are null where
+    ``fields`` is not an object.
     """
 
     def with_known_keys(entry: Column) -> Column:
-        schema = "record_id string, id string, fields map<string, string>"
+        schema = f"record_id string, id string, fields {CELLS}"
         return entry.withField("known", F.from_json(entry["item"], schema))
 
-    def with_own_entries(entry: Column) -> Column:
-        own = F.from_json(entry["item"], "map<string, string>")
-        return entry.withField("own", F.when(entry["known"]["fields"].isNull(), own))
-
     def record(entry: Column) -> Column:
-        cells = F.coalesce(entry["known"]["fields"], entry["own"])
+        item, known = entry["item"], entry["known"]
+        entries = F.from_json(item, CELLS)
+        own_cells = F.when(~F.map_contains_key(entries, "fields"), entries)
         return F.struct(
             entry["region"].alias("region"),
-            _record_id(entry["item"], entry["known"]).alias("record_id"),
-            F.map_entries(cells).cast(CELLS).alias("cells"),
-            F.map_contains_key(entry["own"], "fields").eqNullSafe(True).alias("broken"),
+            _record_id(item, known).alias("record_id"),
+            F.coalesce(known["fields"], own_cells).alias("cells"),
         )
 
-    return F.transform(F.transform(F.transform(items, with_known_keys), with_own_entries), record)
+    return F.transform(F.transform(page_items, with_known_keys), record)

@@ -10,12 +10,12 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reeltally.functions.text import strip
+from reeltally.functions.text import matched_text, strip
 
 MONEY = "decimal(38,6)"
 
-_DECIMAL = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
-_INTEGER = r"\A[+-]?\d++\z"
+_DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
+_INTEGER = r"[+-]?\d++"
 
 
 def is_finite(number: Column) -> Column:
@@ -25,9 +25,9 @@ def is_finite(number: Column) -> Column:
 
 def parse_number(text: Column | str) -> Column:
     """Read a finite decimal as a double. Separators, units and other text give null."""
-    stripped = strip(text)
-    number = stripped.try_cast("double")
-    return F.when(stripped.rlike(_DECIMAL) & is_finite(number), number)
+    number = matched_text(strip(text), _DECIMAL).cast("double")
+    # The remainder is the number itself, unless that has overflowed to infinity.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def coerce_amount(text: Column | str) -> Column:
@@ -42,14 +42,12 @@ def count_devices(boxes: Column | str, routers: Column | str) -> Column:
 
 def parse_money(text: Column | str) -> Column:
     """Read a decimal to six places, rounding half up. Null if unreadable or too large."""
-    trimmed = F.trim(text)
+    number = matched_text(F.trim(text), _DECIMAL)
     # Rescaling a decimal such as 1e-999999999 would exhaust the executor's memory.
-    vanishes = F.abs(trimmed.try_cast("double")) < 1e-7
-    amount = F.when(vanishes, F.lit(0).cast(MONEY)).otherwise(trimmed.try_cast(MONEY))
-    return F.when(trimmed.rlike(_DECIMAL), amount)
+    vanishes = F.abs(number.cast("double")) < 1e-7
+    return F.when(vanishes, F.lit(0).cast(MONEY)).otherwise(number.try_cast(MONEY))
 
 
 def parse_count(text: Column | str) -> Column:
     """Read ASCII digits with an optional sign as a 64-bit count. Nothing else is guessed at."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_INTEGER), trimmed.try_cast("bigint"))
+    return matched_text(F.trim(text), _INTEGER).try_cast("bigint")

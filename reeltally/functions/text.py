@@ -14,6 +14,11 @@ WHITE_SPACE = (
 )
 
 
+def as_column(column: Column | str) -> Column:
+    """Accept a column or its name."""
+    return F.col(column) if isinstance(column, str) else column
+
+
 def strip(text: Column | str) -> Column:
     """Remove outer white space of any kind. ``trim`` removes only plain spaces."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -31,7 +36,12 @@ def null_to_empty(text: Column | str) -> Column:
 
 def empty_to_null(text: Column | str) -> Column:
     """Replace the empty string by null."""
-    return F.nullif(text, F.lit(""))
+    return F.when(F.octet_length(text) > 0, as_column(text))
+
+
+def matched_text(text: Column | str, pattern: str) -> Column:
+    """Return the text if all of it fits a regular expression, else null."""
+    return F.get(F.regexp_extract_all(text, F.lit(rf"\A(?:{pattern})\z"), 0), 0)
 
 
 def matches_pattern(text: Column, pattern: str) -> Column:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import each_period, shorten_month_label
@@ -12,15 +12,27 @@ from reeltally.functions.metrics import engagement_gain
 from reeltally.schemas import GAINS, TOTALS
 
 EDITOR_DAY = ("log_date", "channel_key", "editor_name")
+ENGAGEMENT_TOTALS = (*TOTALS, "total_engagement", "new_videos")
 
 
-def agg_daily_engagement(deltas: DataFrame) -> DataFrame:
-    """Sum the gains per day, channel and editor, and count the videos seen on their publish day."""
+def sum_by(rows: DataFrame, group: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Sum columns per group, under their own names."""
+    return rows.groupBy(*group).agg(*[F.sum(name).alias(name) for name in measures])
+
+
+def count_new_videos() -> Column:
+    """Aggregate snapshots into ``new_videos``: the distinct videos seen on their publish day."""
     new_video = F.when(F.col("log_date") == F.col("published_date"), F.col("video_id"))
+    return F.count_distinct(new_video).alias("new_videos")
+
+
+def agg_daily_engagement(deltas: DataFrame, *further: Column) -> DataFrame:
+    """Sum the gains, and count the new videos, per day, channel and editor."""
     return deltas.groupBy(*EDITOR_DAY).agg(
         *[F.sum(gain).alias(total) for gain, total in zip(GAINS, TOTALS)],
         F.sum(engagement_gain()).alias("total_engagement"),
-        F.count_distinct(new_video).alias("new_videos"),
+        count_new_videos(),
+        *further,
     )
 
 

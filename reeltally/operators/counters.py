@@ -54,18 +54,15 @@ def latest_look_first() -> Sequence[Column]:
     return [F.desc_nulls_last(name) for name in ("loaded_at", *TIE_BREAKERS)]
 
 
-def one_per_video_day(looks: DataFrame, by_video: bool = False) -> DataFrame:
+def one_per_video_day(looks: DataFrame) -> DataFrame:
     """Keep the latest look per video and day, dropping rows that lack either.
 
-    With ``by_video`` the result is partitioned by video, so that windows over a video's days need
-    no second shuffle. Oversized videos are thinned out before they are brought together.
+    The result is partitioned by video, so that windows over a video's days need no second shuffle.
+    Oversized videos are thinned out to one row a day before they are brought together.
     """
-    looks = looks.dropna(subset=VIDEO_DAY)
-    order = latest_look_first()
-    if by_video:
-        is_hot = find_hot_groups(looks, "video_id")
-        if is_hot is not None:
-            thinned = keep_first(looks.filter(is_hot), VIDEO_DAY, order)
-            looks = looks.filter(~is_hot).unionByName(thinned)
-        looks = looks.repartition("video_id")
-    return keep_first(looks, VIDEO_DAY, order)
+    looks, order = looks.dropna(subset=VIDEO_DAY), latest_look_first()
+    is_hot = find_hot_groups(looks, "video_id")
+    if is_hot is not None:
+        thinned = keep_first(looks.filter(is_hot), VIDEO_DAY, order)
+        looks = looks.filter(~is_hot).unionByName(thinned)
+    return keep_first(looks.repartition("video_id"), VIDEO_DAY, order)

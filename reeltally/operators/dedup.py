@@ -34,7 +34,7 @@ def _without_id(*columns: str) -> Column:
 def dedup_within_feed(records: DataFrame) -> DataFrame:
     """Keep the first record per snapshot, feed and id, and every record without an id."""
     position = ("response_id", "item_no")
-    same_record = ["snapshot_id", "feed_pos", "record_id", _without_id(*position)]
+    same_record = ["record_id", "snapshot_id", "feed_pos", _without_id(*position)]
     return keep_first(records, same_record, position)
 
 
@@ -43,22 +43,20 @@ def dedup_id_or_row(orders: DataFrame, compared: Sequence[str]) -> DataFrame:
 
     Orders without an id are the same order if they are equal in all ``compared`` columns.
     """
-    return keep_first(orders, ["snapshot_id", "record_id", _without_id(*compared)], ARRIVAL)
+    return keep_first(orders, ["record_id", "snapshot_id", _without_id(*compared)], ARRIVAL)
 
 
 def comparable_cells(cells: Column, ignored_headers: Sequence[str] = ()) -> Column:
-    """Put cells in a form that ignores their order and takes an absent cell as null."""
-    filled = F.filter(
-        cells, lambda cell: cell["text"].isNotNull() & ~cell["header"].isin(list(ignored_headers))
+    """List a map of cells in a form that ignores their order and takes an absent cell as null."""
+    filled = F.map_filter(
+        cells, lambda header, text: text.isNotNull() & ~header.isin(list(ignored_headers))
     )
-    return F.sort_array(filled)
+    return F.sort_array(F.map_entries(filled))
 
 
 def dedup_exact_rows(records: DataFrame) -> DataFrame:
-    """Give one row per set of equal ``cells``, at the position of its earliest copy."""
-    position = ("response_id", "item_no")
-    comparable = records.select(*position, comparable_cells(F.col("cells")).alias("cells"))
-    return keep_first(comparable, ["cells"], position)
+    """Keep the earliest of each set of records with equal ``cells``."""
+    return keep_first(records, [comparable_cells(F.col("cells"))], ["response_id", "item_no"])
 
 
 def distinct_projection(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ renamed, matched and ranked once per layout, and each record only picks cells by
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reeltally.config import DEFAULTS, Settings
 from reeltally.functions.text import lookup
-from reeltally.schemas import ARRIVAL
+from reeltally.operators.joins import join_null_safe
 from reeltally.session import materialize
 
 Renames = Mapping[int, Mapping[str, str]]
@@ -21,12 +22,6 @@ Renames = Mapping[int, Mapping[str, str]]
 _LAYOUT = ["snapshot_id", "feed_pos", "headers"]
 
 
-def cell_text(cells: Column, header: str) -> Column:
-    """Return the text under an exact header, or null if the record has no such cell."""
-    position = F.array_position(cells["header"], header).cast("int")
-    return F.get(cells["text"], position - 1)
-
-
 def _renamed(header: Column, renames: Renames) -> Column:
     in_feed = [
         F.when(F.col("feed_pos") == position, lookup(header, pairs))
@@ -44,10 +39,8 @@ def holds_field(header: Column, field: str, settings: Settings) -> Column:
     """Tell whether a header holds an order field, judging by the words in it."""
 
     def mentions(words: Sequence[str]) -> Column:
-        found = F.lit(False)
-        for word in words:
-            found |= F.lower(header).contains(word.lower())
-        return found
+        any_word = "|".join(re.escape(word.lower()) for word in words)
+        return F.lower(header).rlike(any_word) if words else F.lit(False)
 
     wanted, excluded = settings.field_keywords[field], settings.field_exclusions.get(field)
     return mentions(wanted) & ~mentions(excluded) if excluded else mentions(wanted)
@@ -57,31 +50,32 @@ def has_field(field: str, settings: Settings) -> Column:
     """Tell whether a record has any text for an order field, which needs no header ranking."""
 
     def serves(cell: Column) -> Column:
-        header = _renamed(cell["header"], settings.header_renames)
-        return (cell["text"] != "") & holds_field(header, field, settings)
+        header = _renamed(cell["key"], settings.header_renames)
+        return (cell["value"] != "") & holds_field(header, field, settings)
 
-    return F.exists("cells", serves)
+    return F.exists(F.map_entries("cells"), serves)
 
 
 def _cell_choices(records: DataFrame, settings: Settings) -> DataFrame:
     """List, per layout and field, the positions of the cells that may hold it, best first."""
-    layouts = records.groupBy(*_LAYOUT).agg(F.min(F.struct(*ARRIVAL)).alias("first_record"))
+    # As one number, a record's position can be aggregated by hashing; a struct would need a sort.
+    position = F.col("response_id").cast("decimal(19,0)") * 2**31 + F.col("item_no")
+    layouts = records.groupBy(*_LAYOUT).agg(F.min(position).alias("first_record"))
     cells = rename_feed_fields(
         layouts.select("*", F.posexplode_outer("headers").alias("cell_no", "header")),
         settings.header_renames,
     )
     ranks = cells.groupBy("snapshot_id", "header").agg(
-        F.min(F.struct("first_record", "cell_no")).alias("rank")
+        F.min(F.struct("feed_pos", "first_record", "cell_no")).alias("rank")
     )
-    choices = [
-        F.sort_array(
-            F.collect_list(
-                F.when(holds_field(F.col("header"), field, settings), F.struct("rank", "cell_no"))
-            )
-        )["cell_no"].alias(field)
-        for field in settings.field_keywords
-    ]
-    return cells.join(ranks, ["snapshot_id", "header"], "left").groupBy(*_LAYOUT).agg(*choices)
+    header, candidate = F.col("header"), F.struct("rank", "cell_no")
+
+    def best_first(field: str) -> Column:
+        candidates = F.collect_list(F.when(holds_field(header, field, settings), candidate))
+        return F.sort_array(candidates)["cell_no"].alias(field)
+
+    ranked = join_null_safe(cells, ranks, ["snapshot_id", "header"])
+    return ranked.groupBy(*_LAYOUT).agg(*[best_first(field) for field in settings.field_keywords])
 
 
 def coalesce_by_keyword(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -91,16 +85,16 @@ def coalesce_by_keyword(records: DataFrame, settings: Settings = DEFAULTS) -> Da
     field's keywords. Headers rank by their first appearance in the snapshot. ``records`` is read
     twice. The choices are stored, so Spark knows their size and need not shuffle the records.
     """
-    cells = F.col("cells")
-    split = records.withColumns({"headers": cells["header"], "texts": cells["text"]}).drop("cells")
+    parts = {"headers": F.map_keys("cells"), "texts": F.map_values("cells")}
+    split = records.withColumns(parts).drop("cells")
 
     def first_filled(positions: str) -> Column:
-        texts = F.transform(positions, lambda position: F.get("texts", position))
-        return F.get(F.filter(texts, lambda text: text != ""), 0)
+        texts = f"transform({positions}, cell_no -> texts[cell_no])"
+        return F.expr(f"get(filter({texts}, text -> text != ''), 0)")
 
     choices = materialize(_cell_choices(split, settings), "cell-choices")
     return (
         split.join(choices, _LAYOUT, "left")
         .withColumns({field: first_filled(field) for field in settings.field_keywords})
-        .drop("headers", "texts")
+        .drop(*parts)
     )

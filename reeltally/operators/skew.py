@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.text import as_column
+
 # The session setting for the number of rows above which a group is split over several tasks.
 HOT_GROUP_SETTING = "spark.reeltally.hotGroupRows"
 HOT_GROUP_ROWS = 20_000
@@ -43,7 +45,7 @@ def find_hot_groups(rows: DataFrame, key: str) -> Column | None:
 
 def magnitude_band(number: Column | str) -> Column:
     """Number narrow bands of values in rising order, to cut a sorted group into stretches."""
-    value = (F.col(number) if isinstance(number, str) else number).cast("double")
+    value = as_column(number).cast("double")
     return F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * _BANDS_PER_DOUBLING)
 
 

@@ -31,9 +31,9 @@ def calendar_days(group: str, first: int, last: int) -> WindowSpec:
     return Window.partitionBy(group).orderBy(F.unix_date("log_date")).rangeBetween(first, last)
 
 
-def in_month_before(value: str, group: str) -> Column:
+def in_month_before(value: str, *group: str) -> Column:
     """Return a group's value one calendar month before ``month_start``, null without a row."""
-    by_month = Window.partitionBy(group).orderBy("month_start")
+    by_month = Window.partitionBy(*group).orderBy("month_start")
     adjacent = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
     return F.when(adjacent, F.lag(value).over(by_month))
 

@@ -21,7 +21,8 @@ CHANNEL_DAY = ["channel_key", "log_date"]
 
 def channel_days(deltas: DataFrame, sales: DataFrame) -> DataFrame:
     """Give the ``views`` and ``revenue`` of each channel and day that has snapshots or sales."""
-    gains, orders = deltas.select(*CHANNEL_DAY, "daily_views"), sales.select(*CHANNEL_DAY, "revenue")
+    gains = deltas.select(*CHANNEL_DAY, "daily_views")
+    orders = sales.select(*CHANNEL_DAY, "revenue")
     return (
         union_all([gains, orders])
         .dropna(subset=CHANNEL_DAY)

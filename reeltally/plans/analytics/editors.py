@@ -39,7 +39,7 @@ def leaderboard(deltas: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def quota_streaks(posts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Put the weekly quota on a full calendar, so silent weeks fail, and count runs of one status."""
+    """Put the weekly quota on a full calendar, so that silent weeks fail, and count streaks."""
     pair = ["channel_key", "editor_name"]
     by_week = Window.partitionBy(*pair).orderBy("week_start")
     days_to_next = F.datediff(F.lead("week_start").over(by_week), "week_start")

@@ -29,12 +29,13 @@ def _sales_and_targets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 def video_gains_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each video an unbroken daily series, spreading gains over the days that were missed."""
-    return videos.gap_filled_gains(Models.from_folder(spark, data_dir).series_by_video)
+    return videos.gap_filled_gains(Models.from_folder(spark, data_dir).series)
 
 
 def top_videos_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each channel's three most viral videos of every week."""
-    return videos.top_videos_weekly(Models.from_folder(spark, data_dir).deltas)
+    models = Models.from_folder(spark, data_dir)
+    return videos.top_videos_weekly(models.deltas, settings=models.settings)
 
 
 def video_cohort_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,17 +45,19 @@ def video_cohort_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def viral_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect days on which a video suddenly takes off against its own recent pace."""
-    return videos.viral_spikes(Models.from_folder(spark, data_dir).series_by_video)
+    return videos.viral_spikes(Models.from_folder(spark, data_dir).series)
 
 
 def editor_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank editors each month by viral score across all their channels."""
-    return editors.leaderboard(Models.from_folder(spark, data_dir).deltas)
+    models = Models.from_folder(spark, data_dir)
+    return editors.leaderboard(models.deltas, models.settings)
 
 
 def posting_quota_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the weekly quota with silent weeks failing too, and runs of passes and failures."""
-    return editors.quota_streaks(Models.from_folder(spark, data_dir).posts)
+    models = Models.from_folder(spark, data_dir)
+    return editors.quota_streaks(models.posts, models.settings)
 
 
 def follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +74,7 @@ def channel_rolling_performance(spark: SparkSession, data_dir: str) -> DataFrame
 def channel_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give management one line per channel and month: reach, posts, revenue and growth."""
     models = Models.from_folder(spark, data_dir)
-    return channels.monthly_scorecard(models.deltas, models.posts, models.sales)
+    return channels.monthly_scorecard(models.deltas, models.posts, models.sales, models.settings)
 
 
 def views_revenue_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: stored_orders
 SELECT
-    grouping(month_start, platform, product_type)::INT AS level, month_start, platform, product_type,
+    grouping(month_start, platform, product_type)::INT AS level,
+    month_start, platform, product_type,
     coalesce(sum(revenue), 0) AS revenue,
     coalesce(sum(order_count), 0)::BIGINT AS orders,
     coalesce(sum(device_count), 0)::BIGINT AS devices,

@@ -4,7 +4,8 @@ FROM (
     SELECT
         sold.channel_key, video_id,
         coalesce(revenue, 0) * coalesce(
-            sum(daily_views) / sum(sum(daily_views)) OVER (PARTITION BY sold.channel_key, sold.log_date),
+            sum(daily_views)
+                / sum(sum(daily_views)) OVER (PARTITION BY sold.channel_key, sold.log_date),
             1
         ) AS credit
     FROM daily_channel_revenue sold

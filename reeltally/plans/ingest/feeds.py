@@ -57,12 +57,14 @@ class OrderFeeds:
     settings: Settings = DEFAULTS
 
     @classmethod
-    def from_folder(
-        cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS
-    ) -> OrderFeeds:
-        """Open ``feed_runs``, ``feed_responses`` and ``channel_rules`` in a folder of tables."""
-        tables = SourceTables(spark, folder)
-        return cls(tables.read("feed_runs"), tables.responses(), tables.rules, settings)
+    def of(cls, tables: SourceTables) -> OrderFeeds:
+        """Open the source tables ``feed_runs``, ``feed_responses`` and ``channel_rules``."""
+        return cls(tables.read("feed_runs"), tables.responses(), tables.rules, tables.settings)
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> OrderFeeds:
+        """Open those tables in a folder."""
+        return cls.of(SourceTables(spark, folder))
 
     def where(self, condition: Column) -> OrderFeeds:
         """Narrow runs and responses by a condition on ``snapshot_id``, which reaches the scan."""

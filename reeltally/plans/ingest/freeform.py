@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reeltally.config import DEFAULTS, Settings
 from reeltally.functions import dates, freeform_dates
 from reeltally.functions.text import null_to_empty, strip
+from reeltally.plans.ingest.orders import with_purchase_instant
 
 
 def parse_freeform_dates(resolved: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -17,10 +18,9 @@ def parse_freeform_dates(resolved: DataFrame, settings: Settings = DEFAULTS) ->
     for the further patterns. Text that fits no style is ``unreadable``, and blank text ``missing``.
     As in the ingest, a time without a zone is UTC.
     """
-    standard, words, reading = F.col("_standard"), F.col("_words"), F.col("_reading")
-    recovered = F.timestamp_add(
-        "SECOND", freeform_dates.time_of_day("date_text"), reading["day"].cast("timestamp_ntz")
-    )
+    standard, words, reading = F.col("instant"), F.col("_words"), F.col("_reading")
+    midnight = F.unix_date(reading["day"]).cast("bigint") * dates.SECONDS_PER_DAY
+    recovered = midnight + freeform_dates.time_of_day("date_text")
     style = (
         F.when(strip(null_to_empty("date_text")) == "", "missing")
         .when(F.col("log_date").isNull(), "unreadable")
@@ -28,11 +28,11 @@ def parse_freeform_dates(resolved: DataFrame, settings: Settings = DEFAULTS) ->
     )
     found = F.when(words.isNotNull(), freeform_dates.read_day("date_text", words))
     return (
-        resolved.withColumn("_standard", dates.parse_instant("date_text"))
+        with_purchase_instant(resolved)
         .withColumn("_words", F.when(standard.isNull(), freeform_dates.date_words("date_text")))
         .withColumn("_reading", found)
-        .withColumn("_instant", F.when(reading.isNull(), standard).otherwise(recovered))
-        .withColumn("log_date", dates.to_business_date(F.col("_instant"), settings.time_zone))
+        .withColumn("instant", F.when(reading.isNull(), standard).otherwise(recovered))
+        .withColumn("log_date", dates.to_business_date(F.col("instant"), settings.time_zone))
         .withColumn("date_style", style)
-        .drop("_standard", "_words", "_reading", "_instant")
+        .drop("instant", "_words", "_reading")
     )

@@ -51,15 +51,22 @@ def attribute_channels(
     )
 
 
+def with_purchase_instant(resolved: DataFrame) -> DataFrame:
+    """Add ``instant``: ``date_text`` read as an epoch number, else as an ISO or day-first date."""
+    instant = F.coalesce(dates.parse_epoch(F.col("_number")), dates.parse_text_date(F.col("_text")))
+    # Named steps keep the generated code small enough for the JVM to compile.
+    steps = {"_number": numbers.parse_number("date_text"), "_text": strip("date_text")}
+    return resolved.withColumns(steps).withColumn("instant", instant).drop(*steps)
+
+
 def parse_order_values(resolved: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Read the typed texts into ``log_date``, ``revenue`` and ``device_count``."""
     values = {
-        "log_date": dates.to_business_date(F.col("_instant"), settings.time_zone),
+        "log_date": dates.to_business_date(F.col("instant"), settings.time_zone),
         "revenue": numbers.coerce_amount("amount_text"),
         "device_count": numbers.count_devices("boxes_text", "routers_text"),
     }
-    timed = resolved.withColumn("_instant", dates.parse_instant("date_text"))
-    return timed.withColumns(values).drop("_instant")
+    return with_purchase_instant(resolved).withColumns(values).drop("instant")
 
 
 def normalize_orders(

@@ -25,32 +25,40 @@ def unwrap_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("snapshot_id", "feed", *ARRIVAL, "region", "record_id", cell_count)
 
 
+def resolved_records(tables: SourceTables) -> DataFrame:
+    """Give each record of a folder's order feeds its order fields, after dropping repeats."""
+    return feeds.resolve_order_fields(tables.responses(), tables.settings)
+
+
 def resolve_order_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the eight order fields of each record, after dropping repeats within its feed."""
-    resolved = feeds.resolve_order_fields(SourceTables(spark, data_dir).responses())
+    resolved = resolved_records(SourceTables(spark, data_dir))
     return resolved.select("snapshot_id", "feed", *ARRIVAL, "record_id", *FIELD_KEYWORDS)
 
 
 def attribute_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the platform and channel name that each typed customer source stands for."""
+    tables = SourceTables(spark, data_dir)
     spellings = (
-        resolve_order_fields(spark, data_dir)
+        resolved_records(tables)
         .groupBy(null_to_empty("channel_raw").alias("channel_raw"))
         .agg(F.count("*").alias("records"))
     )
-    attributed = orders.attribute_channels(spellings, SourceTables(spark, data_dir).rules)
+    attributed = orders.attribute_channels(spellings, tables.rules, tables.settings)
     return attributed.select("channel_raw", "platform", "channel_name", "records")
 
 
 def parse_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each record's typed date, amount and device counts."""
-    parsed = orders.parse_order_values(resolve_order_fields(spark, data_dir))
+    tables = SourceTables(spark, data_dir)
+    parsed = orders.parse_order_values(resolved_records(tables), tables.settings)
     return parsed.select(*RECORD_POSITION, "log_date", "revenue", "device_count")
 
 
 def parse_freeform_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each record's purchase date in whatever style it was typed, preferring day-first."""
-    parsed = freeform.parse_freeform_dates(resolve_order_fields(spark, data_dir))
+    tables = SourceTables(spark, data_dir)
+    parsed = freeform.parse_freeform_dates(resolved_records(tables), tables.settings)
     return parsed.select(*RECORD_POSITION, "date_text", "log_date", "date_style")
 
 
@@ -62,13 +70,14 @@ def normalize_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_feed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each snapshot whether it may overwrite the sales tables, and say why not."""
     tables = SourceTables(spark, data_dir)
-    return OrderFeeds(tables.read("feed_runs"), tables.responses(), ChannelRules()).validate()
+    runs, responses = tables.read("feed_runs"), tables.responses()
+    return OrderFeeds(runs, responses, ChannelRules(), tables.settings).validate()
 
 
 def ingest_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every fetched record as a repeat, an untagged order or a routed order."""
     tables = SourceTables(spark, data_dir)
-    return audit.audit_runs(tables.responses(), tables.rules)
+    return audit.audit_runs(tables.responses(), tables.rules, tables.settings)
 
 
 def preview_targets(spark: SparkSession, data_dir: str) -> DataFrame:

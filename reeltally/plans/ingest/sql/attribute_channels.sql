@@ -1,12 +1,9 @@
--- uses: source_spellings
-SELECT
-    channel_raw,
-    coalesce(
-        nullif(tagged_platform, 'unknown'),
-        (SELECT arg_min(maps_to, rule_id) FROM channel_rules
-         WHERE rule_set = 'known_platform' AND match_text = lower(channel_name)),
-        'unknown'
-    ) AS platform,
-    channel_name,
-    records
-FROM source_spellings
+-- uses: resolve_order_fields
+WITH spellings AS (
+    SELECT coalesce(channel_raw, '') AS channel_raw, count(*) AS records
+    FROM resolve_order_fields
+    GROUP BY ALL
+)
+SELECT channel_raw, platform, channel_name, records FROM (
+-- include: source_spellings
+)

@@ -1,16 +1,11 @@
--- Each typed customer source, with every stage of its reading.
--- uses: resolve_order_fields
-WITH spellings AS (
-    SELECT coalesce(channel_raw, '') AS channel_raw, count(*) AS records
-    FROM resolve_order_fields
-    GROUP BY ALL
-),
-searched AS (
+-- Every stage of reading a customer source, for the `spellings` of the including statement.
+WITH searched AS (
     SELECT
         *,
         '\s\v\x{85}\pZ' AS blank,
         'tiktok|tik[' || blank || '_.-]tok|tt|douyin|instagram|insta|ig|reels|reel' AS tags,
-        regexp_replace(channel_raw, '^[' || blank || ']+|[' || blank || ']+$', '', 'g') AS text,
+        coalesce(channel_raw, '') AS typed,
+        regexp_replace(typed, '^[' || blank || ']+|[' || blank || ']+$', '', 'g') AS text,
         regexp_extract(text, '(?i)^(' || tags || ')', 1) AS leading_tag,
         regexp_extract(text, '(?i)[^\pL\pN_](' || tags || ')($|[^\pL\pN_])', 1) AS word_tag,
         regexp_replace(text, '(?i)^(' || tags || ')[' || blank || '_.:|-]*', '') AS rest
@@ -18,17 +13,27 @@ searched AS (
 ),
 tagged AS (
     SELECT
-        channel_raw, records, if(rest = '', text, rest) AS bare_name,
+        *,
+        if(rest = '', text, rest) AS bare_name,
         CASE
             WHEN leading_tag || word_tag = '' THEN 'unknown'
             WHEN lower(leading_tag || word_tag)[1] IN ('t', 'd') THEN 'tiktok'
             ELSE 'instagram'
         END AS tagged_platform
     FROM searched
+),
+named AS (
+    SELECT *, coalesce(
+        (SELECT arg_min(maps_to, rule_id) FROM channel_rules
+         WHERE rule_set = 'name_alias' AND match_text = lower(bare_name)),
+        bare_name
+    ) AS channel_name
+    FROM tagged
 )
 SELECT *, coalesce(
+    nullif(tagged_platform, 'unknown'),
     (SELECT arg_min(maps_to, rule_id) FROM channel_rules
-     WHERE rule_set = 'name_alias' AND match_text = lower(bare_name)),
-    bare_name
-) AS channel_name
-FROM tagged
+     WHERE rule_set = 'known_platform' AND match_text = lower(channel_name)),
+    'unknown'
+) AS platform
+FROM named

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import chain, count
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from reeltally.errors import DataCheckError
 from reeltally.operators.dedup import dedup_exact_rows, first_rows
-from reeltally.operators.headers import cell_text
 from reeltally.schemas import TARGETS, quoted
 
 # More headers than any sheet has columns mean that values have slipped into the keys.
@@ -19,16 +18,16 @@ MAX_HEADERS = 2_000
 
 def find_headers(records: DataFrame) -> list[str]:
     """List every header that occurs, the usual ones first."""
-    headers = records.select(F.explode(F.col("cells")["header"])).distinct()
+    headers = records.select(F.explode(F.map_keys("cells"))).distinct()
     found = {header for (header,) in headers.limit(MAX_HEADERS + 1).collect()}
     if len(found) > MAX_HEADERS:
         raise DataCheckError(f"the target feed has more than {MAX_HEADERS} different headers")
     return [header for header in TARGETS if header in found] + sorted(found - TARGETS.keys())
 
 
-def column_names(headers: Iterable[str]) -> dict[str, str]:
+def column_names(headers: Iterable[str], reserved: Sequence[str] = ()) -> dict[str, str]:
     """Name a column after each header. Spark ignores case, so a clash gets a numbered suffix."""
-    names, taken = {}, set(TARGETS)
+    names, taken = {}, {*TARGETS, *reserved}
     for header in headers:
         stem = header or "unnamed"
         choices = chain([stem], (f"{stem}_{number}" for number in count(2)))
@@ -38,11 +37,15 @@ def column_names(headers: Iterable[str]) -> dict[str, str]:
     return names
 
 
-def widen_records(records: DataFrame, headers: Iterable[str]) -> DataFrame:
-    """Turn ``cells`` into one text column per header. Nothing is trimmed or cast."""
-    names = column_names(headers) or column_names(TARGETS)
-    cells = F.col("cells")
-    return records.select(*[cell_text(cells, header).alias(name) for header, name in names.items()])
+def widen_records(
+    records: DataFrame, headers: Iterable[str], carry: Sequence[str] = ()
+) -> DataFrame:
+    """Turn ``cells`` into one text column per header, after the columns in ``carry``.
+
+    Nothing is trimmed or cast.
+    """
+    names, cells = column_names(headers, carry) or column_names(TARGETS), F.col("cells")
+    return records.select(*carry, *[cells[header].alias(name) for header, name in names.items()])
 
 
 def distinct_targets(records: DataFrame) -> DataFrame:
@@ -50,18 +53,19 @@ def distinct_targets(records: DataFrame) -> DataFrame:
     return widen_records(dedup_exact_rows(records), find_headers(records))
 
 
-def summarize_targets(table: DataFrame) -> DataFrame:
+def summarize_targets(table: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Show a wide target table's usual cells, and the number of its ``other_cells``."""
     usual = [
         F.col(name) if name in table.columns else F.lit(None).cast("string").alias(name)
         for name in TARGETS
     ]
-    others = [F.col(quoted(name)) for name in table.columns if name not in TARGETS]
-    return table.select(*usual, F.size(F.array_compact(F.array(*others))).alias("other_cells"))
+    others = [F.col(quoted(name)) for name in table.columns if name not in (*TARGETS, *carry)]
+    other_cells = F.size(F.array_compact(F.array(*others))).alias("other_cells")
+    return table.select(*carry, *usual, other_cells)
 
 
 def preview_targets(records: DataFrame, rows: int = 3) -> DataFrame:
     """Show the first distinct records in order of arrival."""
-    first = first_rows(dedup_exact_rows(records), ["response_id", "item_no"], rows)
-    cells = F.col("cells")
-    return first.select("row_no", *[cell_text(cells, header).alias(header) for header in TARGETS])
+    position = ["response_id", "item_no"]
+    shown = widen_records(dedup_exact_rows(records), TARGETS, carry=position)
+    return first_rows(shown, position, rows).drop(*position)

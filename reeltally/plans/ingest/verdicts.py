@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.config import Settings
+from reeltally.config import DEFAULTS, Settings
 from reeltally.operators.headers import has_field
 from reeltally.sources.responses import HTTP_OK, MALFORMED
 
@@ -19,7 +19,7 @@ _CONTENT_COUNTS = ("malformed", "records", "with_channel")
 
 
 def check_landing(runs: DataFrame, responses: DataFrame, settings: Settings) -> DataFrame:
-    """Judge each snapshot without reading any body. ``landing_fault`` is null if it passes."""
+    """Check each snapshot without reading any body. ``landing_fault`` is null if it passes."""
     expected = F.col("feed_pos").isin(*settings.feed_positions)
     counts = responses.groupBy("snapshot_id").agg(
         F.count("*").alias("responses"),
@@ -38,7 +38,20 @@ def check_landing(runs: DataFrame, responses: DataFrame, settings: Settings) ->
     )
 
 
-def count_content(records: DataFrame, settings: Settings) -> DataFrame:
+def check_feeds_present(pages: DataFrame) -> DataFrame:
+    """Count, per snapshot, the feeds that answered and those that delivered any record."""
+    delivering = F.when(F.array_size("records") > 0, F.col("feed_pos"))
+    return (
+        pages.groupBy("snapshot_id")
+        .agg(
+            F.count_distinct("feed_pos").alias("feeds"),
+            F.count_distinct(delivering).alias("feeds_with_records"),
+        )
+        .withColumn("passed", F.col("feeds_with_records") > 0)
+    )
+
+
+def count_content(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each snapshot's malformed pages, records, and records that name a channel.
 
     ``records`` includes the rows that stand for pages without records.
@@ -51,7 +64,7 @@ def count_content(records: DataFrame, settings: Settings) -> DataFrame:
 
 
 def content_verdict() -> Column:
-    """Judge a snapshot that has landed whole by its content counts."""
+    """Decide on a snapshot that has landed whole, by its content counts."""
     return (
         F.when(F.col("malformed") > 0, "malformed")
         .when(F.col("records") == 0, "empty")

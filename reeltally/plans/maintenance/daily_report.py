@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Set
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.config import DEFAULTS, Settings
-from reeltally.operators.aggregates import agg_daily_revenue
+from reeltally.operators.aggregates import EDITOR_DAY, ENGAGEMENT_TOTALS, sum_by
 from reeltally.operators.counters import last_snapshots
-from reeltally.plans.maintenance.gains import Days, GainsTable
+from reeltally.plans.maintenance.gains import engagement_change
 from reeltally.plans.maintenance.scrapes import ScrapeIntake
-from reeltally.plans.reports.facts import daily_performance
+from reeltally.plans.reports.facts import complete_daily_report, daily_performance
 from reeltally.plans.reports.models import Models
 from reeltally.plans.reports.staging import stage_video_stats, video_daily_deltas
-from reeltally.schemas import DAILY_PERFORMANCE
-from reeltally.sources.partitioned import PartitionedTable, distinct_values
-
-_REVENUE_KEY = {"log_date": "date", "channel_key": "string", "delivery": "string"}
+from reeltally.schemas import DAILY_PERFORMANCE, VIDEO_STATS
+from reeltally.session import materialize
+from reeltally.sources.partitioned import (
+    BatchLog,
+    PartitionedTable,
+    Progress,
+    distinct_values,
+    is_among,
+)
 
 
 def report_table(spark: SparkSession, location: str) -> PartitionedTable:
@@ -26,67 +32,110 @@ def report_table(spark: SparkSession, location: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{location}/daily_performance", DAILY_PERFORMANCE, "log_date")
 
 
-def backfill(
-    report: PartitionedTable, models: Models, first: datetime.date, last: datetime.date
-) -> None:
-    """Rebuild the days from ``first`` to ``last`` from the sources, and leave all others.
+def report_for_range(
+    stats: DataFrame,
+    daily_revenue: DataFrame,
+    first: datetime.date,
+    last: datetime.date,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Give the report's rows from ``first`` to ``last``.
 
     Gains on the first days are measured against earlier snapshots. Of those, only each video's
     last one takes part in the sort.
     """
-    if first > last:
-        raise ValueError(f"the range starts on {first}, after its end on {last}")
     day = F.col("log_date")
     in_range = day.between(first, last)
-    opening = last_snapshots(models.stats.filter(day < first))
-    deltas = video_daily_deltas(opening.unionByName(models.stats.filter(in_range)))
-    revenue = models.daily_revenue.filter(in_range)
-    days = [first + datetime.timedelta(days=offset) for offset in range((last - first).days + 1)]
-    rebuilt = daily_performance(deltas.filter(in_range), revenue, models.settings)
-    report.replace_partitions(rebuilt, days)
+    opening = last_snapshots(stats.filter(day < first))
+    deltas = video_daily_deltas(opening.unionByName(stats.filter(in_range)))
+    return daily_performance(deltas.filter(in_range), daily_revenue.filter(in_range), settings)
+
+
+def extend_report(
+    report: PartitionedTable,
+    history: DataFrame,
+    arrived: DataFrame,
+    daily_revenue: DataFrame,
+    progress: Progress,
+    sales_days: Set[datetime.date | None] = frozenset(),
+    settings: Settings = DEFAULTS,
+) -> None:
+    """Add new snapshots to a stored report, rewriting only the days whose figures change.
+
+    Args:
+        report: The report over ``history``.
+        history: The staged snapshots that it counts so far.
+        arrived: The new staged snapshots. They are read several times.
+        daily_revenue: All revenue so far, per day and channel.
+        progress: The note to store with the change, which must not be applied twice.
+        sales_days: Days whose revenue has changed, too.
+        settings: The settings that the report was built with.
+    """
+    change = materialize(engagement_change(history, arrived), "report-change")
+    days = distinct_values(change, "log_date") | sales_days
+    stored = report.read(days).select(*change.columns)
+    totals = sum_by(stored.unionByName(change), EDITOR_DAY, ENGAGEMENT_TOTALS)
+    revenue = daily_revenue.filter(is_among("log_date", days))
+    report.replace_partitions(complete_daily_report(totals, revenue, settings), progress=progress)
 
 
-class IncrementalDailyReport:
-    """The stored report, with the gains and revenue from which any of its days can be rebuilt.
+class StoredDailyReport:
+    """The report over the stored snapshots plus the collector's deliveries since.
 
     Attributes:
         report: The report itself.
-        gains: Every snapshot so far, with its gains.
-        revenue: What each delivery added to the revenue of a day and channel.
-        intake: The collector's deliveries so far, and their quarantine.
+        intake: The deliveries so far, and their quarantine.
     """
 
-    def __init__(self, spark: SparkSession, location: str, settings: Settings = DEFAULTS):
-        self.settings = settings
+    def __init__(self, spark: SparkSession, location: str):
         self.report = report_table(spark, location)
-        self.gains = GainsTable(spark, f"{location}/gains")
-        amounts = _REVENUE_KEY | {"revenue": "double", "leads": "bigint"}
-        self.revenue = PartitionedTable(spark, f"{location}/revenue", amounts, "log_date")
         self.intake = ScrapeIntake(spark, location)
+        columns = VIDEO_STATS | {"delivery": "string"}
+        self._added = BatchLog(spark, f"{location}/added_snapshots", columns)
 
-    def apply(self, delivery: str, stats: DataFrame, sales: DataFrame | None = None) -> Days:
-        """Add staged snapshots and sales, rewrite the days they affect, and return those days.
-
-        A delivery that is applied again under the same name counts once.
-        """
-        days = self.gains.add(delivery, stats)
-        if sales is not None:
-            added = agg_daily_revenue(sales).withColumn("delivery", F.lit(delivery))
-            self.revenue.upsert(added, list(_REVENUE_KEY))
-            days |= distinct_values(sales, "log_date")
-        if days:
-            revenue = (
-                self.revenue.read(days)
-                .groupBy("log_date", "channel_key")
-                .agg(F.sum("revenue").alias("revenue"), F.sum("leads").alias("leads"))
-            )
-            rebuilt = daily_performance(self.gains.table.read(days), revenue, self.settings)
-            self.report.replace_partitions(rebuilt)
-        return days
+    def build(self, models: Models) -> None:
+        """Store the whole report, unless there is one."""
+        if not self.report.exists():
+            self.report.replace_partitions(models.performance)
 
     def update(self, models: Models, scrapes: DataFrame) -> None:
-        """Apply the collector's deliveries, after building the report if it does not exist yet."""
-        if not self.report.exists():
-            self.apply("history", models.stats, models.sales)
-        for day, accepted in self.intake.deliveries(scrapes):
-            self.apply(f"scrapes-{day}", stage_video_stats(accepted, models.rules, self.settings))
+        """Apply each of the collector's deliveries in turn.
+
+        The snapshots of ``models`` must be those that the report reflects. Of a delivery that
+        comes again, only the rows that it did not hold before are added.
+        """
+        self.build(models)
+        revenue = materialize(models.daily_revenue, "daily-revenue")
+        for day in self.intake.receive(scrapes):
+            accepted = self.intake.accepted.read([day])
+            stats = stage_video_stats(accepted, models.rules, models.settings)
+            self._apply(day.isoformat(), stats, models, revenue)
+
+    def backfill(self, models: Models, first: datetime.date, last: datetime.date) -> None:
+        """Rebuild the days from ``first`` to ``last`` from the sources, and leave all others."""
+        if first > last:
+            raise ValueError(f"the range starts on {first}, after its end on {last}")
+        self.build(models)
+        days = [first + datetime.timedelta(offset) for offset in range((last - first).days + 1)]
+        stats = models.stats.unionByName(self._counted().drop("delivery"))
+        rebuilt = report_for_range(stats, models.daily_revenue, first, last, models.settings)
+        self.report.replace_partitions(rebuilt, days)
+
+    def _deliveries(self) -> list[str]:
+        return self.report.progress().get("deliveries", [])
+
+    def _counted(self) -> DataFrame:
+        """Read the added snapshots. A batch counts only once the report's note lists it."""
+        return self._added.before(len(self._deliveries()))
+
+    def _apply(self, delivery: str, stats: DataFrame, models: Models, revenue: DataFrame) -> None:
+        applied, counted = self._deliveries(), self._counted()
+        fresh = stats.withColumn("delivery", F.lit(delivery))
+        if delivery in applied:
+            fresh = fresh.exceptAll(counted.filter(F.col("delivery") == delivery))
+        if fresh.isEmpty():
+            return
+        arrived = self._added.write(len(applied), fresh)
+        history = models.stats.unionByName(counted.drop("delivery"))
+        progress = {"deliveries": [*applied, delivery]}
+        extend_report(self.report, history, arrived, revenue, progress, settings=models.settings)

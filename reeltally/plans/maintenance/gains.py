@@ -1,81 +1,95 @@
-"""A stored table of gains that stays right when snapshots arrive late."""
+"""What late snapshots do to gains that were already worked out.
+
+A gain depends only on the snapshot before it. New snapshots therefore change a video's gains on
+their own days and on the next day it was seen, and need the day before to do so. The rest of the
+history is neither sorted nor shuffled.
+"""
 
 from __future__ import annotations
 
 import datetime
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltally.operators.aggregates import (
+    EDITOR_DAY,
+    ENGAGEMENT_TOTALS,
+    agg_daily_engagement,
+    sum_by,
+)
 from reeltally.operators.counters import VIDEO_DAY
 from reeltally.operators.joins import join_null_safe
 from reeltally.plans.reports.staging import video_daily_deltas
-from reeltally.schemas import GAINS, VIDEO_STATS
+from reeltally.schemas import VIDEO_STATS
 from reeltally.session import materialize
-from reeltally.sources.partitioned import PartitionedTable, distinct_values, is_among
+from reeltally.sources.partitioned import is_among
 
-Days = set[datetime.date | None]
 
-_SNAPSHOT = VIDEO_STATS | {"delivery": "string"}
+@dataclass(frozen=True)
+class _Reach:
+    """How far new snapshots reach into the history.
 
+    Attributes:
+        changed: The video days whose gains may change.
+        days: Their days.
+        neighbours: The old snapshots of those video days, and of the ones just before.
+    """
 
-class GainsTable:
-    """Every staged snapshot with its gains and the delivery that brought it, stored by day.
+    changed: DataFrame
+    days: set[datetime.date | None]
+    neighbours: DataFrame
 
-    A gain depends only on the snapshot before it. A delivery therefore changes a video's gains on
-    the days it brings and on the next day the video was seen, and needs the day before to do so.
-    """
 
-    def __init__(self, spark: SparkSession, location: str):
-        columns = _SNAPSHOT | dict.fromkeys(GAINS, "bigint")
-        self.table = PartitionedTable(spark, location, columns, "log_date")
-
-    def add(self, delivery: str, stats: DataFrame) -> Days:
-        """Add a delivery of staged snapshots, and return the days whose gains were rewritten.
-
-        A delivery that is added again replaces its earlier rows and returns the same days, so
-        whatever is derived from those days can be finished after a stop.
-        """
-        arrived = stats.select(*VIDEO_STATS, F.lit(delivery).alias("delivery"))
-        if arrived.isEmpty():
-            return set()
-        if not self.table.exists():
-            self.table.replace_partitions(video_daily_deltas(arrived))
-            return distinct_values(arrived, "log_date")
-
-        stored = self.table.read()
-        reach = materialize(_reach(stored, arrived), "reach")
-        days = dict(reach.groupBy("log_date").agg(F.max("changes")).collect())
-        changed_days = {day for day, changes in days.items() if changes}
-        changed = reach.filter("changes").select(*VIDEO_DAY)
-
-        others = stored.filter(is_among("log_date", days) & (F.col("delivery") != delivery))
-        neighbours = join_null_safe(others.select(*_SNAPSHOT), reach, VIDEO_DAY, "left_semi")
-        measured = video_daily_deltas(neighbours.unionByName(arrived)).select(*self.table.columns)
-        corrected = join_null_safe(measured, changed, VIDEO_DAY, "left_semi")
-        beside = others.filter(is_among("log_date", changed_days))
-        unchanged = join_null_safe(beside, changed, VIDEO_DAY, "left_anti")
-        self.table.replace_partitions(corrected.unionByName(unchanged))
-        return changed_days
-
-
-def _reach(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """List the video days whose gains a delivery ``changes``, and the ones just before them.
-
-    Of the stored history this reads only the video ids; the day is the partition's name.
-    """
-    known = join_null_safe(
-        stored.select(*VIDEO_DAY), arrived.select("video_id").distinct(), ["video_id"], "left_semi"
-    )
+def _find_reach(history: DataFrame, arrived: DataFrame) -> _Reach:
+    videos = arrived.select("video_id").distinct()
+    known = join_null_safe(history.select(*VIDEO_DAY), videos, ["video_id"], "left_semi")
     sightings = known.withColumn("new", F.lit(False)).unionByName(
         arrived.select(*VIDEO_DAY, F.lit(True).alias("new"))
     )
     by_day = Window.partitionBy("video_id").orderBy(F.asc_nulls_last("log_date"))
-    return (
+    nearby = materialize(
         sightings.groupBy(*VIDEO_DAY)
         .agg(F.max("new").alias("new"))
         .withColumn("changes", F.col("new") | F.lag("new", default=False).over(by_day))
         .withColumn("precedes", F.lead("new", default=False).over(by_day))
         .filter(F.col("changes") | F.col("precedes"))
-        .select(*VIDEO_DAY, "changes")
+        .select(*VIDEO_DAY, "changes"),
+        "reach",
+    )
+    days = dict(nearby.groupBy("log_date").agg(F.max("changes")).collect())
+    on_those_days = history.select(*VIDEO_STATS).filter(is_among("log_date", days))
+    return _Reach(
+        changed=nearby.filter("changes").select(*VIDEO_DAY),
+        days={day for day, changes in days.items() if changes},
+        neighbours=join_null_safe(on_those_days, nearby, VIDEO_DAY, "left_semi"),
     )
+
+
+def corrected_days(gains: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Give all rows, old and new, of the days of a gains table that new snapshots affect."""
+    reach = _find_reach(gains, arrived)
+    measured = video_daily_deltas(reach.neighbours.unionByName(arrived.select(*VIDEO_STATS)))
+    corrected = join_null_safe(measured, reach.changed, VIDEO_DAY, "left_semi")
+    beside = gains.filter(is_among("log_date", reach.days))
+    unchanged = join_null_safe(beside, reach.changed, VIDEO_DAY, "left_anti")
+    return unchanged.unionByName(corrected.select(*gains.columns))
+
+
+def engagement_change(history: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Give what new snapshots add to, or take from, the totals per day, channel and editor.
+
+    The totals are sums over videos, so the change is that of the neighbouring snapshots alone.
+    Where one of these is measured against the wrong predecessor, it is so on both sides.
+    """
+    neighbours = materialize(_find_reach(history, arrived).neighbours, "neighbours")
+    together = neighbours.unionByName(arrived.select(*VIDEO_STATS))
+    measures = [*ENGAGEMENT_TOTALS, "snapshots"]
+
+    def totals(stats: DataFrame, sign: int) -> DataFrame:
+        summed = agg_daily_engagement(video_daily_deltas(stats), F.count("*").alias("snapshots"))
+        return summed.withColumns({name: F.col(name) * sign for name in measures})
+
+    change = sum_by(totals(together, 1).unionByName(totals(neighbours, -1)), EDITOR_DAY, measures)
+    return change.filter(" OR ".join(f"{name} != 0" for name in measures)).drop("snapshots")

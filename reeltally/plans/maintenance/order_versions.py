@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from reeltally.operators.checks import names_where
 from reeltally.plans.ingest.feeds import OrderFeeds, Selection
 from reeltally.schemas import SALES
-from reeltally.sources.folders import Bookmark
 from reeltally.sources.partitioned import PartitionedTable
 
 COMPARED = (
@@ -115,11 +114,10 @@ class OrderHistory:
 
     def __init__(self, spark: SparkSession, location: str):
         self.versions = PartitionedTable(spark, f"{location}/versions", _HISTORY, "valid_to")
-        self._progress = Bookmark(spark, f"{location}/applied")
 
     def extend(self, feeds: OrderFeeds) -> Sequence[int]:
         """Apply, in one pass, all loadable snapshots after the last one applied, and list them."""
-        last = self._progress.read().get("snapshot_id")
+        last = self.versions.progress().get("snapshot_id")
         pending = feeds if last is None else feeds.where(F.col("snapshot_id") > last)
         loads = pending.all_loadable()
         if not loads.snapshot_ids:
@@ -130,12 +128,11 @@ class OrderHistory:
         sightings = orders.withColumn("valid_from", F.col("snapshot_id")).select(*columns)
         snapshot_ids = list(loads.snapshot_ids)
         if last is not None:
-            # Going by the bookmark undoes whatever an interrupted run has already written.
-            opening = self.as_of(last).withColumn("snapshot_id", F.lit(last).cast("bigint"))
+            opening = self.versions.read([None]).withColumn("snapshot_id", F.lit(last))
             sightings = sightings.unionByName(opening.select(*columns))
             snapshot_ids.insert(0, last)
-        self.versions.replace_partitions(_versions(sightings, snapshot_ids), [None])
-        self._progress.update(snapshot_id=loads.newest_id)
+        progress = {"snapshot_id": loads.newest_id}
+        self.versions.replace_partitions(_versions(sightings, snapshot_ids), [None], progress)
         return loads.snapshot_ids
 
     def as_of(self, snapshot_id: int) -> DataFrame:

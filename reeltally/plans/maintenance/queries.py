@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltally.plans.ingest.feeds import OrderFeeds
 from reeltally.plans.maintenance import order_versions
-from reeltally.plans.maintenance.daily_report import IncrementalDailyReport
+from reeltally.plans.maintenance.daily_report import StoredDailyReport
 from reeltally.plans.maintenance.sales_ledger import SalesLedger
 from reeltally.plans.maintenance.scrapes import ScrapeIntake, VideoDayStore, validate_scrapes
 from reeltally.plans.reports.models import Models
@@ -31,20 +31,20 @@ def upsert_video_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     models = Models.from_folder(spark, data_dir)
     store = VideoDayStore(spark, scratch_folder(spark, "video-days"))
     store.merge_looks(models.looks)
-    store.merge_scrapes(models.source("video_scrapes"), models.rules)
+    store.merge_scrapes(models.source("video_scrapes"), models.rules, models.settings)
     return store.days.read()
 
 
 def daily_performance_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored daily report up to date with new and late scrapes, day by day."""
     models = Models.from_folder(spark, data_dir)
-    stored = IncrementalDailyReport(spark, scratch_folder(spark, "daily-report"))
+    stored = StoredDailyReport(spark, scratch_folder(spark, "daily-report"))
     stored.update(models, models.source("video_scrapes"))
     return stored.report.read()
 
 
 def merge_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the newest feed snapshot into stored sales, keeping orders that have left the feeds."""
+    """Upsert the newest snapshot into stored sales, keeping orders that have left the feeds."""
     tables = SourceTables(spark, data_dir)
     ledger = SalesLedger(spark, scratch_folder(spark, "sales-ledger"))
     ledger.start_from(tables.read("tiktok_sales"), tables.read("instagram_sales"))

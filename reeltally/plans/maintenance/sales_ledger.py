@@ -11,7 +11,6 @@ from reeltally.operators.unions import union_all, union_platform_sales
 from reeltally.plans.ingest.feeds import OrderFeeds
 from reeltally.schemas import SALES
 from reeltally.session import materialize
-from reeltally.sources.folders import Bookmark
 from reeltally.sources.partitioned import PartitionedTable, distinct_values, is_among
 
 _LINEAGE = {"merged_from": "bigint", "action": "string"}
@@ -31,7 +30,6 @@ class SalesLedger:
         self.set_aside = PartitionedTable(
             spark, f"{location}/set_aside", SALES | {"snapshot_id": "bigint"}, "snapshot_id"
         )
-        self._progress = Bookmark(spark, f"{location}/merged")
 
     def start_from(self, tiktok: DataFrame, instagram: DataFrame) -> None:
         """Fill a new ledger with the two sales tables. An existing one is left alone."""
@@ -41,13 +39,13 @@ class SalesLedger:
             self.orders.replace_partitions(both.withColumn("sale_month", month_start("log_date")))
 
     def merge(self, feeds: OrderFeeds) -> int | None:
-        """Merge the newest loadable snapshot, unless a newer one is in already, and return its id.
+        """Merge the newest loadable snapshot, if it is newer than the last, and return its id.
 
         Each incoming order replaces all stored rows with its id. Only the months that gain or lose
         a row are rewritten.
         """
-        last = self._progress.read().get("snapshot_id")
-        current = feeds if last is None else feeds.where(F.col("snapshot_id") >= last)
+        last = self.orders.progress().get("snapshot_id")
+        current = feeds if last is None else feeds.where(F.col("snapshot_id") > last)
         chosen = current.newest_loadable()
         if chosen.newest_id is None:
             return None
@@ -55,27 +53,25 @@ class SalesLedger:
         usable = F.col("record_id").isNotNull() & F.col("platform").isin(*PLATFORMS)
         self.set_aside.replace_partitions(orders.filter(~usable))
         self._upsert(orders.filter(usable), chosen.newest_id)
-        self._progress.update(snapshot_id=chosen.newest_id)
         return chosen.newest_id
 
     def read(self) -> DataFrame:
         """Read all orders, each ``inserted``, ``updated`` or ``kept`` by the last merge."""
-        last = F.lit(self._progress.read().get("snapshot_id"))
+        last = F.lit(self.orders.progress().get("snapshot_id"))
         action = F.when(F.col("merged_from") == last, F.col("action")).otherwise("kept")
         return self.orders.read().select(*SALES, action.alias("action"))
 
     def _upsert(self, incoming: DataFrame, snapshot_id: int) -> None:
         stored, ids = self.orders.read(), incoming.select("record_id")
-        # A row that an interrupted merge of this same snapshot wrote keeps its action.
-        action = F.when(F.col("merged_from") == snapshot_id, F.col("action")).otherwise("updated")
-        matches = stored.select("record_id", "sale_month", action.alias("action"))
-        matches = materialize(matches.join(ids, "record_id", "left_semi").distinct(), "matches")
-        actions = matches.groupBy("record_id").agg(F.min("action").alias("action"))
+        matches = stored.select("record_id", "sale_month").join(ids, "record_id", "left_semi")
+        matches = materialize(matches.distinct(), "matches")
+        updates = matches.select("record_id", F.lit("updated").alias("action")).distinct()
 
         incoming = incoming.withColumnRenamed("snapshot_id", "merged_from").withColumn(
             "sale_month", month_start("log_date")
         )
         months = distinct_values(union_all([matches, incoming]), "sale_month")
         kept = stored.filter(is_among("sale_month", months)).join(ids, "record_id", "left_anti")
-        merged = incoming.join(actions, "record_id", "left").fillna("inserted", ["action"])
-        self.orders.replace_partitions(kept.unionByName(merged), months)
+        merged = incoming.join(updates, "record_id", "left").fillna("inserted", ["action"])
+        progress = {"snapshot_id": snapshot_id}
+        self.orders.replace_partitions(kept.unionByName(merged), months, progress)

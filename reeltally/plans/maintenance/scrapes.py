@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,11 +69,6 @@ class ScrapeIntake:
         self.accepted.replace_partitions(accepted.withColumn("delivered_on", day), days)
         return sorted(days)
 
-    def deliveries(self, scrapes: DataFrame) -> Iterator[tuple[datetime.date, DataFrame]]:
-        """Receive scrapes, then yield each day of delivery with its accepted rows."""
-        for day in self.receive(scrapes):
-            yield day, self.accepted.read([day])
-
 
 class VideoDayStore:
     """The stored table with one row per video and day.
@@ -105,6 +99,8 @@ class VideoDayStore:
     ) -> None:
         """Validate the collector's rows and merge them, delivery by delivery."""
         lacks_key = F.col("video_id").isNull() | F.col("log_date").isNull()
-        for _, accepted in self.intake.deliveries(scrapes):
-            self.keyless.replace_partitions(accepted.filter(lacks_key))
+        days = self.intake.receive(scrapes)
+        self.keyless.replace_partitions(self.intake.accepted.read(days).filter(lacks_key), days)
+        for day in days:
+            accepted = self.intake.accepted.read([day])
             self.merge_looks(stage_video_stats(accepted, rules, settings, VIDEO_DAYS))

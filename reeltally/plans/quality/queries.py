@@ -41,8 +41,9 @@ def source_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def faulty_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the orders that the ingest drops, zeroes or misfiles, and read them back."""
-    warehouse = Warehouse.in_scratch(spark)
-    warehouse.replace_table("faulty_orders", sheets.faulty_orders(_newest_orders(spark, data_dir)))
+    feeds, warehouse = OrderFeeds.from_folder(spark, data_dir), Warehouse.in_scratch(spark)
+    faults = sheets.faulty_orders(feeds.newest_loadable().orders, feeds.settings)
+    warehouse.replace_table("faulty_orders", faults)
     return warehouse.read("faulty_orders")
 
 
@@ -98,14 +99,14 @@ def channel_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag running totals that fall, reset or go missing, since they distort daily gains."""
-    return video_counters.counter_anomalies(Models.from_folder(spark, data_dir).series_by_video)
+    return video_counters.counter_anomalies(Models.from_folder(spark, data_dir).series)
 
 
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which the collector missed a video, or its whole channel."""
-    return video_counters.snapshot_gaps(Models.from_folder(spark, data_dir).series_by_video)
+    return video_counters.snapshot_gaps(Models.from_folder(spark, data_dir).series)
 
 
 def video_assignment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track changes of a video's channel, editor or publish date, which make it count twice."""
-    return video_counters.assignment_history(Models.from_folder(spark, data_dir).series_by_video)
+    return video_counters.assignment_history(Models.from_folder(spark, data_dir).series)

@@ -21,7 +21,7 @@ MIN_CODE_LENGTH = 4
 def faulty_orders(orders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Give one row per order and fault, with the text as it was typed, for staff to correct."""
     day, date_text = F.col("log_date"), F.col("date_text")
-    run_day = dates.to_business_date(F.col("created_at"), settings.time_zone)
+    run_day = dates.to_business_date(dates.instant_of(F.col("created_at")), settings.time_zone)
 
     def fault(name: str, applies: Column, typed: Column) -> Column:
         return F.when(applies, F.struct(F.lit(name).alias("fault"), typed.alias("typed_text")))
@@ -58,10 +58,9 @@ def untagged_revenue(orders: DataFrame) -> DataFrame:
 
 def _header_counts(records: DataFrame) -> DataFrame:
     """Count records per snapshot, feed and header. The null header counts all records."""
-    cells = F.col("cells")
-    filled = F.filter(cells, lambda cell: cell["text"] != "")["header"]
+    filled = F.map_keys(F.map_filter("cells", lambda _, text: text != ""))
     layouts = records.groupBy(
-        "snapshot_id", "feed_pos", cells["header"].alias("headers"), filled.alias("with_text")
+        "snapshot_id", "feed_pos", F.map_keys("cells").alias("headers"), filled.alias("with_text")
     ).count()
     headers = F.array_union("headers", F.array(F.lit(None).cast("string")))
     has_text = F.array_contains("with_text", F.col("header"))

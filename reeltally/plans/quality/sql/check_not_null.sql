@@ -1,4 +1,5 @@
-SELECT table_name, column_name, total_rows, total_rows - filled AS null_rows, null_rows = 0 AS passed
+SELECT
+    table_name, column_name, total_rows, total_rows - filled AS null_rows, null_rows = 0 AS passed
 FROM (
     UNPIVOT (
         SELECT 'tiktok_sales' AS table_name, count(*) AS total_rows,

@@ -7,7 +7,9 @@ WITH fetches AS (
     GROUP BY snapshot_id, feed_pos
 ),
 present AS (
-    SELECT snapshot_id AS seen_in, feed_pos, header, count(*) AS cells, count(nullif(text, '')) AS texts
+    SELECT
+        snapshot_id AS seen_in, feed_pos, header,
+        count(*) AS cells, count(nullif(text, '')) AS texts
     FROM landed_cells
     GROUP BY ALL
 )

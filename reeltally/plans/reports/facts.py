@@ -14,6 +14,19 @@ from reeltally.operators.checks import names_where
 from reeltally.schemas import DAILY_PERFORMANCE
 
 
+def complete_daily_report(
+    engagement: DataFrame, daily_revenue: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Add the viral score and the channel's revenue to the totals per day, channel and editor."""
+    views, reactions = F.col("total_views"), F.col("total_engagement")
+    score = metrics.viral_score(views, reactions, settings.engagement_weight)
+    return (
+        joins.join_daily_revenue(engagement, daily_revenue)
+        .withColumn("viral_score", score)
+        .select(*DAILY_PERFORMANCE)
+    )
+
+
 def daily_performance(
     deltas: DataFrame, daily_revenue: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -22,20 +35,19 @@ def daily_performance(
     The revenue is the channel's and repeats for each of its editors, so it cannot be added up.
     Sales on a channel's days without snapshots do not appear.
     """
-    views, engagement = F.col("total_views"), F.col("total_engagement")
-    score = metrics.viral_score(views, engagement, settings.engagement_weight)
-    return (
-        joins.join_daily_revenue(aggregates.agg_daily_engagement(deltas), daily_revenue)
-        .withColumn("viral_score", score)
-        .select(*DAILY_PERFORMANCE)
-    )
+    return complete_daily_report(aggregates.agg_daily_engagement(deltas), daily_revenue, settings)
+
+
+def with_quota_status(counts: DataFrame) -> DataFrame:
+    """Add whether ``actual_videos`` passes or fails ``target_videos``."""
+    status = metrics.quota_status(F.col("actual_videos"), F.col("target_videos"))
+    return counts.withColumn("status", status)
 
 
 def posting_quota(posts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Hold each editor's posts per channel against the quotas. Silent periods have no row."""
     quotas = {WEEKLY: settings.weekly_quota, MONTHLY: settings.monthly_quota}
-    status = metrics.quota_status(F.col("actual_videos"), F.col("target_videos"))
-    return aggregates.agg_period_posts(posts, quotas).withColumn("status", status)
+    return with_quota_status(aggregates.agg_period_posts(posts, quotas))
 
 
 def monthly_attainment(tiktok: DataFrame, dimension: DataFrame, targets: DataFrame) -> DataFrame:

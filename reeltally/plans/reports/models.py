@@ -31,10 +31,14 @@ class Models:
         self.settings = settings
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Models:
-        """Build on a folder of source tables and its channel rules."""
-        tables = SourceTables(spark, folder)
-        return cls(tables.read, tables.rules, settings)
+    def of(cls, tables: SourceTables) -> Models:
+        """Build on source tables, with their channel rules and settings."""
+        return cls(tables.read, tables.rules, tables.settings)
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> Models:
+        """Build on the source tables in a folder."""
+        return cls.of(SourceTables(spark, folder))
 
     @cached_property
     def stats(self) -> DataFrame:
@@ -49,13 +53,8 @@ class Models:
 
     @cached_property
     def series(self) -> DataFrame:
-        """One row per video and day."""
-        return one_per_video_day(self.looks)
-
-    @cached_property
-    def series_by_video(self) -> DataFrame:
         """One row per video and day, partitioned for windows over each video's days."""
-        return one_per_video_day(self.looks, by_video=True)
+        return one_per_video_day(self.looks)
 
     @cached_property
     def deltas(self) -> DataFrame:

@@ -3,7 +3,8 @@ SELECT relation, kind, row_count, revenue::DOUBLE AS revenue, views::BIGINT AS v
 FROM (
     SELECT 'channel_dimension', 'table', count(*), NULL, NULL FROM channel_dimension
     UNION ALL
-    SELECT 'monthly_attainment', 'table', count(*), sum(actual_revenue), NULL FROM monthly_attainment
+    SELECT 'monthly_attainment', 'table', count(*), sum(actual_revenue), NULL
+    FROM monthly_attainment
     UNION ALL
     SELECT 'stage_video_stats', 'view', count(*), NULL, sum(total_views) FROM stage_video_stats
     UNION ALL

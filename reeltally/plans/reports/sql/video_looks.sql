@@ -1,16 +1,8 @@
 -- Video snapshots under a clean handle, with their time of arrival.
+-- uses: alias_handle
 SELECT
-    video_id,
-    coalesce(
-        (SELECT arg_min(maps_to, rule_id) FROM channel_rules
-         WHERE rule_set = 'handle_alias' AND match_text = handle),
-        handle
-    ) AS channel_key,
-    editor_name,
-    view_count AS total_views, like_count AS total_likes, comment_count AS total_comments,
-    share_count AS total_shares, save_count AS total_saves,
+    video_id, channel_key, editor_name,
+    COLUMNS('^(view|like|comment|share|save)_count$') AS 'total_\1s',
     follower_count, log_date, published_date, loaded_at
-FROM (
-    SELECT *, lower(trim(regexp_replace(channel_name, prefix, ''), ' ')) AS handle
-    FROM (SELECT *, 'https?://(www\.)?tiktok\.example/@?|^@' AS prefix FROM video_snapshots)
-)
+FROM video_snapshots
+LEFT JOIN alias_handle USING (channel_name)

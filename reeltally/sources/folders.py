@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -21,17 +22,25 @@ class Folder:
     def _resolve(self, name: str = ""):
         return self._path_class(f"{self.path}/{name}")
 
+    def absolute_path(self) -> str:
+        """Return the path with its file system, so that it means the same everywhere."""
+        return self._files.makeQualified(self._resolve()).toString()
+
     def child(self, name: str) -> Folder:
         """Name a folder inside this one."""
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Tell whether the folder has been made."""
+        return self._files.exists(self._resolve())
+
     def holds(self, name: str) -> bool:
         """Tell whether a file or folder of this name is here."""
         return self._files.exists(self._resolve(name))
 
     def names(self) -> list[str]:
         """List what is here, sorted. A folder that does not exist yet is empty."""
-        if not self._files.exists(self._resolve()):
+        if not self.exists():
             return []
         return sorted(item.getPath().getName() for item in self._files.listStatus(self._resolve()))
 
@@ -72,15 +81,27 @@ class Bookmark:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
-    def _numbers(self) -> list[int]:
-        notes = (name for name in self._folder.names() if name.endswith(".json"))
-        return [int(name.removesuffix(".json")) for name in notes]
+    def is_set(self) -> bool:
+        """Tell whether there has been any update."""
+        return self._has_note(1)
 
     def read(self) -> dict[str, Any]:
         """Return what was last remembered, which is nothing at first."""
-        numbers = self._numbers()
-        return self._folder.read_note(f"{max(numbers):09d}.json") if numbers else {}
+        newest = self._newest()
+        return self._folder.read_note(f"{newest:09d}.json") if newest else {}
 
     def update(self, **content: Any) -> None:
         """Remember something new."""
-        self._folder.write_note(f"{max(self._numbers(), default=0) + 1:09d}.json", content)
+        self._folder.write_note(f"{self._newest() + 1:09d}.json", content)
+
+    def _has_note(self, number: int) -> bool:
+        return self._folder.holds(f"{number:09d}.json")
+
+    def _newest(self) -> int:
+        """Search for the last number, since a stream leaves too many notes to list."""
+        beyond = 1
+        while self._has_note(beyond):
+            beyond *= 2
+        unsure = range(beyond // 2 + 1, beyond)
+        further = bisect_left(unsure, True, key=lambda number: not self._has_note(number))
+        return beyond // 2 + further

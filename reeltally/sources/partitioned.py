@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 from reeltally.operators.dedup import keep_first
 from reeltally.operators.projections import no_rows
 from reeltally.schemas import Columns, ddl
-from reeltally.sources.folders import Folder, WorkFolder
+from reeltally.session import tuned
+from reeltally.sources.folders import Bookmark, Folder, WorkFolder
+
+Progress = Mapping[str, Any]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_CREATED, _READY, _APPLIED = "_CREATED", "_READY", "_APPLIED"
+_READY, _APPLIED = "_READY", "_APPLIED"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def distinct_values(rows: DataFrame, column: Column | str) -> set[Any]:
@@ -23,11 +28,50 @@ def distinct_values(rows: DataFrame, column: Column | str) -> set[Any]:
 
 
 def is_among(column: str, values: Collection[Any]) -> Column:
-    """Test a column against a few values, of which null may be one."""
-    among = F.col(column).isin([value for value in values if value is not None])
+    """Test a column against a few days or whole numbers, of which null may be one."""
+    listed = ", ".join(
+        f"{value:d}" if isinstance(value, int) else f"DATE'{value.isoformat()}'"
+        for value in values
+        if value is not None
+    )
+    among = F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
     return among | F.col(column).isNull() if None in values else among
 
 
+def _overwrite_partitions(rows: DataFrame, partition_by: str, path: str) -> None:
+    writer = rows.write.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
+
+
+class BatchLog:
+    """The inputs of a job, in one Parquet folder per numbered batch. Nothing is shuffled."""
+
+    def __init__(self, spark: SparkSession, location: str, columns: Columns):
+        self.spark = spark
+        self.location = location
+        self.columns = columns
+
+    def write(self, number: int, rows: DataFrame) -> DataFrame:
+        """Store a batch in place of any unfinished attempt at it, and read it back."""
+        numbered = rows.select(*self.columns, F.lit(number).alias("batch"))
+        _overwrite_partitions(numbered, "batch", self.location)
+        return self._read(F.col("batch") == number)
+
+    def read(self) -> DataFrame:
+        """Read all batches."""
+        return self._read(F.lit(True))
+
+    def before(self, number: int) -> DataFrame:
+        """Read all batches below a number."""
+        return self._read(F.col("batch") < number)
+
+    def _read(self, chosen: Column) -> DataFrame:
+        if not Folder(self.spark, self.location).exists():
+            return no_rows(self.spark, self.columns)
+        batches = self.spark.read.schema(ddl({**self.columns, "batch": "bigint"}))
+        return batches.parquet(self.location).filter(chosen).drop("batch")
+
+
 class PartitionedTable:
     """A table under ``location/rows``, partitioned by a day, month, snapshot or bucket number.
 
@@ -35,29 +79,46 @@ class PartitionedTable:
     while it swaps folders. New contents are therefore staged first, and a change that was staged
     but not finished is finished before the table is used again. One job writes at a time; anyone
     can read ``location/rows`` as plain Parquet.
+
+    A change can carry a note of the job's progress. Either both take effect or neither does, so a
+    job that checks the note applies each input exactly once.
     """
 
     def __init__(self, spark: SparkSession, location: str, columns: Columns, partition_by: str):
         self.spark = spark
         self.columns = columns
         self.partition_by = partition_by
-        self._folder = Folder(spark, location)
-        self._staging = self._folder.child("staged")
-        self.path = f"{self._folder.path}/rows"
+        self._rows = Folder(spark, f"{location}/rows")
+        self._staging = Folder(spark, f"{location}/staged")
+        self._progress = Bookmark(spark, f"{location}/progress")
+        self.path = self._rows.path
 
     def exists(self) -> bool:
         """Tell whether the table's first write has finished."""
-        return self._folder.holds(_CREATED)
+        return self._progress.is_set()
 
-    def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
-        """Read some partitions, or all. A table that was never written is empty."""
-        if not self.exists():
-            return no_rows(self.spark, self.columns)
+    def progress(self) -> Progress:
+        """Return the last note of progress that came with a change."""
         self._finish_staged_changes()
-        rows = self._scan(self.path)
-        return rows if partitions is None else rows.filter(is_among(self.partition_by, partitions))
+        return self._progress.read()
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[Any] = ()) -> None:
+    def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
+        """Read some partitions, or all. Only their folders are listed."""
+        self._finish_staged_changes()
+        stored = self._rows.names() if self.exists() else []
+        chosen = {name for name in stored if name.startswith(f"{self.partition_by}=")}
+        if partitions is not None:
+            chosen &= {self._folder_of(value) for value in partitions}
+        if not chosen:
+            return no_rows(self.spark, self.columns)
+        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
+        with tuned(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            rows = reader.parquet(*[f"{self.path}/{name}" for name in sorted(chosen)])
+        return rows.select(*self.columns)
+
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[Any] = (), progress: Progress | None = None
+    ) -> None:
         """Replace the partitions that hold any of ``rows``, and leave all others untouched.
 
         Those of ``partitions`` that get no rows are emptied. ``rows`` may be read from this table.
@@ -65,48 +126,63 @@ class PartitionedTable:
         rows = rows.select(*self.columns)
         if not self.exists():
             self._overwrite(rows)
-            self._folder.write_note(_CREATED, {})
+            self._progress.update(**(progress or {}))
             return
         self._finish_staged_changes()
         change = WorkFolder(self._staging)
         rows.write.parquet(change.path)
         emptied = set(partitions)
         if emptied:
-            emptied -= distinct_values(self._scan(change.path), self.partition_by)
-        change.write_note(_READY, {"emptied": list(emptied)})
+            emptied -= distinct_values(self._staged_rows(change), self.partition_by)
+        change.write_note(_READY, {"emptied": list(emptied), "progress": progress})
         self._apply(change)
         change.remove()
 
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        progress: Progress | None = None,
+    ) -> None:
+        """Rewrite the partitions that ``changes`` fall in, which are read twice.
+
+        ``combine`` gets their stored rows and the changes in one table, and gives the new rows.
+        """
+        touched = distinct_values(changes, self.partition_by) if self.exists() else ()
+        both = self.read(touched).unionByName(changes, allowMissingColumns=True)
+        self.replace_partitions(combine(both), progress=progress)
+
     def upsert(self, changes: DataFrame, key: Sequence[str], prefer: Sequence[Column] = ()) -> None:
         """Insert new keys and update known ones, whose partition must follow from the key.
 
         Of the rows with one key the first by ``prefer`` stays, and on a tie the incoming one.
-        ``changes`` is read twice.
         """
-        candidates = changes.select(*self.columns, F.lit(True).alias("_incoming"))
-        if self.exists():
-            touched = distinct_values(changes, self.partition_by)
-            if not touched:
-                return
-            stored = self.read(touched).withColumn("_incoming", F.lit(False))
-            candidates = candidates.unionByName(stored)
-        self.replace_partitions(keep_first(candidates, key, [*prefer, F.desc("_incoming")]))
-
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.columns)).parquet(path).select(*self.columns)
+        order = [*prefer, F.desc_nulls_last("_incoming")]
+        incoming = changes.select(*self.columns, F.lit(True).alias("_incoming"))
+        self.merge(incoming, lambda rows: keep_first(rows, key, order))
+
+    def _folder_of(self, value: Any) -> str:
+        return f"{self.partition_by}={_NULL_PARTITION if value is None else value}"
+
+    def _staged_rows(self, change: Folder) -> DataFrame:
+        return self.spark.read.schema(ddl(self.columns)).parquet(change.path)
 
     def _overwrite(self, rows: DataFrame) -> None:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        # Creating a file costs the same whatever it holds, so even a small change uses all cores.
+        balanced = rows.hint("rebalance", self.partition_by)
+        with tuned(rows.sparkSession, _SMALLEST_TASK, "1k"):
+            _overwrite_partitions(balanced, self.partition_by, self.path)
 
     def _apply(self, change: Folder) -> None:
-        self._overwrite(self._scan(change.path))
-        for value in change.read_note(_READY)["emptied"]:
-            partition = f"{self.partition_by}={_NULL_PARTITION if value is None else value}"
-            if self._folder.holds(f"rows/{partition}"):
+        note = change.read_note(_READY)
+        self._overwrite(self._staged_rows(change))
+        for partition in map(self._folder_of, note["emptied"]):
+            if self._rows.holds(partition):
                 nothing = no_rows(self.spark, self.columns).drop(self.partition_by)
                 nothing.write.mode("overwrite").parquet(f"{self.path}/{partition}")
+        if note["progress"] is not None:
+            self._progress.update(**note["progress"])
         change.write_note(_APPLIED, {})
 
     def _finish_staged_changes(self) -> None:

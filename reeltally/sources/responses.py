@@ -24,25 +24,16 @@ def _with_envelope(responses: DataFrame) -> DataFrame:
     )
 
 
-def _scan_items(responses: DataFrame, items: Column) -> DataFrame:
+def scan_items(responses: DataFrame) -> DataFrame:
+    """Give one row per object under ``sources``, as JSON text. A flat page has a null region."""
     kept = [name for name in responses.columns if name != "body"]
     return (
         _with_envelope(responses)
-        .select(*kept, F.posexplode(items).alias("item_no", "entry"))
+        .select(*kept, F.posexplode(envelopes.items(F.col("envelope"))).alias("item_no", "entry"))
         .select(*kept, "item_no", "entry.region", "entry.item")
     )
 
 
-def scan_regional_envelope(responses: DataFrame) -> DataFrame:
-    """Give one row per object in the region arrays under ``sources``, as JSON text."""
-    return _scan_items(responses, envelopes.regional_items(F.col("envelope")))
-
-
-def scan_flat_envelope(responses: DataFrame) -> DataFrame:
-    """Give one row per object of the responses whose ``sources`` is a plain array."""
-    return _scan_items(responses, envelopes.flat_items(F.col("envelope")))
-
-
 def parse_pages(responses: DataFrame) -> DataFrame:
     """Add to each response its ``page_state`` and, if it is readable, its array of ``records``.
 
@@ -50,17 +41,16 @@ def parse_pages(responses: DataFrame) -> DataFrame:
     a record whose ``fields`` is not an object.
     """
     envelope, parsed = F.col("envelope"), F.col("parsed")
-    items = F.coalesce(envelopes.regional_items(envelope), envelopes.flat_items(envelope))
     state = (
         F.when(F.col("status") != HTTP_OK, FAILED)
-        .when(envelope.isNull() | F.array_contains(parsed["broken"], True), MALFORMED)
+        .when(envelope.isNull() | F.exists(parsed["cells"], F.isnull), MALFORMED)
         .otherwise(READABLE)
     )
     page = F.struct(state.alias("page_state"), F.when(state == READABLE, parsed).alias("records"))
     # Filters cannot be pushed through a generator, so none of them repeats the parsing.
     return (
         _with_envelope(responses)
-        .withColumn("parsed", envelopes.item_records(items))
+        .withColumn("parsed", envelopes.item_records(envelopes.items(envelope)))
         .select(*responses.columns, F.inline(F.array(page)))
     )
 

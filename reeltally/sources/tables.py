@@ -9,10 +9,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally import schemas
+from reeltally.config import DEFAULTS, Settings
 from reeltally.errors import SchemaError
 from reeltally.operators.projections import typed_projection
 from reeltally.operators.unions import union_platform_sales
 from reeltally.rules import ChannelRules
+from reeltally.sources.folders import Folder
+
+SETTINGS_FILE = "settings.json"
 
 # Other tools write these tables, so their columns are checked and cast rather than assumed.
 WAREHOUSE_SOURCES = ("video_snapshots", "tiktok_sales", "instagram_sales", "channel_targets")
@@ -38,40 +42,48 @@ def conform(table: DataFrame, name: str) -> DataFrame:
 
 
 class SourceTables:
-    """Reads the source tables of one folder by name, whole or as streams."""
+    """Reads the source tables of one folder by name, whole or as streams.
+
+    A stream's batches are bounded by size, or by ``files_per_batch`` if that is given.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int | None = None):
         self.spark = spark
+        self.files_per_batch = files_per_batch
         self.folder = folder.rstrip("/")
 
+    def path(self, name: str) -> str:
+        """Return where a table lies."""
+        return f"{self.folder}/{name}.parquet"
+
+    def has_table(self, name: str) -> bool:
+        """Tell whether a table is there."""
+        return Folder(self.spark, self.path(name)).exists()
+
     def read(self, name: str) -> DataFrame:
         """Read a table as it is now."""
-        path = f"{self.folder}/{name}.parquet"
         if name in WAREHOUSE_SOURCES:
-            return conform(self.spark.read.parquet(path), name)
-        return self.spark.read.schema(schemas.ddl(schemas.SOURCES[name])).parquet(path)
+            return conform(self.spark.read.parquet(self.path(name)), name)
+        return self.spark.read.schema(schemas.ddl(schemas.SOURCES[name])).parquet(self.path(name))
 
     def orders(self) -> DataFrame:
         """Read both sales tables as one, with ``platform`` set by the table of origin."""
         return union_platform_sales(self.read("tiktok_sales"), self.read("instagram_sales"))
 
     def responses(self, name: str = "feed_responses") -> DataFrame:
-        """Read landed responses, spread over all cores for parsing.
-
-        Bodies compress so well that much parsing can hide in few file splits. Only an input with
-        fewer splits than cores is shuffled.
-        """
+        """Read landed responses, spread over all cores for parsing."""
         landed = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if landed.rdd.getNumPartitions() >= cores:
-            return landed
-        return landed.repartition(cores, "response_id")
+        return self._spread(landed, stored=landed)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def response_stream(self) -> DataFrame:
+        """Follow the landed responses of the order feeds, spread in the same way."""
+        return self._spread(self.stream("feed_responses"), stored=self.read("feed_responses"))
+
+    def stream(self, name: str) -> DataFrame:
         """Follow a table's files as they land, with its declared schema."""
         reader = self.spark.readStream.schema(schemas.ddl(schemas.SOURCES[name]))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
         # A file stream takes a folder or a pattern. This pattern fits a single file as well.
@@ -82,3 +94,21 @@ class SourceTables:
     def rules(self) -> ChannelRules:
         """The folder's channel rules."""
         return ChannelRules.from_table(self.read("channel_rules"))
+
+    @cached_property
+    def settings(self) -> Settings:
+        """The business settings, with whatever the folder's ``settings.json`` changes."""
+        folder = Folder(self.spark, self.folder)
+        if not folder.holds(SETTINGS_FILE):
+            return DEFAULTS
+        return Settings.from_mapping(folder.read_note(SETTINGS_FILE))
+
+    def _spread(self, responses: DataFrame, stored: DataFrame) -> DataFrame:
+        """Shuffle responses only if their table has fewer file splits than there are cores.
+
+        Bodies compress so well that much parsing can hide in one split.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if stored.rdd.getNumPartitions() >= cores:
+            return responses
+        return responses.repartition(cores, "response_id")

@@ -10,7 +10,8 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = Folder(spark, location).absolute_path()
         digest = hashlib.sha256(self.location.encode()).hexdigest()[:12]
         self.database = database or f"reeltally_{digest}"
         self._registered: dict[str, dict] = {}
@@ -68,7 +69,7 @@ class Warehouse:
 
     def has_table(self, name: str) -> bool:
         """Tell whether a table has been published."""
-        return bool(self._bookmark(name).read())
+        return bool(self._current(name).read())
 
     def table_names(self) -> list[str]:
         """List the published tables."""
@@ -80,6 +81,19 @@ class Warehouse:
             self._register(name)
         return self.spark.table(self.sql_name(name))
 
+    @contextmanager
+    def as_current_database(self) -> Iterator[None]:
+        """Let the SQL in a block read all published tables by their bare names."""
+        for name in self.table_names():
+            self._register(name)
+        catalog = self.spark.catalog
+        before = catalog.currentDatabase()
+        catalog.setCurrentDatabase(self.database)
+        try:
+            yield
+        finally:
+            catalog.setCurrentDatabase(before)
+
     def replace_table(self, name: str, rows: DataFrame) -> None:
         """Replace a table's rows and schema, or create it."""
         self._load(name, rows, rows.schema)
@@ -145,11 +159,15 @@ class Warehouse:
     def superseded_folders(self, name: str) -> list[str]:
         """List a table's earlier and abandoned loads, for a retention job to expire."""
         table = Folder(self.spark, f"{self.location}/{name}")
-        current = self._bookmark(name).read().get("folder")
+        current = self._current(name).read().get("folder")
         loads = (folder for folder in table.names() if folder.startswith("load-"))
         return [f"{table.path}/{folder}" for folder in loads if folder != current]
 
-    def _bookmark(self, name: str) -> Bookmark:
+    def bookmark(self, name: str) -> Bookmark:
+        """Open a note that a job keeps beside the tables, such as its progress or a small model."""
+        return Bookmark(self.spark, f"{self.location}/_notes/{name}")
+
+    def _current(self, name: str) -> Bookmark:
         return Bookmark(self.spark, f"{self.location}/{name}/_current")
 
     def _load(self, name: str, rows: DataFrame, schema: StructType) -> None:
@@ -158,14 +176,14 @@ class Warehouse:
         self._publish(name, folder, schema)
 
     def _publish(self, name: str, folder: str, schema: StructType) -> None:
-        self._bookmark(name).update(folder=folder, schema=schema.jsonValue())
+        self._current(name).update(folder=folder, schema=schema.jsonValue())
         self._register(name)
         for view_name, view in self._views.items():
             if name in view.sources:
                 view.renew().createOrReplaceTempView(quoted(view_name))
 
     def _register(self, name: str) -> None:
-        current = self._bookmark(name).read()
+        current = self._current(name).read()
         if not current:
             raise LookupError(f"there is no table {name} in {self.location}")
         if current == self._registered.get(name):

@@ -1,5 +1,6 @@
 """Tables that Structured Streaming keeps current.
 
-Rows turn up weeks late and must still count, so no stream has a watermark. Every write can be
-repeated, so neither batching nor restarts change a table's final state.
+Rows turn up weeks late and must still count, so no stream has a watermark. A write either can be
+repeated or is stored together with its batch number, so neither batching nor restarts change a
+table's final state.
 """

@@ -10,9 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reeltally.functions.envelopes import CELLS
 from reeltally.schemas import ARRIVAL, SOURCES
-from reeltally.sources.partitioned import PartitionedTable, distinct_values
-from reeltally.sources.responses import page_counts, parse_pages, unreadable_pages, unwrap_records
-from reeltally.streaming.runner import LiveJob, bucket_of
+from reeltally.sources.partitioned import BatchLog, PartitionedTable
+from reeltally.sources.responses import (
+    READABLE,
+    page_counts,
+    parse_pages,
+    unreadable_pages,
+    unwrap_records,
+)
+from reeltally.sources.tables import SourceTables
+from reeltally.streaming.runner import LiveJob, bucket_of, has_batch
+
+HEALTH_WINDOW = "5 minutes"
 
 _POSITION = {"feed": "string", "feed_pos": "int", "response_id": "bigint", "item_no": "int"}
 _REGISTER = {
@@ -21,7 +30,6 @@ _REGISTER = {
     "last_snapshot_id": "bigint",
     "sightings": "bigint",
     **_POSITION,
-    "batch": "bigint",
     "bucket": "int",
 }
 _HEALTH = {
@@ -43,7 +51,6 @@ def _combine_entries(entries: DataFrame) -> DataFrame:
             F.max("last_snapshot_id").alias("last_snapshot_id"),
             F.sum("sightings").alias("sightings"),
             F.min(F.struct(newest_first, *ARRIVAL, "feed")).alias("copy"),
-            F.max("batch").alias("batch"),
         )
         .select("*", "copy.*")
         .select(*_REGISTER)
@@ -51,38 +58,41 @@ def _combine_entries(entries: DataFrame) -> DataFrame:
 
 
 class LiveRecordRegister(LiveJob):
-    """When each record id first appeared, how often it was seen, and where its current copy lies."""
+    """When each record id first appeared, how often it did, and where its current copy lies."""
 
     @cached_property
     def _register(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.location}/register", _REGISTER, "bucket")
+        return self._open("register", _REGISTER, "bucket")
 
     @cached_property
-    def quarantine(self) -> PartitionedTable:
+    def quarantine(self) -> BatchLog:
         """The failed and malformed responses, whole."""
-        columns = {**SOURCES["feed_responses"], "page_state": "string", "batch": "bigint"}
-        return PartitionedTable(self.spark, f"{self.location}/quarantine", columns, "batch")
+        columns = {**SOURCES["feed_responses"], "page_state": "string"}
+        return BatchLog(self.spark, f"{self.location}/quarantine", columns)
 
     @cached_property
-    def without_id(self) -> PartitionedTable:
+    def without_id(self) -> BatchLog:
         """The records that cannot be registered, with their cells."""
-        columns = {"snapshot_id": "bigint", **_POSITION, "cells": CELLS, "batch": "bigint"}
-        return PartitionedTable(self.spark, f"{self.location}/without_id", columns, "batch")
+        columns = {"snapshot_id": "bigint", **_POSITION, "cells": CELLS}
+        return BatchLog(self.spark, f"{self.location}/without_id", columns)
 
-    def start(self, responses: DataFrame) -> StreamingQuery:
+    def start(self, tables: SourceTables) -> StreamingQuery:
         """Follow the landed responses. Each body is parsed once for all three tables."""
-        return self._run(parse_pages(responses), self._store)
+        unread_body = F.when(F.col("page_state") != READABLE, F.col("body"))
+        pages = parse_pages(tables.response_stream()).withColumn("body", unread_body)
+        return self._run_once_per_batch(pages, self._store)
 
     def read(self) -> DataFrame:
         """Read one row per record id."""
-        return self._register.read().drop("feed_pos", "batch", "bucket")
+        return self._register.read().drop("feed_pos", "bucket")
 
     def _store(self, pages: DataFrame, number: int) -> None:
-        pages = pages.withColumn("batch", F.lit(number).cast("bigint"))
+        if has_batch(self._register, number):
+            return
         records = unwrap_records(pages)
         has_id = F.col("record_id").isNotNull()
-        self.quarantine.replace_partitions(unreadable_pages(pages))
-        self.without_id.replace_partitions(records.filter(~has_id))
+        self.quarantine.write(number, unreadable_pages(pages))
+        self.without_id.write(number, records.filter(~has_id))
 
         seen = records.filter(has_id).withColumns(
             {
@@ -92,11 +102,7 @@ class LiveRecordRegister(LiveJob):
                 "bucket": bucket_of("record_id"),
             }
         )
-        stored = self._register.read(distinct_values(seen, "bucket"))
-        # Sightings add up, so a batch that is replayed after a stop must not be folded in twice.
-        if stored.filter(F.col("batch") == number).isEmpty():
-            entries = stored.unionByName(seen.select(*_REGISTER))
-            self._register.replace_partitions(_combine_entries(entries))
+        self._register.merge(seen.select(*_REGISTER), _combine_entries, {"batch": number})
 
 
 class LiveFeedHealth(LiveJob):
@@ -104,14 +110,14 @@ class LiveFeedHealth(LiveJob):
 
     @cached_property
     def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.location}/health", _HEALTH, "day")
+        return self._open("health", _HEALTH, "day")
 
-    def start(self, responses: DataFrame, window: str = "5 minutes") -> StreamingQuery:
+    def start(self, tables: SourceTables) -> StreamingQuery:
         """Follow the landed responses."""
         start = F.col("window.start")
         changed = (
-            parse_pages(responses)
-            .groupBy(F.window("fetched_at", window), "feed")
+            parse_pages(tables.response_stream())
+            .groupBy(F.window("fetched_at", HEALTH_WINDOW), "feed")
             .agg(*page_counts())
             .withColumns(
                 {
@@ -121,8 +127,7 @@ class LiveFeedHealth(LiveJob):
                 }
             )
         )
-        key = ["window_start", "feed"]
-        return self._run(changed, lambda batch, _: self._table.upsert(batch, key))
+        return self._upsert_into(self._table, changed, ["window_start", "feed"])
 
     def read(self) -> DataFrame:
         """Read one row per window and feed."""

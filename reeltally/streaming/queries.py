@@ -6,87 +6,64 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.config import SALES_TABLES
 from reeltally.plans.publishing.queries import copy_to_scratch
-from reeltally.plans.publishing.refresh import summarize_refresh
-from reeltally.plans.reports.staging import stage_sales, stage_video_stats
-from reeltally.schemas import GAINS, VIDEO_DAYS
+from reeltally.schemas import GAINS
 from reeltally.session import scratch_folder
 from reeltally.sources.tables import SourceTables
 from reeltally.streaming import feeds, sales, videos
 from reeltally.streaming.refresh import RefreshOnArrival
+from reeltally.streaming.runner import LiveJob
 
 
-def _looks(tables: SourceTables) -> DataFrame:
-    return stage_video_stats(tables.stream("video_snapshots"), tables.rules, columns=VIDEO_DAYS)
-
-
-def _orders(tables: SourceTables) -> list[DataFrame]:
-    return [tables.stream(name) for name in SALES_TABLES.values()]
+def _drained(
+    job: type[LiveJob], spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    live = job(spark, location or scratch_folder(spark, "live"))
+    live.start(SourceTables(spark, data_dir)).awaitTermination()
+    return live.read()
 
 
 def stream_video_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep per-video gains current, correcting them when a snapshot lands between two others."""
-    live = videos.LiveVideoGains(spark, scratch_folder(spark, "live-gains"))
-    live.start(_looks(SourceTables(spark, data_dir))).awaitTermination()
     snapshot = ("video_id", "channel_key", "editor_name", "log_date", "total_views")
-    return live.read().select(*snapshot, *GAINS)
+    return _drained(videos.LiveVideoGains, spark, data_dir).select(*snapshot, *GAINS)
 
 
 def stream_latest_video_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain a table of each video's newest totals."""
-    live = videos.LatestVideoState(spark, scratch_folder(spark, "live-videos"))
-    live.start(_looks(SourceTables(spark, data_dir))).awaitTermination()
-    return live.read()
+    return _drained(videos.LatestVideoState, spark, data_dir)
 
 
 def stream_posting_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep progress toward the weekly and monthly posting quotas current."""
-    live = videos.LivePostingQuota(spark, scratch_folder(spark, "live-quota"))
-    live.start(_looks(SourceTables(spark, data_dir))).awaitTermination()
-    return live.read()
+    return _drained(videos.LivePostingQuota, spark, data_dir)
 
 
 def stream_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily performance report current from the snapshot and both order streams."""
-    tables = SourceTables(spark, data_dir)
-    live = videos.LiveDailyPerformance(spark, scratch_folder(spark, "live-report"))
-    live.start(_looks(tables), stage_sales(*_orders(tables), tables.rules)).awaitTermination()
-    return live.read()
+    return _drained(videos.LiveDailyPerformance, spark, data_dir)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep revenue per day, platform and channel current, counting redelivered orders once."""
-    tables = SourceTables(spark, data_dir)
-    live = sales.LiveDailyRevenue(spark, scratch_folder(spark, "live-revenue"))
-    live.start(*_orders(tables), tables.rules).awaitTermination()
-    return live.read()
+    return _drained(sales.LiveDailyRevenue, spark, data_dir)
 
 
 def stream_target_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record when a channel's revenue first reaches its monthly target."""
-    tables = SourceTables(spark, data_dir)
-    live = sales.LiveTargetAlerts(spark, scratch_folder(spark, "live-alerts"))
-    orders, targets = tables.stream("tiktok_sales"), tables.read("channel_targets")
-    live.start(orders, targets, tables.rules).awaitTermination()
-    return live.read()
+    return _drained(sales.LiveTargetAlerts, spark, data_dir)
 
 
 def stream_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register feed records as pages land: their first appearance and their current copy."""
-    live = feeds.LiveRecordRegister(spark, scratch_folder(spark, "live-records"))
-    live.start(SourceTables(spark, data_dir).stream("feed_responses")).awaitTermination()
-    return live.read()
+    return _drained(feeds.LiveRecordRegister, spark, data_dir)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the feeds while they land: failures, broken bodies and volume per five minutes."""
-    live = feeds.LiveFeedHealth(spark, scratch_folder(spark, "live-health"))
-    live.start(SourceTables(spark, data_dir).stream("feed_responses")).awaitTermination()
-    return live.read()
+    return _drained(feeds.LiveFeedHealth, spark, data_dir)
 
 
 def refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a copy of the warehouse as snapshots are announced, and measure what it holds."""
-    tables = SourceTables(spark, data_dir)
-    warehouse = copy_to_scratch(tables, *SALES_TABLES.values())
-    RefreshOnArrival(warehouse).start(tables).awaitTermination()
-    return summarize_refresh(warehouse)
+    warehouse = copy_to_scratch(SourceTables(spark, data_dir), *SALES_TABLES.values())
+    return _drained(RefreshOnArrival, spark, data_dir, warehouse.location)

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import logging
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltally.config import DEFAULTS, Settings
 from reeltally.plans.ingest.feeds import OrderFeeds
-from reeltally.plans.publishing.refresh import refresh_all, refreshed_snapshot
+from reeltally.plans.publishing.refresh import (
+    refresh_all,
+    refreshed_snapshot,
+    reopen_views,
+    summarize_refresh,
+)
 from reeltally.sources.partitioned import distinct_values
 from reeltally.sources.tables import SourceTables
 from reeltally.sources.warehouse import Warehouse
@@ -27,12 +32,15 @@ class RefreshOnArrival(LiveJob):
     Spark hands over the same announcements again and it is redone.
     """
 
-    def __init__(self, warehouse: Warehouse, interval: str | None = None):
-        super().__init__(warehouse.spark, warehouse.location, interval)
-        self.warehouse = warehouse
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        """The warehouse at the job's location."""
+        return Warehouse(self.spark, self.location)
 
-    def start(self, tables: SourceTables, settings: Settings = DEFAULTS) -> StreamingQuery:
+    def start(self, tables: SourceTables) -> StreamingQuery:
         """Follow the announcements in a folder of source tables."""
+        if refreshed_snapshot(self.warehouse) is not None:
+            reopen_views(tables, self.warehouse)
 
         def refresh(runs: DataFrame, _: int) -> None:
             announced = distinct_values(runs, "snapshot_id")
@@ -40,7 +48,7 @@ class RefreshOnArrival(LiveJob):
             newer = [snapshot for snapshot in announced if last is None or snapshot > last]
             skipped = announced
             if newer:
-                feeds = OrderFeeds(runs, tables.responses(), tables.rules, settings)
+                feeds = OrderFeeds(runs, tables.responses(), tables.rules, tables.settings)
                 candidates = feeds.where(F.col("snapshot_id").isin(newer))
                 report = refresh_all(candidates, tables.read, self.warehouse)
                 skipped = announced - {report.snapshot_id, *report.refused}
@@ -48,3 +56,7 @@ class RefreshOnArrival(LiveJob):
                 log.warning("superseded snapshots are skipped: %s", sorted(skipped))
 
         return self._run(tables.stream("feed_runs"), refresh)
+
+    def read(self) -> DataFrame:
+        """Measure the sales tables and models of the last refresh."""
+        return summarize_refresh(self.warehouse)

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltally.schemas import Columns
+from reeltally.session import materialize, scratch_scope
+from reeltally.sources.partitioned import PartitionedTable
+from reeltally.sources.tables import SourceTables
+
+StoreBatch = Callable[[DataFrame, int], None]
+
 # Tables keyed by an id have no date to be partitioned by, and use this many hash buckets instead.
 BUCKETS = 32
 
@@ -17,7 +25,28 @@ def bucket_of(key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
 
 
-class LiveJob:
+def batch_time() -> Column:
+    """Return the start of the micro-batch. Spark logs it, so it is the same in a replay."""
+    return F.current_timestamp()
+
+
+def first_sightings(stream: DataFrame, key: Sequence[Column | str], *totals: Column) -> DataFrame:
+    """Pass each key on once, with ``totals`` over the batch in which it first appears.
+
+    Unlike ``dropDuplicates`` on a stream this combines copies before the shuffle, so a key with
+    very many of them does not flood one task.
+    """
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    sightings = stream.withColumn("_batch_time", batch_time()).groupBy(*key).agg(is_new, *totals)
+    return sightings.filter("_is_new").drop("_is_new")
+
+
+def has_batch(table: PartitionedTable, number: int) -> bool:
+    """Tell whether a table already holds a batch, which Spark is replaying after a stop."""
+    return table.progress().get("batch", -1) >= number
+
+
+class LiveJob(ABC):
     """A streaming job that keeps its tables and its checkpoint under one location.
 
     Without an ``interval``, such as ``"5 minutes"``, it drains what has landed and stops. Started
@@ -29,21 +58,42 @@ class LiveJob:
         self.location = location.rstrip("/")
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
-    def _run(self, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Hand each batch of new or changed rows, with its number, to ``store``."""
+    @abstractmethod
+    def start(self, tables: SourceTables) -> StreamingQuery:
+        """Start following the files that land in a folder of source tables."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """Read the result as it stands."""
+
+    def _open(self, name: str, columns: Columns, partition_by: str) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.location}/{name}", columns, partition_by)
+
+    def _run(self, stream: DataFrame, store: StoreBatch) -> StreamingQuery:
+        """Hand each batch, with its number, to ``store``. Each use of it reads its files again."""
 
-        def store_once_computed(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                batch.count()
-                store(batch, batch_id)
-            finally:
-                batch.unpersist()
+        def store_and_tidy(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                store(batch, number)
 
         return (
             stream.writeStream.outputMode("update")
-            .foreachBatch(store_once_computed)
+            .foreachBatch(store_and_tidy)
             .option("checkpointLocation", f"{self.location}/_checkpoint")
             .trigger(**self._trigger)
             .start()
         )
+
+    def _run_once_per_batch(self, stream: DataFrame, store: StoreBatch) -> StreamingQuery:
+        """Like ``_run``, for a stream with state or costly steps: each batch is computed once."""
+
+        def store_computed(batch: DataFrame, number: int) -> None:
+            store(materialize(batch, "batch", self.spark), number)
+
+        return self._run(stream, store_computed)
+
+    def _upsert_into(
+        self, table: PartitionedTable, changed: DataFrame, key: Sequence[str]
+    ) -> StreamingQuery:
+        """Keep a table at the latest row per key of a streaming aggregation."""
+        return self._run_once_per_batch(changed, lambda batch, _: table.upsert(batch, key))

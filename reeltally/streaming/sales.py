@@ -2,27 +2,46 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltally.config import SALES_TABLES
 from reeltally.functions.metrics import sum_or_zero
 from reeltally.functions.numbers import MONEY
+from reeltally.operators.aggregates import sum_by
 from reeltally.operators.windows import with_running_total
 from reeltally.plans.analytics.targets import TARGET_MONTH, monthly_targets, sales_by_target
 from reeltally.plans.reports.staging import stage_sales
-from reeltally.rules import ChannelRules
 from reeltally.schemas import SALES
 from reeltally.sources.partitioned import PartitionedTable, distinct_values
-from reeltally.streaming.runner import LiveJob
+from reeltally.sources.tables import SourceTables
+from reeltally.streaming.runner import LiveJob, batch_time, first_sightings, has_batch
 
 _REVENUE_KEY = {"log_date": "date", "platform": "string", "channel_key": "string"}
 _TARGET_KEY = {"target_name": "string", "month_start": "date"}
 _BOOKING_KEY = _TARGET_KEY | {"created_at": "timestamp_ntz"}
 
 
+def _without_redeliveries(orders: DataFrame) -> DataFrame:
+    """Give the ``order_rows`` and ``revenue`` that each batch of ``stored`` orders adds."""
+    has_id, order = F.col("stored.record_id").isNotNull(), F.col("order")
+    # Orders without an id all count. Keyed by their batch, they are new every time.
+    identity = [
+        F.when(has_id, F.col("stored")).alias("order"),
+        F.when(~has_id, batch_time()).alias("batch"),
+    ]
+    totals = F.count("*").alias("copies"), F.sum("revenue").alias("revenue")
+    revenue = F.when(order.isNull(), F.col("revenue")).otherwise(order["revenue"])
+    return first_sightings(orders, [*_REVENUE_KEY, *identity], *totals).select(
+        *_REVENUE_KEY,
+        F.when(order.isNull(), F.col("copies")).otherwise(1).alias("order_rows"),
+        F.zeroifnull(revenue).alias("revenue"),
+    )
+
+
 class LiveDailyRevenue(LiveJob):
     """Revenue per day, platform and channel.
 
@@ -32,25 +51,24 @@ class LiveDailyRevenue(LiveJob):
     @cached_property
     def _table(self) -> PartitionedTable:
         columns = _REVENUE_KEY | {"order_rows": "bigint", "revenue": "double"}
-        return PartitionedTable(self.spark, f"{self.location}/revenue", columns, "log_date")
+        return self._open("revenue", columns, "log_date")
 
-    def start(self, tiktok: DataFrame, instagram: DataFrame, rules: ChannelRules) -> StreamingQuery:
+    def start(self, tables: SourceTables) -> StreamingQuery:
         """Follow both sales tables."""
-        whole = [rows.withColumn("stored", F.struct(*SALES)) for rows in (tiktok, instagram)]
-        orders = stage_sales(*whole, rules, carry=["stored"])
-        has_id = F.col("stored.record_id").isNotNull()
-        once = orders.filter(has_id).dropDuplicates(["platform", "stored"])
-        changed = (
-            once.unionByName(orders.filter(~has_id))
-            .groupBy(*_REVENUE_KEY)
-            .agg(F.count("*").alias("order_rows"), sum_or_zero("revenue").alias("revenue"))
-        )
-        return self._run(changed, lambda batch, _: self._table.upsert(batch, list(_REVENUE_KEY)))
+        stored = F.struct(*SALES)
+        both = [tables.stream(name).withColumn("stored", stored) for name in SALES_TABLES.values()]
+        orders = stage_sales(*both, tables.rules, carry=["stored"])
+        return self._run_once_per_batch(_without_redeliveries(orders), self._store)
 
     def read(self) -> DataFrame:
         """Read the totals."""
         return self._table.read()
 
+    def _store(self, counted: DataFrame, number: int) -> None:
+        if not has_batch(self._table, number):
+            add_up = partial(sum_by, group=list(_REVENUE_KEY), measures=["order_rows", "revenue"])
+            self._table.merge(counted, add_up, {"batch": number})
+
 
 def first_reached(bookings: DataFrame, targets: DataFrame) -> DataFrame:
     """Find when the revenue booked for a name and month first reached its positive target."""
@@ -77,18 +95,19 @@ class LiveTargetAlerts(LiveJob):
     @cached_property
     def _bookings(self) -> PartitionedTable:
         columns = _BOOKING_KEY | {"revenue": "double"}
-        return PartitionedTable(self.spark, f"{self.location}/bookings", columns, "month_start")
+        return self._open("bookings", columns, "month_start")
 
     @cached_property
     def _alerts(self) -> PartitionedTable:
         details = {"target_revenue": MONEY, "reached_at": "timestamp_ntz", "revenue_then": "double"}
         columns = _TARGET_KEY | details
-        return PartitionedTable(self.spark, f"{self.location}/alerts", columns, "month_start")
+        return self._open("alerts", columns, "month_start")
 
-    def start(self, tiktok: DataFrame, targets: DataFrame, rules: ChannelRules) -> StreamingQuery:
+    def start(self, tables: SourceTables) -> StreamingQuery:
         """Follow the TikTok orders against a fixed table of targets."""
+        targets = monthly_targets(tables.read("channel_targets"))
         changed = (
-            sales_by_target(tiktok, rules)
+            sales_by_target(tables.stream("tiktok_sales"), tables.rules)
             .groupBy(*_BOOKING_KEY)
             .agg(sum_or_zero("revenue").alias("revenue"))
         )
@@ -96,10 +115,10 @@ class LiveTargetAlerts(LiveJob):
         def store(batch: DataFrame, _: int) -> None:
             self._bookings.upsert(batch, list(_BOOKING_KEY))
             months = distinct_values(batch, "month_start")
-            alerts = first_reached(self._bookings.read(months), monthly_targets(targets))
+            alerts = first_reached(self._bookings.read(months), targets)
             self._alerts.replace_partitions(alerts, months)
 
-        return self._run(changed, store)
+        return self._run_once_per_batch(changed, store)
 
     def read(self) -> DataFrame:
         """Read at most one alert per name and month."""

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltally.config import DEFAULTS, Settings
+from reeltally.config import Settings
+from reeltally.operators.aggregates import agg_daily_revenue, sum_by
 from reeltally.operators.counters import TIE_BREAKERS
+from reeltally.operators.projections import filter_published
 from reeltally.operators.unions import union_labelled
-from reeltally.plans.maintenance.daily_report import IncrementalDailyReport, report_table
-from reeltally.plans.maintenance.gains import GainsTable
-from reeltally.plans.reports.facts import posting_quota
-from reeltally.plans.reports.staging import distinct_posts
-from reeltally.schemas import VIDEO_DAYS
-from reeltally.sources.partitioned import PartitionedTable
-from reeltally.streaming.runner import LiveJob, bucket_of
+from reeltally.plans.maintenance.daily_report import extend_report, report_table
+from reeltally.plans.maintenance.gains import corrected_days
+from reeltally.plans.reports.facts import daily_performance, posting_quota, with_quota_status
+from reeltally.plans.reports.staging import POST, stage_sales, stage_video_stats, video_daily_deltas
+from reeltally.schemas import GAINS, VIDEO_DAYS, VIDEO_STATS
+from reeltally.session import materialize
+from reeltally.sources.partitioned import BatchLog, PartitionedTable, distinct_values
+from reeltally.sources.tables import SourceTables
+from reeltally.streaming.runner import LiveJob, bucket_of, first_sightings, has_batch
 
 _PERIOD = {
     "channel_key": "string",
@@ -26,6 +30,12 @@ _PERIOD = {
     "period_type": "string",
 }
 _QUOTA = _PERIOD | {"actual_videos": "bigint", "target_videos": "int", "status": "string"}
+_REVENUE = {"log_date": "date", "channel_key": "string", "revenue": "double", "leads": "bigint"}
+
+
+def _looks(tables: SourceTables) -> DataFrame:
+    snapshots = tables.stream("video_snapshots")
+    return stage_video_stats(snapshots, tables.rules, tables.settings, VIDEO_DAYS)
 
 
 class LiveVideoGains(LiveJob):
@@ -35,16 +45,25 @@ class LiveVideoGains(LiveJob):
     """
 
     @cached_property
-    def _gains(self) -> GainsTable:
-        return GainsTable(self.spark, f"{self.location}/gains")
+    def _table(self) -> PartitionedTable:
+        return self._open("gains", VIDEO_STATS | dict.fromkeys(GAINS, "bigint"), "log_date")
 
-    def start(self, stats: DataFrame) -> StreamingQuery:
-        """Follow a stream of staged snapshots."""
-        return self._run(stats, lambda batch, number: self._gains.add(f"batch-{number}", batch))
+    def start(self, tables: SourceTables) -> StreamingQuery:
+        """Follow the video snapshots."""
+        return self._run(_looks(tables).select(*VIDEO_STATS), self._store)
 
     def read(self) -> DataFrame:
         """Read the snapshots so far, with their gains."""
-        return self._gains.table.read().drop("delivery")
+        return self._table.read()
+
+    def _store(self, arrived: DataFrame, number: int) -> None:
+        if has_batch(self._table, number):
+            return
+        if self._table.exists():
+            days = corrected_days(self.read(), materialize(arrived, "batch", self.spark))
+        else:
+            days = video_daily_deltas(arrived)
+        self._table.replace_partitions(days, progress={"batch": number})
 
 
 class LatestVideoState(LiveJob):
@@ -52,19 +71,19 @@ class LatestVideoState(LiveJob):
 
     @cached_property
     def _table(self) -> PartitionedTable:
-        columns = VIDEO_DAYS | {"first_seen": "date", "bucket": "int"}
-        return PartitionedTable(self.spark, f"{self.location}/videos", columns, "bucket")
+        return self._open("videos", VIDEO_DAYS | {"first_seen": "date", "bucket": "int"}, "bucket")
 
-    def start(self, looks: DataFrame) -> StreamingQuery:
-        """Follow a stream of staged snapshots that carry ``loaded_at``."""
+    def start(self, tables: SourceTables) -> StreamingQuery:
+        """Follow the video snapshots."""
         newest = F.max(F.struct("log_date", "loaded_at", *TIE_BREAKERS))
         changed = (
-            looks.dropna(subset=["video_id", "log_date"])
+            _looks(tables)
+            .dropna(subset=["video_id", "log_date"])
             .groupBy("video_id")
             .agg(newest.alias("newest"), F.min("log_date").alias("first_seen"))
             .select("video_id", "newest.*", "first_seen", bucket_of("video_id").alias("bucket"))
         )
-        return self._run(changed, lambda batch, _: self._table.upsert(batch, ["video_id"]))
+        return self._upsert_into(self._table, changed, ["video_id"])
 
     def read(self) -> DataFrame:
         """Read one row per video."""
@@ -72,37 +91,63 @@ class LatestVideoState(LiveJob):
 
 
 class LivePostingQuota(LiveJob):
-    """Progress toward the posting quotas. The plan is the batch report's, run on a stream."""
+    """Progress toward the posting quotas. Each post is added in the batch that first shows it."""
 
     @cached_property
     def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.location}/quota", _QUOTA, "period_start")
+        return self._open("quota", _QUOTA, "period_start")
 
-    def start(self, stats: DataFrame, settings: Settings = DEFAULTS) -> StreamingQuery:
-        """Follow a stream of staged snapshots."""
-        changed = posting_quota(distinct_posts(stats), settings)
-        return self._run(changed, lambda batch, _: self._table.upsert(batch, list(_PERIOD)))
+    def start(self, tables: SourceTables) -> StreamingQuery:
+        """Follow the video snapshots."""
+        new_posts = first_sightings(filter_published(_looks(tables)), POST)
+        return self._run_once_per_batch(new_posts, partial(self._store, settings=tables.settings))
 
     def read(self) -> DataFrame:
         """Read one row per channel, editor and period."""
         return self._table.read()
 
+    def _store(self, posts: DataFrame, number: int, settings: Settings) -> None:
+        def add_up(counts: DataFrame) -> DataFrame:
+            return with_quota_status(sum_by(counts, [*_PERIOD, "target_videos"], ["actual_videos"]))
+
+        if not has_batch(self._table, number):
+            self._table.merge(posting_quota(posts, settings), add_up, {"batch": number})
+
 
 class LiveDailyPerformance(LiveJob):
-    """The daily performance report, fed by snapshots and orders at whatever pace each arrives."""
+    """The daily performance report, fed by snapshots and orders at whatever pace each arrives.
 
-    def start(
-        self, stats: DataFrame, sales: DataFrame, settings: Settings = DEFAULTS
-    ) -> StreamingQuery:
-        """Follow streams of staged snapshots and staged sales, under one checkpoint."""
-        stored = IncrementalDailyReport(self.spark, self.location, settings)
+    What each batch brought is kept beside the report: snapshots to measure later ones against, and
+    revenue for the days that get their first snapshot later.
+    """
 
-        def store(batch: DataFrame, number: int) -> None:
-            is_sale = F.col("input") == "sales"
-            stored.apply(f"batch-{number}", batch.filter(~is_sale), batch.filter(is_sale))
+    @cached_property
+    def _report(self) -> PartitionedTable:
+        return report_table(self.spark, self.location)
 
-        return self._run(union_labelled({"stats": stats, "sales": sales}, "input"), store)
+    def start(self, tables: SourceTables) -> StreamingQuery:
+        """Follow the video snapshots and both sales tables, under one checkpoint."""
+        tiktok, instagram = tables.stream("tiktok_sales"), tables.stream("instagram_sales")
+        inputs = {"stats": _looks(tables), "sales": stage_sales(tiktok, instagram, tables.rules)}
+        store = partial(self._store, settings=tables.settings)
+        return self._run(union_labelled(inputs, "input"), store)
 
     def read(self) -> DataFrame:
         """Read the report."""
-        return report_table(self.spark, self.location).read()
+        return self._report.read()
+
+    def _store(self, batch: DataFrame, number: int, settings: Settings) -> None:
+        if has_batch(self._report, number):
+            return
+        snapshots = BatchLog(self.spark, f"{self.location}/snapshots", VIDEO_STATS)
+        booked = BatchLog(self.spark, f"{self.location}/revenue", _REVENUE)
+        is_sale, progress = F.col("input") == "sales", {"batch": number}
+        arrived = snapshots.write(number, batch.filter(~is_sale))
+        sold = booked.write(number, agg_daily_revenue(batch.filter(is_sale)))
+        revenue = sum_by(booked.read(), ["log_date", "channel_key"], ["revenue", "leads"])
+        if self._report.exists():
+            history, sales_days = snapshots.before(number), distinct_values(sold, "log_date")
+            extend_report(self._report, history, arrived, revenue, progress, sales_days, settings)
+        else:
+            opening = daily_performance(video_daily_deltas(arrived), revenue, settings)
+            self._report.replace_partitions(opening, progress=progress)
