@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reeltally.config import UNKNOWN
 from reeltally.functions.text import (
+    as_column,
     empty_to_null,
     first_label,
     fold_name,
@@ -64,8 +65,16 @@ def fallback_platform(platform: Column, name: Column, known: Mapping[str, str])
 
 def handle_from_url(name: Column | str, profile_host: str) -> Column:
     """Reduce a profile link or ``@handle`` to a lowercase handle. Only the first prefix goes."""
-    first_prefix = rf"(?s)\A(?:@|(.*?)https?://(?:www\.)?{re.escape(profile_host)}/@?)"
-    return fold_name(F.regexp_replace(name, first_prefix, "$1"))
+    name, usual_link = as_column(name), f"https://www.{profile_host}/@"
+    first_link = rf"(?s)\A(.*?)https?://(?:www\.)?{re.escape(profile_host)}/@?"
+    # This runs on the largest table, so the usual forms are spared the regular expression.
+    bare = (
+        F.when(name.startswith("@"), F.substr(name, F.lit(2)))
+        .when(name.startswith(usual_link), F.substr(name, F.lit(len(usual_link) + 1)))
+        .when(name.contains("://"), F.regexp_replace(name, first_link, "$1"))
+        .otherwise(name)
+    )
+    return fold_name(bare)
 
 
 def alias_handle(handle: Column, aliases: Mapping[str, str]) -> Column:

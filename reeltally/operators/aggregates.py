@@ -20,19 +20,22 @@ def sum_by(rows: DataFrame, group: Sequence[str], measures: Sequence[str]) -> Da
     return rows.groupBy(*group).agg(*[F.sum(name).alias(name) for name in measures])
 
 
+def new_video() -> Column:
+    """Return a snapshot's video if it was seen on its publish day, else null."""
+    return F.when(F.col("log_date") == F.col("published_date"), F.col("video_id"))
+
+
 def count_new_videos() -> Column:
     """Aggregate snapshots into ``new_videos``: the distinct videos seen on their publish day."""
-    new_video = F.when(F.col("log_date") == F.col("published_date"), F.col("video_id"))
-    return F.count_distinct(new_video).alias("new_videos")
+    return F.count_distinct(new_video()).alias("new_videos")
 
 
-def agg_daily_engagement(deltas: DataFrame, *further: Column) -> DataFrame:
+def agg_daily_engagement(deltas: DataFrame) -> DataFrame:
     """Sum the gains, and count the new videos, per day, channel and editor."""
     return deltas.groupBy(*EDITOR_DAY).agg(
         *[F.sum(gain).alias(total) for gain, total in zip(GAINS, TOTALS)],
         F.sum(engagement_gain()).alias("total_engagement"),
         count_new_videos(),
-        *further,
     )
 
 

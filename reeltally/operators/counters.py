@@ -19,16 +19,16 @@ TIE_BREAKERS = (*TOTALS, "channel_key", "editor_name", "follower_count", "publis
 SNAPSHOT_ORDER = ("log_date", *TIE_BREAKERS)
 
 
-def lag_counters(stats: DataFrame) -> DataFrame:
+def lag_counters(stats: DataFrame, key: Sequence[str] = ("video_id",)) -> DataFrame:
     """Add ``prev_views`` and the like: the totals in the video's preceding snapshot.
 
     Snapshots of one day follow each other by their totals, so the result never depends on the
     order of the input. Nulls sort last, and snapshots without an id count as one video.
     """
-    extra = [name for name in stats.columns if name not in VIDEO_STATS]
+    extra = [name for name in stats.columns if name not in (*key, *VIDEO_STATS)]
     return with_previous(
         stats,
-        key="video_id",
+        key=key,
         order=[F.asc_nulls_last(name) for name in (*SNAPSHOT_ORDER, *extra)],
         previous={f"prev_{counter}": f"total_{counter}" for counter in COUNTERS},
         stretches=[["log_date", magnitude_band("total_views")], ["log_date"]],

@@ -13,14 +13,14 @@ HOT_GROUP_ROWS = 20_000
 
 _MAX_HOT_GROUPS = 4_096
 _PROBES_PER_HOT_GROUP = 50
-_BANDS_PER_DOUBLING = 256
+_BANDS_PER_DOUBLING = 64
 
 
 def _hot_group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
 
 
-def find_hot_groups(rows: DataFrame, key: str) -> Column | None:
+def find_hot_groups(rows: DataFrame, *key: str) -> Column | None:
     """Return a test for the rows of oversized groups, or ``None`` if there are no such groups.
 
     Sizes are estimated in one narrow pass over the key. The answer only decides which of two exact
@@ -29,9 +29,9 @@ def find_hot_groups(rows: DataFrame, key: str) -> Column | None:
     """
     threshold = _hot_group_rows(rows)
     fraction = min(1.0, _PROBES_PER_HOT_GROUP / threshold)
-    group = F.xxhash64(key)
+    group = F.xxhash64(*key)
     largest = (
-        rows.select(key)
+        rows.select(*key)
         .sample(fraction, seed=0)
         .groupBy(group.alias("group"))
         .count()

@@ -44,7 +44,7 @@ def _lags(previous: Mapping[str, str], window: WindowSpec) -> dict[str, Column]:
 
 def with_previous(
     rows: DataFrame,
-    key: str,
+    key: Sequence[str],
     order: Sequence[Column],
     previous: Mapping[str, str],
     stretches: Stretches,
@@ -53,13 +53,13 @@ def with_previous(
 
     Args:
         rows: The table. Without oversized keys it is shuffled once.
-        key: The column that groups rows.
+        key: The columns that group rows.
         order: A sort order in which only identical rows tie.
         previous: The name of each new column, and the column whose previous value it holds.
         stretches: Ways to cut an oversized key into unbroken stretches of ``order``, finest first.
     """
-    whole_key = Window.partitionBy(key).orderBy(*order)
-    is_hot = find_hot_groups(rows, key)
+    whole_key = Window.partitionBy(*key).orderBy(*order)
+    is_hot = find_hot_groups(rows, *key)
     if is_hot is None:
         return rows.withColumns(_lags(previous, whole_key))
 
@@ -72,7 +72,7 @@ def with_previous(
     # Only a stretch's first row has its predecessor elsewhere, and that is another's last row.
     borders = distinct.withColumn("_open", F.col("_copies") > 0)
     for stretch in stretches:
-        window = Window.partitionBy(key, *stretch).orderBy(*order)
+        window = Window.partitionBy(*key, *stretch).orderBy(*order)
         first, last = F.lag("_open").over(window).isNull(), F.lead("_open").over(window).isNull()
         marked = borders.withColumns({**_lags(previous, window), "_first": first, "_last": last})
         settled.append(marked.filter(F.col("_open") & ~F.col("_first")))

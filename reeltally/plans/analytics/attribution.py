@@ -16,10 +16,11 @@ from reeltally.session import materialize
 
 def editor_revenue_allocation(deltas: DataFrame, daily_revenue: DataFrame) -> DataFrame:
     """Share a channel's revenue of a day among its editors by views, or equally without any."""
-    editors = (
+    editors = materialize(
         deltas.dropna(subset=CHANNEL_DAY)
         .groupBy(*EDITOR_DAY)
-        .agg(at_least_zero(F.sum("daily_views")).alias("weight"))
+        .agg(at_least_zero(F.sum("daily_views")).alias("weight")),
+        "editor-days",
     )
     days = (
         editors.groupBy(*CHANNEL_DAY)

@@ -13,16 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.operators.aggregates import (
-    EDITOR_DAY,
-    ENGAGEMENT_TOTALS,
-    agg_daily_engagement,
-    sum_by,
-)
-from reeltally.operators.counters import VIDEO_DAY
+from reeltally.functions.metrics import engagement_gain
+from reeltally.operators.aggregates import EDITOR_DAY, ENGAGEMENT_TOTALS, new_video, sum_by
+from reeltally.operators.counters import VIDEO_DAY, counter_deltas, lag_counters
 from reeltally.operators.joins import join_null_safe
 from reeltally.plans.reports.staging import video_daily_deltas
-from reeltally.schemas import VIDEO_STATS
+from reeltally.schemas import GAINS, TOTALS, VIDEO_STATS
 from reeltally.session import materialize
 from reeltally.sources.partitioned import is_among
 
@@ -80,16 +76,23 @@ def corrected_days(gains: DataFrame, arrived: DataFrame) -> DataFrame:
 def engagement_change(history: DataFrame, arrived: DataFrame) -> DataFrame:
     """Give what new snapshots add to, or take from, the totals per day, channel and editor.
 
-    The totals are sums over videos, so the change is that of the neighbouring snapshots alone.
-    Where one of these is measured against the wrong predecessor, it is so on both sides.
+    The totals are sums over videos, so the change is that of the neighbouring snapshots alone:
+    their gains with the new ones (``sign`` 1) less their gains without (``sign`` -1). Where one of
+    them is measured against the wrong predecessor, it is so on both sides.
     """
+    sign = F.col("sign")
     neighbours = materialize(_find_reach(history, arrived).neighbours, "neighbours")
-    together = neighbours.unionByName(arrived.select(*VIDEO_STATS))
+    sides = neighbours.withColumn("sign", F.explode(F.lit([1, -1]))).unionByName(
+        arrived.select(*VIDEO_STATS, F.lit(1).alias("sign"))
+    )
+    deltas = counter_deltas(lag_counters(sides, key=["video_id", "sign"]))
+    per_video = deltas.groupBy(*EDITOR_DAY, new_video().alias("new_video")).agg(
+        *[F.sum(sign * F.col(gain)).alias(total) for gain, total in zip(GAINS, TOTALS)],
+        F.sum(sign * engagement_gain()).alias("total_engagement"),
+        F.sum(sign).alias("snapshots"),
+        (F.min(sign) == 1).alias("unseen"),
+    )
+    counts_as_new = (F.col("new_video").isNotNull() & F.col("unseen")).cast("int")
     measures = [*ENGAGEMENT_TOTALS, "snapshots"]
-
-    def totals(stats: DataFrame, sign: int) -> DataFrame:
-        summed = agg_daily_engagement(video_daily_deltas(stats), F.count("*").alias("snapshots"))
-        return summed.withColumns({name: F.col(name) * sign for name in measures})
-
-    change = sum_by(totals(together, 1).unionByName(totals(neighbours, -1)), EDITOR_DAY, measures)
+    change = sum_by(per_video.withColumn("new_videos", counts_as_new), EDITOR_DAY, measures)
     return change.filter(" OR ".join(f"{name} != 0" for name in measures)).drop("snapshots")

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.operators.dedup import keep_first
+from reeltally.operators.joins import join_null_safe
 from reeltally.operators.projections import no_rows
+from reeltally.operators.unions import union_all
 from reeltally.schemas import Columns, ddl
 from reeltally.session import tuned
 from reeltally.sources.folders import Bookmark, Folder, WorkFolder
@@ -156,10 +158,18 @@ class PartitionedTable:
         """Insert new keys and update known ones, whose partition must follow from the key.
 
         Of the rows with one key the first by ``prefer`` stays, and on a tie the incoming one.
+        Stored rows without a rival are not sorted. ``changes`` is read several times.
         """
-        order = [*prefer, F.desc_nulls_last("_incoming")]
         incoming = changes.select(*self.columns, F.lit(True).alias("_incoming"))
-        self.merge(incoming, lambda rows: keep_first(rows, key, order))
+        order = [*prefer, F.desc_nulls_last("_incoming")]
+        if not self.exists():
+            self.replace_partitions(keep_first(incoming, key, order))
+            return
+        stored = self.read(distinct_values(changes, self.partition_by))
+        keys = changes.select(*key).distinct()
+        rivals = union_all([incoming, join_null_safe(stored, keys, key, "left_semi")])
+        unrivalled = join_null_safe(stored, keys, key, "left_anti")
+        self.replace_partitions(union_all([unrivalled, keep_first(rivals, key, order)]))
 
     def _folder_of(self, value: Any) -> str:
         return f"{self.partition_by}={_NULL_PARTITION if value is None else value}"

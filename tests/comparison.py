@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from reeltally.plain_sql import plain_sql
 from reeltally.schemas import SOURCES
 
 
@@ -56,8 +60,22 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -
     assert len(found) == len(wanted), f"got {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path) -> None:
-    """Require the columns and rows that a statement gives."""
+def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path) -> int:
+    """Require the columns and rows that a statement gives, and return the number of rows."""
     columns, rows = run_sql(statement, data_dir)
     assert actual.columns == columns, f"got {actual.columns}, expected {columns}"
     assert_same_rows(actual, rows)
+    return len(rows)
+
+
+def sql_rows(name: str, data_dir: str | Path) -> list[SimpleNamespace]:
+    """Give the rows of a named plain statement, as input for a brute-force calculation."""
+    columns, rows = run_sql(plain_sql(name), data_dir)
+    return [SimpleNamespace(**dict(zip(columns, row))) for row in rows]
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """Return the physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
