@@ -9,8 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reeltally.config import UNKNOWN
+from reeltally.functions.columns import as_column
 from reeltally.functions.text import (
-    as_column,
     empty_to_null,
     first_label,
     fold_name,

@@ -7,6 +7,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reeltally.functions.columns import as_column
+
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -14,11 +16,6 @@ WHITE_SPACE = (
 )
 
 
-def as_column(column: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(column) if isinstance(column, str) else column
-
-
 def strip(text: Column | str) -> Column:
     """Remove outer white space of any kind. ``trim`` removes only plain spaces."""
     return F.btrim(text, F.lit(WHITE_SPACE))

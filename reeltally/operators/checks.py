@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.errors import DataCheckError
+from reeltally.functions.columns import not_null
 from reeltally.operators.unions import union_all
 
 
@@ -21,7 +22,7 @@ def enforce(findings: DataFrame, problem: str) -> None:
 def check_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """List the keys held by several rows, with their ``copies``. Keys with a null are ignored."""
     return (
-        rows.dropna(subset=list(key))
+        rows.filter(not_null(*key))
         .groupBy(*key)
         .agg(F.count("*").alias("copies"))
         .filter(F.col("copies") > 1)

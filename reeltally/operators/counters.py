@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.columns import not_null
 from reeltally.operators.dedup import keep_first
 from reeltally.operators.skew import find_hot_groups, magnitude_band
 from reeltally.operators.windows import with_previous
@@ -60,7 +61,7 @@ def one_per_video_day(looks: DataFrame) -> DataFrame:
     The result is partitioned by video, so that windows over a video's days need no second shuffle.
     Oversized videos are thinned out to one row a day before they are brought together.
     """
-    looks, order = looks.dropna(subset=VIDEO_DAY), latest_look_first()
+    looks, order = looks.filter(not_null(*VIDEO_DAY)), latest_look_first()
     is_hot = find_hot_groups(looks, "video_id")
     if is_hot is not None:
         thinned = keep_first(looks.filter(is_hot), VIDEO_DAY, order)

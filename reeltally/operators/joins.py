@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltally.functions.columns import not_null
 from reeltally.functions.numbers import parse_money
 from reeltally.operators.unions import union_all
 
@@ -31,10 +32,10 @@ def join_as_of(rows: DataFrame, events: DataFrame, key: str, day: str, event_day
     key with very many rows costs no more than the calendar allows. Null keys and days never match.
     """
     details = [name for name in events.columns if name != key]
-    happened = events.dropna(subset=[key, event_day]).select(
+    happened = events.filter(not_null(key, event_day)).select(
         key, F.col(event_day).alias(day), F.struct(*details).alias("_event")
     )
-    asked = rows.select(key, day).dropna().distinct()
+    asked = rows.select(key, day).filter(not_null(key, day)).distinct()
     is_question = F.col("_event").isNull()
     so_far = Window.partitionBy(key).orderBy(day, is_question)
     answers = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.text import as_column
+from reeltally.functions.columns import as_column
 
 # The session setting for the number of rows above which a group is split over several tasks.
 HOT_GROUP_SETTING = "spark.reeltally.hotGroupRows"

@@ -26,9 +26,9 @@ def conjugate_gradient(
     Args:
         equations: One row per ``key``, with its positive ``diagonal`` and its ``target``.
         key: The column that names an unknown.
-        coupling: Multiplies a table of ``key`` and ``value`` by the rest of the matrix. It may
-            give several rows per key, which are added up. The whole matrix must be symmetric and
-            positive definite.
+        coupling: Takes the equations with a ``value`` each, and multiplies those by the rest of
+            the matrix. It gives rows of ``key`` and ``value``, which are added up per key. The
+            whole matrix must be symmetric and positive definite.
         tolerance: By how much an equation may be off in the end.
     """
     residual, diagonal, image = F.col("residual"), F.col("diagonal"), F.col("image")
@@ -39,7 +39,7 @@ def conjugate_gradient(
     step = last_size = None
     for _ in range(MAX_STEPS):
         state = materialize(
-            union_all([state, coupling(state.select(key, scaled.alias("value")))])
+            union_all([state, coupling(state.withColumn("value", scaled))])
             .groupBy(key)
             .agg(*carried, (F.max(residual) + F.zeroifnull(F.sum("value"))).alias("image")),
             "solver",

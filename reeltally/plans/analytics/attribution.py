@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.columns import not_null
 from reeltally.functions.metrics import at_least_zero, ratio
 from reeltally.operators.aggregates import EDITOR_DAY
 from reeltally.operators.joins import join_as_of
@@ -17,7 +18,7 @@ from reeltally.session import materialize
 def editor_revenue_allocation(deltas: DataFrame, daily_revenue: DataFrame) -> DataFrame:
     """Share a channel's revenue of a day among its editors by views, or equally without any."""
     editors = materialize(
-        deltas.dropna(subset=CHANNEL_DAY)
+        deltas.filter(not_null(*CHANNEL_DAY))
         .groupBy(*EDITOR_DAY)
         .agg(at_least_zero(F.sum("daily_views")).alias("weight")),
         "editor-days",
@@ -43,14 +44,14 @@ def video_revenue_attribution(
     """
     reach = window_days - 1
     gains = materialize(
-        deltas.dropna(subset=["video_id", *CHANNEL_DAY])
+        deltas.filter(not_null("video_id", *CHANNEL_DAY))
         .filter(F.col("daily_views") > 0)
         .groupBy("video_id", *CHANNEL_DAY)
         .agg(F.sum("daily_views").alias("gain"))
         .withColumn("next_gain_on", F.lead("log_date").over(day_by_day("video_id", "channel_key"))),
         "video-gains",
     )
-    sales = daily_revenue.dropna(subset=CHANNEL_DAY).select(
+    sales = daily_revenue.filter(not_null(*CHANNEL_DAY)).select(
         *CHANNEL_DAY, F.zeroifnull("revenue").alias("revenue")
     )
     price, ahead = F.col("price"), calendar_days("channel_key", 0, reach)
@@ -89,7 +90,7 @@ def video_revenue_attribution(
 def last_post_attribution(orders: DataFrame, stats: DataFrame) -> DataFrame:
     """Tie every order to the latest video that its ``channel_key`` had published by that day."""
     posts = (
-        stats.dropna(subset=["video_id", "published_date"])
+        stats.filter(not_null("video_id", "published_date"))
         .groupBy("channel_key", "published_date")
         .agg(F.min("video_id").alias("video_id"))
     )

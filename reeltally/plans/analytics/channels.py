@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.config import DEFAULTS, Settings
+from reeltally.functions.columns import not_null
 from reeltally.functions.dates import MONTHLY, month_start
 from reeltally.functions.metrics import engagement_gain, ratio, sum_or_zero
 from reeltally.operators.aggregates import agg_period_posts
@@ -25,7 +26,7 @@ def channel_days(deltas: DataFrame, sales: DataFrame) -> DataFrame:
     orders = sales.select(*CHANNEL_DAY, "revenue")
     return (
         union_all([gains, orders])
-        .dropna(subset=CHANNEL_DAY)
+        .filter(not_null(*CHANNEL_DAY))
         .groupBy(*CHANNEL_DAY)
         .agg(sum_or_zero("daily_views").alias("views"), sum_or_zero("revenue").alias("revenue"))
     )
@@ -38,7 +39,7 @@ def follower_growth(stats: DataFrame) -> DataFrame:
     gained = F.col("followers") - before
     days_since = F.datediff("log_date", F.lag("log_date").over(by_day))
     return (
-        stats.dropna(subset=[*CHANNEL_DAY, "follower_count"])
+        stats.filter(not_null(*CHANNEL_DAY, "follower_count"))
         .groupBy(*CHANNEL_DAY)
         .agg(F.max("follower_count").alias("followers"))
         .withColumns(
@@ -82,7 +83,7 @@ def monthly_scorecard(
     earlier = in_month_before("revenue", "channel_key")
     return (
         facts.withColumn("month_start", month_start("log_date"))
-        .dropna(subset=group)
+        .filter(not_null(*group))
         .groupBy(*group)
         .agg(
             sum_or_zero("daily_views").alias("views"),
@@ -102,7 +103,7 @@ def _unbroken_days(deltas: DataFrame, daily_revenue: DataFrame) -> DataFrame:
     later = F.col("days_later")
     days_to_next = F.datediff(F.lead("log_date").over(day_by_day("channel_key")), "log_date")
     return (
-        deltas.dropna(subset=CHANNEL_DAY)
+        deltas.filter(not_null(*CHANNEL_DAY))
         .groupBy(*CHANNEL_DAY)
         .agg(sum_or_zero("daily_views").alias("views"))
         .withColumn("silence", F.zeroifnull(days_to_next - 1))

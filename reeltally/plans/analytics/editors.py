@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.config import DEFAULTS, Settings
+from reeltally.functions.columns import not_null
 from reeltally.functions.dates import WEEKLY, month_start
 from reeltally.functions.metrics import quota_status
 from reeltally.operators.aggregates import agg_period_posts
@@ -21,7 +22,7 @@ def leaderboard(deltas: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     whole month.
     """
     scores = materialize(
-        deltas.dropna(subset=["editor_name", "log_date"])
+        deltas.filter(not_null("editor_name", "log_date"))
         .groupBy(month_start("log_date").alias("month_start"), "editor_name")
         .agg(
             F.count_distinct("video_id").alias("videos"),

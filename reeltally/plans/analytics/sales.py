@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.config import PLATFORMS
+from reeltally.functions.columns import not_null
 from reeltally.functions.dates import month_start
 from reeltally.functions.metrics import ratio, sum_or_zero
 from reeltally.functions.text import fold_name
@@ -46,7 +47,7 @@ def platform_comparison(orders: DataFrame) -> DataFrame:
     instagram = F.col("instagram_revenue")
     seller, month = fold_name("channel_name"), month_start("log_date")
     return (
-        orders.dropna(subset=["channel_name", "log_date"])
+        orders.filter(not_null("channel_name", "log_date"))
         .groupBy(seller.alias("seller"), month.alias("month_start"))
         .agg(*per_platform("order_count", "orders"), *per_platform("revenue", "revenue"))
         .withColumn("instagram_share", ratio(instagram, F.col("tiktok_revenue") + instagram))
@@ -60,7 +61,7 @@ def audit_sample(orders: DataFrame, per_stratum: int = 20) -> DataFrame:
     """
     stratum = ["platform", "product_type", "month_start"]
     identified = (
-        orders.dropna(subset="record_id")
+        orders.filter(not_null("record_id"))
         .withColumn("month_start", month_start("log_date"))
         .groupBy(*stratum, "record_id")
         .agg(sum_or_zero("revenue").alias("revenue"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.columns import not_null
 from reeltally.functions.dates import each_period, month_start
 
 # 2**14 registers give a standard error of 0.8% in at most 8 KB; small sets take far less.
@@ -20,7 +21,7 @@ def daily_video_sketches(stats: DataFrame) -> DataFrame:
     """Summarize the videos seen per channel and day in a HyperLogLog ``sketch``."""
     # The sketch would skip an empty text, but not its hash.
     sketch = F.hll_sketch_agg(F.xxhash64("video_id"), _REGISTER_BITS)
-    keyed = stats.dropna(subset=["video_id", "channel_key", "log_date"])
+    keyed = stats.filter(not_null("video_id", "channel_key", "log_date"))
     return keyed.groupBy("channel_key", "log_date").agg(sketch.alias("sketch"))
 
 
@@ -40,7 +41,7 @@ def view_gain_quantiles(deltas: DataFrame) -> DataFrame:
     quantiles = F.percentile_approx("daily_views", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     named = [quantiles[position].alias(name) for position, name in enumerate(_QUANTILES)]
     return (
-        deltas.dropna(subset=["channel_key", "log_date", "daily_views"])
+        deltas.filter(not_null("channel_key", "log_date", "daily_views"))
         .withColumn("month_start", month_start("log_date"))
         .groupingSets([group, ["month_start"]], *group)
         .agg(F.count("*").alias("gains"), *named)
@@ -56,7 +57,7 @@ def frequent_sources(orders: DataFrame, share: float = 0.002) -> DataFrame:
     tracked, reported = round(16 / share), round(2 / share)
     merge_group = F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
     return (
-        orders.dropna(subset="channel_raw")
+        orders.filter(not_null("channel_raw"))
         .select("platform", "channel_raw", merge_group.alias("merge_group"))
         .groupBy("platform", "merge_group")
         .agg(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.channels import target_name
+from reeltally.functions.columns import not_null
 from reeltally.functions.dates import month_start, parse_month_label
 from reeltally.functions.metrics import ratio, sum_or_zero
 from reeltally.functions.numbers import parse_money
@@ -18,7 +19,7 @@ TARGET_MONTH = ["target_name", "month_start"]
 
 def sales_by_target(tiktok: DataFrame, rules: ChannelRules) -> DataFrame:
     """Add to each named and dated order its ``target_name`` and the ``month_start`` of its sale."""
-    return tiktok.dropna(subset=["channel_name", "log_date"]).withColumns(
+    return tiktok.filter(not_null("channel_name", "log_date")).withColumns(
         {
             "target_name": target_name(F.col("channel_name"), rules.target_handle),
             "month_start": month_start("log_date"),
@@ -34,7 +35,7 @@ def monthly_targets(targets: DataFrame) -> DataFrame:
             parse_month_label(F.col("month_label")).alias("month_start"),
             parse_money("target_revenue").alias("target_revenue"),
         )
-        .dropna(subset=TARGET_MONTH)
+        .filter(not_null(*TARGET_MONTH))
         .groupBy(*TARGET_MONTH)
         .agg(F.max("target_revenue").alias("target_revenue"))
     )

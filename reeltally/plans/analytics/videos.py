@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.config import DEFAULTS, Settings
+from reeltally.functions.columns import not_null
 from reeltally.functions.dates import week_start
 from reeltally.functions.metrics import at_least_zero, engagement_gain, sum_or_zero, viral_score
 from reeltally.operators.dedup import top_per_group
@@ -56,7 +57,7 @@ def top_videos_weekly(
 ) -> DataFrame:
     """Rank each channel's videos of each week by viral score, and keep the first ``places``."""
     scores = (
-        deltas.dropna(subset=["video_id", "channel_key", "log_date"])
+        deltas.filter(not_null("video_id", "channel_key", "log_date"))
         .groupBy(week_start("log_date").alias("week_start"), "channel_key", "video_id")
         .agg(*reach_totals(settings))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.config import DEFAULTS, Settings
+from reeltally.functions.columns import not_null
 from reeltally.functions.dates import parse_iso_day
 from reeltally.functions.numbers import parse_count
 from reeltally.operators.checks import names_where
@@ -92,7 +93,7 @@ class VideoDayStore:
         The latest look wins whether it is stored or incoming, so neither repeating nor reordering
         deliveries changes the table.
         """
-        self.days.upsert(looks.dropna(subset=VIDEO_DAY), VIDEO_DAY, latest_look_first())
+        self.days.upsert(looks.filter(not_null(*VIDEO_DAY)), VIDEO_DAY, latest_look_first())
 
     def merge_scrapes(
         self, scrapes: DataFrame, rules: ChannelRules, settings: Settings = DEFAULTS

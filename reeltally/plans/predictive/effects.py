@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.columns import not_null
 from reeltally.operators.solvers import conjugate_gradient
 from reeltally.operators.unions import union_labelled
 from reeltally.session import materialize
@@ -27,7 +28,7 @@ def _pairs(series: DataFrame, penalty: float) -> DataFrame:
     is_reading = F.datediff("log_date", "published_date") == _FIRST_WEEK_DAYS
     totals = materialize(
         series.filter(is_reading & (F.col("total_views") >= 0))
-        .dropna(subset=_PAIR)
+        .filter(not_null(*_PAIR))
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("n"), F.sum(F.log1p("total_views")).alias("y")),
         "pair-totals",
@@ -45,16 +46,18 @@ def _editor_effects(pairs: DataFrame, penalty: float, tolerance: float) -> DataF
     n, weight, value = F.col("n"), F.col("weight"), F.col("value")
     equations = pairs.groupBy("editor_name").agg(
         F.sum(n).alias("observations"),
-        (F.sum(n) + penalty).alias("diagonal"),
+        F.sum(n * weight).alias("absorbed"),
+        (F.sum(n - n * weight) + penalty).alias("diagonal"),
         F.sum(F.col("y") - n * F.col("channel_y")).alias("target"),
     )
 
     def through_channels(editors: DataFrame) -> DataFrame:
-        """Give what the channels take over of their editors' effects, back to each editor."""
-        absorbed = pairs.join(editors, "editor_name").groupBy("channel_key")
-        channels = absorbed.agg(F.sum(weight * value).alias("value"))
-        returned = (-n * value).alias("value")
-        return pairs.join(channels, "channel_key").select("editor_name", returned)
+        """Give what an editor's channels absorb of the other editors' effects."""
+        by_channel = pairs.join(editors.select("editor_name", value), "editor_name")
+        channels = by_channel.groupBy("channel_key").agg(F.sum(weight * value).alias("value"))
+        of_all = pairs.join(channels, "channel_key").select("editor_name", -n * value)
+        own_part = editors.select("editor_name", F.col("absorbed") * value)
+        return of_all.union(own_part).toDF("editor_name", "value")
 
     # The penalty makes each row diagonally dominant by as much, which bounds the error.
     return conjugate_gradient(equations, "editor_name", through_channels, penalty * tolerance)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.config import DEFAULTS, Settings
+from reeltally.functions.columns import not_null
 from reeltally.functions.dates import month_start
 from reeltally.operators.windows import in_month_before
 from reeltally.plans.predictive.fitting import (
@@ -37,7 +38,7 @@ def quota_cases(posts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Give one case per channel, editor and month with a post by mid-month, and its outcome."""
     pair, early = ["channel_key", "editor_name"], F.col("early_posts")
     return (
-        posts.dropna(subset=["video_id", *pair])
+        posts.filter(not_null("video_id", *pair))
         .groupBy(*pair, month_start("published_date").alias("month_start"))
         .agg(
             F.count_if(F.dayofmonth("published_date") <= MID_MONTH).alias("early_posts"),

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.columns import not_null
 from reeltally.functions.metrics import at_least_zero, log_scale, sum_or_zero
 from reeltally.functions.numbers import is_finite
 from reeltally.operators.aggregates import agg_daily_engagement
@@ -41,7 +42,7 @@ def forecast(daily_revenue: DataFrame, cutoff: datetime.date, horizon: int = 14)
     last seven days.
     """
     first, last = (cutoff + datetime.timedelta(days) for days in (-_HISTORY_DAYS, horizon - 1))
-    nearby = daily_revenue.dropna(subset=CHANNEL_DAY).filter(F.col("log_date").between(first, last))
+    nearby = daily_revenue.filter(not_null("channel_key") & F.col("log_date").between(first, last))
     days = materialize(nearby.select(*CHANNEL_DAY, "revenue"), "revenue-days")
     offset, ahead = F.datediff("log_date", F.lit(cutoff)), F.col("ahead")
     learnable = (offset < 0) & is_finite(F.col("revenue"))
@@ -91,7 +92,7 @@ def engagement_regression(
     One aggregation gives the means and covariances, from which the ridge solution follows exactly.
     """
     observations = (
-        agg_daily_engagement(deltas.dropna(subset=CHANNEL_DAY))
+        agg_daily_engagement(deltas.filter(not_null(*CHANNEL_DAY)))
         .groupBy(*CHANNEL_DAY)
         .agg(*[sum_or_zero(total).alias(term) for term, total in _TERMS.items()])
         .join(daily_revenue.select(*CHANNEL_DAY, "revenue"), CHANNEL_DAY, "left")

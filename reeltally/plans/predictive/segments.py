@@ -9,6 +9,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.columns import not_null
 from reeltally.functions.metrics import at_least_zero, engagement_gain, log_scale
 from reeltally.functions.numbers import is_finite
 from reeltally.operators.unions import union_all
@@ -27,7 +28,7 @@ def channel_traits(deltas: DataFrame, sales: DataFrame) -> DataFrame:
     views = F.col("daily_views")
     return (
         union_all([gains, sales.select("channel_key", "revenue")])
-        .dropna(subset="channel_key")
+        .filter(not_null("channel_key"))
         .groupBy("channel_key")
         .agg(*[F.sum(name).alias(name) for name in ("daily_views", "engagement", "revenue")])
         .filter(views > 0)
@@ -55,13 +56,12 @@ class Segments(Saved):
     @classmethod
     def fit(cls, channels: DataFrame, count: int = 5, starts: int = 3) -> Segments:
         """Run k-means from several seeded starts, and keep the tightest outcome."""
-        rows, means, deviations = channels.agg(
-            F.count("*"),
+        means, deviations = channels.agg(
             F.array(*[F.zeroifnull(F.avg(_finite(name))) for name in TRAITS]),
             F.array(*[F.zeroifnull(F.stddev_pop(_finite(name))) for name in TRAITS]),
         ).first()
         scaling = cls(means, deviations)
-        if not rows:
+        if max(deviations) <= _LEAST_DEVIATION:
             return scaling
         points = with_feature_vector(channels, scaling._standardized())
         k_means = KMeans(k=count, maxIter=50, tol=0.01)

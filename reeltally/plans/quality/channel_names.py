@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.channels import target_name
+from reeltally.functions.columns import not_null
 from reeltally.functions.metrics import sum_or_zero
 from reeltally.functions.text import fold_name
 from reeltally.operators.components import links_through, with_component
@@ -19,7 +20,7 @@ from reeltally.session import materialize
 def _sales_names(tiktok: DataFrame, rules: ChannelRules) -> DataFrame:
     """Total the orders per name first, so that the rules run once for each name."""
     names = (
-        tiktok.dropna(subset="channel_name")
+        tiktok.filter(not_null("channel_name"))
         .groupBy("channel_name")
         .agg(F.count("*").alias("order_rows"), sum_or_zero("revenue").alias("revenue"))
     )

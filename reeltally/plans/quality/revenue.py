@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.columns import not_null
 from reeltally.functions.metrics import sum_or_zero
 from reeltally.functions.numbers import is_finite
 from reeltally.operators.aggregates import EDITOR_DAY
@@ -63,5 +64,5 @@ def unusual_order_amounts(orders: DataFrame, factor: float = 5, min_peers: int =
             "peer_rows",
             direction.alias("direction"),
         )
-        .dropna(subset="direction")
+        .filter(not_null("direction"))
     )

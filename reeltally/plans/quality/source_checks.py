@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltally.functions.columns import not_null
 from reeltally.operators.checks import check_not_null, check_unique
 from reeltally.operators.unions import union_labelled, union_platform_sales
 from reeltally.operators.windows import percentile_of
@@ -78,7 +79,7 @@ def source_lateness(read: ReadSource) -> DataFrame:
     # Delays are whole days, so each group's histogram is small enough for a plain window.
     histogram = (
         union_labelled(arrivals, "table_name")
-        .dropna(subset="log_date")
+        .filter(not_null("log_date"))
         .groupBy(*group, delay.alias("delay"))
         .agg(F.count("*").alias("rows_at"), F.max("arrived_at").alias("arrived_at"))
     )

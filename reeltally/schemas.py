@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 Columns = Mapping[str, str]
+Defaults = Mapping[str, int]
 
 COUNTERS = ("views", "likes", "comments", "shares", "saves")
 TOTALS = tuple(f"total_{counter}" for counter in COUNTERS)

@@ -12,8 +12,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.functions.text import null_to_empty
 from reeltally.operators.projections import typed_projection
-from reeltally.operators.unions import union_feeds
+from reeltally.operators.unions import union_all, union_feeds
 from reeltally.schemas import SOURCES
 from reeltally.sources.responses import HTTP_OK
 from reeltally.sources.tables import SourceTables
@@ -25,15 +26,22 @@ _FEEDS_PER_SNAPSHOT = 100
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read one feed's files as ``page``, ``status``, ``fetched_at`` and ``body``."""
-    name = F.col("_metadata.file_name")
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
+    filled = files.select("_metadata.file_name", "_metadata.file_modification_time", "value")
+    # Spark gives no row for an empty file, but a page without a body must spoil its snapshot.
+    names = [(path.rpartition("/")[2],) for path in files.inputFiles()]
+    empty = spark.createDataFrame(names, "file_name string").join(filled, "file_name", "left_anti")
+
+    name = F.col("file_name")
     page, status = (F.regexp_extract(name, _FILE_NAME, part).try_cast("int") for part in (1, 2))
     misnamed = F.raise_error(F.concat(F.lit("not the name of a page: "), name))
-    written = F.make_dt_interval(secs=F.unix_seconds("_metadata.file_modification_time"))
-    return spark.read.text(folder, wholetext=True, pathGlobFilter="*.json").select(
+    written = F.unix_seconds(F.coalesce("file_modification_time", F.current_timestamp()))
+    epoch = _utc_time(datetime.fromtimestamp(0, UTC))
+    return union_all([filled, empty]).select(
         F.coalesce(page, misnamed).alias("page"),
         F.coalesce(status, F.lit(HTTP_OK)).alias("status"),
-        (_utc_time(datetime.fromtimestamp(0, UTC)) + written).alias("fetched_at"),
-        F.col("value").alias("body"),
+        (epoch + F.make_dt_interval(secs=written)).alias("fetched_at"),
+        null_to_empty("value").alias("body"),
     )
 
 

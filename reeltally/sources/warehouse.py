@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from reeltally.errors import SchemaError
 from reeltally.operators.projections import no_rows, typed_projection
-from reeltally.schemas import Columns, quoted
+from reeltally.schemas import Columns, Defaults, quoted
 from reeltally.session import scratch_folder
 from reeltally.sources.folders import Bookmark, Folder
 
@@ -29,6 +29,9 @@ log = logging.getLogger(__name__)
 TABLE = "table"
 VIEW = "view"
 
+# Where Spark keeps a column's default for new rows, and for files that lack the column.
+_DEFAULT_KEYS = ("CURRENT_DEFAULT", "EXISTS_DEFAULT")
+
 
 class _View(NamedTuple):
     sources: Collection[str]
@@ -119,19 +122,20 @@ class Warehouse:
         self._load(name, typed_projection(rows.withColumns(defaults), types), schema)
         return True
 
-    def create_table(self, name: str, columns: Columns) -> None:
+    def create_table(self, name: str, columns: Columns, defaults: Defaults | None = None) -> None:
         """Create an empty table, unless there is one of that name."""
         if not self.has_table(name):
-            self.replace_table(name, no_rows(self.spark, columns))
+            rows = no_rows(self.spark, columns)
+            for column, value in (defaults or {}).items():
+                rows = rows.withMetadata(column, dict.fromkeys(_DEFAULT_KEYS, f"{value:d}"))
+            self.replace_table(name, rows)
 
     def clone_table_schema(self, model: str, name: str) -> None:
         """Create an empty table with another's columns and defaults, unless there is one."""
         if not self.has_table(name):
             self.replace_table(name, self.read(model).limit(0))
 
-    def add_missing_columns(
-        self, name: str, columns: Columns, defaults: Mapping[str, int]
-    ) -> list[str]:
+    def add_missing_columns(self, name: str, columns: Columns, defaults: Defaults) -> list[str]:
         """Add the columns that a table lacks, and name them. No data file is rewritten.
 
         Old rows, and later inserts that omit a column, get its default.

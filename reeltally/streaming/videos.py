@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reeltally.config import Settings
+from reeltally.functions.columns import not_null
 from reeltally.operators.aggregates import agg_daily_revenue, sum_by
 from reeltally.operators.counters import TIE_BREAKERS
 from reeltally.operators.projections import filter_published
@@ -78,7 +79,7 @@ class LatestVideoState(LiveJob):
         newest = F.max(F.struct("log_date", "loaded_at", *TIE_BREAKERS))
         changed = (
             _looks(tables)
-            .dropna(subset=["video_id", "log_date"])
+            .filter(not_null("video_id", "log_date"))
             .groupBy("video_id")
             .agg(newest.alias("newest"), F.min("log_date").alias("first_seen"))
             .select("video_id", "newest.*", "first_seen", bucket_of("video_id").alias("bucket"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -52,6 +54,26 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Run a block that is stopped at the nth call of a method, as if the job had been killed."""
+
+    @contextmanager
+    def stopping(owner, method, call=1):
+        calls, original = count(1), getattr(owner, method)
+
+        def replacement(*args, **kwargs):
+            if next(calls) == call:
+                raise InterruptedError("stopped by the test")
+            return original(*args, **kwargs)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(owner, method, replacement)
+            yield
+
+    return stopping
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
