@@ -2,7 +2,7 @@
 
 import sys
 
-from reeltally.cli import main
+from reeltally.cli.main import main
 
 if __name__ == "__main__":
     sys.exit(main())

@@ -1,30 +1,28 @@
-"""The command line: one command per job, for a scheduler to call."""
+"""What each command does. Its docstring is its line in the help."""
 
 from __future__ import annotations
 
-import argparse
 import json
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
-from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from reeltally.catalog import GROUPS, LIVE_JOBS, QUERIES
+from reeltally.catalog import LIVE_JOBS, QUERIES
 from reeltally.config import SALES_TABLES
-from reeltally.errors import DataCheckError, SchemaError
+from reeltally.errors import DataCheckError
 from reeltally.plans.ingest.feeds import OrderFeeds
 from reeltally.plans.maintenance import daily_report
 from reeltally.plans.maintenance.order_versions import OrderHistory
 from reeltally.plans.maintenance.sales_ledger import SalesLedger
 from reeltally.plans.maintenance.scrapes import VideoDayStore
-from reeltally.plans.predictive.jobs import PREDICTORS
+from reeltally.plans.predictive import jobs
 from reeltally.plans.publishing import refresh, sales, targets
+from reeltally.plans.quality.findings import publish_findings
 from reeltally.plans.reports.build import ReportBuild
 from reeltally.plans.reports.models import Models
-from reeltally.session import build_session, scratch_scope
+from reeltally.session import materialize
 from reeltally.sources.database import Database
 from reeltally.sources.landing import land_snapshot
 from reeltally.sources.tables import SourceTables
@@ -32,29 +30,7 @@ from reeltally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-Command = Callable[[SourceTables, Namespace], None]
-
 _SHOWN_ROWS = 50
-_ARGUMENTS = {
-    "query": {"choices": QUERIES, "metavar": "query", "help": "a name that `list` shows"},
-    "table": {"choices": LIVE_JOBS},
-    "model": {"choices": PREDICTORS},
-    "statement": {"help": "Spark SQL"},
-    "feeds": {"nargs": "+", "metavar": "FEED=FOLDER", "help": "in order of priority"},
-    "--data": {"required": True, "help": "the folder of source tables"},
-    "--warehouse": {"required": True, "help": "the folder of published tables"},
-    "--location": {"required": True, "help": "the folder that this job keeps current"},
-    "--database": {"required": True, "help": "a JSON file with a JDBC url and its properties"},
-    "--output": {"help": "a new folder to write the rows to; without it, the first are shown"},
-    "--format": {"choices": ("parquet", "csv", "json", "orc"), "default": "parquet"},
-    "--snapshot": {"required": True, "type": int, "help": "higher than all earlier ones"},
-    "--run-at": {"required": True, "type": datetime.fromisoformat, "help": "UTC without a zone"},
-    "--first": {"required": True, "type": date.fromisoformat},
-    "--last": {"required": True, "type": date.fromisoformat},
-    "--cutoff": {"required": True, "type": date.fromisoformat, "help": "the first day to predict"},
-    "--reuse-model": {"action": "store_true", "help": "score with the saved model; do not train"},
-    "--every": {"help": "such as '5 minutes'; without it, the job drains its input and stops"},
-}
 
 
 def _warehouse(tables: SourceTables, args: Namespace) -> Warehouse:
@@ -65,6 +41,10 @@ def _database(tables: SourceTables, args: Namespace) -> Database:
     return Database(tables.spark, **json.loads(Path(args.database).read_text(encoding="utf-8")))
 
 
+def _store(tables: SourceTables, args: Namespace) -> Warehouse | Database:
+    return _database(tables, args) if args.database else _warehouse(tables, args)
+
+
 def _emit(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.format(args.format).option("header", True).save(args.output)
@@ -104,7 +84,7 @@ def refresh_all(tables: SourceTables, args: Namespace) -> None:
 
 def ingest(tables: SourceTables, args: Namespace) -> None:
     """Reload both sales tables from the newest usable snapshot."""
-    _require_load(sales.ingest_sales(OrderFeeds.of(tables), _warehouse(tables, args)))
+    _require_load(sales.ingest_sales(OrderFeeds.of(tables), _store(tables, args)))
 
 
 def build(tables: SourceTables, args: Namespace) -> None:
@@ -116,23 +96,34 @@ def build(tables: SourceTables, args: Namespace) -> None:
 
 def load_targets(tables: SourceTables, args: Namespace) -> None:
     """Replace the target table by the distinct rows of the target feed."""
-    targets.load_targets(tables.responses("target_responses"), _warehouse(tables, args))
+    targets.load_targets(tables.responses("target_responses"), _store(tables, args))
 
 
 def upgrade_schema(tables: SourceTables, args: Namespace) -> None:
     """Create a missing sales table, and add missing columns to both."""
-    log.info("columns added: %s", sales.upgrade_sales_schema(_warehouse(tables, args)))
+    log.info("columns added: %s", sales.upgrade_sales_schema(_store(tables, args)))
 
 
-def ingest_to_database(tables: SourceTables, args: Namespace) -> None:
-    """Reload both sales tables of an SQL database from the newest usable snapshot."""
-    _require_load(sales.ingest_sales(OrderFeeds.of(tables), _database(tables, args)))
+def load_sales(tables: SourceTables, args: Namespace) -> None:
+    """Reload both sales tables from those in the data folder, keeping their definitions."""
+    stored = {name: tables.read(name) for name in SALES_TABLES.values()}
+    log.info("tables replaced: %s", sales.replace_sales(_store(tables, args), stored))
 
 
-def copy_to_database(tables: SourceTables, args: Namespace) -> None:
-    """Reload both sales tables of an SQL database from those in the folder."""
-    stored = {name: tables.read(name) for name in SALES_TABLES.values()}
-    log.info("tables replaced: %s", sales.replace_sales(_database(tables, args), stored))
+def export(tables: SourceTables, args: Namespace) -> None:
+    """Copy published tables and views to an SQL database, for dashboards to read."""
+    warehouse, database = _warehouse(tables, args), _database(tables, args)
+    refresh.reopen_views(tables, warehouse)
+    for name in args.relations:
+        database.replace_table(name, materialize(warehouse.read(name), "export"))
+
+
+def check(tables: SourceTables, args: Namespace) -> None:
+    """Publish the faulty orders, the repeated keys and the rows with nulls."""
+    counts = publish_findings(tables, _warehouse(tables, args))
+    log.info("rows found: %s", counts)
+    if args.strict and any(counts.values()):
+        raise DataCheckError("the checks found rows to correct")
 
 
 def update_report(tables: SourceTables, args: Namespace) -> None:
@@ -170,67 +161,20 @@ def extend_history(tables: SourceTables, args: Namespace) -> None:
 
 def predict(tables: SourceTables, args: Namespace) -> None:
     """Train a model on the days before a cutoff, and publish its predictions."""
-    PREDICTORS[args.model](tables, _warehouse(tables, args), args.cutoff, not args.reuse_model)
+    job = jobs.PREDICTORS[args.model]
+    job(tables, _warehouse(tables, args), args.cutoff, not args.reuse_model)
+
+
+def forecast_revenue(tables: SourceTables, args: Namespace) -> None:
+    """Publish each active channel's expected revenue for two weeks from a cutoff."""
+    jobs.channel_revenue(tables, _warehouse(tables, args), args.cutoff)
+
+
+def segment(tables: SourceTables, args: Namespace) -> None:
+    """Find segments of like channels, and publish each channel's."""
+    jobs.channel_segments(tables, _warehouse(tables, args), not args.reuse_model)
 
 
 def stream(tables: SourceTables, args: Namespace) -> None:
     """Keep a live table current, going on from its checkpoint."""
     LIVE_JOBS[args.table](tables.spark, args.location, args.every).start(tables).awaitTermination()
-
-
-COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "query": (run_query, ["query", "--output", "--format"]),
-    "sql": (run_sql, ["statement", "--warehouse", "--output", "--format"]),
-    "land": (land, ["feeds", "--snapshot", "--run-at"]),
-    "refresh": (refresh_all, ["--warehouse"]),
-    "ingest": (ingest, ["--warehouse"]),
-    "build": (build, ["--warehouse"]),
-    "load-targets": (load_targets, ["--warehouse"]),
-    "upgrade-schema": (upgrade_schema, ["--warehouse"]),
-    "ingest-to-database": (ingest_to_database, ["--database"]),
-    "copy-to-database": (copy_to_database, ["--database"]),
-    "update-report": (update_report, ["--location"]),
-    "backfill": (backfill, ["--location", "--first", "--last"]),
-    "merge-scrapes": (merge_scrapes, ["--location"]),
-    "merge-sales": (merge_sales, ["--location"]),
-    "extend-history": (extend_history, ["--location"]),
-    "predict": (predict, ["model", "--warehouse", "--cutoff", "--reuse-model"]),
-    "stream": (stream, ["table", "--location", "--every"]),
-}
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reeltally", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    commands.add_parser("list", help="List the queries.")
-    for name, (command, arguments) in COMMANDS.items():
-        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        for argument in ("--data", *arguments):
-            options.add_argument(argument, **_ARGUMENTS[argument])
-    return parser
-
-
-def _list_queries() -> None:
-    for group, queries in GROUPS.items():
-        print(f"{group}:")
-        for name, query in queries.items():
-            print(f"  {name:30} {query.__doc__.splitlines()[0]}")
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command, and return its exit status: 1 if the data was refused."""
-    args = _parser().parse_args(argv)
-    if args.command == "list":
-        _list_queries()
-        return 0
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("reeltally").setLevel(logging.INFO)
-    spark = build_session()
-    command, _ = COMMANDS[args.command]
-    try:
-        with scratch_scope(spark):
-            command(SourceTables(spark, args.data), args)
-    except (DataCheckError, SchemaError) as refusal:
-        log.error("%s", refusal)
-        return 1
-    return 0

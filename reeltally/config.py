@@ -45,6 +45,8 @@ class Settings:
         header_renames: Exact header renames, by feed position.
         field_keywords: For each order field, the words that mark a header as holding it.
         field_exclusions: For each order field, the words that rule a header out again.
+        header_order: The headers to read, after renaming and best first. If none are listed, all
+            are read, in the order in which they appear.
         platform_tags: For each platform, the tags that name it in a customer source.
         profile_host: The host of the profile links in the video tables.
         time_zone: The zone whose calendar decides the day of a sale.
@@ -57,6 +59,7 @@ class Settings:
     header_renames: Mapping[int, Mapping[str, str]] = field(default_factory=HEADER_RENAMES.copy)
     field_keywords: Mapping[str, Sequence[str]] = field(default_factory=FIELD_KEYWORDS.copy)
     field_exclusions: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    header_order: Sequence[str] = ()
     platform_tags: Mapping[str, Sequence[str]] = field(default_factory=PLATFORM_TAGS.copy)
     profile_host: str = "tiktok.example"
     time_zone: str = "Asia/Ho_Chi_Minh"

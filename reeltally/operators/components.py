@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.operators.joins import join_summary
 from reeltally.session import materialize
 
 
@@ -21,7 +22,7 @@ def links_through(members: DataFrame, node: str, shared: str) -> DataFrame:
         .agg(F.min(node).alias("one"), F.max(node).alias("largest"))
         .filter(F.col("one") != F.col("largest"))
     )
-    return members.join(hubs, shared).select("one", F.col(node).alias("other"))
+    return join_summary(members, hubs, [shared]).select("one", F.col(node).alias("other"))
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.config import DEFAULTS, Settings
-from reeltally.functions.text import lookup
+from reeltally.functions.text import empty_to_null, lookup
 from reeltally.operators.joins import join_null_safe
 from reeltally.session import materialize
 
@@ -74,17 +74,40 @@ def _cell_choices(records: DataFrame, settings: Settings) -> DataFrame:
         candidates = F.collect_list(F.when(holds_field(header, field, settings), candidate))
         return F.sort_array(candidates)["cell_no"].alias(field)
 
-    ranked = join_null_safe(cells, ranks, ["snapshot_id", "header"])
-    return ranked.groupBy(*_LAYOUT).agg(*[best_first(field) for field in settings.field_keywords])
+    # With ``first_record`` among the keys, both sides of the join share one pass over the records.
+    return (
+        join_null_safe(cells, ranks, ["snapshot_id", "header"])
+        .groupBy(*_LAYOUT, "first_record")
+        .agg(*[best_first(field) for field in settings.field_keywords])
+        .drop("first_record")
+    )
+
+
+def _in_listed_order(records: DataFrame, settings: Settings) -> DataFrame:
+    """Take each field from the first header of ``header_order`` that fits it and is filled."""
+    renamed = F.transform(F.map_keys("cells"), lambda key: _renamed(key, settings.header_renames))
+
+    def text_under(header: str, field: str) -> Column:
+        text = F.get(F.map_values("cells"), F.array_position("headers", header).cast("int") - 1)
+        return F.when(holds_field(F.lit(header), field, settings), empty_to_null(text))
+
+    fields = {
+        field: F.coalesce(*[text_under(header, field) for header in settings.header_order])
+        for field in settings.field_keywords
+    }
+    return records.withColumn("headers", renamed).withColumns(fields).drop("headers", "cells")
 
 
 def coalesce_by_keyword(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace ``cells`` by one text column per order field.
 
     Each field takes the record's first cell, neither null nor empty, whose header holds one of the
-    field's keywords. Headers rank by their first appearance in the snapshot. ``records`` is read
-    twice. The choices are stored, so Spark knows their size and need not shuffle the records.
+    field's keywords. Unless the settings list them in order, headers rank by their first appearance
+    in the snapshot, and ``records`` is read twice. The choices are then stored, so that Spark knows
+    their size and need not shuffle the records.
     """
+    if settings.header_order:
+        return _in_listed_order(records, settings)
     parts = {"headers": F.map_keys("cells"), "texts": F.map_values("cells")}
     split = records.withColumns(parts).drop("cells")
 

@@ -25,6 +25,17 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a table that was just grouped by the same keys, of which one may be hot.
+
+    Spark splits a hot key only where both sides come straight from a shuffle. The summary, which
+    is partitioned by the keys already, is therefore shuffled once more.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
 def join_as_of(rows: DataFrame, events: DataFrame, key: str, day: str, event_day: str) -> DataFrame:
     """Add to each row the columns of its key's latest event on or before its day, however old.
 

@@ -17,7 +17,7 @@ from reeltally.plans.ingest import verdicts
 from reeltally.plans.ingest.orders import normalize_orders
 from reeltally.rules import ChannelRules
 from reeltally.session import materialize
-from reeltally.sources.responses import parse_pages, unwrap_records
+from reeltally.sources.responses import pages_and_records, parse_pages
 from reeltally.sources.tables import SourceTables
 
 log = logging.getLogger(__name__)
@@ -74,7 +74,7 @@ class OrderFeeds:
     def validate(self) -> DataFrame:
         """Give every snapshot its counts and its verdict."""
         landing = verdicts.check_landing(self.runs, self.responses, self.settings)
-        content = verdicts.count_content(_kept_records(self.responses), self.settings)
+        content = verdicts.count_content(kept_records(self.responses), self.settings)
         return verdicts.combine_verdicts(landing, content)
 
     def all_orders(self) -> DataFrame:
@@ -91,7 +91,7 @@ class OrderFeeds:
                     return self._select([snapshot_id], refused, records)
                 fault = found[snapshot_id]
             refused[snapshot_id] = fault
-        return self._select([], refused, _kept_records(self.responses.limit(0)))
+        return self._select([], refused, kept_records(self.responses.limit(0)))
 
     def all_loadable(self) -> Selection:
         """Choose every loadable snapshot."""
@@ -107,30 +107,32 @@ class OrderFeeds:
 
     def _inspect(self, snapshot_ids: list[int]) -> tuple[DataFrame, dict[int, str]]:
         chosen = self.responses.filter(F.col("snapshot_id").isin(snapshot_ids))
-        records = materialize(_kept_records(chosen), "records")
+        records = materialize(kept_records(chosen), "records")
         content = verdicts.count_content(records, self.settings)
         return records, dict(content.select("snapshot_id", verdicts.content_verdict()).collect())
 
     def _select(self, chosen: list[int], refused: dict[int, str], records: DataFrame) -> Selection:
         for snapshot_id, verdict in sorted(refused.items()):
             log.warning("snapshot %d is refused: %s", snapshot_id, verdict)
-        resolved = _resolve(records.filter(F.col("snapshot_id").isin(chosen)), self.settings)
-        return Selection(chosen, refused, self._orders(resolved))
+        records = records.filter(F.col("snapshot_id").isin(chosen))
+        return Selection(chosen, refused, self._orders(with_order_fields(records, self.settings)))
 
     def _orders(self, resolved: DataFrame) -> DataFrame:
         return stamp_orders(normalize_orders(resolved, self.rules, self.settings), self.runs)
 
 
-def resolve_order_fields(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Drop the repeats within each feed, and find each remaining record's order fields."""
-    return _resolve(materialize(_kept_records(responses), "records"), settings)
+def kept_records(responses: DataFrame) -> DataFrame:
+    """Give the records that are not repeats within their feed, and one row for each page."""
+    rows = pages_and_records(parse_pages(responses))
+    return dedup_within_feed(rows.drop("status", "fetched_at", "region"))
 
 
-def _kept_records(responses: DataFrame) -> DataFrame:
-    records = unwrap_records(parse_pages(responses), keep_empty_pages=True)
-    return dedup_within_feed(records.drop("status", "fetched_at", "region"))
+def with_order_fields(kept: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the order fields of kept records, which should be stored since they are read twice."""
+    records = kept.filter(F.col("item_no").isNotNull()).drop("page_state", "page_records")
+    return coalesce_by_keyword(records, settings)
 
 
-def _resolve(kept_records: DataFrame, settings: Settings) -> DataFrame:
-    records = kept_records.filter(F.col("item_no").isNotNull()).drop("page_state")
-    return coalesce_by_keyword(records, settings)
+def resolve_order_fields(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Drop the repeats within each feed, and find each remaining record's order fields."""
+    return with_order_fields(materialize(kept_records(responses), "records"), settings)

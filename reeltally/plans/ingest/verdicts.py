@@ -54,7 +54,7 @@ def check_feeds_present(pages: DataFrame) -> DataFrame:
 def count_content(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each snapshot's malformed pages, records, and records that name a channel.
 
-    ``records`` includes the rows that stand for pages without records.
+    ``records`` includes the row that stands for each page.
     """
     return records.groupBy("snapshot_id").agg(
         F.count_if(F.col("page_state") == MALFORMED).alias("malformed"),

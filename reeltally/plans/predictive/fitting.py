@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from typing import Self
 
 from pyspark.ml import Estimator
@@ -36,7 +36,7 @@ class Saved:
         return cls(**saved)
 
 
-def with_feature_vector(rows: DataFrame, features: Sequence[Column | str]) -> DataFrame:
+def with_feature_vector(rows: DataFrame, features: Collection[Column | str]) -> DataFrame:
     """Add the ``features`` column that Spark's estimators read."""
     return rows.withColumn("features", array_to_vector(F.array(*features)))
 
@@ -48,11 +48,11 @@ class LinearModel(Saved):
     intercept: float = 0.0
     weights: Mapping[str, float] = field(default_factory=dict)
 
-    @classmethod
-    def fit(cls, estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> Self:
-        """Take the weights that one of Spark's linear estimators finds."""
-        fitted = estimator.fit(with_feature_vector(examples, features))
-        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    def fitted(self, estimator: Estimator, examples: DataFrame, features: Collection[str]) -> Self:
+        """Return this model with the weights that one of Spark's linear estimators finds."""
+        found = estimator.fit(with_feature_vector(examples, features))
+        weights = dict(zip(features, found.coefficients.toArray().tolist()))
+        return replace(self, intercept=found.intercept, weights=weights)
 
     def score(self) -> Column:
         """Return the weighted sum for each row."""

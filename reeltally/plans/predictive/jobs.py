@@ -1,7 +1,7 @@
 """The jobs that train a model, publish its predictions to a warehouse and read them back.
 
-Each learns only from the days before ``cutoff``. With ``train`` off it scores with the model that
-an earlier run saved in the same warehouse.
+A job with a ``cutoff`` learns only from the days before it. With ``train`` off, a job scores with
+the model that an earlier run saved in the same warehouse.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from reeltally.plans.ingest.feeds import OrderFeeds
-from reeltally.plans.predictive import platforms, quota, views
+from reeltally.plans.predictive import platforms, quota, revenue, segments, views
 from reeltally.plans.reports.models import Models
 from reeltally.session import materialize
 from reeltally.sources.tables import SourceTables
@@ -55,6 +55,23 @@ def quota_misses(
     return warehouse.read(quota.PREDICTIONS).drop("baseline")
 
 
+def channel_revenue(tables: SourceTables, warehouse: Warehouse, cutoff: date) -> DataFrame:
+    """Forecast each active channel's revenue for two weeks from the cutoff."""
+    revenue.publish_forecast(Models.of(tables).daily_revenue, cutoff, warehouse)
+    return warehouse.read(revenue.PREDICTIONS).drop("baseline")
+
+
+def channel_segments(tables: SourceTables, warehouse: Warehouse, train: bool = True) -> DataFrame:
+    """Assign each channel that has views to a segment."""
+    models = Models.of(tables)
+    channels = materialize(segments.channel_traits(models.deltas, models.sales), "channel-traits")
+    if train:
+        segments.Segments.fit(channels).save(warehouse, segments.MODEL)
+    fitted = segments.Segments.load(warehouse, segments.MODEL)
+    warehouse.replace_table(segments.ASSIGNMENTS, fitted.assign(channels))
+    return warehouse.read(segments.ASSIGNMENTS)
+
+
 PREDICTORS: dict[str, Callable[[SourceTables, Warehouse, date, bool], DataFrame]] = {
     "order_platforms": order_platforms,
     "video_views": video_views,

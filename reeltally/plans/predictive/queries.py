@@ -10,9 +10,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.plans.predictive import effects, jobs, revenue, segments, views
+from reeltally.plans.predictive import effects, jobs, revenue, views
 from reeltally.plans.reports.models import Models
-from reeltally.session import materialize
 from reeltally.sources.tables import SourceTables
 from reeltally.sources.warehouse import Warehouse
 
@@ -35,9 +34,7 @@ def forecast_channel_revenue(
     spark: SparkSession, data_dir: str, cutoff: date = date(2026, 4, 14)
 ) -> DataFrame:
     """Forecast each active channel's revenue two weeks ahead, beside what then happened."""
-    warehouse = Warehouse.in_scratch(spark)
-    revenue.publish_forecast(Models.from_folder(spark, data_dir).daily_revenue, cutoff, warehouse)
-    return warehouse.read(revenue.PREDICTIONS).drop("baseline")
+    return jobs.channel_revenue(SourceTables(spark, data_dir), Warehouse.in_scratch(spark), cutoff)
 
 
 def predict_quota_miss(
@@ -49,11 +46,7 @@ def predict_quota_miss(
 
 def segment_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group channels into five segments of like reach, engagement and revenue."""
-    models = Models.from_folder(spark, data_dir)
-    channels = materialize(segments.channel_traits(models.deltas, models.sales), "channel-traits")
-    fitted = segments.Segments.fit(channels)
-    fitted.save(Warehouse.in_scratch(spark), segments.MODEL)
-    return fitted.assign(channels)
+    return jobs.channel_segments(SourceTables(spark, data_dir), Warehouse.in_scratch(spark))
 
 
 def revenue_engagement_regression(spark: SparkSession, data_dir: str) -> DataFrame:

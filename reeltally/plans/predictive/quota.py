@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
@@ -75,7 +75,7 @@ def train(cases: DataFrame, month: datetime.date, warehouse: Warehouse) -> None:
         features = _features()
         examples = past.filter(still_open).withColumns(features).groupBy(*features, label).count()
         estimator = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5)
-        model = replace(MissModel.fit(estimator, examples, list(features)), miss_rate=miss_rate)
+        model = MissModel(miss_rate=miss_rate).fitted(estimator, examples, features)
     model.save(warehouse, MODEL)
 
 

@@ -16,6 +16,7 @@ from reeltally.operators.unions import union_all
 from reeltally.plans.predictive.fitting import Saved, with_feature_vector
 
 MODEL = "channel_segments_model"
+ASSIGNMENTS = "channel_segments"
 TRAITS = ("reach", "engagement_rate", "earnings")
 
 # A trait that varies less than this is constant but for floating-point noise.

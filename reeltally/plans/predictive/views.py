@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime
-from dataclasses import dataclass, replace
+import math
+from dataclasses import dataclass
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.metrics import at_least_zero
 from reeltally.operators.dedup import keep_first
 from reeltally.operators.windows import calendar_days
 from reeltally.plans.analytics.videos import one_day_gains
@@ -19,16 +21,22 @@ MODEL = "view_growth_model"
 PREDICTIONS = "view_forecasts"
 
 _REACTIONS = ("total_likes", "total_comments", "total_shares", "total_saves")
-# Counter faults and viral outbreaks cannot be foreseen. Growth is clipped to these quantiles, so
-# that they do not pull the fit away from the typical video.
-_USUAL_GROWTH = (0.05, 0.95)
+# Counter faults and viral outbreaks cannot be foreseen. Growth is held between the outer two of
+# these quantiles, so that they do not pull the fit away from the typical video.
+_GROWTH_QUANTILES = [0.05, 0.5, 0.95]
 
 
 @dataclass(frozen=True)
 class GrowthModel(LinearModel):
-    """Predicts the logarithm of a video's growth. The baseline is the ``median_growth``."""
+    """Predicts the logarithm of a video's growth. The baseline is that of the ``median`` video."""
 
-    median_growth: float = 1.0
+    low: float = 0.0
+    median: float = 0.0
+    high: float = 0.0
+
+    def clipped(self, growth: Column) -> Column:
+        """Hold a growth within the range that is usual."""
+        return F.greatest(F.lit(self.low), F.least(growth, F.lit(self.high)))
 
 
 def _age() -> Column:
@@ -73,16 +81,14 @@ def train(videos: DataFrame, before: datetime.date, warehouse: Warehouse) -> Non
     early, actual = F.col("early_views"), F.col("actual_views")
     examples = videos.filter((F.date_add("log_date", 6) < before) & (actual >= 0))
     growth = F.log1p(actual) - F.log1p(early)
-    usual, median = examples.agg(
-        F.percentile_approx(growth, list(_USUAL_GROWTH)), F.percentile_approx(actual / early, 0.5)
-    ).first()
+    # Rounding leaves few distinct values, so the exact quantiles take little memory.
+    (quantiles,) = examples.agg(F.percentile(F.round(growth, 3), _GROWTH_QUANTILES)).first()
     model = GrowthModel()
-    if usual:
-        features = _features()
-        label = F.greatest(F.lit(usual[0]), F.least(growth, F.lit(usual[1])))
-        labelled = examples.withColumns({**features, "label": label})
-        one_pass = LinearRegression(solver="normal", regParam=1e-4)
-        model = replace(GrowthModel.fit(one_pass, labelled, list(features)), median_growth=median)
+    if quantiles:
+        low, median, high = quantiles
+        model, features = GrowthModel(low=low, median=median, high=high), _features()
+        labelled = examples.withColumns({**features, "label": model.clipped(growth)})
+        model = model.fitted(LinearRegression(solver="normal", regParam=1e-4), labelled, features)
     model.save(warehouse, MODEL)
 
 
@@ -90,6 +96,7 @@ def predict(videos: DataFrame, since: datetime.date, warehouse: Warehouse) -> He
     """Forecast the videos published from a day on with the saved model, and publish them."""
     model = GrowthModel.load(warehouse, MODEL)
     early, actual = F.col("early_views"), F.col("actual_views")
+    growth = at_least_zero(model.clipped(model.score()))
     scored = (
         videos.filter(F.col("published_date") >= since)
         .withColumns(_features())
@@ -98,10 +105,8 @@ def predict(videos: DataFrame, since: datetime.date, warehouse: Warehouse) -> He
             "published_date",
             early,
             actual,
-            (early + (early + 1.0) * F.expm1(F.greatest(model.score(), F.lit(0.0)))).alias(
-                "predicted_views"
-            ),
-            (early * model.median_growth).alias("baseline"),
+            (early + (early + 1.0) * F.expm1(growth)).alias("predicted_views"),
+            (early * math.exp(model.median)).alias("baseline"),
         )
     )
 

@@ -8,21 +8,22 @@ from pyspark.sql import DataFrame
 
 from reeltally.plans.ingest.pages import unwrap_feed
 from reeltally.plans.ingest.targets import distinct_targets
+from reeltally.sources.database import Database
 from reeltally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def load_targets(responses: DataFrame, warehouse: Warehouse) -> dict[str, int]:
+def load_targets(responses: DataFrame, store: Warehouse | Database) -> dict[str, int]:
     """Replace the rows and schema of ``channel_targets`` by the feed's distinct records.
 
     A feed without records leaves the table as it is. Failed and malformed responses are listed in
     ``unreadable_target_responses``. Returns the counts of responses and records.
     """
     feed = unwrap_feed(responses)
-    warehouse.replace_table("unreadable_target_responses", feed.unreadable)
+    store.replace_table("unreadable_target_responses", feed.unreadable)
     if feed.counts["records"]:
-        warehouse.replace_table("channel_targets", distinct_targets(feed.records))
+        store.replace_table("channel_targets", distinct_targets(feed.records))
     else:
         log.warning("the target feed has no records; channel_targets stays as it is")
     return feed.counts

@@ -11,6 +11,7 @@ from reeltally.functions.metrics import sum_or_zero
 from reeltally.functions.text import fold_name
 from reeltally.operators.components import links_through, with_component
 from reeltally.operators.dedup import keep_first
+from reeltally.operators.joins import join_summary
 from reeltally.operators.similarity import near_matches
 from reeltally.plans.reports.staging import with_sales_handle
 from reeltally.rules import ChannelRules
@@ -94,6 +95,6 @@ def identity_clusters(stats: DataFrame) -> DataFrame:
     clusters = members.groupBy("component").agg(
         most_seen["channel_key"].alias("canonical_key"), F.count("*").alias("cluster_size")
     )
-    return members.join(clusters, "component").select(
+    return join_summary(members, clusters, ["component"]).select(
         "channel_key", "canonical_key", "snapshot_rows", "cluster_size"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.plans.ingest.feeds import OrderFeeds
 from reeltally.plans.quality import channel_names, revenue, sheets, source_checks, video_counters
+from reeltally.plans.quality.findings import FAULTY_ORDERS, publish_faulty_orders
 from reeltally.plans.reports.models import Models
 from reeltally.sources.responses import parse_pages, unwrap_records
 from reeltally.sources.tables import SourceTables
@@ -41,10 +42,9 @@ def source_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def faulty_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the orders that the ingest drops, zeroes or misfiles, and read them back."""
-    feeds, warehouse = OrderFeeds.from_folder(spark, data_dir), Warehouse.in_scratch(spark)
-    faults = sheets.faulty_orders(feeds.newest_loadable().orders, feeds.settings)
-    warehouse.replace_table("faulty_orders", faults)
-    return warehouse.read("faulty_orders")
+    warehouse = Warehouse.in_scratch(spark)
+    publish_faulty_orders(OrderFeeds.from_folder(spark, data_dir), warehouse)
+    return warehouse.read(FAULTY_ORDERS)
 
 
 def untagged_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from reeltally.functions.numbers import parse_number
 from reeltally.functions.text import empty_to_null
 from reeltally.operators.components import links_through, with_component
 from reeltally.operators.dedup import comparable_cells
+from reeltally.operators.joins import join_summary
 from reeltally.schemas import ARRIVAL
 from reeltally.session import materialize
 
@@ -149,7 +150,7 @@ def duplicate_order_clusters(orders: DataFrame) -> DataFrame:
         .agg(F.min("order").alias("lead"), F.count("*").alias("cluster_size"))
         .filter(F.col("cluster_size") > 1)
     )
-    return members.join(clusters, "component").select(
+    return join_summary(members, clusters, ["component"]).select(
         "order.response_id",
         "order.item_no",
         "record_id",

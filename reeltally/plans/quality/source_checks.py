@@ -62,10 +62,12 @@ def null_counts(read: ReadSource) -> DataFrame:
     return counts.withColumn("passed", F.col("null_rows") == 0)
 
 
-def publish_null_rows(read: ReadSource, warehouse: Warehouse) -> None:
-    """Keep each table's offending rows, whole, in ``null_rows_<table>``."""
+def publish_null_rows(read: ReadSource, warehouse: Warehouse) -> list[str]:
+    """Keep each table's offending rows, whole, in ``null_rows_<table>``, and name those tables."""
+    published = {name: f"null_rows_{name}" for name in REQUIRED_COLUMNS}
     for name, columns in REQUIRED_COLUMNS.items():
-        warehouse.replace_table(f"null_rows_{name}", check_not_null(read(name), columns))
+        warehouse.replace_table(published[name], check_not_null(read(name), columns))
+    return list(published.values())
 
 
 def source_lateness(read: ReadSource) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltally.operators.joins import join_summary
 from reeltally.operators.windows import day_by_day
 from reeltally.schemas import COUNTERS
 
@@ -55,7 +56,7 @@ def snapshot_gaps(series: DataFrame) -> DataFrame:
     )
     calendars = series.groupBy("channel_key").agg(F.collect_set("log_date").alias("days_seen"))
     covered = F.array_size(F.filter("days_seen", lambda day: day.between(start, end)))
-    return gaps.join(calendars, "channel_key", "left").select(
+    return join_summary(gaps, calendars, ["channel_key"], "left").select(
         *gaps.columns, (F.col("missing_days") - covered).alias("outage_days")
     )
 

@@ -38,6 +38,11 @@ def daily_performance(
     return complete_daily_report(aggregates.agg_daily_engagement(deltas), daily_revenue, settings)
 
 
+def quotas(settings: Settings) -> dict[str, int]:
+    """Give the number of posts that is expected in each type of period."""
+    return {WEEKLY: settings.weekly_quota, MONTHLY: settings.monthly_quota}
+
+
 def with_quota_status(counts: DataFrame) -> DataFrame:
     """Add whether ``actual_videos`` passes or fails ``target_videos``."""
     status = metrics.quota_status(F.col("actual_videos"), F.col("target_videos"))
@@ -46,8 +51,7 @@ def with_quota_status(counts: DataFrame) -> DataFrame:
 
 def posting_quota(posts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Hold each editor's posts per channel against the quotas. Silent periods have no row."""
-    quotas = {WEEKLY: settings.weekly_quota, MONTHLY: settings.monthly_quota}
-    return with_quota_status(aggregates.agg_period_posts(posts, quotas))
+    return with_quota_status(aggregates.agg_period_posts(posts, quotas(settings)))
 
 
 def monthly_attainment(tiktok: DataFrame, dimension: DataFrame, targets: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from reeltally.config import SALES_TABLES
 from reeltally.operators import checks, dedup, headers, projections
 from reeltally.operators.unions import union_labelled
-from reeltally.plans.ingest import targets, verdicts
+from reeltally.plans.ingest import audit, targets, verdicts
 from reeltally.plans.ingest.feeds import OrderFeeds
 from reeltally.plans.ingest.pages import unwrap_feed
+from reeltally.plans.ingest.queries import resolved_records
 from reeltally.schemas import ARRIVAL, SALES
 from reeltally.session import materialize
 from reeltally.sources import responses
@@ -73,6 +74,13 @@ def dedup_within_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("snapshot_id", "feed", *ARRIVAL, "record_id")
 
 
+def coalesce_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per snapshot and feed, the records in which each order field was found."""
+    tables = SourceTables(spark, data_dir)
+    found = [F.count(field).alias(field) for field in tables.settings.field_keywords]
+    return resolved_records(tables).groupBy("snapshot_id", "feed_pos").agg(*found)
+
+
 def dedup_id_or_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records that remain after repeats are dropped across feeds, by id or by content."""
     return _orders(spark, data_dir).select(*_RECORD, "record_id", "order_code")
@@ -95,6 +103,14 @@ def split_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled({SALES_TABLES[name]: rows for name, rows in parts.items()}, "table_name")
 
 
+def agg_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each snapshot's orders and revenue per platform. A null platform is all of them."""
+    by_run = _orders(spark, data_dir).groupingSets(
+        [["snapshot_id", "platform"], ["snapshot_id"]], "snapshot_id", "platform"
+    )
+    return by_run.agg(*audit.order_totals())
+
+
 def check_feeds_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each snapshot's feeds that delivered records. It passes if any did."""
     return verdicts.check_feeds_present(_pages(spark, data_dir))
@@ -102,7 +118,7 @@ def check_feeds_present(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_required_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each snapshot's records that name a customer source. It passes if any does."""
-    records = responses.unwrap_records(_pages(spark, data_dir), keep_empty_pages=True)
+    records = responses.pages_and_records(_pages(spark, data_dir))
     settings = SourceTables(spark, data_dir).settings
     counts = verdicts.count_content(dedup.dedup_within_feed(records), settings).drop("malformed")
     return counts.withColumn("passed", F.col("with_channel") > 0)
@@ -125,3 +141,8 @@ def dedup_exact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the earliest of each set of target records that are equal in every cell."""
     records = _target_records(spark, data_dir)
     return _as_targets(dedup.dedup_exact_rows(records), targets.find_headers(records))
+
+
+def first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where in the target feed its first three distinct records lie."""
+    return dedup.first_rows(dedup_exact_rows(spark, data_dir), _TARGET_RECORD, 3)

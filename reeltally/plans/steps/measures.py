@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions import dates, metrics
-from reeltally.operators import aggregates, counters, joins, projections
+from reeltally.operators import aggregates, checks, counters, joins, projections
 from reeltally.operators.aggregates import EDITOR_DAY
+from reeltally.operators.counters import VIDEO_DAY
+from reeltally.plans.reports import facts
 from reeltally.plans.reports.models import Models
-from reeltally.schemas import SALES
+from reeltally.schemas import GAINS, SALES
 from reeltally.sources.tables import SourceTables
 
 
@@ -40,11 +42,29 @@ def agg_monthly_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.agg_period_posts(models.posts, {dates.MONTHLY: models.settings.monthly_quota})
 
 
+def union_period_grains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the posts of weeks and months together, in one pass."""
+    models = Models.from_folder(spark, data_dir)
+    return aggregates.agg_period_posts(models.posts, facts.quotas(models.settings))
+
+
+def quota_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many periods pass or fail with each number of posts."""
+    quota = Models.from_folder(spark, data_dir).quota
+    outcome = ["period_type", "actual_videos", "target_videos", "status"]
+    return quota.groupBy(*outcome).agg(F.count("*").alias("periods"))
+
+
 def lag_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each snapshot beside the totals of its video's preceding one."""
     return counters.lag_counters(Models.from_folder(spark, data_dir).stats)
 
 
+def counter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give just the gains of each snapshot."""
+    return counters.counter_deltas(lag_counters(spark, data_dir)).select(*VIDEO_DAY, *GAINS)
+
+
 def agg_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the gains per day, channel and editor."""
     deltas = Models.from_folder(spark, data_dir).deltas
@@ -72,6 +92,16 @@ def union_platform_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return SourceTables(spark, data_dir).orders().select(*SALES)
 
 
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the order ids that one platform's table holds more than once."""
+    return checks.check_unique(SourceTables(spark, data_dir).orders(), ["platform", "record_id"])
+
+
+def agg_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum the revenue and leads that the daily report looks up per day and channel."""
+    return Models.from_folder(spark, data_dir).daily_revenue.drop("orders", "devices")
+
+
 def join_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the channel's revenue that each editor's row of a day receives."""
     models = Models.from_folder(spark, data_dir)
@@ -94,3 +124,11 @@ def join_monthly_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the monthly sales each target that is set for them."""
     targets = SourceTables(spark, data_dir).read("channel_targets")
     return joins.join_monthly_target(join_channel_dim(spark, data_dir), targets)
+
+
+def achievement_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the percentage of target reached, beside the name that the target was found under."""
+    amounts = F.col("actual_revenue"), F.col("target_revenue")
+    rate = metrics.achievement_rate(*amounts).alias("revenue_achievement_rate")
+    names = ["month_label", "channel_name", "target_name"]
+    return join_monthly_target(spark, data_dir).select(*names, *amounts, rate)

@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.sources.folders import Folder, WorkFolder
 
-SESSION_DEFAULTS = {
+_START_UP = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording a Python call site for every column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or the caller says otherwise.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.ansi.enabled": "true",
-    "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # No row is too late for the live tables, so their state must be able to outgrow the heap.
@@ -25,8 +29,6 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every column expression slows plan building severalfold.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -39,7 +41,10 @@ def build_session(
     builder = SparkSession.builder.appName("reeltally")
     if master:
         builder = builder.master(master)
-    return builder.config(map=SESSION_DEFAULTS | dict(overrides or {})).getOrCreate()
+    spark = builder.config(map=_START_UP | dict(overrides or {})).getOrCreate()
+    for setting, default in SQL_DEFAULTS.items():
+        spark.conf.set(setting, spark.conf.get(setting, default))
+    return spark
 
 
 @contextmanager

@@ -26,7 +26,7 @@ def _with_envelope(responses: DataFrame) -> DataFrame:
 
 def scan_items(responses: DataFrame) -> DataFrame:
     """Give one row per object under ``sources``, as JSON text. A flat page has a null region."""
-    kept = [name for name in responses.columns if name != "body"]
+    kept = _page_columns(responses)
     return (
         _with_envelope(responses)
         .select(*kept, F.posexplode(envelopes.items(F.col("envelope"))).alias("item_no", "entry"))
@@ -55,16 +55,29 @@ def parse_pages(responses: DataFrame) -> DataFrame:
     )
 
 
-def unwrap_records(pages: DataFrame, keep_empty_pages: bool = False) -> DataFrame:
-    """Give one row per record, with its ``item_no``, ``region``, ``record_id`` and ``cells``.
+def _page_columns(pages: DataFrame) -> list[str]:
+    return [name for name in pages.columns if name not in ("body", "records")]
 
-    With ``keep_empty_pages``, a page without records leaves one row with a null ``item_no``, so
-    that pages and records can be counted in the same pass.
+
+def unwrap_records(pages: DataFrame) -> DataFrame:
+    """Give one row per record, with its ``item_no``, ``region``, ``record_id`` and ``cells``."""
+    kept = _page_columns(pages)
+    numbered = pages.select(*kept, F.posexplode("records").alias("item_no", "record"))
+    return numbered.select(*kept, "item_no", "record.*")
+
+
+def pages_and_records(pages: DataFrame) -> DataFrame:
+    """Like ``unwrap_records``, with one more row per page, so that one pass can count both.
+
+    That row has a null ``item_no``, and the page's number of records in ``page_records``.
     """
-    kept = [name for name in pages.columns if name not in ("body", "records")]
-    explode = F.posexplode_outer if keep_empty_pages else F.posexplode
-    return pages.select(*kept, explode("records").alias("item_no", "record")).select(
-        *kept, "item_no", "record.region", "record.record_id", "record.cells"
+    kept, row_no = _page_columns(pages), F.col("row_no")
+    rows = F.posexplode_outer(F.array_prepend("records", F.lit(None))).alias("row_no", "record")
+    return pages.select(*kept, F.zeroifnull(F.array_size("records")).alias("size"), rows).select(
+        *kept,
+        F.when(F.zeroifnull(row_no) == 0, F.col("size")).alias("page_records"),
+        F.when(row_no > 0, row_no - 1).alias("item_no"),
+        "record.*",
     )
 
 

@@ -195,7 +195,10 @@ class Warehouse:
         table, catalog = self.sql_name(name), self.spark.catalog
         path = f"{self.location}/{name}/{current['folder']}"
         schema = StructType.fromJson(current["schema"]).toNullable()
-        if catalog.tableExists(table) and self.spark.table(table).schema == schema:
+        listed = catalog.tableExists(table)
+        if listed and catalog.getTable(table).tableType != "EXTERNAL":
+            raise SchemaError(f"{table} exists already and does not belong to this warehouse")
+        if listed and self.spark.table(table).schema == schema:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION :path", {"path": path})
         else:
             # The table is external, so this drops its catalog entry and leaves its files.

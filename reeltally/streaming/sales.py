@@ -12,6 +12,7 @@ from reeltally.config import SALES_TABLES
 from reeltally.functions.metrics import sum_or_zero
 from reeltally.functions.numbers import MONEY
 from reeltally.operators.aggregates import sum_by
+from reeltally.operators.joins import join_summary
 from reeltally.operators.windows import with_running_total
 from reeltally.plans.analytics.targets import TARGET_MONTH, monthly_targets, sales_by_target
 from reeltally.plans.reports.staging import stage_sales
@@ -75,7 +76,7 @@ def first_reached(bookings: DataFrame, targets: DataFrame) -> DataFrame:
     booked_on = F.col("created_at").cast("date")
     running = with_running_total(bookings, TARGET_MONTH, "created_at", "revenue", booked_on)
     return (
-        running.join(targets.filter(F.col("target_revenue") > 0), TARGET_MONTH)
+        join_summary(running, targets.filter(F.col("target_revenue") > 0), TARGET_MONTH)
         .filter(F.col("running_total") >= F.col("target_revenue"))
         .groupBy(*TARGET_MONTH, "target_revenue")
         .agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -10,6 +11,7 @@ from pathlib import Path
 import pytest
 
 from reeltally.session import build_session
+from reeltally.sources.database import Database
 from reeltally.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.tables import write_tables
@@ -74,6 +76,12 @@ def stop_at(monkeypatch):
     return stopping
 
 
+@pytest.fixture
+def database(spark):
+    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+    return Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -6,11 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from reeltally import cli
 from reeltally.catalog import QUERIES
+from reeltally.cli import main as cli
 from reeltally.sources.tables import SourceTables
 from tests.comparison import assert_same_rows
-from tests.tables import RULES, item, snapshot, write_tables
+from tests.tables import RULES, append_rows, item, sale, snapshot, write_tables
 
 DAY = date(2026, 4, 3)
 
@@ -79,6 +79,24 @@ def test_an_empty_page_is_not_overlooked(run, tmp_path, caplog):
     assert "malformed" in caplog.text
 
 
+def test_sales_and_reports_reach_a_database(run, data_dir, database, tmp_path):
+    connection, published = tmp_path / "connection.json", tmp_path / "warehouse"
+    connection.write_text(json.dumps({"url": database.url}))
+    append_rows(data_dir, "tiktok_sales", [sale("Bảo", DAY, 5)])
+    assert run("load-sales", "--database", connection) == 0
+    stores = ["--warehouse", published, "--database", connection]
+    assert run("export", "daily_performance", *stores) == 0
+    for name in ("tiktok_sales", "daily_performance"):
+        assert_same_rows(database.read(name).select("log_date", "revenue"), [(DAY, 5.0)])
+
+
+def test_a_strict_check_fails_on_a_repeated_key(run, data_dir, warehouse):
+    assert run("check", "--strict", "--warehouse", warehouse.location) == 0
+    append_rows(data_dir, "video_snapshots", [snapshot("v", DAY, 11)])
+    assert run("check", "--strict", "--warehouse", warehouse.location) == 1
+    assert_same_rows(warehouse.read("repeated_keys"), [("video_day", "v", str(DAY), 2)])
+
+
 def test_a_query_is_shown(run, capsys):
     assert run("query", "stage_video_stats") == 0
     assert "ch000" in capsys.readouterr().out
@@ -91,6 +109,8 @@ def test_a_query_is_shown(run, capsys):
         "load-targets --warehouse",
         "upgrade-schema --warehouse",
         "predict quota_misses --cutoff 2026-04-01 --warehouse",
+        "forecast-revenue --cutoff 2026-04-01 --warehouse",
+        "segment --warehouse",
         "update-report --location",
         "backfill --first 2026-04-01 --last 2026-04-05 --location",
         "merge-scrapes --location",

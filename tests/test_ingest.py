@@ -29,6 +29,14 @@ def test_the_header_seen_first_wins_and_zero_is_a_value(spark, tmp_path):
     assert_same_rows(found, expected)
 
 
+def test_a_listed_header_order_replaces_the_order_of_appearance(spark, tmp_path):
+    settings = {"header_order": ["Tổng tiền bán", "Revenue"]}
+    (tmp_path / "settings.json").write_text(json.dumps(settings))
+    bundle = [item("a", amount=5, **{"Số tiền": 9}), item("b", amount=5, **{"Số tiền": ""})]
+    found = orders(spark, tmp_path, fetch(1, [], bundle), "record_id", "channel_raw", "revenue")
+    assert_same_rows(found, [("a", "", 9.0), ("b", "", 5.0)])
+
+
 def test_a_dropped_repeat_does_not_rank_headers(spark, tmp_path):
     items = [{"id": "a"}, {"id": "a", "Revenue": 1}, {"id": "b", "Số tiền": 9, "Revenue": 5}]
     found = orders(spark, tmp_path, fetch(1, items), "record_id", "revenue")
@@ -72,6 +80,13 @@ def test_each_verdict_and_the_newest_loadable_snapshot(spark, tmp_path, caplog):
     assert "snapshot 4 is refused: malformed" in caplog.text
 
 
+def test_the_audit_shows_zeros_for_a_feed_without_readable_pages(spark, tmp_path):
+    data_dir = write_tables(tmp_path, feed_responses=[page(1, 0, [item("a")], status=500)])
+    nothing = (0, 0, 0, 0, 0, 0, 0.0, 0.0, 0.0)
+    audit = QUERIES["ingest_run_audit"](spark, data_dir)
+    assert_same_rows(audit, [(1, 0, *nothing), (1, None, *nothing)])
+
+
 def test_a_split_that_loses_rows_is_refused(spark):
     whole = spark.range(5)
     with pytest.raises(DataCheckError, match="lost"):

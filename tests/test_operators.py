@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reeltally.catalog import QUERIES
 from reeltally.operators.components import with_component
+from reeltally.operators.joins import join_summary
 from reeltally.operators.similarity import near_matches
 from reeltally.operators.skew import HOT_GROUP_SETTING, find_hot_groups
 from reeltally.operators.solvers import conjugate_gradient
@@ -17,7 +18,7 @@ from reeltally.operators.windows import median_of, percentile_of, value_distribu
 from reeltally.plain_sql import plain_sql
 from reeltally.session import tuned
 from tests.brute_force import clusters, edit_distance
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
 from tests.tables import frame
 
 
@@ -50,6 +51,17 @@ def test_no_task_gets_a_hot_key_whole(spark, hot_value):
     assert hot.task.value_counts().max() < 3_000
 
 
+def test_a_hot_key_is_split_in_a_join_to_its_own_summary(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(40_000, numPartitions=8).selectExpr("if(id % 9 = 0, id, -1) AS key", "id")
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 40_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_exact_quantiles(spark):
     random = Random(3)
     groups = {

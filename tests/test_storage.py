@@ -1,6 +1,5 @@
 """Warehouse, partitioned tables, database and scratch space, also when a write fails."""
 
-import os
 import shutil
 import uuid
 from datetime import date
@@ -35,12 +34,6 @@ def sales(spark, odd_dir):
     return SourceTables(spark, odd_dir).read("tiktok_sales")
 
 
-@pytest.fixture
-def database(spark):
-    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
-    return Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
-
-
 @pytest.fixture(params=["warehouse", "database"])
 def store(request):
     return request.getfixturevalue(request.param)
@@ -67,6 +60,24 @@ def test_rows_are_replaced_by_name_and_only_by_a_sound_input(store, sales):
     assert_same_rows(store.read("tiktok_sales"), sales)
 
 
+def test_a_table_is_replaced_with_its_schema_or_not_at_all(store, sales):
+    store.replace_table("report", sales)
+    narrow = sales.select("revenue", F.col("channel_name").alias('name "as typed" (a.b)'))
+    with pytest.raises(Exception, match="made-up fault"):
+        store.replace_table("report", failing(narrow))
+    assert_same_rows(store.read("report"), sales)
+    store.replace_table("report", narrow)
+    assert store.read("report").columns == narrow.columns
+    assert_same_rows(store.read("report"), narrow)
+
+
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse, sales):
+    spark.range(3).write.saveAsTable(warehouse.sql_name("theirs"))
+    with pytest.raises(SchemaError, match="does not belong"):
+        warehouse.replace_table("theirs", sales)
+    assert spark.table(warehouse.sql_name("theirs")).count() == 3
+
+
 def test_an_interrupted_upgrade_is_finished_by_a_rerun(store, sales, stop_at):
     legacy = sales.select(*SOURCES["legacy_sales"])
     store.create_table("tiktok_sales", SOURCES["legacy_sales"])
