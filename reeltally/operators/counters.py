@@ -20,6 +20,12 @@ TIE_BREAKERS = (*TOTALS, "channel_key", "editor_name", "follower_count", "publis
 SNAPSHOT_ORDER = ("log_date", *TIE_BREAKERS)
 
 
+def _day_and_band() -> Column:
+    """Give each day and band of views a number of its own. A null takes one that no value has."""
+    day = F.coalesce(F.unix_date("log_date").cast("bigint"), F.lit(2**32))
+    return day * 2**24 + F.coalesce(magnitude_band("total_views"), F.lit(2**22))
+
+
 def lag_counters(stats: DataFrame, key: Sequence[str] = ("video_id",)) -> DataFrame:
     """Add ``prev_views`` and the like: the totals in the video's preceding snapshot.
 
@@ -30,9 +36,9 @@ def lag_counters(stats: DataFrame, key: Sequence[str] = ("video_id",)) -> DataFr
     return with_previous(
         stats,
         key=key,
-        order=[F.asc_nulls_last(name) for name in (*SNAPSHOT_ORDER, *extra)],
+        order=[*SNAPSHOT_ORDER, *extra],
         previous={f"prev_{counter}": f"total_{counter}" for counter in COUNTERS},
-        stretches=[["log_date", magnitude_band("total_views")], ["log_date"]],
+        stretch=_day_and_band(),
     )
 
 

@@ -13,7 +13,7 @@ HOT_GROUP_ROWS = 20_000
 
 _MAX_HOT_GROUPS = 4_096
 _PROBES_PER_HOT_GROUP = 50
-_BANDS_PER_DOUBLING = 64
+_BANDS_PER_DOUBLING = 32
 
 
 def _hot_group_rows(rows: DataFrame) -> int:

@@ -11,12 +11,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reeltally.operators.dedup import keep_first
 from reeltally.operators.joins import join_null_safe
 from reeltally.operators.skew import find_hot_groups, magnitude_band, repeat_rows
 from reeltally.operators.unions import union_all
 
-Stretches = Sequence[Sequence[Column | str]]
-
 
 def day_by_day(*group: str) -> WindowSpec:
     """Order a group by ``log_date``.
@@ -38,51 +37,54 @@ def in_month_before(value: str, *group: str) -> Column:
     return F.when(adjacent, F.lag(value).over(by_month))
 
 
-def _lags(previous: Mapping[str, str], window: WindowSpec) -> dict[str, Column]:
-    return {name: F.lag(source).over(window) for name, source in previous.items()}
-
-
 def with_previous(
     rows: DataFrame,
     key: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[str],
     previous: Mapping[str, str],
-    stretches: Stretches,
+    stretch: Column,
 ) -> DataFrame:
-    """Add values of each row's predecessor within its key. Nulls form one key.
+    """Add values of each row's predecessor within its key. Nulls form one key, and sort last.
 
     Args:
-        rows: The table. Without oversized keys it is shuffled once.
+        rows: The table. It is shuffled once; only oversized keys are read more than once.
         key: The columns that group rows.
-        order: A sort order in which only identical rows tie.
+        order: The columns to sort by, in which only identical rows may tie.
         previous: The name of each new column, and the column whose previous value it holds.
-        stretches: Ways to cut an oversized key into unbroken stretches of ``order``, finest first.
+        stretch: Numbers the unbroken stretches of ``order`` to cut an oversized key into.
     """
-    whole_key = Window.partitionBy(*key).orderBy(*order)
+
+    def lags(*group: str) -> dict[str, Column]:
+        window = Window.partitionBy(*group).orderBy(*map(F.asc_nulls_last, order))
+        return {name: F.lag(source).over(window) for name, source in previous.items()}
+
     is_hot = find_hot_groups(rows, *key)
     if is_hot is None:
-        return rows.withColumns(_lags(previous, whole_key))
-
-    distinct = rows.filter(is_hot).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    later_copies = repeat_rows(distinct, F.col("_copies") - 1)
-    settled = [
-        rows.filter(~is_hot).withColumns(_lags(previous, whole_key)),
-        later_copies.withColumns({name: F.col(source) for name, source in previous.items()}),
-    ]
-    # Only a stretch's first row has its predecessor elsewhere, and that is another's last row.
-    borders = distinct.withColumn("_open", F.col("_copies") > 0)
-    for stretch in stretches:
-        window = Window.partitionBy(*key, *stretch).orderBy(*order)
-        first, last = F.lag("_open").over(window).isNull(), F.lead("_open").over(window).isNull()
-        marked = borders.withColumns({**_lags(previous, window), "_first": first, "_last": last})
-        settled.append(marked.filter(F.col("_open") & ~F.col("_first")))
-        borders = marked.filter(F.col("_first") | F.col("_last")).select(
-            *rows.columns, (F.col("_open") & F.col("_first")).alias("_open")
-        )
-    settled.append(borders.withColumns(_lags(previous, whole_key)).filter("_open"))
+        return rows.withColumns(lags(*key))
+
+    cut = rows.withColumn("_stretch", F.when(is_hot, stretch))
+    seeds = _stretch_seeds(cut.filter(is_hot), key, order)
+    settled = []
+    # A stretch that is still oversized holds copies of a row. Each but the first follows itself.
+    is_crowded = find_hot_groups(cut.filter(is_hot), *key, "_stretch")
+    if is_crowded is not None:
+        counted = cut.filter(is_crowded).groupBy(*cut.columns).agg(F.count("*").alias("_copies"))
+        themselves = {name: F.col(source) for name, source in previous.items()}
+        settled.append(repeat_rows(counted, F.col("_copies") - 1).withColumns(themselves))
+        cut = cut.filter(~is_crowded).unionByName(counted.drop("_copies"))
+    lagged = union_all([cut, seeds]).withColumns(lags(*key, "_stretch"))
+    settled.append(lagged.filter(F.col("_seed").isNull()))
     return union_all(part.select(*rows.columns, *previous) for part in settled)
 
 
+def _stretch_seeds(cut: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Copy each stretch's last row into the next stretch, whose first row it precedes."""
+    lasts = keep_first(cut, ["_stretch", *key], [F.desc_nulls_first(name) for name in order])
+    in_order = Window.partitionBy(*key).orderBy(*map(F.asc_nulls_last, order))
+    seeds = lasts.withColumns({"_stretch": F.lead("_stretch").over(in_order), "_seed": F.lit(True)})
+    return seeds.filter(F.col("_stretch").isNotNull())
+
+
 def with_running_total(
     rows: DataFrame, group: Sequence[str], order: str, amount: str, stretch: Column
 ) -> DataFrame:

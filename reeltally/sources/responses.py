@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +16,41 @@ FAILED = "failed"
 MALFORMED = "malformed"
 
 
-def _with_envelope(responses: DataFrame) -> DataFrame:
-    body = F.when(F.col("status") == HTTP_OK, F.col("body"))
-    envelope = envelopes.envelope_text(F.col("body"), F.col("document"))
-    return (
-        responses.withColumn("document", envelopes.parse_document(body))
-        .withColumn("envelope", envelopes.mark_lookalikes(envelope))
-        .drop("document")
+# These expressions take over a thousand calls into the JVM to build, so each is built once.
+@cache
+def _document() -> Column:
+    return envelopes.parse_document(F.when(F.col("status") == HTTP_OK, F.col("body")))
+
+
+@cache
+def _envelope() -> Column:
+    return envelopes.mark_lookalikes(envelopes.envelope_text(F.col("body"), F.col("document")))
+
+
+@cache
+def _parsed() -> Column:
+    return envelopes.item_records(envelopes.items(F.col("envelope")))
+
+
+@cache
+def _state_and_records() -> Column:
+    parsed = F.col("parsed")
+    state = (
+        F.when(F.col("status") != HTTP_OK, FAILED)
+        .when(F.col("envelope").isNull() | F.exists(parsed["cells"], F.isnull), MALFORMED)
+        .otherwise(READABLE)
     )
+    page = F.struct(state.alias("page_state"), F.when(state == READABLE, parsed).alias("records"))
+    # Filters cannot be pushed through a generator, so none of them repeats the parsing.
+    return F.inline(F.array(page))
+
+
+def _with_envelope(responses: DataFrame) -> DataFrame:
+    return responses.withColumn("document", _document()).withColumn("envelope", _envelope())
+
+
+def _page_columns(pages: DataFrame) -> list[str]:
+    return [name for name in pages.columns if name not in ("body", "records")]
 
 
 def scan_items(responses: DataFrame) -> DataFrame:
@@ -40,23 +69,8 @@ def parse_pages(responses: DataFrame) -> DataFrame:
     A page has failed if its status is not 200. It is malformed if its body is invalid JSON or holds
     a record whose ``fields`` is not an object.
     """
-    envelope, parsed = F.col("envelope"), F.col("parsed")
-    state = (
-        F.when(F.col("status") != HTTP_OK, FAILED)
-        .when(envelope.isNull() | F.exists(parsed["cells"], F.isnull), MALFORMED)
-        .otherwise(READABLE)
-    )
-    page = F.struct(state.alias("page_state"), F.when(state == READABLE, parsed).alias("records"))
-    # Filters cannot be pushed through a generator, so none of them repeats the parsing.
-    return (
-        _with_envelope(responses)
-        .withColumn("parsed", envelopes.item_records(envelopes.items(envelope)))
-        .select(*responses.columns, F.inline(F.array(page)))
-    )
-
-
-def _page_columns(pages: DataFrame) -> list[str]:
-    return [name for name in pages.columns if name not in ("body", "records")]
+    parsed = _with_envelope(responses).withColumn("parsed", _parsed())
+    return parsed.select(*responses.columns, _state_and_records())
 
 
 def unwrap_records(pages: DataFrame) -> DataFrame:

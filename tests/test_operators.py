@@ -44,8 +44,8 @@ def test_no_task_gets_a_hot_key_whole(spark, hot_value):
         tuned(spark, HOT_GROUP_SETTING, 200),
         tuned(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
     ):
-        stretches = [[F.floor(F.col("value") / 100)]]
-        lagged = with_previous(rows, ["key"], [F.col("value")], {"before": "value"}, stretches)
+        stretch = F.floor(F.col("value") / 100)
+        lagged = with_previous(rows, ["key"], ["value"], {"before": "value"}, stretch)
         hot = lagged.withColumn("task", F.spark_partition_id()).filter("key = -1").toPandas()
     assert (len(hot), hot.before.isna().sum()) == (10_000, 1)
     assert hot.task.value_counts().max() < 3_000
