@@ -63,8 +63,8 @@ class SalesLedger:
 
     def _upsert(self, incoming: DataFrame, snapshot_id: int) -> None:
         stored, ids = self.orders.read(), incoming.select("record_id")
-        matches = stored.select("record_id", "sale_month").join(ids, "record_id", "left_semi")
-        matches = materialize(matches.distinct(), "matches")
+        places = stored.select("record_id", "sale_month").distinct()
+        matches = materialize(places.join(ids, "record_id", "left_semi"), "matches")
         updates = matches.select("record_id", F.lit("updated").alias("action")).distinct()
 
         incoming = incoming.withColumnRenamed("snapshot_id", "merged_from").withColumn(

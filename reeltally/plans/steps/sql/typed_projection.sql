@@ -1,4 +1,2 @@
-SELECT
-    channel_name AS seller, log_date AS sold_on, round_even(revenue, 0)::BIGINT AS dong,
-    created_at::DATE AS stored_on
+SELECT channel_name AS seller, log_date AS sold_on, revenue AS dong, created_at::DATE AS stored_on
 FROM legacy_sales

@@ -18,8 +18,8 @@ def scan_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the legacy sales with strict types: revenue in whole dong, and the day of storage."""
-    columns = {"seller": "string", "sold_on": "date", "dong": "bigint", "stored_on": "date"}
+    """Export the legacy sales under other names and types, with only the day of storage."""
+    columns = {"seller": "string", "sold_on": "date", "dong": "double", "stored_on": "date"}
     stored_as = dict(zip(columns, ("channel_name", "log_date", "revenue", "created_at")))
     legacy = SourceTables(spark, data_dir).read("legacy_sales")
     return projections.typed_projection(legacy, columns, stored_as)

@@ -17,6 +17,8 @@ _START_UP = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh generates more classes than the default keeps, and a stream repeats it.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # These apply unless the cluster or the caller says otherwise.

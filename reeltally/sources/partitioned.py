@@ -25,7 +25,7 @@ _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def distinct_values(rows: DataFrame, column: Column | str) -> set[Any]:
-    """Collect the values of a column that the calendar or a fixed bucket count keeps few."""
+    """Collect the values of a column that the calendar or the schedule keeps few."""
     return {value for (value,) in rows.select(column).distinct().collect()}
 
 
@@ -75,7 +75,7 @@ class BatchLog:
 
 
 class PartitionedTable:
-    """A table under ``location/rows``, partitioned by a day, month, snapshot or bucket number.
+    """A table under ``location/rows``, partitioned by a day, week, month or snapshot.
 
     Changes use Spark's dynamic partition overwrite, which can lose a partition if the job stops
     while it swaps folders. New contents are therefore staged first, and a change that was staged
@@ -140,22 +140,32 @@ class PartitionedTable:
         self._apply(change)
         change.remove()
 
+    def touched_by(self, changes: DataFrame, key: Sequence[str]) -> set[Any]:
+        """List the partitions that changes fall in, and those that their keys would move out of."""
+        places = changes.select(self.partition_by)
+        if self.partition_by not in key:
+            stored = self.read().select(*key, self.partition_by).distinct()
+            left = join_null_safe(stored, changes.select(*key).distinct(), key, "left_semi")
+            places = places.union(left.select(self.partition_by))
+        return distinct_values(places, self.partition_by)
+
     def merge(
         self,
         changes: DataFrame,
+        key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         progress: Progress | None = None,
     ) -> None:
-        """Rewrite the partitions that ``changes`` fall in, which are read twice.
+        """Fold changes, which are read several times, into the partitions that they touch.
 
-        ``combine`` gets their stored rows and the changes in one table, and gives the new rows.
+        ``combine`` gets the stored rows and the changes in one table, and gives one row per key.
         """
-        touched = distinct_values(changes, self.partition_by) if self.exists() else ()
-        both = self.read(touched).unionByName(changes, allowMissingColumns=True)
-        self.replace_partitions(combine(both), progress=progress)
+        touched = self.touched_by(changes, key) if self.exists() else ()
+        both = union_all([self.read(touched), changes])
+        self.replace_partitions(combine(both), touched, progress)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], prefer: Sequence[Column] = ()) -> None:
-        """Insert new keys and update known ones, whose partition must follow from the key.
+        """Insert new keys and update known ones, rewriting only the partitions that they touch.
 
         Of the rows with one key the first by ``prefer`` stays, and on a tie the incoming one.
         Stored rows without a rival are not sorted. ``changes`` is read several times.
@@ -165,11 +175,11 @@ class PartitionedTable:
         if not self.exists():
             self.replace_partitions(keep_first(incoming, key, order))
             return
-        stored = self.read(distinct_values(changes, self.partition_by))
-        keys = changes.select(*key).distinct()
+        touched, keys = self.touched_by(changes, key), changes.select(*key).distinct()
+        stored = self.read(touched)
         rivals = union_all([incoming, join_null_safe(stored, keys, key, "left_semi")])
         unrivalled = join_null_safe(stored, keys, key, "left_anti")
-        self.replace_partitions(union_all([unrivalled, keep_first(rivals, key, order)]))
+        self.replace_partitions(union_all([unrivalled, keep_first(rivals, key, order)]), touched)
 
     def _folder_of(self, value: Any) -> str:
         return f"{self.partition_by}={_NULL_PARTITION if value is None else value}"

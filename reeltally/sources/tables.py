@@ -21,9 +21,6 @@ SETTINGS_FILE = "settings.json"
 # Other tools write these tables, so their columns are checked and cast rather than assumed.
 WAREHOUSE_SOURCES = ("video_snapshots", "tiktok_sales", "instagram_sales", "channel_targets")
 
-# Bounds the work of one micro-batch, and with it what any one key can send to one task.
-MAX_BYTES_PER_BATCH = 16 * 2**30
-
 
 def require_columns(table: DataFrame, name: str, columns: Iterable[str]) -> None:
     """Refuse a table that lacks any of the columns."""
@@ -44,7 +41,7 @@ def conform(table: DataFrame, name: str) -> DataFrame:
 class SourceTables:
     """Reads the source tables of one folder by name, whole or as streams.
 
-    A stream's batches are bounded by size, or by ``files_per_batch`` if that is given.
+    A stream's batch takes all files that have landed, or ``files_per_batch`` of them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, files_per_batch: int | None = None):
@@ -84,8 +81,6 @@ class SourceTables:
         reader = self.spark.readStream.schema(schemas.ddl(schemas.SOURCES[name]))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        else:
-            reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
         # A file stream takes a folder or a pattern. This pattern fits a single file as well.
         folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.folder)
         return reader.parquet(f"{folder}/{{{name}.parquet}}")

@@ -19,7 +19,7 @@ from reeltally.sources.responses import (
     unwrap_records,
 )
 from reeltally.sources.tables import SourceTables
-from reeltally.streaming.runner import LiveJob, bucket_of, has_batch
+from reeltally.streaming.runner import LiveJob, has_batch
 
 HEALTH_WINDOW = "5 minutes"
 
@@ -30,7 +30,6 @@ _REGISTER = {
     "last_snapshot_id": "bigint",
     "sightings": "bigint",
     **_POSITION,
-    "bucket": "int",
 }
 _HEALTH = {
     "window_start": "timestamp_ntz",
@@ -45,7 +44,7 @@ def _combine_entries(entries: DataFrame) -> DataFrame:
     """Fold register entries into one per id. The current copy is the newest snapshot's first."""
     newest_first = F.bitwise_not("last_snapshot_id")
     return (
-        entries.groupBy("record_id", "bucket")
+        entries.groupBy("record_id")
         .agg(
             F.min("first_snapshot_id").alias("first_snapshot_id"),
             F.max("last_snapshot_id").alias("last_snapshot_id"),
@@ -58,11 +57,14 @@ def _combine_entries(entries: DataFrame) -> DataFrame:
 
 
 class LiveRecordRegister(LiveJob):
-    """When each record id first appeared, how often it did, and where its current copy lies."""
+    """When each record id first appeared, how often it did, and where its current copy lies.
+
+    Ids are stored by their last snapshot, so a batch leaves those alone that have left the sheets.
+    """
 
     @cached_property
     def _register(self) -> PartitionedTable:
-        return self._open("register", _REGISTER, "bucket")
+        return self._open("register", _REGISTER, "last_snapshot_id")
 
     @cached_property
     def quarantine(self) -> BatchLog:
@@ -84,7 +86,7 @@ class LiveRecordRegister(LiveJob):
 
     def read(self) -> DataFrame:
         """Read one row per record id."""
-        return self._register.read().drop("feed_pos", "bucket")
+        return self._register.read().drop("feed_pos")
 
     def _store(self, pages: DataFrame, number: int) -> None:
         if has_batch(self._register, number):
@@ -99,10 +101,10 @@ class LiveRecordRegister(LiveJob):
                 "first_snapshot_id": F.col("snapshot_id"),
                 "last_snapshot_id": F.col("snapshot_id"),
                 "sightings": F.lit(1).cast("bigint"),
-                "bucket": bucket_of("record_id"),
             }
         )
-        self._register.merge(seen.select(*_REGISTER), _combine_entries, {"batch": number})
+        entries = seen.select(*_REGISTER)
+        self._register.merge(entries, ["record_id"], _combine_entries, {"batch": number})
 
 
 class LiveFeedHealth(LiveJob):

@@ -16,14 +16,6 @@ from reeltally.sources.tables import SourceTables
 
 StoreBatch = Callable[[DataFrame, int], None]
 
-# Tables keyed by an id have no date to be partitioned by, and use this many hash buckets instead.
-BUCKETS = 32
-
-
-def bucket_of(key: str) -> Column:
-    """Number the bucket that an id is stored in."""
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
-
 
 def batch_time() -> Column:
     """Return the start of the micro-batch. Spark logs it, so it is the same in a replay."""

@@ -67,8 +67,9 @@ class LiveDailyRevenue(LiveJob):
 
     def _store(self, counted: DataFrame, number: int) -> None:
         if not has_batch(self._table, number):
-            add_up = partial(sum_by, group=list(_REVENUE_KEY), measures=["order_rows", "revenue"])
-            self._table.merge(counted, add_up, {"batch": number})
+            key = list(_REVENUE_KEY)
+            add_up = partial(sum_by, group=key, measures=["order_rows", "revenue"])
+            self._table.merge(counted, key, add_up, {"batch": number})
 
 
 def first_reached(bookings: DataFrame, targets: DataFrame) -> DataFrame:

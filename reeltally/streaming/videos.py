@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reeltally.config import Settings
 from reeltally.functions.columns import not_null
+from reeltally.functions.dates import week_start
 from reeltally.operators.aggregates import agg_daily_revenue, sum_by
 from reeltally.operators.counters import TIE_BREAKERS
 from reeltally.operators.projections import filter_published
@@ -22,7 +23,7 @@ from reeltally.schemas import GAINS, VIDEO_DAYS, VIDEO_STATS
 from reeltally.session import materialize
 from reeltally.sources.partitioned import BatchLog, PartitionedTable, distinct_values
 from reeltally.sources.tables import SourceTables
-from reeltally.streaming.runner import LiveJob, bucket_of, first_sightings, has_batch
+from reeltally.streaming.runner import LiveJob, first_sightings, has_batch
 
 _PERIOD = {
     "channel_key": "string",
@@ -68,11 +69,14 @@ class LiveVideoGains(LiveJob):
 
 
 class LatestVideoState(LiveJob):
-    """Each video's newest totals, and the day it was ``first_seen``."""
+    """Each video's newest totals, and the day it was ``first_seen``.
+
+    Videos are stored by the week they were last seen in, so a batch leaves dormant ones alone.
+    """
 
     @cached_property
     def _table(self) -> PartitionedTable:
-        return self._open("videos", VIDEO_DAYS | {"first_seen": "date", "bucket": "int"}, "bucket")
+        return self._open("videos", VIDEO_DAYS | {"first_seen": "date", "week": "date"}, "week")
 
     def start(self, tables: SourceTables) -> StreamingQuery:
         """Follow the video snapshots."""
@@ -82,13 +86,14 @@ class LatestVideoState(LiveJob):
             .filter(not_null("video_id", "log_date"))
             .groupBy("video_id")
             .agg(newest.alias("newest"), F.min("log_date").alias("first_seen"))
-            .select("video_id", "newest.*", "first_seen", bucket_of("video_id").alias("bucket"))
+            .select("video_id", "newest.*", "first_seen")
+            .withColumn("week", week_start("log_date"))
         )
         return self._upsert_into(self._table, changed, ["video_id"])
 
     def read(self) -> DataFrame:
         """Read one row per video."""
-        return self._table.read().drop("bucket")
+        return self._table.read().drop("week")
 
 
 class LivePostingQuota(LiveJob):
@@ -112,7 +117,8 @@ class LivePostingQuota(LiveJob):
             return with_quota_status(sum_by(counts, [*_PERIOD, "target_videos"], ["actual_videos"]))
 
         if not has_batch(self._table, number):
-            self._table.merge(posting_quota(posts, settings), add_up, {"batch": number})
+            added = posting_quota(posts, settings)
+            self._table.merge(added, list(_PERIOD), add_up, {"batch": number})
 
 
 class LiveDailyPerformance(LiveJob):

@@ -142,6 +142,13 @@ def test_an_upsert_rewrites_only_its_partitions(spark, daily):
     assert daily.progress() == {"step": 0}
 
 
+def test_a_key_that_moves_leaves_its_old_partition(spark, daily):
+    untouched = data_files(f"{daily.path}/day={DAY_1}")
+    daily.upsert(frame(spark, [(None, DAY_2, 9)], **DAILY), ["key"])
+    assert_same_rows(daily.read([None, DAY_2]), [("a", DAY_2, 3), (None, DAY_2, 9)])
+    assert untouched and untouched <= data_files(daily.path)
+
+
 def test_a_replaced_partition_without_rows_is_emptied(spark, daily):
     daily.replace_partitions(frame(spark, [], **DAILY), [DAY_1, None, date(2030, 1, 1)])
     assert_same_rows(daily.read(), [("a", DAY_2, 3)])

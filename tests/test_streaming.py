@@ -10,7 +10,7 @@ from reeltally.sources.warehouse import Warehouse
 from reeltally.streaming.refresh import RefreshOnArrival
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables
-from tests.tables import append_rows, data_files, fetch, item, runs, write_tables
+from tests.tables import append_rows, data_files, fetch, item, page, runs, write_tables
 
 STREAMED = ("video_snapshots", "tiktok_sales", "instagram_sales", "feed_responses")
 
@@ -45,8 +45,19 @@ def test_batches_and_restarts_change_nothing(spark, tmp_path, stop_at, name):
     assert_same_rows(live.read().select(*columns), expected)
 
 
+def test_pages_and_records_that_cannot_be_registered_are_kept(spark, tmp_path):
+    pages = [page(1, 0, [item("a"), item(None, amount=7)]), page(1, 1, [], status=503)]
+    pages.append(page(1, 2, [], body="made-up junk"))
+    tables = SourceTables(spark, write_tables(tmp_path / "data", feed_responses=pages))
+    live = drain(LIVE_JOBS["feed_records"], tables, tmp_path / "live")
+    quarantined = live.quarantine.read().select("page_state", "body")
+    assert_same_rows(quarantined, [("failed", pages[1]["body"]), ("malformed", "made-up junk")])
+    assert_same_rows(live.without_id.read().select("item_no", "cells.Revenue"), [(1, "7")])
+    assert_same_rows(live.read().select("record_id"), [("a",)])
+
+
 def test_the_refresh_follows_the_newest_loadable_snapshot(spark, tmp_path, stop_at, caplog):
-    pages = [page for number in (1, 2, 3) for page in fetch(number, [item("a", amount=number)])]
+    pages = [row for number in (1, 2, 3) for row in fetch(number, [item("a", amount=number)])]
     data_dir = write_tables(
         tmp_path / "data", feed_responses=pages + fetch(4), feed_runs=runs(1, 3, 4)
     )
