@@ -42,11 +42,11 @@ def report_for_range(
     """Give the report's rows from ``first`` to ``last``.
 
     Gains on the first days are measured against earlier snapshots. Of those, only each video's
-    last one takes part in the sort.
+    last one is kept, before the shuffle.
     """
     day = F.col("log_date")
     in_range = day.between(first, last)
-    opening = last_snapshots(stats.filter(day < first))
+    opening = materialize(last_snapshots(stats.filter(day < first)), "opening-snapshots")
     deltas = video_daily_deltas(opening.unionByName(stats.filter(in_range)))
     return daily_performance(deltas.filter(in_range), daily_revenue.filter(in_range), settings)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.columns import not_null
+from reeltally.operators.joins import join_summary
 from reeltally.operators.solvers import conjugate_gradient
 from reeltally.operators.unions import union_labelled
 from reeltally.session import materialize
@@ -38,8 +39,9 @@ def _pairs(series: DataFrame, penalty: float) -> DataFrame:
     channels = centred.groupBy("channel_key").agg(
         (F.sum("n") + penalty).alias("size"), F.sum("y").alias("channel_y")
     )
+    pairs = join_summary(centred, channels, ["channel_key"])
     shares = {"weight": F.col("n") / F.col("size"), "channel_y": F.col("channel_y") / F.col("size")}
-    return materialize(centred.join(channels, "channel_key").withColumns(shares), "pairs")
+    return materialize(pairs.withColumns(shares), "pairs")
 
 
 def _editor_effects(pairs: DataFrame, penalty: float, tolerance: float) -> DataFrame:

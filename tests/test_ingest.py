@@ -1,6 +1,7 @@
 """Headers, repeats and verdicts, on small feeds that are made up for the test."""
 
 import json
+from datetime import date
 
 import pytest
 
@@ -9,7 +10,7 @@ from reeltally.errors import DataCheckError
 from reeltally.operators.checks import check_split_conservation, enforce
 from reeltally.plans.ingest.feeds import OrderFeeds
 from reeltally.plans.ingest.targets import column_names
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, sql_rows
 from tests.tables import RUN_AT, fetch, item, page, runs, write_tables
 
 
@@ -87,6 +88,15 @@ def test_the_audit_shows_zeros_for_a_feed_without_readable_pages(spark, tmp_path
     assert_same_rows(audit, [(1, 0, *nothing), (1, None, *nothing)])
 
 
+def test_freeform_dates_only_fill_in_what_the_ingest_leaves_empty(spark, odd_dir):
+    accepted = {(r.response_id, r.item_no): r for r in sql_rows("parse_order_values", odd_dir)}
+    found = QUERIES["parse_freeform_dates"](spark, odd_dir).collect()
+    assert len(found) == len(accepted)
+    for row in found:
+        recovered = date(2026, 4, 3) if row.date_text == "3 Apr 2026" else None
+        assert row.log_date == (accepted[row.response_id, row.item_no].log_date or recovered)
+
+
 def test_a_split_that_loses_rows_is_refused(spark):
     whole = spark.range(5)
     with pytest.raises(DataCheckError, match="lost"):

@@ -105,6 +105,21 @@ def test_the_revenue_forecast_beats_repeating_last_week(spark, large_dir, wareho
     assert 0.5 < totals.forecast_revenue / totals.actual_revenue < 2
 
 
+def test_the_revenue_forecast_covers_every_active_channel_and_day(spark, odd_dir):
+    cutoff = date(2026, 3, 5)
+    sold = {
+        (row.channel_key, row.log_date): row.revenue
+        for row in sql_rows("daily_channel_revenue", odd_dir)
+        if None not in (row.channel_key, row.log_date)
+    }
+    active = {channel for channel, day in sold if day < cutoff}
+    ahead = [(channel, cutoff + timedelta(days)) for channel in active for days in range(14)]
+    found = QUERIES["forecast_channel_revenue"](spark, odd_dir, cutoff)
+    expected = [(*key, sold.get(key) or 0.0) for key in ahead]
+    assert_same_rows(found.drop("forecast_revenue"), expected)
+    assert all(0 <= row.forecast_revenue < math.inf for row in found.collect())
+
+
 def test_the_regression_finds_the_exact_minimum(spark, odd_dir):
     days = defaultdict(lambda: np.zeros(4))
     for row in sql_rows("daily_performance", odd_dir):
