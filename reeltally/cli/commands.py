@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from argparse import Namespace
 from pathlib import Path
 
@@ -65,7 +66,7 @@ def run_query(tables: SourceTables, args: Namespace) -> None:
 def run_sql(tables: SourceTables, args: Namespace) -> None:
     """Run SQL over the published tables and views."""
     warehouse = _warehouse(tables, args)
-    refresh.reopen_views(tables, warehouse)
+    refresh.reopen_views(tables, warehouse, re.findall(r"\w+", args.statement.lower()))
     with warehouse.as_current_database():
         _emit(tables.spark.sql(args.statement), args)
 
@@ -113,7 +114,7 @@ def load_sales(tables: SourceTables, args: Namespace) -> None:
 def export(tables: SourceTables, args: Namespace) -> None:
     """Copy published tables and views to an SQL database, for dashboards to read."""
     warehouse, database = _warehouse(tables, args), _database(tables, args)
-    refresh.reopen_views(tables, warehouse)
+    refresh.reopen_views(tables, warehouse, args.relations)
     for name in args.relations:
         database.replace_table(name, materialize(warehouse.read(name), "export"))
 

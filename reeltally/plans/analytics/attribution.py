@@ -33,46 +33,61 @@ def editor_revenue_allocation(deltas: DataFrame, daily_revenue: DataFrame) -> Da
     return editors.join(days, CHANNEL_DAY).select(*EDITOR_DAY, share.alias("share"), allocated)
 
 
-def video_revenue_attribution(
-    deltas: DataFrame, daily_revenue: DataFrame, window_days: int = 7
-) -> DataFrame:
-    """Credit each day's revenue to the channel's videos by their views of the trailing window.
-
-    Each sales day sets a price per view. A day's gain earns the prices of the sales days in the
-    window after it, so videos are never paired with sales days one by one. Revenue on days without
-    any such views goes to a row with a null video.
-    """
-    reach = window_days - 1
-    gains = materialize(
-        deltas.filter(not_null("video_id", *CHANNEL_DAY))
-        .filter(F.col("daily_views") > 0)
+def _positive_gains(deltas: DataFrame) -> DataFrame:
+    """Give each video's ``gain`` per channel and day, and the next day on which it has one."""
+    return (
+        deltas.filter(not_null("video_id", *CHANNEL_DAY) & (F.col("daily_views") > 0))
         .groupBy("video_id", *CHANNEL_DAY)
         .agg(F.sum("daily_views").alias("gain"))
-        .withColumn("next_gain_on", F.lead("log_date").over(day_by_day("video_id", "channel_key"))),
-        "video-gains",
+        .withColumn("next_gain_on", F.lead("log_date").over(day_by_day("video_id", "channel_key")))
     )
+
+
+def _view_prices(gains: DataFrame, daily_revenue: DataFrame, window_days: int) -> DataFrame:
+    """Give, per channel and day, what a view gained then has ``earned_per_view``.
+
+    ``paid_on`` lists the sales days that this comes from. ``unclaimed`` is the day's own revenue,
+    if no views went before it.
+    """
     sales = daily_revenue.filter(not_null(*CHANNEL_DAY)).select(
         *CHANNEL_DAY, F.zeroifnull("revenue").alias("revenue")
     )
-    price, ahead = F.col("price"), calendar_days("channel_key", 0, reach)
-    recent_views = F.sum("views").over(calendar_days("channel_key", -reach, 0))
-    days = (
+    price, revenue = F.col("price"), F.col("revenue")
+    behind = calendar_days("channel_key", 1 - window_days, 0)
+    ahead = calendar_days("channel_key", 0, window_days - 1)
+    sales_day = F.when(price.isNotNull(), F.col("log_date"))
+    return (
         union_all([gains.select(*CHANNEL_DAY, "gain"), sales])
         .groupBy(*CHANNEL_DAY)
-        .agg(F.sum("gain").alias("views"), F.sum("revenue").alias("revenue"))
-        .withColumn("price", F.col("revenue") / recent_views)
+        .agg(F.sum("gain").alias("views"), F.sum(revenue).alias("revenue"))
+        .withColumn("price", revenue / F.sum("views").over(behind))
+        .select(
+            *CHANNEL_DAY,
+            F.sum(price).over(ahead).alias("earned_per_view"),
+            F.collect_list(sales_day).over(ahead).alias("paid_on"),
+            F.when(price.isNull(), revenue).alias("unclaimed"),
+        )
     )
-    earnings = days.select(
-        *CHANNEL_DAY,
-        F.sum(price).over(ahead).alias("earned_per_view"),
-        F.collect_list(F.when(price.isNotNull(), F.col("log_date"))).over(ahead).alias("paid_on"),
-    ).filter(F.col("earned_per_view").isNotNull())
 
+
+def video_revenue_attribution(
+    deltas: DataFrame, daily_revenue: DataFrame, window_days: int = 7
+) -> DataFrame:
+    """Credit each day's revenue to the channel's videos by their views of the trailing window.
+
+    Each sales day sets a price per view. A day's gain earns the prices of the sales days in the
+    window after it, so videos are never paired with sales days one by one. Revenue on days without
+    any such views goes to a row with a null video.
+    """
+    gains = materialize(_positive_gains(deltas), "video-gains")
+    prices = materialize(_view_prices(gains, daily_revenue, window_days), "view-prices")
+
+    # A sales day is counted at the video's last gain before it, and so only once.
     def before_next_gain(day: Column) -> Column:
         return F.col("next_gain_on").isNull() | (day < F.col("next_gain_on"))
 
     credited = (
-        gains.join(earnings, CHANNEL_DAY)
+        gains.join(prices.filter(not_null("earned_per_view")), CHANNEL_DAY)
         .groupBy("channel_key", "video_id")
         .agg(
             F.sum(F.col("gain") * F.col("earned_per_view")).alias("attributed_revenue"),
@@ -80,9 +95,9 @@ def video_revenue_attribution(
         )
     )
     unclaimed = (
-        days.filter(F.col("revenue").isNotNull() & price.isNull())
+        prices.filter(not_null("unclaimed"))
         .groupBy("channel_key")
-        .agg(F.sum("revenue").alias("attributed_revenue"), F.count("*").alias("sales_days"))
+        .agg(F.sum("unclaimed").alias("attributed_revenue"), F.count("*").alias("sales_days"))
     )
     return union_all([credited, unclaimed])
 
