@@ -59,11 +59,13 @@ def near_matches(typed: DataFrame, known: DataFrame) -> DataFrame:
     inserts, deletes or replaces one code point.
     """
     (typed_text,), (known_text,) = typed.columns, known.columns
+    # The generator keeps the filter out of the join, where it would run once per shared key.
+    distance = F.explode(F.array(F.levenshtein(typed_text, known_text, MAX_EDITS)))
     return (
         _remainders(typed, typed_text, _GROWTHS)
         .join(_remainders(known, known_text, [(0, 0)]).hint("merge"), "remainder")
         .select(typed_text, known_text)
         .distinct()
-        .withColumn("distance", F.levenshtein(typed_text, known_text, MAX_EDITS))
+        .withColumn("distance", distance)
         .filter(F.col("distance") >= 0)
     )

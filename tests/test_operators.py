@@ -108,6 +108,7 @@ def test_near_matches_miss_nothing(spark):
         frame(spark, zip(typed), typed="string"), frame(spark, zip(known), known="string")
     )
     assert_same_rows(found, [row for row in distances if row[2] <= 2])
+    assert plan_of(found.select("*")).count("levenshtein") == 1
 
 
 def test_conjugate_gradient_solves_a_small_system(spark):
