@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -63,29 +65,33 @@ def tuned(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]
             spark.conf.set(setting, before)
 
 
-def _scratch_root(spark: SparkSession) -> str:
+def scratch_root(spark: SparkSession) -> str:
+    """Name the shared space that ``spark.checkpoint.dir`` points to.
+
+    Only a local session may leave that setting out. It then gets a temporary folder, which is
+    removed when the process ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="reeltally-"))
+        temporary = tempfile.mkdtemp(prefix="reeltally-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
         root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a fresh folder in the shared space that ``spark.checkpoint.dir`` points to.
-
-    Only a local session may leave that setting out. It then gets a temporary folder.
-    """
-    return f"{_scope.get() or _scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """Name a fresh folder in the shared scratch space."""
+    return f"{_scope.get() or scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep a block's scratch folders in a new folder of its own, and remove that afterwards."""
-    folder = WorkFolder(Folder(spark, _scratch_root(spark)))
+    folder = WorkFolder(Folder(spark, scratch_root(spark)))
     token = _scope.set(folder.path)
     try:
         yield

@@ -53,11 +53,15 @@ class Folder:
             stream.close()
 
     def write_note(self, name: str, content: Any) -> None:
-        """Write a new JSON note. It appears whole or not at all, and never replaces another."""
+        """Write a new JSON note."""
+        self.write_file(name, json.dumps(content, default=str).encode())
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Write a small new file. It appears whole or not at all, and never replaces another."""
         draft = self._resolve(f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(content, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.holds(name) or not self._files.rename(draft, self._resolve(name)):
