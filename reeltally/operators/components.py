@@ -3,7 +3,8 @@
 The method is the randomised contraction of Bögeholz, Brand and Todor, "In-database connected
 component analysis" (2020). Every node merges into the neighbour with the smallest hash, which
 shrinks the graph by a constant factor. A chain of any length therefore takes a logarithmic number
-of passes, and components that are finished cost nothing in later ones.
+of passes, and components that are finished cost nothing in later ones. Every second pass goes by
+the nodes' own order instead, which folds a star around its smallest node at once.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     def ticket(end: str):
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+        draw = F.xxhash64(F.lit(seed), end) if seed % 2 else F.lit(0)
+        return F.struct(draw.alias("hash"), F.col(end).alias("node"))
 
     winner = F.least(ticket("one"), ticket("other")).alias("winner")
     leaders = (
