@@ -24,7 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.arrays import chunks, covered, ranges, run_bounds, sums
-from reeltally.llm.tasks import Columns, TextKernel, columns_except, map_texts, text_of, unused_name
+from reeltally.llm.tasks import (
+    Columns,
+    TextKernel,
+    columns_except,
+    map_texts,
+    stowed,
+    text_of,
+    unstowed,
+    unused_name,
+)
 from reeltally.llm.words import Words, window_hashes
 from reeltally.session import materialize
 
@@ -202,3 +211,11 @@ def find_benchmark_items(
         rows = rows.withColumn("matches", F.sort_array(F.concat("matches", further))).drop(further)
     contaminated = (F.size("matches") > 0).alias("contaminated")
     return rows.select(*columns_except(kept), contaminated, "matches")
+
+
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, rules: TilingRules = TilingRules()
+) -> DataFrame:
+    """Keep whole the rows that match no benchmark item."""
+    screened = find_benchmark_items(stowed(documents), benchmark, rules, keep=["text", "others"])
+    return unstowed(screened.filter(~F.col("contaminated")), documents.columns)

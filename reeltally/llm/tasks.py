@@ -45,6 +45,20 @@ def unused_name(names: Iterable[str]) -> str:
     return "w" * (max(map(len, names), default=0) + 1)
 
 
+def stowed(documents: DataFrame) -> DataFrame:
+    """Give the ``text``, and all other columns inside ``others``, where no name can clash."""
+    others = columns_except(documents.columns, ["text"])
+    return documents.select("text", F.struct(*others or [F.lit(0)]).alias("others"))
+
+
+def unstowed(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Undo ``stowed``, giving exactly the named columns."""
+    others = F.col("others")
+    return rows.select(
+        [(F.col("text") if name.lower() == "text" else others[name]).alias(name) for name in names]
+    )
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Give the number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 
 from reeltally.llm.arrays import run_bounds
 from reeltally.llm.sampling import MAX_BYTES, MAX_ROWS, training_sample
-from reeltally.llm.tasks import Columns, TextKernel, map_texts
+from reeltally.llm.tasks import Columns, TextKernel, map_texts, stowed, unstowed
 from reeltally.llm.words import Memo, Words
 
+TOXIC_FROM = 0.7
+
 # Characters of one width save the same in every script, and more than a match's position costs.
 _ENCODING = "utf-32-le"
 _STEM_LENGTHS = range(3, 13)
@@ -249,3 +251,10 @@ def score_toxicity(
     gets the lowest score.
     """
     return map_texts(documents, keep, model.kernel, "toxicity double, saved_bytes long")
+
+
+def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = TOXIC_FROM) -> DataFrame:
+    """Keep whole the rows that score below the limit, and those that show no sign of toxicity."""
+    scored = score_toxicity(stowed(documents), model, keep=["text", "others"])
+    harmless = (F.col("toxicity") < limit) | (F.col("saved_bytes") == 0)
+    return unstowed(scored.filter(harmless), documents.columns)
