@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm.decontamination import find_benchmark_items
+from reeltally.llm.jaccard import near_duplicate_groups
 from reeltally.llm.language import fit_language_identifier, identify_languages
+from reeltally.llm.lm_scoring import score_texts, train_language_model
+from reeltally.llm.packing import cut_into_pieces, pack
 from reeltally.llm.quality import LINE_RULES, clean_lines
 from reeltally.llm.sampling import labelled_examples
 from reeltally.llm.secrets import scan_secrets
 from reeltally.llm.token_counts import count_tokens
-from reeltally.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
-
-TOXIC_FROM = 0.7
+from reeltally.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity_model, score_toxicity
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,6 +84,11 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its group of copies and near copies."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every document whether it holds benchmark items, which, and how much of them."""
     documents = read_table(spark, data_dir, "documents")
@@ -104,6 +110,28 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.drop("removed_lines", "clean_text")
 
 
+def packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every piece of every document its place in a sequence of 1024 tokens."""
+    pieces = cut_into_pieces(read_table(spark, data_dir, "documents"))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tokens of every paragraph of every document."""
     return count_tokens(read_table(spark, data_dir, "documents"))
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model of the corpus, and with its word counts alone."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 10)
+    model = train_language_model(documents.filter(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out,
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
