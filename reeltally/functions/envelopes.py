@@ -1,114 +1,71 @@
-"""Taking the JSON body of a landed response apart, in document order.
+"""Taking the JSON body of a landed response apart, in document order and with its text intact.
 
-Bodies have no fixed schema: region names and cell headers are open-ended, and stray values turn up
-at every level. Each level is therefore parsed to text, and only the members of the expected kind
-are parsed further.
+Spark's own JSON functions rewrite fractions through a double, and cannot tell a string from the
+object that it spells. So this one step runs Python's parser, on the executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from reeltally.functions.text import empty_to_null
+import json
+from typing import Any, NoReturn
 
 CELLS = "map<string, string>"
 
-# A Unicode noncharacter, which the standard reserves for marks like this one.
-_MARK = "\ufdd0"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def parse_document(body: Column) -> Column:
-    """Parse a body with an end mark after it, so that trailing junk cannot go unnoticed."""
-    wrapped = F.concat(F.lit("[["), body, F.lit(f'],["{_MARK}"]]'))
-    return F.from_json(wrapped, "array<array<string>>", _STRICT)
+Item = dict[str, Any]
 
 
-def envelope_text(body: Column, document: Column) -> Column:
-    """Return a body as a compact JSON object: empty for other JSON, null for invalid JSON."""
-    values = F.get(document, 0)
-    closed = (F.size(document) == 2) & (F.get(F.get(document, 1), 0) == _MARK)
-    as_object = F.when(body.rlike(r"\A\s*+\{"), F.get(values, 0)).otherwise("{}")
-    return F.when(closed & (F.size(values) == 1), as_object)
+class _Number(str):
+    """A JSON number, as it was written."""
 
 
-def mark_lookalikes(envelope: Column) -> Column:
-    """Mark the strings that begin like an object or array, which text alone cannot tell apart.
-
-    In valid JSON a quote is followed by a bracket only inside a string, so the structure stays.
-    """
-    for bracket in "{[":
-        envelope = F.replace(envelope, F.lit(f'"{bracket}'), F.lit(f'"{_MARK}{bracket}'))
-    return envelope
+def _refuse(constant: str) -> NoReturn:
+    raise ValueError(f"{constant} is not JSON")
 
 
-def _objects(region: Column, members: Column) -> Column:
-    def unmarked(text: Column) -> Column:
-        return F.replace(text, F.lit(_MARK))
+_DECODER = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
+_ENCODER = json.JSONEncoder(ensure_ascii=False)
 
-    return F.transform(
-        F.filter(members, lambda member: member.startswith("{")),
-        lambda item: F.struct(unmarked(region).alias("region"), unmarked(item).alias("item")),
-    )
 
+def compact(value: Any) -> str:
+    """Write a parsed value as JSON without white space."""
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{compact(k)}:{compact(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(compact, value)) + "]"
+    return value if isinstance(value, _Number) else _ENCODER.encode(value)
 
-def _regional_items(marked_envelope: Column) -> Column:
-    sources = F.from_json(marked_envelope, "sources map<string, string>")["sources"]
-    regions = F.filter(F.map_entries(sources), lambda entry: entry["value"].startswith("["))
-    return F.flatten(
-        F.transform(
-            regions,
-            lambda region: _objects(region["key"], F.from_json(region["value"], "array<string>")),
-        )
-    )
 
-
-def _flat_items(marked_envelope: Column) -> Column:
-    sources = F.from_json(marked_envelope, "sources array<string>")["sources"]
-    return _objects(F.lit(None).cast("string"), sources)
-
-
-def items(marked_envelope: Column) -> Column:
-    """List ``(region, item)`` for the objects under ``sources``, each item as compact JSON.
+def items(body: str) -> list[tuple[str | None, Item]]:
+    """List ``(region, item)`` for the objects under ``sources``. Invalid JSON is a ``ValueError``.
 
     ``sources`` is an object whose arrays are regions, or itself one array without a region.
     """
-    return F.coalesce(_regional_items(marked_envelope), _flat_items(marked_envelope))
-
-
-def _record_id(item: Column, known: Column) -> Column:
-    primary = known["record_id"]
-
-    def typed_as(kind: str) -> Column:
-        return F.from_json(item, f"record_id {kind}")["record_id"].isNotNull()
-
-    # The JSON values false and 0 mean "no id"; the strings "false" and "0" are ids.
-    placeholder = ((primary == "false") & typed_as("boolean")) | (
-        primary.isin("0", "0.0", "-0.0") & typed_as("double")
-    )
-    return F.when((primary != "") & ~placeholder, primary).otherwise(empty_to_null(known["id"]))
-
-
-def item_records(page_items: Column) -> Column:
-    """Turn ``(region, item)`` pairs into ``(region, record_id, cells)`` records.
-
-    The cells are those under ``fields``, else the item's own entries. They are null where
-    ``fields`` is not an object.
-    """
-
-    def with_known_keys(entry: Column) -> Column:
-        schema = f"record_id string, id string, fields {CELLS}"
-        return entry.withField("known", F.from_json(entry["item"], schema))
-
-    def record(entry: Column) -> Column:
-        item, known = entry["item"], entry["known"]
-        entries = F.from_json(item, CELLS)
-        own_cells = F.when(~F.map_contains_key(entries, "fields"), entries)
-        return F.struct(
-            entry["region"].alias("region"),
-            _record_id(item, known).alias("record_id"),
-            F.coalesce(known["fields"], own_cells).alias("cells"),
-        )
-
-    return F.transform(F.transform(page_items, with_known_keys), record)
+    document = _DECODER.decode(body)
+    sources = document.get("sources") if isinstance(document, dict) else None
+    regions = sources if isinstance(sources, dict) else {None: sources}
+    return [
+        (region, member)
+        for region, members in regions.items()
+        if isinstance(members, list)
+        for member in members
+        if isinstance(member, dict)
+    ]
+
+
+def record_id(item: Item) -> str | None:
+    """Give an item's ``record_id`` as text, or its ``id`` if that is null, false, 0 or empty."""
+    found = item.get("record_id")
+    if found in (None, False, "") or isinstance(found, _Number) and float(found) == 0:
+        found = item.get("id")
+    return (found if found is None or isinstance(found, str) else compact(found)) or None
+
+
+def cells(item: Item) -> dict[str, str | None]:
+    """Give the texts under ``fields``, else the item's own. Other ``fields`` are a ``ValueError``."""
+    found = item.get("fields", item)
+    if not isinstance(found, dict):
+        raise ValueError("the fields of a record are not an object")
+    return {
+        header: value if isinstance(value, str) or value is None else compact(value)
+        for header, value in found.items()
+    }

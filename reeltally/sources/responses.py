@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Callable, Iterator
+from itertools import accumulate, chain
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reeltally.functions import envelopes
+from reeltally.workers import ship_library
 
 HTTP_OK = 200
 
@@ -15,38 +20,71 @@ READABLE = "readable"
 FAILED = "failed"
 MALFORMED = "malformed"
 
+# Parsed JSON takes many times the memory of its text, so about this much is parsed at once.
+_BYTES_AT_ONCE = 1 << 20
 
-# These expressions take over a thousand calls into the JVM to build, so each is built once.
-@cache
-def _document() -> Column:
-    return envelopes.parse_document(F.when(F.col("status") == HTTP_OK, F.col("body")))
+ReadItem = Callable[[envelopes.Item], tuple]
 
 
-@cache
-def _envelope() -> Column:
-    return envelopes.mark_lookalikes(envelopes.envelope_text(F.col("body"), F.col("document")))
+def _texts(values: list[str | None]) -> pa.Array:
+    try:
+        return pa.array(values, pa.string())
+    except UnicodeEncodeError:
+        # Half a surrogate pair is no character, so it stays the escape that it was written as.
+        return pa.array([v and v.encode(errors="backslashreplace") for v in values], pa.string())
 
 
-@cache
-def _parsed() -> Column:
-    return envelopes.item_records(envelopes.items(F.col("envelope")))
+def _offsets(groups: list) -> pa.Array:
+    return pa.array(list(accumulate(map(len, groups), initial=0)), pa.int32())
 
 
-@cache
-def _state_and_records() -> Column:
-    parsed = F.col("parsed")
-    state = (
-        F.when(F.col("status") != HTTP_OK, FAILED)
-        .when(F.col("envelope").isNull() | F.exists(parsed["cells"], F.isnull), MALFORMED)
-        .otherwise(READABLE)
-    )
-    page = F.struct(state.alias("page_state"), F.when(state == READABLE, parsed).alias("records"))
-    # Filters cannot be pushed through a generator, so none of them repeats the parsing.
-    return F.inline(F.array(page))
+def _maps(values: list[dict[str, str | None]]) -> pa.Array:
+    headers, texts = chain.from_iterable(values), chain.from_iterable(map(dict.values, values))
+    return pa.MapArray.from_arrays(_offsets(values), _texts(list(headers)), _texts(list(texts)))
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        start = held = 0
+        for end, size in enumerate(pc.binary_length(batch["body"]).to_pylist(), start=1):
+            held += size or 0
+            if held >= _BYTES_AT_ONCE or end == len(batch):
+                yield batch[start:end]
+                start, held = end, 0
+
+
+def _read_page(status: int, body: str | None, read_item: ReadItem) -> tuple[str, list[tuple]]:
+    if status != HTTP_OK:
+        return FAILED, []
+    try:
+        found = envelopes.items(body or "")
+        return READABLE, [(region, *read_item(item)) for region, item in found]
+    except (ValueError, RecursionError):
+        return MALFORMED, []
 
 
-def _with_envelope(responses: DataFrame) -> DataFrame:
-    return responses.withColumn("document", _document()).withColumn("envelope", _envelope())
+def _parse(responses: DataFrame, read_item: ReadItem, fields: dict[str, str]) -> DataFrame:
+    """Add ``page_state``, and ``records`` with each item's region and what ``read_item`` gives."""
+    fields = {"region": "string", **fields}
+    builders = [_maps if kind == envelopes.CELLS else _texts for kind in fields.values()]
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _portions(batches):
+            landed = zip(batch["status"].to_pylist(), batch["body"].to_pylist())
+            states, pages = zip(*(_read_page(*response, read_item) for response in landed))
+            entries = list(chain.from_iterable(pages))
+            columns = [build([entry[n] for entry in entries]) for n, build in enumerate(builders)]
+            records = pa.ListArray.from_arrays(
+                _offsets(pages),
+                pa.StructArray.from_arrays(columns, list(fields)),
+                mask=pa.array([state != READABLE for state in states]),
+            )
+            yield batch.append_column("page_state", pa.array(states)).append_column("records", records)
+
+    record = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
+    added = StructType.fromDDL(f"page_state string, records array<struct<{record}>>")
+    ship_library(responses.sparkSession)
+    return responses.mapInArrow(parse, StructType([*responses.schema, *added]))
 
 
 def _page_columns(pages: DataFrame) -> list[str]:
@@ -55,12 +93,8 @@ def _page_columns(pages: DataFrame) -> list[str]:
 
 def scan_items(responses: DataFrame) -> DataFrame:
     """Give one row per object under ``sources``, as JSON text. A flat page has a null region."""
-    kept = _page_columns(responses)
-    return (
-        _with_envelope(responses)
-        .select(*kept, F.posexplode(envelopes.items(F.col("envelope"))).alias("item_no", "entry"))
-        .select(*kept, "item_no", "entry.region", "entry.item")
-    )
+    pages = _parse(responses, lambda item: (envelopes.compact(item),), {"item": "string"})
+    return unwrap_records(pages.drop("page_state"))
 
 
 def parse_pages(responses: DataFrame) -> DataFrame:
@@ -69,8 +103,11 @@ def parse_pages(responses: DataFrame) -> DataFrame:
     A page has failed if its status is not 200. It is malformed if its body is invalid JSON or holds
     a record whose ``fields`` is not an object.
     """
-    parsed = _with_envelope(responses).withColumn("parsed", _parsed())
-    return parsed.select(*responses.columns, _state_and_records())
+    return _parse(
+        responses,
+        lambda item: (envelopes.record_id(item), envelopes.cells(item)),
+        {"record_id": "string", "cells": envelopes.CELLS},
+    )
 
 
 def unwrap_records(pages: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import io
 import math
 from collections.abc import Iterable
 from contextlib import redirect_stdout
+from dataclasses import dataclass
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -60,6 +61,25 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -
     assert len(found) == len(wanted), f"got {len(found)} rows, expected {len(wanted)}"
 
 
+@dataclass(frozen=True)
+class WorkedExample:
+    """A result that is to be held against rows worked out by hand."""
+
+    result: DataFrame
+
+    def only(self, *columns: str) -> WorkedExample:
+        """Look at some columns."""
+        return WorkedExample(self.result.select(*columns))
+
+    def where(self, condition: str) -> WorkedExample:
+        """Look at some rows."""
+        return WorkedExample(self.result.filter(condition))
+
+    def gives(self, *rows: tuple) -> None:
+        """Require exactly these rows."""
+        assert_same_rows(self.result, rows)
+
+
 def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path) -> int:
     """Require the columns and rows that a statement gives, and return the number of rows."""
     columns, rows = run_sql(statement, data_dir)

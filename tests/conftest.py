@@ -10,9 +10,11 @@ from pathlib import Path
 
 import pytest
 
+from reeltally.catalog import QUERIES
 from reeltally.session import build_session
 from reeltally.sources.database import Database
 from reeltally.sources.warehouse import Warehouse
+from tests.comparison import WorkedExample
 from tests.odd_tables import odd_tables
 from tests.tables import write_tables
 
@@ -36,14 +38,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample_tables(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +64,16 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def worked(spark, tmp_path):
+    """Run a query by name on just the given rows."""
+
+    def run(name, **tables):
+        return WorkedExample(QUERIES[name](spark, write_tables(tmp_path / name, **tables)))
+
+    return run
+
+
 @pytest.fixture
 def stop_at(monkeypatch):
     """Run a block that is stopped at the nth call of a method, as if the job had been killed."""

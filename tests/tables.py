@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -75,6 +75,11 @@ def data_files(folder: Path | str) -> set[Path]:
     return set(Path(str(folder).removeprefix("file:")).rglob("part-*.parquet"))
 
 
+def april(day: int) -> date:
+    """Give a day of April 2026, whose first is a Wednesday. Day 0 is the last of March."""
+    return date(2026, 3, 31) + timedelta(day)
+
+
 def snapshot(video_id: str | None, log_date: date | None, *counts: int | None, **other) -> dict:
     """Make a video snapshot. ``counts`` are views, likes, comments, shares and saves."""
     usual = {"channel_name": "@ch000", "editor_name": "A", "loaded_at": RUN_AT}

@@ -7,7 +7,7 @@ import pytest
 from reeltally.catalog import QUERIES
 from reeltally.sources.responses import parse_pages
 from reeltally.sources.tables import SourceTables
-from tests.tables import frame
+from tests.tables import fetch, frame
 
 BODIES = [
     '{"sources": {"z": [{"id": 1}], "n": 4, "a": [7, null, [{"id": 9}], {"id": 2}], "o": {}}}',
@@ -98,3 +98,16 @@ def test_scans_return_each_item_whole(spark, odd_dir, name):
     found = QUERIES[name](spark, odd_dir).collect()
     assert len(found) == len(expected) > 0
     assert {(row.response_id, row.item_no): json.loads(row.item) for row in found} == expected
+
+
+def test_numbers_keep_their_text(worked):
+    amounts = ["15000000.5", '"15000000.5"', "12345678901234567.89", "[1E5, 0.10]", '"\\ud83d"']
+    body = '{"sources": [' + ", ".join(f'{{"target_revenue": {text}}}' for text in amounts) + "]}"
+    worked("load_targets", target_responses=[(1, 200, body)]).only("target_revenue").gives(
+        ("15000000.5",), ("12345678901234567.89",), ("[1E5,0.10]",), ("\\ud83d",)
+    )
+
+
+def test_no_character_is_reserved(worked):
+    pages = fetch(1, [{"record_id": "a"}, {"record_id": "a\ufdd0"}])
+    worked("normalize_sales", feed_responses=pages).only("record_id").gives(("a",), ("a\ufdd0",))
