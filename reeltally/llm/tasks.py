@@ -2,25 +2,18 @@
 
 from __future__ import annotations
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reeltally.llm.arrays import chunks
-from reeltally.session import scratch_root
-from reeltally.sources.folders import Folder
+from reeltally.workers import ship_library
 
 # Array code takes some tens of bytes per byte of text, so this sets the memory of a worker.
 BATCH_BYTES = 2 << 20
@@ -64,24 +57,8 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@cache
-def _ship_library(context: SparkContext) -> None:
-    """Send the library to the executors, unless it was itself submitted as an archive."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    spark = SparkSession.active()
-    folder, name = Folder(spark, scratch_root(spark)), f"{package.name}-{uuid.uuid4().hex}.zip"
-    folder.write_file(name, content.getvalue())
-    context.addPyFile(f"{folder.absolute_path()}/{name}")
-
-
 def _result_types(rows: DataFrame, schema: str | StructType) -> pa.Schema:
-    _ship_library(rows.sparkSession.sparkContext)
+    ship_library(rows.sparkSession)
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
