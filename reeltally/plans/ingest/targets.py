@@ -1,27 +1,22 @@
-"""The target sheet as a table with one text column per header."""
+"""A sheet, above all that of the targets, as a table with one text column per header."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.errors import DataCheckError
-from reeltally.operators.dedup import dedup_exact_rows, first_rows
+from reeltally.operators.dedup import comparable_cells, dedup_exact_rows, first_rows
+from reeltally.operators.unions import union_feeds
 from reeltally.schemas import TARGETS, quoted
 
-# More headers than any sheet has columns mean that values have slipped into the keys.
-MAX_HEADERS = 2_000
-
 
 def find_headers(records: DataFrame) -> list[str]:
-    """List every header that occurs, the usual ones first."""
+    """List every header that occurs, the usual ones first. They are the table's schema."""
     headers = records.select(F.explode(F.map_keys("cells"))).distinct()
-    found = {header for (header,) in headers.limit(MAX_HEADERS + 1).collect()}
-    if len(found) > MAX_HEADERS:
-        raise DataCheckError(f"the target feed has more than {MAX_HEADERS} different headers")
+    found = {header for (header,) in headers.collect()}
     return [header for header in TARGETS if header in found] + sorted(found - TARGETS.keys())
 
 
@@ -48,20 +43,40 @@ def widen_records(
     return records.select(*carry, *[cells[header].alias(name) for header, name in names.items()])
 
 
+def align_feeds(feeds: Mapping[str, DataFrame], carry: Sequence[str] = ()) -> DataFrame:
+    """Stack the records of named feeds as one wide table, with nulls under the headers they lack."""
+    headers = {feed: find_headers(records) for feed, records in feeds.items()}
+    names = column_names(dict.fromkeys(chain(*headers.values())), [*carry, "feed", "feed_pos"])
+
+    def widened(feed: str) -> DataFrame:
+        cells = [F.col("cells")[header].alias(names[header]) for header in headers[feed]]
+        return feeds[feed].select(*carry, *cells)
+
+    return union_feeds({feed: widened(feed) for feed in feeds})
+
+
 def distinct_targets(records: DataFrame) -> DataFrame:
     """Give one wide row per set of equal records. ``records`` is read twice."""
     return widen_records(dedup_exact_rows(records), find_headers(records))
 
 
-def summarize_targets(table: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def summarize_records(records: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """Show each record's usual cells, and the number of its ``other_cells``."""
+    others = F.size(comparable_cells(F.col("cells"), ignored_headers=list(TARGETS)))
+    counted = records.withColumn("other_cells", others)
+    wide = widen_records(counted, TARGETS, carry=[*carry, "other_cells"])
+    return wide.select(*carry, *TARGETS, "other_cells")
+
+
+def summarize_targets(table: DataFrame) -> DataFrame:
     """Show a wide target table's usual cells, and the number of its ``other_cells``."""
     usual = [
         F.col(name) if name in table.columns else F.lit(None).cast("string").alias(name)
         for name in TARGETS
     ]
-    others = [F.col(quoted(name)) for name in table.columns if name not in (*TARGETS, *carry)]
+    others = [F.col(quoted(name)) for name in table.columns if name not in TARGETS]
     other_cells = F.size(F.array_compact(F.array(*others))).alias("other_cells")
-    return table.select(*carry, *usual, other_cells)
+    return table.select(*usual, other_cells)
 
 
 def preview_targets(records: DataFrame, rows: int = 3) -> DataFrame:

@@ -33,11 +33,6 @@ def _target_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return unwrap_feed(SourceTables(spark, data_dir).responses("target_responses")).records
 
 
-def _as_targets(records: DataFrame, header_names: list[str]) -> DataFrame:
-    wide = targets.widen_records(records, header_names, carry=_TARGET_RECORD)
-    return targets.summarize_targets(wide, carry=_TARGET_RECORD)
-
-
 def scan_regional_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, as JSON, the items of the responses that are divided into regions."""
     items = responses.scan_items(SourceTables(spark, data_dir).responses())
@@ -133,14 +128,13 @@ def check_split_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_target_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every record of the target feed, repeats included."""
-    records = _target_records(spark, data_dir)
-    return _as_targets(records, targets.find_headers(records))
+    return targets.summarize_records(_target_records(spark, data_dir), _TARGET_RECORD)
 
 
 def dedup_exact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the earliest of each set of target records that are equal in every cell."""
     records = _target_records(spark, data_dir)
-    return _as_targets(dedup.dedup_exact_rows(records), targets.find_headers(records))
+    return targets.summarize_records(dedup.dedup_exact_rows(records), _TARGET_RECORD)
 
 
 def first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
