@@ -50,6 +50,7 @@ class Settings:
         platform_tags: For each platform, the tags that name it in a customer source.
         profile_host: The host of the profile links in the video tables.
         time_zone: The zone whose calendar decides the day of a sale.
+        freeform_dates: Whether the ingest also books dates such as ``3 Apr 2026``.
         weekly_quota: Posts expected of an editor per channel and week.
         monthly_quota: Posts expected of an editor per channel and month.
         engagement_weight: How many views one like, comment, share or save is worth.
@@ -63,6 +64,7 @@ class Settings:
     platform_tags: Mapping[str, Sequence[str]] = field(default_factory=PLATFORM_TAGS.copy)
     profile_host: str = "tiktok.example"
     time_zone: str = "Asia/Ho_Chi_Minh"
+    freeform_dates: bool = False
     weekly_quota: int = 4
     monthly_quota: int = 16
     engagement_weight: int = 5

@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reeltally.config import UNKNOWN
 from reeltally.functions.columns import as_column
-from reeltally.functions.text import (
-    empty_to_null,
-    first_label,
-    fold_name,
-    lookup,
-    matches_pattern,
-    null_to_empty,
-    strip,
-)
+from reeltally.functions.text import empty_to_null, first_label, fold_name, null_to_empty, strip
 from reeltally.rules import PatternRule
 
 PlatformTags = Mapping[str, Sequence[str]]
@@ -26,6 +19,7 @@ PlatformTags = Mapping[str, Sequence[str]]
 # What staff put between a platform tag and the channel name.
 TAG_SEPARATORS = r"[\s\-_.:|]"
 _WORD_CHARACTERS = r"\p{L}\p{N}_"
+_RULES = "array<struct<clue: string, pattern: string, unless: string, maps_to: string>>"
 
 
 def _any_tag(tags: PlatformTags) -> str:
@@ -53,39 +47,60 @@ def strip_platform_tag(source: Column | str, tags: PlatformTags) -> Column:
     return F.coalesce(empty_to_null(rest), text)
 
 
-def alias_channel(name: Column, aliases: Mapping[str, str]) -> Column:
-    """Give a channel name its usual spelling. A name without an alias keeps its case."""
-    return F.coalesce(lookup(F.lower(name), aliases), name)
-
-
-def fallback_platform(platform: Column, name: Column, known: Mapping[str, str]) -> Column:
-    """Fill in the platform of an untagged order whose channel is known to sell on only one."""
-    return F.coalesce(F.when(platform == UNKNOWN, lookup(F.lower(name), known)), platform)
+def first_link(profile_host: str) -> str:
+    """Give the pattern of a name up to the end of its first link prefix. Group 1 precedes that."""
+    return rf"(?s)\A(.*?)https?://(?:www\.)?{re.escape(profile_host)}/@?"
 
 
 def handle_from_url(name: Column | str, profile_host: str) -> Column:
     """Reduce a profile link or ``@handle`` to a lowercase handle. Only the first prefix goes."""
     name, usual_link = as_column(name), f"https://www.{profile_host}/@"
-    first_link = rf"(?s)\A(.*?)https?://(?:www\.)?{re.escape(profile_host)}/@?"
     # This runs on the largest table, so the usual forms are spared the regular expression.
     bare = (
         F.when(name.startswith("@"), F.substr(name, F.lit(2)))
         .when(name.startswith(usual_link), F.substr(name, F.lit(len(usual_link) + 1)))
-        .when(name.contains("://"), F.regexp_replace(name, first_link, "$1"))
+        .when(name.contains("://"), F.regexp_replace(name, first_link(profile_host), "$1"))
         .otherwise(name)
     )
     return fold_name(bare)
 
 
-def alias_handle(handle: Column, aliases: Mapping[str, str]) -> Column:
-    """Replace a nickname in the video tables by its channel's handle."""
-    return F.coalesce(lookup(handle, aliases), handle)
+def _rule_array(rules: Iterable[PatternRule]) -> Column:
+    """Make one constant of any number of rules. A ``clue`` is text that every match must hold."""
+
+    def literal_backslashes(pattern: str | None) -> str | None:
+        return pattern and pattern.replace("\\", "\\\\")
+
+    entries = [
+        {
+            "clue": max(re.split("[%_]", rule.pattern), key=len),
+            "pattern": literal_backslashes(rule.pattern),
+            "unless": literal_backslashes(rule.unless),
+            "maps_to": rule.maps_to,
+        }
+        for rule in rules
+    ]
+    return F.from_json(F.lit(json.dumps(entries)), _RULES)
+
+
+def _first_match(
+    folded_name: Column, rules: Iterable[PatternRule], name: Column | None = None
+) -> Column:
+    """Give what the first matching rule maps to. Exceptions are held against ``name``, if given."""
+
+    def applies(rule: Column) -> Column:
+        # A pattern is compiled each time it is tried, so its clue is looked for first.
+        matches = folded_name.contains(rule["clue"]) & F.like(folded_name, rule["pattern"])
+        if name is None:
+            return matches
+        return matches & (rule["unless"].isNull() | ~F.like(name, rule["unless"]))
+
+    return F.get(F.filter(_rule_array(rules), applies), 0)["maps_to"]
 
 
 def map_sales_channel(folded_name: Column, rules: Sequence[PatternRule]) -> Column:
     """Map a trimmed, lowercased sales name to its video handle. A miss keeps the name."""
-    cases = [(matches_pattern(folded_name, rule.pattern), rule.maps_to) for rule in rules]
-    return F.coalesce(first_label(cases), folded_name)
+    return F.coalesce(_first_match(folded_name, rules), folded_name)
 
 
 def target_handle(name: Column, rules: Sequence[PatternRule]) -> Column:
@@ -93,12 +108,8 @@ def target_handle(name: Column, rules: Sequence[PatternRule]) -> Column:
 
     Patterns ignore case. Their exceptions do not.
     """
-
-    def applies(rule: PatternRule) -> Column:
-        matches = matches_pattern(F.lower(name), rule.pattern.lower())
-        return matches if rule.unless is None else matches & ~matches_pattern(name, rule.unless)
-
-    return first_label((applies(rule), rule.maps_to) for rule in rules)
+    lowered = (rule._replace(pattern=rule.pattern.lower()) for rule in rules)
+    return _first_match(F.lower(name), lowered, name)
 
 
 def target_name(name: Column, rules: Sequence[PatternRule]) -> Column:

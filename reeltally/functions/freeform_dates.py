@@ -1,4 +1,4 @@
-"""Reading purchase dates in the styles that the ingest does not accept.
+"""Reading purchase dates in the styles that the ingest accepts only if told to.
 
 Each style is one pattern that rearranges the text into year, month and day. The first style that
 yields a real day wins, and day-first styles come before month-first ones.
@@ -36,7 +36,12 @@ _NOISE = (
     r"|the|of|at|ngày|ngay|tháng|thang|thg|năm|nam|lúc)\b"
     r"|(?<=\d)(?:st|nd|rd|th)\b"
 )
-_CLOCK = r"(?:(?<=\d)t|\A|\s)(\d\d?)[:h](\d\d)(?::(\d\d)(?:\.\d+)?)?\s*([ap]m)?(?:\s*(?:z|utc))?\b"
+# An offset needs its minutes unless it follows UTC or GMT, or it could be the start of a date.
+_OFFSET = r"(?:(?<=utc|gmt)|\s*(?=[+-]\d\d:?\d\d\b))([+-])(\d\d?)(?::?(\d\d))?(?![/.\-]\d)"
+_CLOCK = (
+    r"(?:(?<=\d)t|\A|\s)(\d\d?)[:h](\d\d)(?::(\d\d)(?:\.\d+)?)?\s*([ap]m)?"
+    rf"(?:\s*(?:z|utc|gmt))?(?:{_OFFSET})?\b"
+)
 
 # Two-digit years below this are of this century.
 CENTURY_PIVOT = 69
@@ -76,15 +81,19 @@ def date_words(text: Column | str) -> Column:
 
 
 def time_of_day(text: Column | str) -> Column:
-    """Return the seconds since midnight in a typed date: 0 without a time, null for a wrong one."""
+    """Return the seconds from midnight UTC in a typed date: 0 without a time, null for a wrong one."""
 
     def part(group: int) -> Column:
         return F.regexp_extract(F.lower(text), _CLOCK, group)
 
-    hour, minute, second = (F.zeroifnull(part(group).try_cast("int")) for group in (1, 2, 3))
+    hour, minute, second, zone_hours, zone_minutes = (
+        F.zeroifnull(part(group).try_cast("int")) for group in (1, 2, 3, 6, 7)
+    )
     half = part(4)
     hours = F.when(half == "", hour).when(hour <= 12, hour % 12 + (half == "pm").cast("int") * 12)
-    return F.when((hours < 24) & (minute < 60) & (second < 60), (hours * 60 + minute) * 60 + second)
+    ahead = F.when(part(5) == "-", -1).otherwise(1) * (zone_hours * 60 + zone_minutes)
+    is_real = (hours < 24) & (F.greatest(minute, second, zone_minutes) < 60) & (zone_hours <= 18)
+    return F.when(is_real, (hours * 60 + minute - ahead) * 60 + second)
 
 
 def _day_in_style(words: Column, style: Style) -> Column:

@@ -41,11 +41,6 @@ def matched_text(text: Column | str, pattern: str) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(rf"\A(?:{pattern})\z"), 0), 0)
 
 
-def matches_pattern(text: Column, pattern: str) -> Column:
-    """Match a whole text against ``%`` and ``_`` wildcards. A backslash stands for itself."""
-    return text.like(pattern.replace("\\", "\\\\"))
-
-
 def lookup(key: Column, table: Mapping[str, str]) -> Column:
     """Look a text up in a small table. A miss gives null."""
     if not table:

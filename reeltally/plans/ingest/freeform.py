@@ -1,4 +1,4 @@
-"""Recovering the purchase dates that the ingest leaves empty."""
+"""Reading purchase dates: in the standard formats alone, or in any known style."""
 
 from __future__ import annotations
 
@@ -6,9 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.config import DEFAULTS, Settings
-from reeltally.functions import dates, freeform_dates
+from reeltally.functions import dates, freeform_dates, numbers
 from reeltally.functions.text import null_to_empty, strip
-from reeltally.plans.ingest.orders import with_purchase_instant
+
+
+def _with_purchase_instant(resolved: DataFrame) -> DataFrame:
+    """Add ``instant``: ``date_text`` read as an epoch number, else as an ISO or day-first date."""
+    instant = F.coalesce(dates.parse_epoch(F.col("_number")), dates.parse_text_date(F.col("_text")))
+    # Named steps keep the generated code small enough for the JVM to compile.
+    steps = {"_number": numbers.parse_number("date_text"), "_text": strip("date_text")}
+    return resolved.withColumns(steps).withColumn("instant", instant).drop(*steps)
+
+
+def parse_standard_dates(resolved: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add ``log_date``, which is null unless ``date_text`` is in a standard format."""
+    day = dates.to_business_date(F.col("instant"), settings.time_zone)
+    return _with_purchase_instant(resolved).withColumn("log_date", day).drop("instant")
 
 
 def parse_freeform_dates(resolved: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -28,7 +41,7 @@ def parse_freeform_dates(resolved: DataFrame, settings: Settings = DEFAULTS) ->
     )
     found = F.when(words.isNotNull(), freeform_dates.read_day("date_text", words))
     return (
-        with_purchase_instant(resolved)
+        _with_purchase_instant(resolved)
         .withColumn("_words", F.when(standard.isNull(), freeform_dates.date_words("date_text")))
         .withColumn("_reading", found)
         .withColumn("instant", F.when(reading.isNull(), standard).otherwise(recovered))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from reeltally.config import DEFAULTS, Settings
 from reeltally.functions import channels, dates, numbers
 from reeltally.functions.text import null_to_empty, strip
+from reeltally.operators.aliases import alias_channel, fallback_platform
 from reeltally.operators.dedup import dedup_id_or_row
 from reeltally.operators.projections import tag_feed
+from reeltally.plans.ingest.freeform import parse_freeform_dates, parse_standard_dates
 from reeltally.rules import ChannelRules
 
 # Two orders without an id are the same order if they agree in all of these.
@@ -41,32 +43,22 @@ def attribute_channels(
     rows: DataFrame, rules: ChannelRules, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Split the customer source, ``channel_raw``, into ``platform`` and ``channel_name``."""
-    tags, name = settings.platform_tags, F.col("channel_name")
-    platform = channels.fallback_platform(F.col("platform"), name, rules.known_platform)
-    return (
-        rows.withColumn("platform", channels.classify_platform("channel_raw", tags))
-        .withColumn("channel_name", channels.strip_platform_tag("channel_raw", tags))
-        .withColumn("channel_name", channels.alias_channel(name, rules.name_alias))
-        .withColumn("platform", platform)
-    )
-
-
-def with_purchase_instant(resolved: DataFrame) -> DataFrame:
-    """Add ``instant``: ``date_text`` read as an epoch number, else as an ISO or day-first date."""
-    instant = F.coalesce(dates.parse_epoch(F.col("_number")), dates.parse_text_date(F.col("_text")))
-    # Named steps keep the generated code small enough for the JVM to compile.
-    steps = {"_number": numbers.parse_number("date_text"), "_text": strip("date_text")}
-    return resolved.withColumns(steps).withColumn("instant", instant).drop(*steps)
+    tags = settings.platform_tags
+    split = {
+        "platform": channels.classify_platform("channel_raw", tags),
+        "channel_name": channels.strip_platform_tag("channel_raw", tags),
+    }
+    return fallback_platform(alias_channel(rows.withColumns(split), rules), rules)
 
 
 def parse_order_values(resolved: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Read the typed texts into ``log_date``, ``revenue`` and ``device_count``."""
+    parse_dates = parse_freeform_dates if settings.freeform_dates else parse_standard_dates
     values = {
-        "log_date": dates.to_business_date(F.col("instant"), settings.time_zone),
         "revenue": numbers.coerce_amount("amount_text"),
         "device_count": numbers.count_devices("boxes_text", "routers_text"),
     }
-    return with_purchase_instant(resolved).withColumns(values).drop("instant")
+    return parse_dates(resolved, settings).drop("date_style").withColumns(values)
 
 
 def normalize_orders(

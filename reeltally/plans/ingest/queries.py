@@ -10,7 +10,6 @@ from reeltally.functions.text import null_to_empty
 from reeltally.plans.ingest import audit, feeds, freeform, orders, targets
 from reeltally.plans.ingest.feeds import OrderFeeds
 from reeltally.plans.ingest.pages import unwrap_feed
-from reeltally.rules import ChannelRules
 from reeltally.schemas import ARRIVAL, SALES
 from reeltally.sources.responses import parse_pages, unwrap_records
 from reeltally.sources.tables import SourceTables
@@ -71,7 +70,7 @@ def validate_feed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each snapshot whether it may overwrite the sales tables, and say why not."""
     tables = SourceTables(spark, data_dir)
     runs, responses = tables.read("feed_runs"), tables.responses()
-    return OrderFeeds(runs, responses, ChannelRules(), tables.settings).validate()
+    return OrderFeeds(runs, responses, tables.rules, tables.settings).validate()
 
 
 def ingest_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reeltally.config import DEFAULTS, Settings
 from reeltally.functions import channels
 from reeltally.functions.text import fold_name, null_to_empty
+from reeltally.operators.aliases import alias_handle
 from reeltally.operators.counters import counter_deltas, lag_counters
 from reeltally.operators.dedup import distinct_projection
 from reeltally.operators.projections import filter_published, typed_projection
@@ -20,27 +21,27 @@ from reeltally.schemas import RAW_COUNTERS, TOTALS, VIDEO_STATS, Columns
 POST = ("video_id", "channel_key", "editor_name", "published_date")
 
 
-def _with_channel_key(rows: DataFrame, cleaned: Column, mapped: Column) -> DataFrame:
-    """Clean ``channel_name`` into ``channel_key``, and map that.
+def _with_channel_key(rows: DataFrame, mapped: Column) -> DataFrame:
+    """Set ``channel_key``, which is null exactly where ``channel_name`` is.
 
-    The key is null exactly where the name is. Saying so turns filters and joins on non-null keys
-    into a test of the name that reaches the scan, where they would otherwise repeat the cleaning.
+    Saying so turns filters and joins on non-null keys into a test of the name that reaches the scan,
+    where they would otherwise repeat the cleaning.
     """
     key = F.when(F.col("channel_name").isNotNull(), null_to_empty(mapped))
-    return rows.withColumn("channel_key", cleaned).withColumn("channel_key", key)
+    return rows.withColumn("channel_key", key)
 
 
 def with_video_handle(rows: DataFrame, rules: ChannelRules, settings: Settings) -> DataFrame:
     """Add ``channel_key``, the handle behind the ``channel_name`` of a video table."""
     cleaned = channels.handle_from_url("channel_name", settings.profile_host)
-    aliased = channels.alias_handle(F.col("channel_key"), rules.handle_alias)
-    return _with_channel_key(rows, cleaned, aliased)
+    aliased = alias_handle(rows.withColumn("channel_key", cleaned), rules)
+    return _with_channel_key(aliased, F.col("channel_key"))
 
 
 def with_sales_handle(rows: DataFrame, rules: ChannelRules) -> DataFrame:
     """Add ``channel_key``, the handle behind the ``channel_name`` of a TikTok order."""
     mapped = channels.map_sales_channel(F.col("channel_key"), rules.sales_handle)
-    return _with_channel_key(rows, fold_name("channel_name"), mapped)
+    return _with_channel_key(rows.withColumn("channel_key", fold_name("channel_name")), mapped)
 
 
 def stage_video_stats(

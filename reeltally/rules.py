@@ -1,17 +1,27 @@
-"""The hand-kept rules that tie typed channel names to spellings, platforms and handles."""
+"""The hand-kept rules that tie typed channel names to spellings, platforms and handles.
+
+Three sets match a text exactly, and are joined:
+
+- ``name_alias``: a lowercased channel name to its usual spelling;
+- ``known_platform``: a lowercased channel name to the platform of its untagged orders;
+- ``handle_alias``: a cleaned channel name of the video tables to a handle.
+
+Two match patterns, which any name may fit, so every task gets each as one ordered array:
+
+- ``sales_handle``: a sales name to the handle of its videos;
+- ``target_handle``: a sales name to the handle that its targets use.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-
-from reeltally.errors import DataCheckError
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Rules become literals in query plans, so that applying them needs neither a join nor a shuffle.
-MAX_RULES = 5_000
+from reeltally.schemas import SOURCES, ddl
 
 
 class PatternRule(NamedTuple):
@@ -22,42 +32,43 @@ class PatternRule(NamedTuple):
     unless: str | None = None
 
 
-@dataclass(frozen=True)
 class ChannelRules:
-    """The five rule sets. Pattern rules are in order of priority.
-
-    Attributes:
-        name_alias: A lowercased channel name to its usual spelling.
-        known_platform: A lowercased channel name to the platform of its untagged orders.
-        handle_alias: A cleaned channel name of the video tables to a handle.
-        sales_handle: A sales name to the handle of its videos.
-        target_handle: A sales name to the handle that its targets use.
-    """
-
-    name_alias: Mapping[str, str] = field(default_factory=dict)
-    known_platform: Mapping[str, str] = field(default_factory=dict)
-    handle_alias: Mapping[str, str] = field(default_factory=dict)
-    sales_handle: Sequence[PatternRule] = ()
-    target_handle: Sequence[PatternRule] = ()
+    """A table of rules of any size, in which the lowest matching ``rule_id`` of a set wins."""
+
+    def __init__(self, table: DataFrame):
+        self._table = table
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> ChannelRules:
-        """Read a rule table, in which the lowest ``rule_id`` wins within a set."""
-        rows = table.orderBy("rule_id").limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise DataCheckError(f"channel_rules holds more than {MAX_RULES} hand-kept rules")
-
-        def exact(rule_set: str) -> dict[str, str]:
-            return {r.match_text: r.maps_to for r in reversed(rows) if r.rule_set == rule_set}
-
-        def patterns(rule_set: str) -> tuple[PatternRule, ...]:
-            chosen = (row for row in rows if row.rule_set == rule_set)
-            return tuple(PatternRule(r.match_text, r.maps_to, r.unless_text) for r in chosen)
-
-        return cls(
-            name_alias=exact("name_alias"),
-            known_platform=exact("known_platform"),
-            handle_alias=exact("handle_alias"),
-            sales_handle=patterns("sales_handle"),
-            target_handle=patterns("target_handle"),
+    def of(cls, spark: SparkSession, **rule_sets: Mapping[str, str]) -> ChannelRules:
+        """Make rules from mappings of texts or patterns, in order of priority."""
+        rules = [(name, *rule) for name, own in rule_sets.items() for rule in own.items()]
+        rows = [(n, name, text, None, maps_to) for n, (name, text, maps_to) in enumerate(rules)]
+        return cls(spark.createDataFrame(rows, ddl(SOURCES["channel_rules"])))
+
+    def look_up(self, rows: DataFrame, rule_set: str, key: Column, into: str) -> DataFrame:
+        """Add the column ``into``: what an exact set maps ``key`` to, or null."""
+        winners = (
+            self._rules_of(rule_set)
+            .groupBy(F.col("match_text").alias("_match_text"))
+            .agg(F.min_by("maps_to", "rule_id").alias(into))
         )
+        keyed = rows.withColumn("_rule_key", key)
+        matched = keyed.join(winners, F.col("_rule_key") == F.col("_match_text"), "left")
+        return matched.drop("_rule_key", "_match_text")
+
+    @cached_property
+    def sales_handle(self) -> list[PatternRule]:
+        """The patterns for the handles of videos."""
+        return self._patterns("sales_handle")
+
+    @cached_property
+    def target_handle(self) -> list[PatternRule]:
+        """The patterns for the handles of targets."""
+        return self._patterns("target_handle")
+
+    def _rules_of(self, rule_set: str) -> DataFrame:
+        return self._table.filter(F.col("rule_set") == rule_set)
+
+    def _patterns(self, rule_set: str) -> list[PatternRule]:
+        rules = self._rules_of(rule_set).select("rule_id", "match_text", "maps_to", "unless_text")
+        return [PatternRule(*rule[1:]) for rule in sorted(rules.collect())]

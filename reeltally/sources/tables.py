@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable
 from functools import cached_property
 
@@ -14,12 +15,13 @@ from reeltally.errors import SchemaError
 from reeltally.operators.projections import typed_projection
 from reeltally.operators.unions import union_platform_sales
 from reeltally.rules import ChannelRules
-from reeltally.sources.folders import Folder
+from reeltally.sources.folders import Bookmark, Folder
 
 SETTINGS_FILE = "settings.json"
 
 # Other tools write these tables, so their columns are checked and cast rather than assumed.
 WAREHOUSE_SOURCES = ("video_snapshots", "tiktok_sales", "instagram_sales", "channel_targets")
+_REPLACEABLE = ("target_responses",)
 
 
 def require_columns(table: DataFrame, name: str, columns: Iterable[str]) -> None:
@@ -51,7 +53,20 @@ class SourceTables:
 
     def path(self, name: str) -> str:
         """Return where a table lies."""
-        return f"{self.folder}/{name}.parquet"
+        newest = self._loads(name).read() if name in _REPLACEABLE else {}
+        return f"{self.folder}/" + newest.get("folder", f"{name}.parquet")
+
+    def absolute_path(self, name: str) -> str:
+        """Return that place in a form that means the same to every session."""
+        return Folder(self.spark, self.path(name)).absolute_path()
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Write a table to a fresh folder, which takes the old one's place once it is complete."""
+        if name not in _REPLACEABLE:
+            raise ValueError(f"{name} is followed by streams or views and must stay where it is")
+        folder = f"{name}.loads/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.folder}/{folder}")
+        self._loads(name).update(folder=folder)
 
     def has_table(self, name: str) -> bool:
         """Tell whether a table is there."""
@@ -88,7 +103,7 @@ class SourceTables:
     @cached_property
     def rules(self) -> ChannelRules:
         """The folder's channel rules."""
-        return ChannelRules.from_table(self.read("channel_rules"))
+        return ChannelRules(self.read("channel_rules"))
 
     @cached_property
     def settings(self) -> Settings:
@@ -98,6 +113,9 @@ class SourceTables:
             return DEFAULTS
         return Settings.from_mapping(folder.read_note(SETTINGS_FILE))
 
+    def _loads(self, name: str) -> Bookmark:
+        return Bookmark(self.spark, f"{self.folder}/{name}.loads/_current")
+
     def _spread(self, responses: DataFrame, stored: DataFrame) -> DataFrame:
         """Shuffle responses only if their table has fewer file splits than there are cores.
 

@@ -42,7 +42,9 @@ def test_sources_split_into_platform_and_name(spark):
         "TT Minh Hà": ("tiktok", "Minh Hà"),
         None: ("unknown", ""),
     }
-    rules = ChannelRules(name_alias={"bee": "Bảo"}, known_platform={"minh hà": "instagram"})
+    rules = ChannelRules.of(
+        spark, name_alias={"bee": "Bảo"}, known_platform={"minh hà": "instagram"}
+    )
     sources = frame(spark, [(text,) for text in expected], channel_raw="string")
     found = attribute_channels(sources, rules).collect()
     assert {row.channel_raw: (row.platform, row.channel_name) for row in found} == expected
@@ -103,6 +105,12 @@ def test_freeform_dates_name_their_style(spark):
         "3/4/26": (APRIL_3, "day_first"),
         "04/13/2026": (date(2026, 4, 13), "month_first"),
         "3rd of April 2026 5:30 pm": (APRIL_4, "month_name"),
+        "2026-04-03T18:30:00+0700": (APRIL_3, "year_first"),
+        "2026/04/03 18:30+07:00": (APRIL_3, "year_first"),
+        "Fri, 03 Apr 2026 18:30:00 GMT": (APRIL_4, "month_name"),
+        "3 Apr 2026 12:00 -05:00": (APRIL_4, "month_name"),
+        "4 Apr 2026 1:59 GMT+9": (APRIL_3, "month_name"),
+        "10:30-03/04/2026": (APRIL_3, "day_first"),
         "46115": (APRIL_3, "sheet_serial"),
         "31/02/2026": (None, "unreadable"),
         "3 Apr 2026 25:00": (None, "unreadable"),

@@ -106,3 +106,17 @@ def test_a_split_that_loses_rows_is_refused(spark):
 def test_headers_that_differ_only_in_case_get_columns_of_their_own():
     names = column_names(["month_label", "MONTH_LABEL", "Note", "note", ""])
     assert list(names.values()) == ["month_label", "MONTH_LABEL_2", "Note", "note_2", "unnamed"]
+
+
+def test_the_ingest_books_freeform_dates_only_if_told_to(spark, tmp_path):
+    pages = fetch(1, [item("a", log_date="3 Apr 2026")])
+    assert_same_rows(orders(spark, tmp_path / "plain", pages, "log_date"), [(None,)])
+    (tmp_path / "settings.json").write_text('{"freeform_dates": true}')
+    assert_same_rows(orders(spark, tmp_path, pages, "log_date"), [(date(2026, 4, 3),)])
+
+
+def test_targets_may_have_thousands_of_headers(worked):
+    cells = {"channel_name": "x"} | {f"h{number}": number for number in range(2499)}
+    pages = [(1, 200, json.dumps({"sources": [cells]}))]
+    for name in ("load_targets", "first_rows"):
+        worked(name, target_responses=pages).only("channel_name", "other_cells").gives(("x", 2499))
