@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.columns import not_null
 from reeltally.operators.dedup import keep_first
-from reeltally.operators.skew import find_hot_groups, magnitude_band
+from reeltally.operators.skew import find_hot_groups
 from reeltally.operators.windows import with_previous
 from reeltally.schemas import COUNTERS, TOTALS, VIDEO_STATS
 
@@ -20,12 +20,6 @@ TIE_BREAKERS = (*TOTALS, "channel_key", "editor_name", "follower_count", "publis
 SNAPSHOT_ORDER = ("log_date", *TIE_BREAKERS)
 
 
-def _day_and_band() -> Column:
-    """Give each day and band of views a number of its own. A null takes one that no value has."""
-    day = F.coalesce(F.unix_date("log_date").cast("bigint"), F.lit(2**32))
-    return day * 2**24 + F.coalesce(magnitude_band("total_views"), F.lit(2**22))
-
-
 def lag_counters(stats: DataFrame, key: Sequence[str] = ("video_id",)) -> DataFrame:
     """Add ``prev_views`` and the like: the totals in the video's preceding snapshot.
 
@@ -38,7 +32,6 @@ def lag_counters(stats: DataFrame, key: Sequence[str] = ("video_id",)) -> DataFr
         key=key,
         order=[*SNAPSHOT_ORDER, *extra],
         previous={f"prev_{counter}": f"total_{counter}" for counter in COUNTERS},
-        stretch=_day_and_band(),
     )
 
 

@@ -11,7 +11,6 @@ from reeltally.functions.columns import as_column
 HOT_GROUP_SETTING = "spark.reeltally.hotGroupRows"
 HOT_GROUP_ROWS = 20_000
 
-_MAX_HOT_GROUPS = 4_096
 _PROBES_PER_HOT_GROUP = 50
 _BANDS_PER_DOUBLING = 32
 
@@ -20,27 +19,28 @@ def _hot_group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Give the number of tasks that a shuffle of these rows starts out with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def find_hot_groups(rows: DataFrame, *key: str) -> Column | None:
     """Return a test for the rows of oversized groups, or ``None`` if there are no such groups.
 
-    Sizes are estimated in one narrow pass over the key. The answer only decides which of two exact
-    plans a group takes, so it may be rough or stale. Should thousands of groups be oversized, the
-    largest are named; each of the others then holds a tiny share of the table.
+    A group is oversized if it passes both the session's limit and a tenth of an average task's rows,
+    so there are fewer than ten per task. Sizes are estimated from a sample of the key. The answer
+    only decides which of two exact plans a group takes, so it may be rough or stale.
     """
     threshold = _hot_group_rows(rows)
     fraction = min(1.0, _PROBES_PER_HOT_GROUP / threshold)
-    group = F.xxhash64(*key)
-    largest = (
-        rows.select(*key)
-        .sample(fraction, seed=0)
-        .groupBy(group.alias("group"))
-        .count()
-        .filter(F.col("count") > threshold * fraction)
-        .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_GROUPS)
-        .collect()
-    )
-    return group.isin([row.group for row in largest]) if largest else None
+    group, size = F.xxhash64(*key), F.col("count")
+    sizes = rows.select(*key).sample(fraction, seed=0).groupBy(group.alias("group")).count()
+    large = sizes.filter(size > threshold * fraction)
+    if large.isEmpty():
+        return None
+    per_task = sizes.select(F.sum(size) / shuffle_tasks(rows)).scalar()
+    hot = large.filter(size * 10 > per_task).collect()
+    return group.isin([row.group for row in hot]) if hot else None
 
 
 def magnitude_band(number: Column | str) -> Column:
@@ -54,11 +54,10 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     size = _hot_group_rows(rows)
     starts = F.sequence(F.lit(0).cast("bigint"), times - 1, F.lit(size))
     copies = F.least(times - F.col("_start"), F.lit(size)).cast("int")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.filter(times > 0)
         .withColumn("_start", F.explode(starts))
-        .repartition(tasks, "_start", *rows.columns)
+        .repartition(shuffle_tasks(rows), "_start", *rows.columns)
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
         .drop("_start", "_copy")
     )

@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.dedup import keep_first
 from reeltally.operators.joins import join_null_safe
-from reeltally.operators.skew import find_hot_groups, magnitude_band, repeat_rows
+from reeltally.operators.skew import find_hot_groups, magnitude_band, repeat_rows, shuffle_tasks
 from reeltally.operators.unions import union_all
+from reeltally.session import materialize
+
+# Stretches are dealt to tasks by hash, which is even only if each task gets several.
+_STRETCHES_PER_TASK = 8
 
 
 def day_by_day(*group: str) -> WindowSpec:
@@ -38,20 +42,15 @@ def in_month_before(value: str, *group: str) -> Column:
 
 
 def with_previous(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    previous: Mapping[str, str],
-    stretch: Column,
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], previous: Mapping[str, str]
 ) -> DataFrame:
     """Add values of each row's predecessor within its key. Nulls form one key, and sort last.
 
     Args:
-        rows: The table. It is shuffled once; only oversized keys are read more than once.
+        rows: The table. It is shuffled once; only oversized keys take further passes.
         key: The columns that group rows.
         order: The columns to sort by, in which only identical rows may tie.
         previous: The name of each new column, and the column whose previous value it holds.
-        stretch: Numbers the unbroken stretches of ``order`` to cut an oversized key into.
     """
 
     def lags(*group: str) -> dict[str, Column]:
@@ -62,25 +61,30 @@ def with_previous(
     if is_hot is None:
         return rows.withColumns(lags(*key))
 
-    cut = rows.withColumn("_stretch", F.when(is_hot, stretch))
-    seeds = _stretch_seeds(cut.filter(is_hot), key, order)
-    settled = []
-    # A stretch that is still oversized holds copies of a row. Each but the first follows itself.
-    is_crowded = find_hot_groups(cut.filter(is_hot), *key, "_stretch")
-    if is_crowded is not None:
-        counted = cut.filter(is_crowded).groupBy(*cut.columns).agg(F.count("*").alias("_copies"))
-        themselves = {name: F.col(source) for name, source in previous.items()}
-        settled.append(repeat_rows(counted, F.col("_copies") - 1).withColumns(themselves))
-        cut = cut.filter(~is_crowded).unionByName(counted.drop("_copies"))
-    lagged = union_all([cut, seeds]).withColumns(lags(*key, "_stretch"))
-    settled.append(lagged.filter(F.col("_seed").isNull()))
-    return union_all(part.select(*rows.columns, *previous) for part in settled)
+    cut = _in_stretches(rows.filter(is_hot), [*key, *order])
+    seeded = union_all([rows.filter(~is_hot), cut, _stretch_seeds(cut, key, order)])
+    lagged = seeded.withColumns(lags(*key, "_stretch")).filter(F.col("_seed").isNull())
+    # Each copy of a row but the first follows itself.
+    themselves = {name: F.col(source) for name, source in previous.items()}
+    copies = repeat_rows(cut, F.col("_copies") - 1).withColumns(themselves)
+    return union_all(part.select(*rows.columns, *previous) for part in (lagged, copies))
+
+
+def _in_stretches(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Count the ``_copies`` of each row, and number even ranges of the whole order as ``_stretch``.
+
+    Spark draws the borders of ranges anew on every run, so the result is written down.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    stretches = _STRETCHES_PER_TASK * shuffle_tasks(rows)
+    ranged = counted.repartitionByRange(stretches, *map(F.asc_nulls_last, order))
+    return materialize(ranged.withColumn("_stretch", F.spark_partition_id()), "stretches")
 
 
 def _stretch_seeds(cut: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Copy each stretch's last row into the next stretch, whose first row it precedes."""
     lasts = keep_first(cut, ["_stretch", *key], [F.desc_nulls_first(name) for name in order])
-    in_order = Window.partitionBy(*key).orderBy(*map(F.asc_nulls_last, order))
+    in_order = Window.partitionBy(*key).orderBy("_stretch")
     seeds = lasts.withColumns({"_stretch": F.lead("_stretch").over(in_order), "_seed": F.lit(True)})
     return seeds.filter(F.col("_stretch").isNotNull())
 

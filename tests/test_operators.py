@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from reeltally.catalog import QUERIES
 from reeltally.operators.components import with_component
+from reeltally.operators.counters import lag_counters
 from reeltally.operators.joins import join_summary
 from reeltally.operators.similarity import near_matches
 from reeltally.operators.skew import HOT_GROUP_SETTING, find_hot_groups
 from reeltally.operators.solvers import conjugate_gradient
 from reeltally.operators.windows import median_of, percentile_of, value_distribution, with_previous
 from reeltally.plain_sql import plain_sql
+from reeltally.schemas import VIDEO_STATS
 from reeltally.session import tuned
 from tests.brute_force import clusters, edit_distance
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
@@ -44,13 +46,24 @@ def test_no_task_gets_a_hot_key_whole(spark, hot_value):
         tuned(spark, HOT_GROUP_SETTING, 200),
         tuned(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
     ):
-        stretch = F.floor(F.col("value") / 100)
-        lagged = with_previous(rows, ["key"], ["value"], {"before": "value"}, stretch)
+        lagged = with_previous(rows, ["key"], ["value"], {"before": "value"})
         hot = lagged.withColumn("task", F.spark_partition_id()).filter("key = -1").toPandas()
     assert (len(hot), hot.before.isna().sum()) == (10_000, 1)
     assert hot.task.value_counts().max() < 3_000
 
 
+@pytest.mark.parametrize("views", ["1000000 + id % 5", "NULL"], ids=["near-equal", "null"])
+def test_distinct_snapshots_of_one_video_and_day_are_shared_among_tasks(spark, views):
+    values = {"log_date": "'2026-04-03'", "total_views": views, "total_likes": "id * 7 % 90001"}
+    columns = [f"CAST({values.get(c, 'NULL')} AS {kind}) AS {c}" for c, kind in VIDEO_STATS.items()]
+    stats = spark.range(90_000).selectExpr(*columns)
+    with tuned(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        lagged = lag_counters(stats).withColumn("task", F.spark_partition_id()).toPandas()
+    lagged = lagged.sort_values(["total_views", "total_likes"])
+    assert len(lagged) == 90_000 and lagged.prev_likes.equals(lagged.total_likes.shift())
+    assert lagged.task.value_counts().max() <= 30_000
+
+
 def test_a_hot_key_is_split_in_a_join_to_its_own_summary(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
