@@ -1,4 +1,4 @@
-"""Taking fetched JSON pages into the tables ``feed_responses`` and ``feed_runs``.
+"""Taking fetched JSON pages into ``feed_responses``, ``feed_runs`` and ``target_responses``.
 
 Any HTTP client can do the fetching. It saves each feed's pages in a folder of their own, as
 ``<page>.json``, or ``<page>.<status>.json`` where the status was not 200.
@@ -12,66 +12,100 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.functions.text import null_to_empty
+from reeltally.errors import DataCheckError
 from reeltally.operators.projections import typed_projection
-from reeltally.operators.unions import union_all, union_feeds
+from reeltally.operators.unions import union_feeds
 from reeltally.schemas import SOURCES
+from reeltally.session import materialize
+from reeltally.sources.folders import Bookmark
 from reeltally.sources.responses import HTTP_OK
 from reeltally.sources.tables import SourceTables
 
-_FILE_NAME = r"\A(\d{1,9})(?:\.(\d{3}))?\.json\z"
-_PAGES_PER_FEED = 10**9
-_FEEDS_PER_SNAPSHOT = 100
+_FILE_NAME = r"/(\d{1,9})(?:\.(\d{3}))?\.json\z"
+# Each page has an id for every status that it may fail with, and then one for its success.
+_IDS_PER_PAGE = 1001
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read one feed's files as ``page``, ``status``, ``fetched_at`` and ``body``."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
-    filled = files.select("_metadata.file_name", "_metadata.file_modification_time", "value")
-    # Spark gives no row for an empty file, but a page without a body must spoil its snapshot.
-    names = [(path.rpartition("/")[2],) for path in files.inputFiles()]
-    empty = spark.createDataFrame(names, "file_name string").join(filled, "file_name", "left_anti")
-
-    name = F.col("file_name")
-    page, status = (F.regexp_extract(name, _FILE_NAME, part).try_cast("int") for part in (1, 2))
-    misnamed = F.raise_error(F.concat(F.lit("not the name of a page: "), name))
-    written = F.unix_seconds(F.coalesce("file_modification_time", F.current_timestamp()))
-    epoch = _utc_time(datetime.fromtimestamp(0, UTC))
-    return union_all([filled, empty]).select(
-        F.coalesce(page, misnamed).alias("page"),
-        F.coalesce(status, F.lit(HTTP_OK)).alias("status"),
-        (epoch + F.make_dt_interval(secs=written)).alias("fetched_at"),
-        null_to_empty("value").alias("body"),
+    """Read one feed's files as ``status``, ``body`` and a ``place`` that rises in page order.
+
+    The DataFrame readers pass over empty files, but a page without a body must spoil its fetch.
+    """
+    context = spark.sparkContext
+    files = context.wholeTextFiles(folder, context.defaultParallelism)
+    path = F.col("path")
+    page, stated = (F.regexp_extract(path, _FILE_NAME, part).try_cast("bigint") for part in (1, 2))
+    misnamed = F.raise_error(F.concat(F.lit("not the name of a page: "), path))
+    attempt = F.coalesce(stated, F.lit(_IDS_PER_PAGE - 1))
+    return (
+        spark.createDataFrame(files, "path string, body string")
+        .filter(path.endswith(".json"))
+        .select(
+            (F.coalesce(page, misnamed) * _IDS_PER_PAGE + attempt).alias("place"),
+            F.coalesce(stated, F.lit(HTTP_OK)).alias("status"),
+            "body",
+        )
     )
 
 
 def land_snapshot(
-    tables: SourceTables, snapshot_id: int, run_at: datetime, feed_folders: Mapping[str, str]
+    tables: SourceTables,
+    snapshot_id: int,
+    run_at: datetime,
+    feed_folders: Mapping[str, str],
+    finished: bool = True,
 ) -> None:
     """Append one fetch of all feeds, which are given in order of priority, and then announce it.
 
-    Pages that have landed before are skipped, so a rerun finishes an interrupted landing.
+    Pages that have landed before are skipped, so a rerun finishes an interrupted landing. A fetch
+    that is announced as not ``finished`` is kept for the record and never loaded.
     """
     spark, snapshot = tables.spark, F.lit(snapshot_id).cast("bigint")
-    pages = union_feeds({feed: read_page_files(spark, path) for feed, path in feed_folders.items()})
-    feed_number = snapshot * _FEEDS_PER_SNAPSHOT + F.col("feed_pos")
-    ids = {"snapshot_id": snapshot, "response_id": feed_number * _PAGES_PER_FEED + F.col("page")}
-    run = spark.range(1).select(
-        snapshot.alias("snapshot_id"),
-        _utc_time(run_at).alias("run_at"),
-        _utc_time(datetime.now(UTC)).alias("finished_at"),
-    )
 
     def append_new(name: str, rows: DataFrame, key: str) -> None:
+        rows = rows.withColumn("snapshot_id", snapshot)
         if tables.has_table(name):
             landed = tables.read(name).filter(F.col("snapshot_id") == snapshot)
             rows = rows.join(landed, key, "left_anti")
         typed_projection(rows, SOURCES[name]).write.mode("append").parquet(tables.path(name))
 
-    append_new("feed_responses", pages.withColumns(ids), "response_id")
+    if feed_folders:
+        feeds = {feed: read_page_files(spark, folder) for feed, folder in feed_folders.items()}
+        place = F.col("place") * len(feeds) + F.col("feed_pos")
+        pages = materialize(union_feeds(feeds).withColumn("place", place), "pages")
+        response_id = _first_id(tables, snapshot_id, pages) + F.col("place")
+        stamps = {"response_id": response_id, "fetched_at": _utc_time(datetime.now(UTC))}
+        append_new("feed_responses", pages.withColumns(stamps), "response_id")
+
+    ended = _utc_time(datetime.now(UTC)) if finished else F.lit(None)
+    run = spark.range(1).select(_utc_time(run_at).alias("run_at"), ended.alias("finished_at"))
     append_new("feed_runs", run, "snapshot_id")
 
 
+def land_targets(tables: SourceTables, folder: str) -> None:
+    """Replace the landed pages of the target feed by those of a new fetch."""
+    pages = read_page_files(tables.spark, folder)
+    typed = typed_projection(pages, SOURCES["target_responses"], {"response_id": "place"})
+    tables.replace("target_responses", typed)
+
+
+def _first_id(tables: SourceTables, snapshot_id: int, pages: DataFrame) -> int:
+    """Reserve ids for a snapshot's pages above all others. A rerun gets the same ones."""
+    notes = f"{tables.folder}/_landing"
+    own, shared = (Bookmark(tables.spark, f"{notes}/{name}") for name in (snapshot_id, "all"))
+    needed = (pages.agg(F.max("place")).first()[0] or 0) + 1
+    if not own.is_set():
+        first = shared.read().get("next_id", 0)
+        if tables.has_table("feed_responses"):
+            (highest,) = tables.read("feed_responses").agg(F.max("response_id")).first()
+            first = max(first, (highest or 0) + 1)
+        shared.update(next_id=first + needed)
+        own.update(first_id=first, ids=needed)
+    if needed > own.read()["ids"]:
+        raise DataCheckError(f"snapshot {snapshot_id} has gained pages; land them as a new one")
+    return own.read()["first_id"]
+
+
 def _utc_time(moment: datetime) -> Column:
     """Write a moment as the tables do. One without a zone is UTC already."""
     in_utc = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
