@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import logging
-import re
 from argparse import Namespace
 from pathlib import Path
 
@@ -21,11 +20,11 @@ from reeltally.plans.maintenance.scrapes import VideoDayStore
 from reeltally.plans.predictive import jobs
 from reeltally.plans.publishing import refresh, sales, targets
 from reeltally.plans.quality.findings import publish_findings
-from reeltally.plans.reports.build import ReportBuild
+from reeltally.plans.reports.build import build_reports, reopen_views
 from reeltally.plans.reports.models import Models
 from reeltally.session import materialize
+from reeltally.sources import landing
 from reeltally.sources.database import Database
-from reeltally.sources.landing import land_snapshot
 from reeltally.sources.tables import SourceTables
 from reeltally.sources.warehouse import Warehouse
 
@@ -38,12 +37,14 @@ def _warehouse(tables: SourceTables, args: Namespace) -> Warehouse:
     return Warehouse(tables.spark, args.warehouse)
 
 
-def _database(tables: SourceTables, args: Namespace) -> Database:
+def _database(tables: SourceTables, args: Namespace) -> Database | None:
+    if args.database is None:
+        return None
     return Database(tables.spark, **json.loads(Path(args.database).read_text(encoding="utf-8")))
 
 
 def _store(tables: SourceTables, args: Namespace) -> Warehouse | Database:
-    return _database(tables, args) if args.database else _warehouse(tables, args)
+    return _database(tables, args) or _warehouse(tables, args)
 
 
 def _emit(rows: DataFrame, args: Namespace) -> None:
@@ -66,7 +67,7 @@ def run_query(tables: SourceTables, args: Namespace) -> None:
 def run_sql(tables: SourceTables, args: Namespace) -> None:
     """Run SQL over the published tables and views."""
     warehouse = _warehouse(tables, args)
-    refresh.reopen_views(tables, warehouse, re.findall(r"\w+", args.statement.lower()))
+    reopen_views(tables, warehouse, _database(tables, args))
     with warehouse.as_current_database():
         _emit(tables.spark.sql(args.statement), args)
 
@@ -74,13 +75,18 @@ def run_sql(tables: SourceTables, args: Namespace) -> None:
 def land(tables: SourceTables, args: Namespace) -> None:
     """Register fetched JSON pages as a new snapshot of the order feeds."""
     folders = dict(feed.split("=", 1) for feed in args.feeds)
-    land_snapshot(tables, args.snapshot, args.run_at, folders)
+    landing.land_snapshot(tables, args.snapshot, args.run_at, folders)
+
+
+def land_targets(tables: SourceTables, args: Namespace) -> None:
+    """Register fetched JSON pages as the newest fetch of the target feed."""
+    landing.land_targets(tables, args.pages)
 
 
 def refresh_all(tables: SourceTables, args: Namespace) -> None:
     """Reload both sales tables from the newest usable snapshot, then rebuild the models."""
-    feeds = OrderFeeds.of(tables)
-    _require_load(refresh.refresh_all(feeds, tables.read, _warehouse(tables, args)))
+    stores = _warehouse(tables, args), _database(tables, args)
+    _require_load(refresh.refresh_all(OrderFeeds.of(tables), tables, *stores))
 
 
 def ingest(tables: SourceTables, args: Namespace) -> None:
@@ -89,10 +95,8 @@ def ingest(tables: SourceTables, args: Namespace) -> None:
 
 
 def build(tables: SourceTables, args: Namespace) -> None:
-    """Rebuild the models. A source table in the warehouse is preferred to that in the folder."""
-    warehouse = _warehouse(tables, args)
-    sources = refresh.prefer_published(warehouse, tables.read)
-    ReportBuild(sources, tables.rules, tables.settings).publish(warehouse)
+    """Rebuild the models. Sources are looked for in the database, the warehouse, then the folder."""
+    build_reports(tables, _warehouse(tables, args), _database(tables, args))
 
 
 def load_targets(tables: SourceTables, args: Namespace) -> None:
@@ -114,7 +118,7 @@ def load_sales(tables: SourceTables, args: Namespace) -> None:
 def export(tables: SourceTables, args: Namespace) -> None:
     """Copy published tables and views to an SQL database, for dashboards to read."""
     warehouse, database = _warehouse(tables, args), _database(tables, args)
-    refresh.reopen_views(tables, warehouse, args.relations)
+    reopen_views(tables, warehouse, database)
     for name in args.relations:
         database.replace_table(name, materialize(warehouse.read(name), "export"))
 

@@ -24,6 +24,7 @@ ARGUMENTS = {
     "model": {"choices": PREDICTORS},
     "statement": {"help": "Spark SQL"},
     "feeds": {"nargs": "+", "metavar": "FEED=FOLDER", "help": "in order of priority"},
+    "pages": {"help": "the folder of fetched pages"},
     "relations": {"nargs": "+", "help": "names of published tables and views"},
     "--data": {"help": "the folder of source tables"},
     "--warehouse": {"help": "the folder of published tables"},
@@ -41,14 +42,15 @@ ARGUMENTS = {
     "--strict": {"default": False, "action": "store_true", "help": "fail if anything is found"},
 }
 
-# Options without a default are required. Of those joined by "|", exactly one is.
+# Options without a default are required, unless marked "?". Of those joined by "|", exactly one is.
 COMMANDS: dict[str, tuple[Command, str]] = {
     "query": (commands.run_query, "query --output --format"),
-    "sql": (commands.run_sql, "statement --warehouse --output --format"),
+    "sql": (commands.run_sql, "statement --warehouse --database? --output --format"),
     "land": (commands.land, "feeds --snapshot --run-at"),
-    "refresh": (commands.refresh_all, "--warehouse"),
+    "land-targets": (commands.land_targets, "pages"),
+    "refresh": (commands.refresh_all, "--warehouse --database?"),
     "ingest": (commands.ingest, "--warehouse|--database"),
-    "build": (commands.build, "--warehouse"),
+    "build": (commands.build, "--warehouse --database?"),
     "load-targets": (commands.load_targets, "--warehouse|--database"),
     "load-sales": (commands.load_sales, "--warehouse|--database"),
     "upgrade-schema": (commands.upgrade_schema, "--warehouse|--database"),
@@ -71,6 +73,8 @@ def _add_argument(parser: ArgumentParser, argument: str) -> None:
         choice = parser.add_mutually_exclusive_group(required=True)
         for option in argument.split("|"):
             choice.add_argument(option, **ARGUMENTS[option])
+    elif argument.endswith("?"):
+        parser.add_argument(argument[:-1], **ARGUMENTS[argument[:-1]])
     elif argument.startswith("--") and "default" not in ARGUMENTS[argument]:
         parser.add_argument(argument, required=True, **ARGUMENTS[argument])
     else:

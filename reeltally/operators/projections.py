@@ -19,10 +19,10 @@ def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
-def typed_projection(
+def strict_casts(
     rows: DataFrame, columns: Columns, taken_from: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Select, rename and strictly cast columns. Text that does not fit its type is an error.
+) -> list[str]:
+    """Give the SQL expressions that select, rename and strictly cast columns.
 
     ``taken_from`` names the input column of an output that is called differently. Fractions are
     rounded to the nearest whole number, ties to even, where a plain cast would cut them off.
@@ -36,7 +36,14 @@ def typed_projection(
             value = f"bround({value})"
         return f"CAST({value} AS {kind}) AS {quoted(name)}"
 
-    return rows.selectExpr(*[typed(name, kind) for name, kind in columns.items()])
+    return [typed(name, kind) for name, kind in columns.items()]
+
+
+def typed_projection(
+    rows: DataFrame, columns: Columns, taken_from: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Select, rename and strictly cast columns. Text that does not fit its type is an error."""
+    return rows.selectExpr(*strict_casts(rows, columns, taken_from))
 
 
 def tag_feed(records: DataFrame, label: Column) -> DataFrame:
@@ -55,11 +62,16 @@ def filter_known_platform(orders: DataFrame, platforms: Sequence[str] = PLATFORM
     return orders.filter(F.col("platform").isin(*platforms))
 
 
+def platform_routes(platforms: Sequence[str] = PLATFORMS) -> dict[str, Column]:
+    """Give the test that sends an order to each platform's table."""
+    return {platform: F.col("platform") == platform for platform in platforms}
+
+
 def split_by_platform(
     orders: DataFrame, platforms: Sequence[str] = PLATFORMS
 ) -> dict[str, DataFrame]:
     """Route orders to one table per platform. Materialize ``orders`` first if it is costly."""
-    return {platform: orders.filter(F.col("platform") == platform) for platform in platforms}
+    return {name: orders.filter(route) for name, route in platform_routes(platforms).items()}
 
 
 def filter_published(stats: DataFrame) -> DataFrame:

@@ -52,5 +52,5 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest and the model build as one job, and measure all that it published."""
     tables = SourceTables(spark, data_dir)
     warehouse = copy_to_scratch(tables, *SALES_TABLES.values())
-    refresh.refresh_all(OrderFeeds.from_folder(spark, data_dir), tables.read, warehouse)
+    refresh.refresh_all(OrderFeeds.of(tables), tables, warehouse)
     return refresh.summarize_refresh(warehouse)

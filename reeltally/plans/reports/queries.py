@@ -72,5 +72,5 @@ def unreadable_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all eight models to a scratch warehouse, and measure what was published."""
     tables, warehouse = SourceTables(spark, data_dir), Warehouse.in_scratch(spark)
-    build.ReportBuild(tables.read, tables.rules, tables.settings).publish(warehouse)
+    build.build_reports(tables, warehouse)
     return build.measure_relations(warehouse, build.RELATIONS)

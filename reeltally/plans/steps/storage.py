@@ -8,6 +8,7 @@ from reeltally.operators import projections
 from reeltally.operators.unions import union_labelled
 from reeltally.plans.publishing.queries import copy_to_scratch
 from reeltally.plans.reports.facts import instagram_ledger
+from reeltally.plans.reports.views import INSTAGRAM_LEDGER
 from reeltally.schemas import LATER_SALES_COLUMNS, SALES_DEFAULTS
 from reeltally.sources.tables import SourceTables
 
@@ -60,11 +61,8 @@ def add_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the Instagram ledger as a table and as a view, and read both back by ``kind``."""
     warehouse = copy_to_scratch(SourceTables(spark, data_dir), "instagram_sales")
-
-    def ledger() -> DataFrame:
-        return instagram_ledger(warehouse.read("instagram_sales"))
-
-    warehouse.replace_table("stored_ledger", ledger())
-    warehouse.create_view("live_ledger", ledger(), ["instagram_sales"], ledger)
+    warehouse.replace_table("stored_ledger", instagram_ledger(warehouse.read("instagram_sales")))
+    source = warehouse.sql_name("instagram_sales")
+    warehouse.create_view("live_ledger", INSTAGRAM_LEDGER.format(instagram_sales=source))
     names = ("stored_ledger", "live_ledger")
     return union_labelled({warehouse.kind(name): warehouse.read(name) for name in names}, "kind")

@@ -10,9 +10,8 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,16 +27,12 @@ log = logging.getLogger(__name__)
 
 TABLE = "table"
 VIEW = "view"
+LINK_PREFIX = "source_"
 
 # Where Spark keeps a column's default for new rows, and for files that lack the column.
 _DEFAULT_KEYS = ("CURRENT_DEFAULT", "EXISTS_DEFAULT")
 
 
-class _View(NamedTuple):
-    sources: Collection[str]
-    renew: Callable[[], DataFrame]
-
-
 class Warehouse:
     """A catalog database of Parquet tables under one location, with one writer at a time.
 
@@ -51,7 +46,6 @@ class Warehouse:
         digest = hashlib.sha256(self.location.encode()).hexdigest()[:12]
         self.database = database or f"reeltally_{digest}"
         self._registered: dict[str, dict] = {}
-        self._views: dict[str, _View] = {}
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION :location",
             {"location": self.location},
@@ -64,11 +58,15 @@ class Warehouse:
 
     def sql_name(self, name: str) -> str:
         """Return the name by which SQL reads a table or view."""
-        return quoted(name) if name in self._views else f"{quoted(self.database)}.{quoted(name)}"
+        return f"{quoted(self.database)}.{quoted(name)}"
 
     def kind(self, name: str) -> str:
         """Tell whether a published relation is a ``table`` or a ``view``."""
-        return VIEW if name in self._views else TABLE
+        return TABLE if self.has_table(name) or name.startswith(LINK_PREFIX) else VIEW
+
+    def has_view(self, name: str) -> bool:
+        """Tell whether the catalog holds a view."""
+        return self.kind(name) == VIEW and self.spark.catalog.tableExists(self.sql_name(name))
 
     def has_table(self, name: str) -> bool:
         """Tell whether a table has been published."""
@@ -80,15 +78,24 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """Read a table or view as it is published now."""
-        if name not in self._views:
+        if self.has_view(name):
+            self.refresh()
+        elif not name.startswith(LINK_PREFIX):
             self._register(name)
         return self.spark.table(self.sql_name(name))
 
-    @contextmanager
-    def as_current_database(self) -> Iterator[None]:
-        """Let the SQL in a block read all published tables by their bare names."""
+    def refresh(self) -> None:
+        """Make this session see every table's current files, which Spark otherwise lists only once."""
         for name in self.table_names():
             self._register(name)
+        for table in self.spark.sql(f"SHOW TABLES IN {quoted(self.database)}").collect():
+            if table.tableName in self._registered or table.tableName.startswith(LINK_PREFIX):
+                self.spark.catalog.refreshTable(self.sql_name(table.tableName))
+
+    @contextmanager
+    def as_current_database(self) -> Iterator[None]:
+        """Let the SQL in a block read all published tables and views by their bare names."""
+        self.refresh()
         catalog = self.spark.catalog
         before = catalog.currentDatabase()
         catalog.setCurrentDatabase(self.database)
@@ -101,16 +108,17 @@ class Warehouse:
         """Replace a table's rows and schema, or create it."""
         self._load(name, rows, rows.schema)
 
-    def replace_rows(self, name: str, rows: DataFrame) -> bool:
+    def replace_rows(self, name: str, rows: DataFrame, count: int | None = None) -> bool:
         """Replace a table's rows by column name, keeping its schema, and tell whether it did.
 
-        Columns that the input lacks take their defaults. An empty input leaves the old rows.
+        Columns that the input lacks take their defaults. An empty input leaves the old rows. A
+        caller that knows their ``count`` saves a pass over them.
         """
         schema = self.read(name).schema
         unknown = [column for column in rows.columns if column not in schema.names]
         if unknown:
             raise SchemaError(f"{name} has no columns {', '.join(unknown)}")
-        if rows.isEmpty():
+        if rows.isEmpty() if count is None else count == 0:
             log.warning("%s keeps its old rows: the input is empty", name)
             return False
         defaults = {
@@ -153,12 +161,22 @@ class Warehouse:
             self._publish(name, self._registered.pop(name)["folder"], widened)
         return missing
 
-    def create_view(
-        self, name: str, rows: DataFrame, sources: Collection[str], renew: Callable[[], DataFrame]
-    ) -> None:
-        """Register a session view. When one of ``sources`` is replaced, ``renew`` plans it anew."""
-        rows.createOrReplaceTempView(quoted(name))
-        self._views[name] = _View(sources, renew)
+    def append_rows(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table by column name."""
+        rows.select(*map(quoted, self.read(name).columns)).write.insertInto(self.sql_name(name))
+
+    def link_table(self, name: str, source: str, options: Mapping[str, str]) -> str:
+        """Enter a table that lies elsewhere into the catalog, and give its name there."""
+        link = LINK_PREFIX + name
+        self._drop_external(link)
+        # Only a table with a path is external, even if its rows lie in a database.
+        options = {"path": f"{self.location}/{link}", **options}
+        self.spark.catalog.createTable(self.sql_name(link), source=source, **options)
+        return link
+
+    def create_view(self, name: str, statement: str) -> None:
+        """Store a view in the catalog, where every session that shares it can read the view."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {statement}")
 
     def superseded_folders(self, name: str) -> list[str]:
         """List a table's earlier and abandoned loads, for a retention job to expire."""
@@ -182,9 +200,6 @@ class Warehouse:
     def _publish(self, name: str, folder: str, schema: StructType) -> None:
         self._current(name).update(folder=folder, schema=schema.jsonValue())
         self._register(name)
-        for view_name, view in self._views.items():
-            if name in view.sources:
-                view.renew().createOrReplaceTempView(quoted(view_name))
 
     def _register(self, name: str) -> None:
         current = self._current(name).read()
@@ -195,13 +210,22 @@ class Warehouse:
         table, catalog = self.sql_name(name), self.spark.catalog
         path = f"{self.location}/{name}/{current['folder']}"
         schema = StructType.fromJson(current["schema"]).toNullable()
-        listed = catalog.tableExists(table)
-        if listed and catalog.getTable(table).tableType != "EXTERNAL":
-            raise SchemaError(f"{table} exists already and does not belong to this warehouse")
-        if listed and self.spark.table(table).schema == schema:
+        if self._is_listed(name) and self.spark.table(table).schema == schema:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION :path", {"path": path})
         else:
-            # The table is external, so this drops its catalog entry and leaves its files.
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self._drop_external(name)
             catalog.createTable(table, path=path, source="parquet", schema=schema)
         self._registered[name] = current
+
+    def _is_listed(self, name: str) -> bool:
+        """Tell whether the catalog has a table, refusing one whose files the catalog itself owns."""
+        table, catalog = self.sql_name(name), self.spark.catalog
+        listed = catalog.tableExists(table)
+        if listed and catalog.getTable(table).tableType != "EXTERNAL":
+            raise SchemaError(f"{table} exists already and does not belong to this warehouse")
+        return listed
+
+    def _drop_external(self, name: str) -> None:
+        """Drop a table's catalog entry. Its files stay."""
+        if self._is_listed(name):
+            self.spark.sql(f"DROP TABLE {self.sql_name(name)}")

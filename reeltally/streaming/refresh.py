@@ -10,12 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reeltally.plans.ingest.feeds import OrderFeeds
-from reeltally.plans.publishing.refresh import (
-    refresh_all,
-    refreshed_snapshot,
-    reopen_views,
-    summarize_refresh,
-)
+from reeltally.plans.publishing.refresh import refresh_all, refreshed_snapshot, summarize_refresh
+from reeltally.plans.reports.build import reopen_views
 from reeltally.sources.partitioned import distinct_values
 from reeltally.sources.tables import SourceTables
 from reeltally.sources.warehouse import Warehouse
@@ -50,7 +46,7 @@ class RefreshOnArrival(LiveJob):
             if newer:
                 feeds = OrderFeeds(runs, tables.responses(), tables.rules, tables.settings)
                 candidates = feeds.where(F.col("snapshot_id").isin(newer))
-                report = refresh_all(candidates, tables.read, self.warehouse)
+                report = refresh_all(candidates, tables, self.warehouse)
                 skipped = announced - {report.snapshot_id, *report.refused}
             if skipped:
                 log.warning("superseded snapshots are skipped: %s", sorted(skipped))

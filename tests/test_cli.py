@@ -64,6 +64,25 @@ def test_from_fetched_files_to_reports(spark, run, data_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), [("ch000", 300.0), ("Bundle", 20.0)])
 
 
+def test_a_retry_follows_its_failed_page_under_any_snapshot_id(spark, run, data_dir, tmp_path):
+    feeds = save_pages(tmp_path, {"A/10.json": [], "A/7.json": [], "A/7.503.json": []})
+    snapshot_ids = [2026050108, 2**63 - 1]
+    for snapshot_id in snapshot_ids * 2:
+        assert run("land", *feeds, "--snapshot", snapshot_id, "--run-at", DAY) == 0
+    landed = sorted(SourceTables(spark, data_dir).read("feed_responses").collect())
+    assert len({row.response_id for row in landed}) == 6
+    expected = [(snapshot_id, status) for snapshot_id in snapshot_ids for status in (503, 200, 200)]
+    assert [(row.snapshot_id, row.status) for row in landed] == expected
+
+
+def test_the_newest_fetch_of_target_pages_is_loaded(run, tmp_path, warehouse):
+    for name in ("old", "new"):
+        save_pages(tmp_path, {f"{name}/1.json": [{"channel_name": name}], f"{name}/1.500.json": []})
+        assert run("land-targets", tmp_path / name) == 0
+    assert run("load-targets", "--warehouse", warehouse.location) == 0
+    assert_same_rows(warehouse.read("channel_targets"), [("new",)])
+
+
 def test_a_failed_page_makes_the_ingest_fail(run, tmp_path, caplog):
     pages = {"A/1.json": [item("a")], "B/1.503.json": [], "C/1.json": []}
     run("land", *save_pages(tmp_path / "fetched", pages), "--snapshot", 1, "--run-at", DAY)

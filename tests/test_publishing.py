@@ -3,13 +3,15 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from reeltally.errors import SchemaError
+from reeltally.errors import DataCheckError, SchemaError
+from reeltally.plans.ingest import audit
 from reeltally.plans.ingest.feeds import OrderFeeds
 from reeltally.plans.publishing.refresh import refresh_all, summarize_refresh
 from reeltally.plans.publishing.sales import ingest_sales
 from reeltally.plans.publishing.targets import load_targets
-from reeltally.plans.reports.build import ReportBuild
+from reeltally.plans.reports.build import build_reports
 from reeltally.sources.tables import SourceTables
 from reeltally.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, rows_of
@@ -42,9 +44,17 @@ def test_a_platform_without_orders_keeps_its_rows(tables, warehouse):
     assert_same_rows(warehouse.read("instagram_sales"), tables.read("instagram_sales"))
 
 
+def test_a_split_that_doubles_orders_stops_the_ingest(tables, warehouse, monkeypatch):
+    overlapping = dict.fromkeys(["tiktok", "instagram"], F.col("platform") == "tiktok")
+    monkeypatch.setattr(audit, "platform_routes", lambda: overlapping)
+    with pytest.raises(DataCheckError, match="lost or doubled"):
+        ingest_sales(OrderFeeds.of(tables), warehouse)
+    assert warehouse.table_names() == []
+
+
 def test_nothing_is_written_without_a_loadable_snapshot(spark, tmp_path, warehouse):
     tables = SourceTables(spark, write_tables(tmp_path / "data", feed_responses=fetch(1)))
-    assert refresh_all(OrderFeeds.of(tables), tables.read, warehouse).snapshot_id is None
+    assert refresh_all(OrderFeeds.of(tables), tables, warehouse).snapshot_id is None
     assert warehouse.table_names() == []
 
 
@@ -52,10 +62,10 @@ def test_a_stopped_refresh_is_finished_and_views_follow_later_loads(
     spark, tables, warehouse, stop_at
 ):
     with stop_at(Warehouse, "create_view", call=2):
-        refresh_all(OrderFeeds.of(tables), tables.read, warehouse)
+        refresh_all(OrderFeeds.of(tables), tables, warehouse)
     assert summarize_refresh(warehouse).isEmpty()
 
-    refresh_all(OrderFeeds.of(tables), tables.read, warehouse)
+    refresh_all(OrderFeeds.of(tables), tables, warehouse)
     summary = {row.relation: row for row in summarize_refresh(warehouse).collect()}
     assert len(summary) == 10
     assert summary["daily_performance"] == (1, "daily_performance", "view", 1, 300, 10)
@@ -63,14 +73,14 @@ def test_a_stopped_refresh_is_finished_and_views_follow_later_loads(
     append_rows(tables.folder, "feed_responses", fetch(3, [item("a", amount=5, log_date=str(DAY))]))
     append_rows(tables.folder, "feed_runs", runs(3))
     ingest_sales(OrderFeeds.of(tables), warehouse)
-    assert rows_of(spark.sql("SELECT revenue FROM daily_performance")) == [(5,)]
+    assert rows_of(spark.table(warehouse.sql_name("daily_performance")).select("revenue")) == [(5,)]
 
 
 def test_a_source_without_a_column_stops_the_build_before_any_write(tables, warehouse):
-    build = ReportBuild(lambda name: tables.read(name).drop("editor_name"), tables.rules)
+    warehouse.replace_table("video_snapshots", tables.read("video_snapshots").drop("editor_name"))
     with pytest.raises(SchemaError, match="video_snapshots lacks the columns editor_name"):
-        build.publish(warehouse)
-    assert warehouse.table_names() == []
+        build_reports(tables, warehouse)
+    assert warehouse.table_names() == ["video_snapshots"]
 
 
 def test_targets_keep_every_header_and_outlive_an_empty_feed(spark, odd_dir, warehouse):
