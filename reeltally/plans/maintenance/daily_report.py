@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Set
+from collections.abc import Callable, Set
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +12,17 @@ from pyspark.sql import functions as F
 from reeltally.config import DEFAULTS, Settings
 from reeltally.operators.aggregates import EDITOR_DAY, ENGAGEMENT_TOTALS, sum_by
 from reeltally.operators.counters import last_snapshots
-from reeltally.plans.maintenance.gains import engagement_change
+from reeltally.plans.maintenance.gains import Days, History, engagement_change
 from reeltally.plans.maintenance.scrapes import ScrapeIntake
+from reeltally.plans.maintenance.sightings import Sightings
 from reeltally.plans.reports.facts import complete_daily_report, daily_performance
 from reeltally.plans.reports.models import Models
 from reeltally.plans.reports.staging import stage_video_stats, video_daily_deltas
 from reeltally.schemas import DAILY_PERFORMANCE, VIDEO_STATS
 from reeltally.session import materialize
+from reeltally.sources.folders import Bookmark
 from reeltally.sources.partitioned import (
-    BatchLog,
+    DayLog,
     PartitionedTable,
     Progress,
     distinct_values,
@@ -53,9 +56,9 @@ def report_for_range(
 
 def extend_report(
     report: PartitionedTable,
-    history: DataFrame,
+    history: History,
     arrived: DataFrame,
-    daily_revenue: DataFrame,
+    revenue_on: Callable[[Days], DataFrame],
     progress: Progress,
     sales_days: Set[datetime.date | None] = frozenset(),
     settings: Settings = DEFAULTS,
@@ -66,7 +69,7 @@ def extend_report(
         report: The report over ``history``.
         history: The staged snapshots that it counts so far.
         arrived: The new staged snapshots. They are read several times.
-        daily_revenue: All revenue so far, per day and channel.
+        revenue_on: Reads all revenue so far of some days, per day and channel.
         progress: The note to store with the change, which must not be applied twice.
         sales_days: Days whose revenue has changed, too.
         settings: The settings that the report was built with.
@@ -75,8 +78,8 @@ def extend_report(
     days = distinct_values(change, "log_date") | sales_days
     stored = report.read(days).select(*change.columns)
     totals = sum_by(stored.unionByName(change), EDITOR_DAY, ENGAGEMENT_TOTALS)
-    revenue = daily_revenue.filter(is_among("log_date", days))
-    report.replace_partitions(complete_daily_report(totals, revenue, settings), progress=progress)
+    extended = complete_daily_report(totals, revenue_on(days), settings)
+    report.replace_partitions(extended, progress=progress)
 
 
 class StoredDailyReport:
@@ -91,7 +94,9 @@ class StoredDailyReport:
         self.report = report_table(spark, location)
         self.intake = ScrapeIntake(spark, location)
         columns = VIDEO_STATS | {"delivery": "string"}
-        self._added = BatchLog(spark, f"{location}/added_snapshots", columns)
+        self._added = DayLog(spark, f"{location}/added_snapshots", columns)
+        self._sightings = Sightings(spark, f"{location}/sightings")
+        self._attempts = Bookmark(spark, f"{location}/attempts")
 
     def build(self, models: Models) -> None:
         """Store the whole report, unless there is one."""
@@ -105,11 +110,7 @@ class StoredDailyReport:
         comes again, only the rows that it did not hold before are added.
         """
         self.build(models)
-        revenue = materialize(models.daily_revenue, "daily-revenue")
-        for day in self.intake.receive(scrapes):
-            accepted = self.intake.accepted.read([day])
-            stats = stage_video_stats(accepted, models.rules, models.settings)
-            self._apply(day.isoformat(), stats, models, revenue)
+        self.intake.receive(scrapes, partial(self._apply, models))
 
     def backfill(self, models: Models, first: datetime.date, last: datetime.date) -> None:
         """Rebuild the days from ``first`` to ``last`` from the sources, and leave all others."""
@@ -117,25 +118,46 @@ class StoredDailyReport:
             raise ValueError(f"the range starts on {first}, after its end on {last}")
         self.build(models)
         days = [first + datetime.timedelta(offset) for offset in range((last - first).days + 1)]
+        if self._sightings.has(0):
+            self._sightings.add(0, models.stats)
         stats = models.stats.unionByName(self._counted().drop("delivery"))
         rebuilt = report_for_range(stats, models.daily_revenue, first, last, models.settings)
         self.report.replace_partitions(rebuilt, days)
 
-    def _deliveries(self) -> list[str]:
-        return self.report.progress().get("deliveries", [])
+    def _applied(self) -> dict[str, str]:
+        """Give the delivery of each batch that the report counts, by the batch's number."""
+        return self.report.progress().get("batches", {})
 
-    def _counted(self) -> DataFrame:
+    def _counted(self, days: Days | None = None) -> DataFrame:
         """Read the added snapshots. A batch counts only once the report's note lists it."""
-        return self._added.before(len(self._deliveries()))
+        counts = is_among("batch", list(map(int, self._applied())))
+        return self._added.read(days).filter(counts).drop("batch")
 
-    def _apply(self, delivery: str, stats: DataFrame, models: Models, revenue: DataFrame) -> None:
-        applied, counted = self._deliveries(), self._counted()
+    def _apply(self, models: Models, day: datetime.date, accepted: DataFrame) -> None:
+        applied, delivery = self._applied(), day.isoformat()
+        stats = stage_video_stats(accepted, models.rules, models.settings)
         fresh = stats.withColumn("delivery", F.lit(delivery))
-        if delivery in applied:
-            fresh = fresh.exceptAll(counted.filter(F.col("delivery") == delivery))
-        if fresh.isEmpty():
-            return
-        arrived = self._added.write(len(applied), fresh)
-        history = models.stats.unionByName(counted.drop("delivery"))
-        progress = {"deliveries": [*applied, delivery]}
-        extend_report(self.report, history, arrived, revenue, progress, settings=models.settings)
+        if delivery in applied.values():
+            earlier = self._counted(distinct_values(accepted, "log_date"))
+            fresh = fresh.exceptAll(earlier.filter(F.col("delivery") == delivery))
+        arrived = materialize(fresh, "delivery")
+
+        def on_days(days: Days) -> DataFrame:
+            stored = models.stats.filter(is_among("log_date", days))
+            return stored.unionByName(self._counted(days).drop("delivery"))
+
+        # An attempt that was stopped may have held other rows, so its number is not used again.
+        batch, position = self._attempts.read().get("batch", 0) + 1, len(applied) + 1
+        self._attempts.update(batch=batch)
+        self._added.write(batch, arrived)
+        if not self._sightings.has(0):
+            self._sightings.add(0, models.stats)
+        self._sightings.add(position, arrived)
+        extend_report(
+            self.report,
+            History(self._sightings.before(position), on_days),
+            arrived,
+            lambda days: models.daily_revenue.filter(is_among("log_date", days)),
+            progress={"batches": {**applied, str(batch): delivery}},
+            settings=models.settings,
+        )

@@ -1,13 +1,14 @@
 """What late snapshots do to gains that were already worked out.
 
 A gain depends only on the snapshot before it. New snapshots therefore change a video's gains on
-their own days and on the next day it was seen, and need the day before to do so. The rest of the
-history is neither sorted nor shuffled.
+their own days and on the next day it was seen, and need the day before to do so. An index of each
+video's days tells which days those are, and no other day of the history is read.
 """
 
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -20,7 +21,21 @@ from reeltally.operators.joins import join_null_safe
 from reeltally.plans.reports.staging import video_daily_deltas
 from reeltally.schemas import GAINS, TOTALS, VIDEO_STATS
 from reeltally.session import materialize
-from reeltally.sources.partitioned import is_among
+
+Days = Collection[datetime.date | None]
+
+
+@dataclass(frozen=True)
+class History:
+    """The snapshots that came before some new ones.
+
+    Attributes:
+        sightings: Each ``video_id`` with the ``days`` on which it was seen.
+        on_days: Reads the snapshots of some days.
+    """
+
+    sightings: DataFrame
+    on_days: Callable[[Days], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -38,10 +53,10 @@ class _Reach:
     neighbours: DataFrame
 
 
-def _find_reach(history: DataFrame, arrived: DataFrame) -> _Reach:
+def _find_reach(history: History, arrived: DataFrame) -> _Reach:
     videos = arrived.select("video_id").distinct()
-    known = join_null_safe(history.select(*VIDEO_DAY), videos, ["video_id"], "left_semi")
-    sightings = known.withColumn("new", F.lit(False)).unionByName(
+    known = join_null_safe(history.sightings, videos, ["video_id"], "left_semi")
+    sightings = known.select("video_id", F.inline("days"), F.lit(False).alias("new")).unionByName(
         arrived.select(*VIDEO_DAY, F.lit(True).alias("new"))
     )
     by_day = Window.partitionBy("video_id").orderBy(F.asc_nulls_last("log_date"))
@@ -55,7 +70,7 @@ def _find_reach(history: DataFrame, arrived: DataFrame) -> _Reach:
         "reach",
     )
     days = dict(nearby.groupBy("log_date").agg(F.max("changes")).collect())
-    on_those_days = history.select(*VIDEO_STATS).filter(is_among("log_date", days))
+    on_those_days = history.on_days(days).select(*VIDEO_STATS)
     return _Reach(
         changed=nearby.filter("changes").select(*VIDEO_DAY),
         days={day for day, changes in days.items() if changes},
@@ -63,17 +78,17 @@ def _find_reach(history: DataFrame, arrived: DataFrame) -> _Reach:
     )
 
 
-def corrected_days(gains: DataFrame, arrived: DataFrame) -> DataFrame:
+def corrected_days(gains: History, arrived: DataFrame) -> DataFrame:
     """Give all rows, old and new, of the days of a gains table that new snapshots affect."""
     reach = _find_reach(gains, arrived)
     measured = video_daily_deltas(reach.neighbours.unionByName(arrived.select(*VIDEO_STATS)))
     corrected = join_null_safe(measured, reach.changed, VIDEO_DAY, "left_semi")
-    beside = gains.filter(is_among("log_date", reach.days))
+    beside = gains.on_days(reach.days)
     unchanged = join_null_safe(beside, reach.changed, VIDEO_DAY, "left_anti")
-    return unchanged.unionByName(corrected.select(*gains.columns))
+    return unchanged.unionByName(corrected.select(*beside.columns))
 
 
-def engagement_change(history: DataFrame, arrived: DataFrame) -> DataFrame:
+def engagement_change(history: History, arrived: DataFrame) -> DataFrame:
     """Give what new snapshots add to, or take from, the totals per day, channel and editor.
 
     The totals are sums over videos, so the change is that of the neighbouring snapshots alone:

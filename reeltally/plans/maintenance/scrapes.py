@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from reeltally.operators.counters import VIDEO_DAY, latest_look_first
 from reeltally.plans.reports.staging import stage_video_stats
 from reeltally.rules import ChannelRules
 from reeltally.schemas import SOURCES, VIDEO_DAYS, VIDEO_SNAPSHOTS
-from reeltally.sources.partitioned import PartitionedTable, distinct_values
+from reeltally.sources.folders import Bookmark
+from reeltally.sources.partitioned import BatchLog, PartitionedTable
 
 _PARSERS = {"bigint": parse_count, "date": parse_iso_day}
 _DELIVERY = {"delivered_on": "date"}
@@ -43,6 +45,13 @@ def validate_scrapes(scrapes: DataFrame) -> DataFrame:
     return typed.select(*VIDEO_SNAPSHOTS, accepted, "bad_columns")
 
 
+def _fingerprints(scrapes: DataFrame) -> dict[datetime.date, str]:
+    """Sum up each delivery in a text that changes with its rows but not with their order."""
+    row = F.xxhash64(F.to_json(F.struct(*SOURCES["video_scrapes"])), "loaded_at")
+    fingerprint = F.concat_ws(":", F.count("*"), F.sum(row.cast("decimal(28, 0)")))
+    return dict(scrapes.groupBy(F.col("loaded_at").cast("date")).agg(fingerprint).collect())
+
+
 class ScrapeIntake:
     """Sorts scrapes into two stored tables, by the day of their delivery.
 
@@ -59,16 +68,30 @@ class ScrapeIntake:
         self.quarantine = PartitionedTable(
             spark, f"{location}/quarantine", rejected, "delivered_on"
         )
+        self._settled = Bookmark(spark, f"{location}/settled")
 
-    def receive(self, scrapes: DataFrame) -> list[datetime.date]:
-        """Store whole deliveries and list their days. One received again replaces its old self."""
-        day = F.col("loaded_at").cast("date")
-        days = distinct_values(scrapes, day)
+    def receive(
+        self, scrapes: DataFrame, apply: Callable[[datetime.date, DataFrame], None] | None = None
+    ) -> None:
+        """Store whole deliveries, and hand the accepted rows of each in turn to ``apply``.
+
+        A delivery that went through before is skipped. One that has changed replaces its old self.
+        """
+        settled, found = self._settled.read(), _fingerprints(scrapes)
+        days = sorted(day for day in found if found[day] != settled.get(day.isoformat()))
+        if not days:
+            return
+        delivered_on = F.col("loaded_at").cast("date")
+        scrapes = scrapes.filter(delivered_on.between(days[0], days[-1]) & delivered_on.isin(days))
         rejected = _with_bad_columns(scrapes).filter(F.col("bad_columns") != "")
         accepted = validate_scrapes(scrapes).filter("accepted")
-        self.quarantine.replace_partitions(rejected.withColumn("delivered_on", day), days)
-        self.accepted.replace_partitions(accepted.withColumn("delivered_on", day), days)
-        return sorted(days)
+        self.quarantine.replace_partitions(rejected.withColumn("delivered_on", delivered_on), days)
+        self.accepted.replace_partitions(accepted.withColumn("delivered_on", delivered_on), days)
+        for day in days:
+            if apply:
+                apply(day, self.accepted.read([day]))
+            settled[day.isoformat()] = found[day]
+            self._settled.update(**settled)
 
 
 class VideoDayStore:
@@ -83,9 +106,7 @@ class VideoDayStore:
     def __init__(self, spark: SparkSession, location: str):
         self.days = PartitionedTable(spark, f"{location}/video_days", VIDEO_DAYS, "log_date")
         self.intake = ScrapeIntake(spark, location)
-        self.keyless = PartitionedTable(
-            spark, f"{location}/keyless", VIDEO_SNAPSHOTS | _DELIVERY, "delivered_on"
-        )
+        self.keyless = BatchLog(spark, f"{location}/keyless", VIDEO_SNAPSHOTS | _DELIVERY)
 
     def merge_looks(self, looks: DataFrame) -> None:
         """Merge staged snapshots, rewriting only the days that they fall on.
@@ -100,8 +121,9 @@ class VideoDayStore:
     ) -> None:
         """Validate the collector's rows and merge them, delivery by delivery."""
         lacks_key = F.col("video_id").isNull() | F.col("log_date").isNull()
-        days = self.intake.receive(scrapes)
-        self.keyless.replace_partitions(self.intake.accepted.read(days).filter(lacks_key), days)
-        for day in days:
-            accepted = self.intake.accepted.read([day])
+
+        def merge(day: datetime.date, accepted: DataFrame) -> None:
+            self.keyless.write(day.toordinal(), accepted.filter(lacks_key))
             self.merge_looks(stage_video_stats(accepted, rules, settings, VIDEO_DAYS))
+
+        self.intake.receive(scrapes, merge)

@@ -40,38 +40,70 @@ def is_among(column: str, values: Collection[Any]) -> Column:
     return among | F.col(column).isNull() if None in values else among
 
 
-def _overwrite_partitions(rows: DataFrame, partition_by: str, path: str) -> None:
-    writer = rows.write.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
+def _overwrite_partitions(rows: DataFrame, partition_by: Sequence[str], path: str) -> None:
+    writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(path)
 
 
+def _overwrite_evenly(rows: DataFrame, partition_by: Sequence[str], path: str) -> None:
+    # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    # Creating a file costs the same whatever it holds, so even a small change uses all cores.
+    with tuned(rows.sparkSession, _SMALLEST_TASK, "1k"):
+        _overwrite_partitions(rows.hint("rebalance", partition_by[0]), partition_by, path)
+
+
+def _partition_folder(column: str, value: Any) -> str:
+    return f"{column}={_NULL_PARTITION if value is None else value}"
+
+
+def _read_partitions(
+    table: Folder, columns: Columns, partition_by: str, values: Collection[Any] | None
+) -> DataFrame:
+    """Read some partitions, or all. Only their folders are listed."""
+    spark = table.spark
+    chosen = {name for name in table.names() if name.startswith(f"{partition_by}=")}
+    if values is not None:
+        chosen &= {_partition_folder(partition_by, value) for value in values}
+    if not chosen:
+        return no_rows(spark, columns)
+    reader = spark.read.schema(ddl(columns)).option("basePath", table.path)
+    with tuned(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        rows = reader.parquet(*[f"{table.path}/{name}" for name in sorted(chosen)])
+    return rows.select(*columns)
+
+
 class BatchLog:
-    """The inputs of a job, in one Parquet folder per numbered batch. Nothing is shuffled."""
+    """Rows that a job sets aside, in one Parquet folder per numbered batch. Nothing is shuffled."""
 
     def __init__(self, spark: SparkSession, location: str, columns: Columns):
-        self.spark = spark
-        self.location = location
-        self.columns = columns
+        self._folder = Folder(spark, location)
+        self._columns = {**columns, "batch": "bigint"}
 
-    def write(self, number: int, rows: DataFrame) -> DataFrame:
-        """Store a batch in place of any unfinished attempt at it, and read it back."""
-        numbered = rows.select(*self.columns, F.lit(number).alias("batch"))
-        _overwrite_partitions(numbered, "batch", self.location)
-        return self._read(F.col("batch") == number)
+    def write(self, number: int, rows: DataFrame) -> None:
+        """Store a batch in place of any unfinished attempt at it."""
+        numbered = rows.withColumn("batch", F.lit(number)).select(*self._columns)
+        _overwrite_partitions(numbered, ["batch"], self._folder.path)
 
     def read(self) -> DataFrame:
         """Read all batches."""
-        return self._read(F.lit(True))
+        return _read_partitions(self._folder, self._columns, "batch", None).drop("batch")
 
-    def before(self, number: int) -> DataFrame:
-        """Read all batches below a number."""
-        return self._read(F.col("batch") < number)
 
-    def _read(self, chosen: Column) -> DataFrame:
-        if not Folder(self.spark, self.location).exists():
-            return no_rows(self.spark, self.columns)
-        batches = self.spark.read.schema(ddl({**self.columns, "batch": "bigint"}))
-        return batches.parquet(self.location).filter(chosen).drop("batch")
+class DayLog:
+    """The inputs of a job, by ``log_date`` and then by ``batch``. Nothing is ever written twice."""
+
+    def __init__(self, spark: SparkSession, location: str, columns: Columns):
+        self._folder = Folder(spark, location)
+        self._columns = {**columns, "batch": "bigint"}
+
+    def write(self, number: int, rows: DataFrame) -> None:
+        """Store a batch. The same rows may be stored again under the same number."""
+        numbered = rows.withColumn("batch", F.lit(number)).select(*self._columns)
+        _overwrite_evenly(numbered, ["log_date", "batch"], self._folder.path)
+
+    def read(self, days: Collection[Any] | None = None) -> DataFrame:
+        """Read some days, or all, with the number of each row's ``batch``."""
+        return _read_partitions(self._folder, self._columns, "log_date", days)
 
 
 class PartitionedTable:
@@ -107,16 +139,8 @@ class PartitionedTable:
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """Read some partitions, or all. Only their folders are listed."""
         self._finish_staged_changes()
-        stored = self._rows.names() if self.exists() else []
-        chosen = {name for name in stored if name.startswith(f"{self.partition_by}=")}
-        if partitions is not None:
-            chosen &= {self._folder_of(value) for value in partitions}
-        if not chosen:
-            return no_rows(self.spark, self.columns)
-        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
-        with tuned(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            rows = reader.parquet(*[f"{self.path}/{name}" for name in sorted(chosen)])
-        return rows.select(*self.columns)
+        wanted = partitions if self.exists() else ()
+        return _read_partitions(self._rows, self.columns, self.partition_by, wanted)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[Any] = (), progress: Progress | None = None
@@ -162,42 +186,30 @@ class PartitionedTable:
         """
         touched = self.touched_by(changes, key) if self.exists() else ()
         both = union_all([self.read(touched), changes])
-        self.replace_partitions(combine(both), touched, progress)
+        may_empty = () if self.partition_by in key else touched
+        self.replace_partitions(combine(both), may_empty, progress)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], prefer: Sequence[Column] = ()) -> None:
         """Insert new keys and update known ones, rewriting only the partitions that they touch.
 
         Of the rows with one key the first by ``prefer`` stays, and on a tie the incoming one.
-        Stored rows without a rival are not sorted. ``changes`` is read several times.
+        ``changes`` is read several times.
         """
         incoming = changes.select(*self.columns, F.lit(True).alias("_incoming"))
         order = [*prefer, F.desc_nulls_last("_incoming")]
-        if not self.exists():
-            self.replace_partitions(keep_first(incoming, key, order))
-            return
-        touched, keys = self.touched_by(changes, key), changes.select(*key).distinct()
-        stored = self.read(touched)
-        rivals = union_all([incoming, join_null_safe(stored, keys, key, "left_semi")])
-        unrivalled = join_null_safe(stored, keys, key, "left_anti")
-        self.replace_partitions(union_all([unrivalled, keep_first(rivals, key, order)]), touched)
-
-    def _folder_of(self, value: Any) -> str:
-        return f"{self.partition_by}={_NULL_PARTITION if value is None else value}"
+        self.merge(incoming, key, lambda both: keep_first(both, key, order))
 
     def _staged_rows(self, change: Folder) -> DataFrame:
         return self.spark.read.schema(ddl(self.columns)).parquet(change.path)
 
     def _overwrite(self, rows: DataFrame) -> None:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        # Creating a file costs the same whatever it holds, so even a small change uses all cores.
-        balanced = rows.hint("rebalance", self.partition_by)
-        with tuned(rows.sparkSession, _SMALLEST_TASK, "1k"):
-            _overwrite_partitions(balanced, self.partition_by, self.path)
+        _overwrite_evenly(rows, [self.partition_by], self.path)
 
     def _apply(self, change: Folder) -> None:
         note = change.read_note(_READY)
         self._overwrite(self._staged_rows(change))
-        for partition in map(self._folder_of, note["emptied"]):
+        for value in note["emptied"]:
+            partition = _partition_folder(self.partition_by, value)
             if self._rows.holds(partition):
                 nothing = no_rows(self.spark, self.columns).drop(self.partition_by)
                 nothing.write.mode("overwrite").parquet(f"{self.path}/{partition}")

@@ -16,12 +16,13 @@ from reeltally.operators.counters import TIE_BREAKERS
 from reeltally.operators.projections import filter_published
 from reeltally.operators.unions import union_labelled
 from reeltally.plans.maintenance.daily_report import extend_report, report_table
-from reeltally.plans.maintenance.gains import corrected_days
+from reeltally.plans.maintenance.gains import Days, History, corrected_days
+from reeltally.plans.maintenance.sightings import Sightings
 from reeltally.plans.reports.facts import daily_performance, posting_quota, with_quota_status
 from reeltally.plans.reports.staging import POST, stage_sales, stage_video_stats, video_daily_deltas
 from reeltally.schemas import GAINS, VIDEO_DAYS, VIDEO_STATS
 from reeltally.session import materialize
-from reeltally.sources.partitioned import BatchLog, PartitionedTable, distinct_values
+from reeltally.sources.partitioned import DayLog, PartitionedTable, distinct_values
 from reeltally.sources.tables import SourceTables
 from reeltally.streaming.runner import LiveJob, first_sightings, has_batch
 
@@ -61,10 +62,13 @@ class LiveVideoGains(LiveJob):
     def _store(self, arrived: DataFrame, number: int) -> None:
         if has_batch(self._table, number):
             return
+        sightings = Sightings(self.spark, f"{self.location}/sightings")
         if self._table.exists():
-            days = corrected_days(self.read(), materialize(arrived, "batch", self.spark))
+            arrived = materialize(arrived, "batch", self.spark)
+            days = corrected_days(History(sightings.before(number), self._table.read), arrived)
         else:
             days = video_daily_deltas(arrived)
+        sightings.add(number, arrived)
         self._table.replace_partitions(days, progress={"batch": number})
 
 
@@ -137,7 +141,7 @@ class LiveDailyPerformance(LiveJob):
         tiktok, instagram = tables.stream("tiktok_sales"), tables.stream("instagram_sales")
         inputs = {"stats": _looks(tables), "sales": stage_sales(tiktok, instagram, tables.rules)}
         store = partial(self._store, settings=tables.settings)
-        return self._run(union_labelled(inputs, "input"), store)
+        return self._run_once_per_batch(union_labelled(inputs, "input"), store)
 
     def read(self) -> DataFrame:
         """Read the report."""
@@ -146,15 +150,26 @@ class LiveDailyPerformance(LiveJob):
     def _store(self, batch: DataFrame, number: int, settings: Settings) -> None:
         if has_batch(self._report, number):
             return
-        snapshots = BatchLog(self.spark, f"{self.location}/snapshots", VIDEO_STATS)
-        booked = BatchLog(self.spark, f"{self.location}/revenue", _REVENUE)
+        snapshots = DayLog(self.spark, f"{self.location}/snapshots", VIDEO_STATS)
+        sightings = Sightings(self.spark, f"{self.location}/sightings")
+        booked = DayLog(self.spark, f"{self.location}/revenue", _REVENUE)
         is_sale, progress = F.col("input") == "sales", {"batch": number}
-        arrived = snapshots.write(number, batch.filter(~is_sale))
-        sold = booked.write(number, agg_daily_revenue(batch.filter(is_sale)))
-        revenue = sum_by(booked.read(), ["log_date", "channel_key"], ["revenue", "leads"])
+        arrived = batch.filter(~is_sale).select(*VIDEO_STATS)
+        sold = agg_daily_revenue(batch.filter(is_sale))
+        snapshots.write(number, arrived)
+        sightings.add(number, arrived)
+        booked.write(number, sold)
+
+        def revenue_on(days: Days) -> DataFrame:
+            return sum_by(booked.read(days), ["log_date", "channel_key"], ["revenue", "leads"])
+
+        def earlier_on(days: Days) -> DataFrame:
+            return snapshots.read(days).filter(F.col("batch") < number)
+
         if self._report.exists():
-            history, sales_days = snapshots.before(number), distinct_values(sold, "log_date")
-            extend_report(self._report, history, arrived, revenue, progress, sales_days, settings)
+            history = History(sightings.before(number), earlier_on)
+            sold_on = distinct_values(sold, "log_date")
+            extend_report(self._report, history, arrived, revenue_on, progress, sold_on, settings)
         else:
-            opening = daily_performance(video_daily_deltas(arrived), revenue, settings)
+            opening = daily_performance(video_daily_deltas(arrived), sold, settings)
             self._report.replace_partitions(opening, progress=progress)

@@ -15,7 +15,7 @@ from reeltally.plans.reports.models import Models
 from reeltally.sources.partitioned import PartitionedTable
 from reeltally.sources.tables import SourceTables
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.tables import data_files, scraped, snapshot, write_tables
+from tests.tables import RUN_AT, append_rows, data_files, scraped, snapshot, write_tables
 
 DAYS = [date(2026, 4, 1) + timedelta(offset) for offset in range(6)]
 
@@ -61,6 +61,39 @@ def test_a_late_snapshot_rewrites_its_day_and_its_successors(spark, tmp_path):
     assert views_by_day(stored) == {DAYS[0]: 10, DAYS[1]: 10, DAYS[2]: 15, DAYS[4]: 15, DAYS[5]: 10}
 
 
+def test_a_second_run_over_the_same_scrapes_writes_nothing(spark, tables, tmp_path):
+    def run():
+        scrapes = tables.read("video_scrapes")
+        StoredDailyReport(spark, f"{tmp_path}/report").update(Models.of(tables), scrapes)
+        VideoDayStore(spark, f"{tmp_path}/days").merge_scrapes(scrapes, tables.rules)
+        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+
+    assert run() == run()
+
+
+def test_a_delivery_reads_only_its_own_and_its_neighbours_days(spark, tmp_path):
+    history = [snapshot("v", DAYS[day], 10 * (day + 1)) for day in (0, 1, 4, 5)]
+    data_dir = write_tables(tmp_path / "data", video_snapshots=history)
+    tables, by_day = SourceTables(spark, data_dir), str(tmp_path / "by_day")
+    tables.read("video_snapshots").write.partitionBy("log_date").parquet(by_day)
+    snapshots = spark.read.parquet(by_day)
+    models = Models(lambda name: snapshots if "video" in name else tables.read(name), tables.rules)
+    stored = StoredDailyReport(spark, f"{tmp_path}/report")
+
+    def deliver(row, days_later):
+        append_rows(data_dir, "video_scrapes", [scraped(row | {"loaded_at": RUN_AT + days_later})])
+        stored.update(models, tables.read("video_scrapes"))
+
+    deliver(snapshot("w", DAYS[0], 1), timedelta(0))
+    # The files of all other days are spoilt on purpose, so that reading any of them fails.
+    for file in data_files(by_day) | data_files(tmp_path / "report/added_snapshots"):
+        if any(f"log_date={DAYS[day]}" in file.parts for day in (0, 5)):
+            file.write_bytes(b"spoilt")
+    deliver(snapshot("v", DAYS[2], 35), timedelta(1))
+    deliver(snapshot("v", DAYS[3], 36), timedelta(2))
+    assert [views_by_day(stored)[day] for day in DAYS] == [11, 10, 15, 1, 14, 10]
+
+
 def test_a_backfill_replaces_exactly_its_range(spark, tmp_path):
     lasting = [snapshot("v", DAYS[0], 10), snapshot("v", DAYS[4], 100)]
     withdrawn = snapshot("w", DAYS[3], 1)
