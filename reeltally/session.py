@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,6 @@ _START_UP = {
 
 # These apply unless the cluster or the caller says otherwise.
 SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # No row is too late for the live tables, so their state must be able to outgrow the heap.
@@ -48,7 +47,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map=_START_UP | dict(overrides or {})).getOrCreate()
-    for setting, default in SQL_DEFAULTS.items():
+    for setting, default in {"spark.sql.session.timeZone": "UTC", **SQL_DEFAULTS}.items():
         spark.conf.set(setting, spark.conf.get(setting, default))
     return spark
 
@@ -67,6 +66,16 @@ def tuned(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]
             spark.conf.set(setting, before)
 
 
+@contextmanager
+def with_defaults(spark: SparkSession) -> Iterator[None]:
+    """Give a caller's own session, for a block, those defaults that it has made no choice on."""
+    with ExitStack() as changes:
+        for setting, default in SQL_DEFAULTS.items():
+            if spark.conf.get(setting, None) is None:
+                changes.enter_context(tuned(spark, setting, default))
+        yield
+
+
 def scratch_root(spark: SparkSession) -> str:
     """Name the shared space that ``spark.checkpoint.dir`` points to.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reeltally.schemas import Columns
-from reeltally.session import materialize, scratch_scope
+from reeltally.session import materialize, scratch_scope, with_defaults
 from reeltally.sources.partitioned import PartitionedTable
 from reeltally.sources.tables import SourceTables
 
@@ -65,16 +65,18 @@ class LiveJob(ABC):
         """Hand each batch, with its number, to ``store``. Each use of it reads its files again."""
 
         def store_and_tidy(batch: DataFrame, number: int) -> None:
-            with scratch_scope(self.spark):
+            with with_defaults(self.spark), scratch_scope(self.spark):
                 store(batch, number)
 
-        return (
-            stream.writeStream.outputMode("update")
-            .foreachBatch(store_and_tidy)
-            .option("checkpointLocation", f"{self.location}/_checkpoint")
-            .trigger(**self._trigger)
-            .start()
-        )
+        # A stream keeps the settings that it starts with, among them where its state is held.
+        with with_defaults(stream.sparkSession):
+            return (
+                stream.writeStream.outputMode("update")
+                .foreachBatch(store_and_tidy)
+                .option("checkpointLocation", f"{self.location}/_checkpoint")
+                .trigger(**self._trigger)
+                .start()
+            )
 
     def _run_once_per_batch(self, stream: DataFrame, store: StoreBatch) -> StreamingQuery:
         """Like ``_run``, for a stream with state or costly steps: each batch is computed once."""

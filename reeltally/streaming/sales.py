@@ -24,23 +24,25 @@ from reeltally.streaming.runner import LiveJob, batch_time, first_sightings, has
 _REVENUE_KEY = {"log_date": "date", "platform": "string", "channel_key": "string"}
 _TARGET_KEY = {"target_name": "string", "month_start": "date"}
 _BOOKING_KEY = _TARGET_KEY | {"created_at": "timestamp_ntz"}
+_TO_THE_MICROSECOND = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def _without_redeliveries(orders: DataFrame) -> DataFrame:
     """Give the ``order_rows`` and ``revenue`` that each batch of ``stored`` orders adds."""
-    has_id, order = F.col("stored.record_id").isNotNull(), F.col("order")
+    has_id, stored = F.col("stored.record_id").isNotNull(), F.col("stored")
+    # JSON leaves out a null and so tells it from empty text. Adding 0 makes -0.0 equal to 0.0.
+    content = F.to_json(stored.withField("revenue", stored["revenue"] + 0.0), _TO_THE_MICROSECOND)
     # Orders without an id all count. Keyed by their batch, they are new every time.
     identity = [
-        F.when(has_id, F.col("stored")).alias("order"),
+        F.when(has_id, F.unhex(F.sha2(content, 256))).alias("digest"),
         F.when(~has_id, batch_time()).alias("batch"),
     ]
-    totals = F.count("*").alias("copies"), F.sum("revenue").alias("revenue")
-    revenue = F.when(order.isNull(), F.col("revenue")).otherwise(order["revenue"])
-    return first_sightings(orders, [*_REVENUE_KEY, *identity], *totals).select(
-        *_REVENUE_KEY,
-        F.when(order.isNull(), F.col("copies")).otherwise(1).alias("order_rows"),
-        F.zeroifnull(revenue).alias("revenue"),
-    )
+    all_count = F.bool_and(~has_id)
+    totals = [
+        F.when(all_count, F.count("*")).otherwise(1).alias("order_rows"),
+        F.zeroifnull(F.when(all_count, F.sum("revenue")).otherwise(F.max("revenue"))).alias("revenue"),
+    ]
+    return first_sightings(orders, [*_REVENUE_KEY, *identity], *totals).drop("digest", "batch")
 
 
 class LiveDailyRevenue(LiveJob):

@@ -45,6 +45,17 @@ def test_batches_and_restarts_change_nothing(spark, tmp_path, stop_at, name):
     assert_same_rows(live.read().select(*columns), expected)
 
 
+@pytest.mark.parametrize("chosen", [None, "HDFSBackedStateStoreProvider"])
+def test_state_is_in_rocksdb_unless_the_caller_chose_otherwise(spark, odd_dir, tmp_path, chosen):
+    plain, setting = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    if chosen:
+        plain.conf.set(setting, f"org.apache.spark.sql.execution.streaming.state.{chosen}")
+    before = plain.conf.get(setting)
+    drain(LIVE_JOBS["daily_revenue"], SourceTables(plain, odd_dir), tmp_path)
+    assert (chosen or "RocksDB") in (tmp_path / "_checkpoint/offsets/0").read_text()
+    assert plain.conf.get(setting) == before and "RocksDB" not in before
+
+
 def test_pages_and_records_that_cannot_be_registered_are_kept(spark, tmp_path):
     pages = [page(1, 0, [item("a"), item(None, amount=7)]), page(1, 1, [], status=503)]
     pages.append(page(1, 2, [], body="made-up junk"))
