@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.regression import LinearRegression
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.metrics import at_least_zero
 from reeltally.operators.dedup import keep_first
-from reeltally.operators.windows import calendar_days
+from reeltally.operators.windows import calendar_days, median_of, value_distribution
 from reeltally.plans.analytics.videos import one_day_gains
 from reeltally.plans.predictive.fitting import HeldOutError, LinearModel, publish_predictions
 from reeltally.sources.warehouse import Warehouse
@@ -21,18 +20,18 @@ MODEL = "view_growth_model"
 PREDICTIONS = "view_forecasts"
 
 _REACTIONS = ("total_likes", "total_comments", "total_shares", "total_saves")
-# Counter faults and viral outbreaks cannot be foreseen. Growth is held between the outer two of
-# these quantiles, so that they do not pull the fit away from the typical video.
-_GROWTH_QUANTILES = [0.05, 0.5, 0.95]
+# Counter faults and viral outbreaks cannot be foreseen. Growth is held between these two
+# quantiles, so that they do not pull the fit away from the typical video.
+_GROWTH_QUANTILES = [0.05, 0.95]
 
 
 @dataclass(frozen=True)
 class GrowthModel(LinearModel):
-    """Predicts the logarithm of a video's growth. The baseline is that of the ``median`` video."""
+    """Predicts the logarithm of a video's growth. The baseline grows by the ``median_ratio``."""
 
     low: float = 0.0
-    median: float = 0.0
     high: float = 0.0
+    median_ratio: float = 1.0
 
     def clipped(self, growth: Column) -> Column:
         """Hold a growth within the range that is usual."""
@@ -85,8 +84,9 @@ def train(videos: DataFrame, before: datetime.date, warehouse: Warehouse) -> Non
     (quantiles,) = examples.agg(F.percentile(F.round(growth, 3), _GROWTH_QUANTILES)).first()
     model = GrowthModel()
     if quantiles:
-        low, median, high = quantiles
-        model, features = GrowthModel(low=low, median=median, high=high), _features()
+        ratios = value_distribution(examples.select((actual / early).alias("ratio")), [], "ratio")
+        (low, high), (median_ratio,) = quantiles, ratios.agg(median_of("ratio")).first()
+        model, features = GrowthModel(low=low, high=high, median_ratio=median_ratio), _features()
         labelled = examples.withColumns({**features, "label": model.clipped(growth)})
         model = model.fitted(LinearRegression(solver="normal", regParam=1e-4), labelled, features)
     model.save(warehouse, MODEL)
@@ -106,7 +106,7 @@ def predict(videos: DataFrame, since: datetime.date, warehouse: Warehouse) -> He
             early,
             actual,
             (early + (early + 1.0) * F.expm1(growth)).alias("predicted_views"),
-            (early * math.exp(model.median)).alias("baseline"),
+            (early * model.median_ratio).alias("baseline"),
         )
     )
 

@@ -27,21 +27,57 @@ def posts(editor, month, *days):
     ]
 
 
-@pytest.mark.parametrize(
-    ("job", "table", "cutoff", "share_of_baseline"),
-    [
-        ("order_platforms", platforms.PREDICTIONS, date(2026, 4, 1), 0.85),
-        ("video_views", views.PREDICTIONS, MARCH_1, 0.95),
-        ("quota_misses", quota.PREDICTIONS, MARCH_1, 0.75),
-    ],
-)
-def test_models_beat_their_baseline(
-    spark, large_dir, warehouse, job, table, cutoff, share_of_baseline
-):
-    PREDICTORS[job](SourceTables(spark, large_dir), warehouse, cutoff, True)
-    error = HeldOutError.load(warehouse, f"{table}_error")
-    assert error.rows >= 200
-    assert error.model <= share_of_baseline * error.baseline
+def assert_beats_baseline(warehouse, table, errors, baseline_errors, share):
+    """Require the margin, and that the job itself has reported these same errors."""
+    assert len(errors) >= 200
+    assert errors.mean() <= share * baseline_errors.mean()
+    reported = HeldOutError.load(warehouse, f"{table}_error")
+    measured = (len(errors), errors.mean(), baseline_errors.mean())
+    assert (reported.rows, reported.model, reported.baseline) == pytest.approx(measured)
+
+
+def test_the_view_forecast_beats_the_median_ratio(spark, large_dir, warehouse):
+    series = sorted(sql_rows("video_day_series", large_dir), key=lambda row: row.log_date)
+    totals, early = {(row.video_id, row.log_date): row.total_views for row in series}, {}
+    for row in series:
+        if row.log_date - timedelta(1) == row.published_date and (row.total_views or 0) > 0:
+            early.setdefault(row.video_id, (row.total_views, row.log_date + timedelta(6)))
+    ratios = [
+        totals[video, week_old] / first
+        for video, (first, week_old) in early.items()
+        if week_old < MARCH_1 and totals.get((video, week_old)) is not None
+    ]
+    rows = PREDICTORS["video_views"](SourceTables(spark, large_dir), warehouse, MARCH_1, True)
+    rows = rows.filter("actual_views > 0").toPandas()
+    guesses = rows.predicted_views, rows.early_views * np.median(ratios)
+    errors = [abs(np.log1p(guess) - np.log1p(rows.actual_views)) for guess in guesses]
+    assert_beats_baseline(warehouse, views.PREDICTIONS, *errors, share=0.95)
+
+
+def test_the_quota_warning_beats_the_training_miss_rate(spark, large_dir, warehouse):
+    days_posted = defaultdict(set)
+    for row in sql_rows("stage_video_stats", large_dir):
+        if None not in (row.video_id, row.channel_key, row.editor_name, row.published_date):
+            case = row.channel_key, row.editor_name, row.published_date.replace(day=1)
+            days_posted[case].add((row.published_date.day, row.video_id))
+    trained = [own for case, own in days_posted.items() if case[2] < MARCH_1 and min(own)[0] <= 15]
+    rate = np.mean([len(own) < 16 for own in trained])
+    rows = PREDICTORS["quota_misses"](SourceTables(spark, large_dir), warehouse, MARCH_1, True)
+    rows = rows.toPandas()
+    errors = [(guess - rows.missed) ** 2 for guess in (rows.p_miss, rate)]
+    assert_beats_baseline(warehouse, quota.PREDICTIONS, *errors, share=0.75)
+
+
+def test_the_platform_model_beats_the_training_share(spark, large_dir, warehouse):
+    cutoff, checked = date(2026, 4, 1), sql_rows("validate_feed_runs", large_dir)
+    newest = max(row.snapshot_id for row in checked if row.verdict == "loadable")
+    tagged = f"platform != 'unknown' AND snapshot_id = {newest} AND log_date < '{cutoff}'"
+    trained = QUERIES["normalize_sales"](spark, large_dir).filter(tagged).toPandas()
+    rows = PREDICTORS["order_platforms"](SourceTables(spark, large_dir), warehouse, cutoff, True)
+    rows = rows.filter("platform != 'unknown'").toPandas()
+    guesses = rows.p_instagram, (trained.platform == "instagram").mean()
+    errors = [(guess - (rows.platform == "instagram")) ** 2 for guess in guesses]
+    assert_beats_baseline(warehouse, platforms.PREDICTIONS, *errors, share=0.85)
 
 
 @pytest.mark.parametrize("job", PREDICTORS)
@@ -99,10 +135,22 @@ def test_the_future_changes_no_prediction(spark, tmp_path):
 
 def test_the_revenue_forecast_beats_repeating_last_week(spark, large_dir, warehouse):
     daily = Models.from_folder(spark, large_dir).daily_revenue
-    error = revenue.publish_forecast(daily, date(2026, 4, 14), warehouse)
-    totals = warehouse.read(revenue.PREDICTIONS).toPandas().sum(numeric_only=True)
-    assert error.model < error.baseline
-    assert 0.5 < totals.forecast_revenue / totals.actual_revenue < 2
+    cutoff = date(2026, 4, 14)
+    error = revenue.publish_forecast(daily, cutoff, warehouse)
+    rows = warehouse.read(revenue.PREDICTIONS).toPandas()
+    last_week = {
+        (row.channel_key, row.log_date.weekday()): row.revenue or 0
+        for row in sql_rows("daily_channel_revenue", large_dir)
+        if row.log_date and cutoff - timedelta(7) <= row.log_date < cutoff
+    }
+    repeated = [last_week.get((r.channel_key, r.log_date.weekday()), 0) for r in rows.itertuples()]
+    model, baseline = (
+        math.sqrt(((rows.actual_revenue - guess) ** 2).mean())
+        for guess in (rows.forecast_revenue, repeated)
+    )
+    assert model < baseline
+    assert (error.model, error.baseline) == pytest.approx((model, baseline))
+    assert 0.5 < rows.forecast_revenue.sum() / rows.actual_revenue.sum() < 2
 
 
 def test_the_revenue_forecast_covers_every_active_channel_and_day(spark, odd_dir):
