@@ -1,4 +1,4 @@
-"""Training texts from chat logs: fold each message's events, then render the turns with a loss mask.
+"""Training texts from chat logs: fold each message's events, and render turns with a loss mask.
 
 An event has ``conv_id``, ``seq``, the ``turn`` and ``message_id`` that it concerns, a ``kind``, a
 ``role`` and a ``text``. By kind:
@@ -41,9 +41,9 @@ _DIGESTS = (
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """Renders a turn as its start, role, body mark, text and end. Each mark has the form ``<name>``.
+    """Renders a turn as its start, role, body mark, text and end. Marks look like ``<name>``.
 
-    In roles and texts, a backslash is doubled and one is put after the ``<`` of any mark. So no mark
+    In roles and texts, a backslash is doubled and one is put after the ``<`` of a mark. So no mark
     can be forged, and dropping the backslash of each pair gives the original back.
     """
 
@@ -113,7 +113,7 @@ class _Transcript:
 def events_from_turns(turns: DataFrame) -> DataFrame:
     """Make one event of each finished ``(conv_id, turn, role, text)``.
 
-    Rows of the same turn, repeated ones too, become separate messages in the order of role and text.
+    Rows of the same turn, repeated ones too, become separate messages, ordered by role and text.
     """
     same_turn = Window.partitionBy("conv_id", "turn").orderBy(
         F.asc_nulls_last("role"), F.asc_nulls_last("text")
@@ -154,7 +154,9 @@ def _fold(events: Iterable[tuple]) -> Iterator[_Message]:
             yield _Message(*message, speaker, "".join(parts))
 
 
-def _render(messages: Iterable[_Message], template: ChatTemplate, max_chars: int) -> Iterator[tuple]:
+def _render(
+    messages: Iterable[_Message], template: ChatTemplate, max_chars: int
+) -> Iterator[tuple]:
     for _, stretch in groupby(messages, attrgetter("conv_id", "stretch")):
         transcript = None
         for message in stretch:
@@ -175,7 +177,7 @@ def format_conversations(
     """Render each conversation's final messages as ``text``, with ``loss_spans`` in code points.
 
     The log is partitioned by conversation and stretch of turns, so that a huge conversation is
-    shared among tasks, and is folded as a sorted stream. A conversation takes a further row for each
+    shared among tasks, and is folded as a sorted stream. A conversation takes a new row for each
     stretch and after ``max_chars``; ``first_turn`` and ``first_message_id`` put its rows in order.
 
     Messages go by turn and id, and their events by ``seq``, all with nulls last. Ties go by kind,
@@ -187,7 +189,8 @@ def format_conversations(
     log = events.filter(F.col("kind").isin(*KINDS)).select(
         F.col("conv_id").cast("long"), stretch, *numbers, "kind", text_of("role"), text_of()
     )
-    order = [*map(F.asc_nulls_last, log.columns[:5]), F.array_position(F.lit(list(KINDS)), log.kind)]
+    by_kind = F.array_position(F.lit(list(KINDS)), F.col("kind"))
+    order = [*map(F.asc_nulls_last, ("conv_id", "stretch", "turn", "message_id", "seq")), by_kind]
     log = log.repartition("conv_id", "stretch").sortWithinPartitions(*order, "role", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -214,10 +217,12 @@ def _digests(batches: Iterator[pa.RecordBatch], template: ChatTemplate) -> Itera
     return _columns(digest(*group) for group in groupby(_rows(batches), itemgetter(0)))
 
 
-def digest_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def digest_conversations(
+    formatted: DataFrame, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
     """Read rendered conversations back, to check them against their source.
 
-    Gives the number and SHA-256 of the turns, each as role and text with a line feed after both, and
+    Gives the number and SHA-256 of the turns, each as role and text followed by line feeds, and
     the same for the unescaped text under the loss mask. A hash cannot be computed in parts, so a
     conversation's rows stream through one task, one at a time.
     """

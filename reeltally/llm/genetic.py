@@ -28,7 +28,7 @@ class Island:
         return np.bincount(packing + 1, self._sizes)[1:].astype(np.int64)
 
     def cost(self, packing: np.ndarray) -> tuple[int, int]:
-        """Rank packings: fewer bins first, then fuller ones, which leaves others easier to empty."""
+        """Rank packings: fewer bins first, then fuller ones, which leave others easier to empty."""
         fills = self.fills(packing)
         return len(fills), -int(fills @ fills)
 
@@ -94,7 +94,7 @@ class Island:
         return marked
 
     def _best_fit(self, packing: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """Put each item in turn into the bin that it leaves the least room in, or into a new one."""
+        """Put each item in turn into the bin where it leaves the least room, or into a new one."""
         rooms = self._capacity - self.fills(packing)
         usable = np.flatnonzero(rooms >= self._sizes[items].min(initial=self._capacity))
         bins_with = defaultdict(list)

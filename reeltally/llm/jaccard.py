@@ -37,7 +37,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _hub_pairs(entries: DataFrame, attempt: int) -> DataFrame:
-    """Pair every set with a hub of each of its signatures: the most typical set, or a random one."""
+    """Pair every set with the hub of each of its signatures: the most typical, or a random set."""
     draw = F.xxhash64("id", F.lit(attempt)) if attempt else F.col("id")
     hub = F.min(F.struct(draw.alias("draw"), *_ENTRY[1:])).alias("hub")
     hubs = entries.filter(F.col("reach") >= F.col("size")).groupBy("signature").agg(hub)
@@ -61,7 +61,7 @@ def _viable(meetings: DataFrame, partner: str) -> DataFrame:
 
 
 def _unsettled(entries: DataFrame) -> DataFrame:
-    """Keep the entries that may still link to another group, and note each signature's main group."""
+    """Keep the entries that may still link to another group, with each signature's main group."""
     groups = entries.groupBy("signature", "component").agg(
         F.count("*").alias("members"), F.min("size").alias("size"), F.max("reach").alias("reach")
     )
@@ -97,7 +97,7 @@ def _remaining_pairs(unsettled: DataFrame) -> DataFrame:
 
 
 def _merges(links: DataFrame) -> DataFrame:
-    """Give each group at an end of a link, as ``was``, the ``component`` that it becomes part of."""
+    """Give each group at an end of a link, as ``was``, the ``component`` that it merges into."""
     links = materialize(links.select("one", "other").distinct(), "links")
     ends = links.select(F.explode(F.array("one", "other")).alias("was")).distinct()
     return materialize(with_component(ends, "was", links), "merges")

@@ -46,7 +46,7 @@ _UPDATES = "block int, worker int, changes binary"
 
 @dataclass(frozen=True)
 class Schedule:
-    """Every training text is seen once, in one of ``rounds``, by a worker of about so many tokens."""
+    """Every training text is seen once, in one of the rounds, by a worker of so many tokens."""
 
     rounds: int = 3
     worker_tokens: int = 4_000_000

@@ -1,7 +1,7 @@
 """Packing documents into training sequences without cutting any that fit into one.
 
 Pieces are dealt at random into shards of bounded size, so each shard has the corpus's mix of
-lengths. Several islands evolve packings of a shard in parallel. Between epochs, a shuffle takes each
+lengths. Several islands evolve packings of a shard in parallel. Between epochs a shuffle takes each
 island's best packing to the next island of a ring. Only lengths take part in that; the pieces
 themselves are shuffled once, to meet their shard's best packing.
 """
@@ -145,7 +145,8 @@ def pack(pieces: DataFrame, capacity: int = 1024, evolution: Evolution = Evoluti
     carried = pieces.select(*columns_except(pieces.columns, place.names))
     # The tickets are written down, so a task that is run again deals its pieces the same way.
     ticketed = materialize(carried.withColumn("offset", F.monotonically_increasing_id()), "pieces")
-    count, fitting = ticketed.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
+    fits = F.col("length").between(1, capacity)
+    count, fitting = ticketed.agg(F.count("*"), F.count_if(fits)).first()
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces have no length from 1 to {capacity}")
 
@@ -162,7 +163,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, evolution: Evolution = Evoluti
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces into one row per sequence: its ``ids``, ``doc_ids`` and their ``offsets``."""
+    """Join packed pieces into one row per sequence: ``ids``, ``doc_ids`` and their ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda whole, part: F.concat(whole, part))
     return (

@@ -21,6 +21,8 @@ from reeltally.llm.secrets import scan_secrets
 from reeltally.llm.token_counts import count_tokens
 from reeltally.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity_model, score_toxicity
 
+_TOXICITY_FOLD = (1, 3)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the folder's tables."""
@@ -40,9 +42,9 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out, prediction, "score", "cross_entropy", "rejected")
 
 
-def labelled_toxicity_model(spark: SparkSession, data_dir: str, usable: Column) -> ToxicityModel:
-    """Fit the toxicity model on the usable labels. Of conflicting ones, toxic counts."""
-    labels = read_table(spark, data_dir, "labels").filter(usable)
+def labelled_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Fit the toxicity model on the labels that are not held out. In a conflict, toxic counts."""
+    labels = read_table(spark, data_dir, "labels").filter(~_in_fold(*_TOXICITY_FOLD))
     verdicts = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     documents = read_table(spark, data_dir, "documents")
     return fit_toxicity_model(labelled_examples(documents, verdicts, "toxic"))
@@ -50,11 +52,10 @@ def labelled_toxicity_model(spark: SparkSession, data_dir: str, usable: Column)
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity."""
-    held_out = _in_fold(1, 3)
-    model = labelled_toxicity_model(spark, data_dir, ~held_out)
+    model = labelled_toxicity_model(spark, data_dir)
     return score_toxicity(read_table(spark, data_dir, "documents"), model).select(
         "doc_id",
-        held_out,
+        _in_fold(*_TOXICITY_FOLD),
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
         "saved_bytes",

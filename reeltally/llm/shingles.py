@@ -93,7 +93,7 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _block_sets(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Give the shingles, set sizes and keys of a block's distinct texts, in the order of the keys."""
+    """Give the shingles, set sizes and keys of a block's distinct texts, ordered by key."""
     keys = pc.unique(block["text_key"]).sort()
     distinct = block.take(pc.index_in(keys, block["text_key"].combine_chunks()))
     parts = [_shingle_sets(batch["text"], width) for batch in text_batches(distinct.to_batches())]

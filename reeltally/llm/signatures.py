@@ -1,7 +1,7 @@
 """Prefix signatures made of single rare shingles and of combinations of frequent ones.
 
 The method is that of Wang, Xiao, Qin, Wang, Zhang and Ishikawa, "Local similarity search for
-unstructured text" (2016). Shingles of the k-th frequency class are dealt into groups, and every k of
+unstructured text" (2016). Shingles of the k-th frequency class are dealt into groups, and any k of
 one group make a signature. A set that shares no signature with n shingles of a group lacks at least
 n - k + 1 of them. A prefix is extended until these losses add up to more than a link allows, so
 two sets that link always share a signature. Few sets share a combination by chance.

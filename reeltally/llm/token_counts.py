@@ -48,7 +48,7 @@ def join_fields(records: DataFrame, fields: Sequence[str], separator: str = "\n"
 def allocate(
     starts: np.ndarray, ends: np.ndarray, edges: np.ndarray, rule: str
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Share tokens among the sections between ``edges``; also count those crossing each one's ends."""
+    """Share tokens among the sections between ``edges``, and count those that cross their ends."""
     count = len(edges) - 1
     first = np.searchsorted(edges, starts, "right") - 1
     crossing = ends > edges[first + 1]

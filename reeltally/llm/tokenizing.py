@@ -25,7 +25,7 @@ _WORDS_PER_LINE = 128
 
 
 def read_vocabulary(spark: SparkSession, path: str | None, default_name: str) -> bytes:
-    """Read a vocabulary from a local file or a URI; by default from the folder ``TOKENIZER_DIR``."""
+    """Read a vocabulary from a local file or URI; by default from the folder ``TOKENIZER_DIR``."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], default_name)
     if "://" in path:
         return bytes(spark.read.format("binaryFile").load(path).first()["content"])

@@ -7,7 +7,7 @@ and a distinct word is compressed only once.
 
 Toxic texts are mostly ordinary words. Dictionaries of what is merely frequent in each kind differ
 by chance far more than by toxicity, so the two are trained against each other: the toxic one on the
-word beginnings that set toxic texts apart, and the ordinary one on what ordinary texts hold of those.
+word beginnings that set toxic texts apart, and the other on what ordinary texts hold of those.
 """
 
 from __future__ import annotations
@@ -119,7 +119,7 @@ class _Trainer:
     def _candidates(
         self, texts: np.ndarray, words: np.ndarray, ordinary_uses: np.ndarray
     ) -> Iterator[tuple[str, float, np.ndarray]]:
-        """Yield stems that lean to toxic text, with the evidence in nats and the texts using them."""
+        """Yield stems that lean to toxic text, with their evidence in nats and their texts."""
         if not len(words) or not ordinary_uses.any():
             return
         share = len(words) / (len(words) + ordinary_uses.sum())

@@ -74,4 +74,4 @@ def test_odd_turns_and_a_huge_conversation_survive_the_round_trip(spark):
 
 
 def test_an_empty_log_gives_no_rows(spark):
-    assert digest_conversations(format_conversations(spark.createDataFrame([], EVENTS))).count() == 0
+    assert digest_conversations(format_conversations(spark.createDataFrame([], EVENTS))).isEmpty()

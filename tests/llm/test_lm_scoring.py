@@ -51,7 +51,7 @@ def test_workers_together_learn_a_dependency_that_skips_a_word(spark):
 
     def echoes():
         numbers = dice.choices(range(12), k=30)
-        return [word for n in numbers for word in (f"ask{n}", f"any{dice.randrange(12)}", f"say{n}")]
+        return " ".join(f"ask{n} any{dice.randrange(12)} say{n}" for n in numbers).split()
 
     training = documents(spark, [" ".join(echoes()) for _ in range(1500)])
     model = train_language_model(training, SMALL, Schedule(worker_tokens=16_000, rate=0.2))

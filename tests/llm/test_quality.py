@@ -15,7 +15,7 @@ def plain_counts(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeated = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)}
     return (
         len(words),
         sum(map(len, words)),

@@ -54,7 +54,8 @@ def test_crossing_tokens_go_where_the_rule_says(spark, tokenizer, rule):
     for doc_id, starts in enumerate(cuts):
         for start, end in tokenizer.encode(texts[doc_id]).offsets:
             homes = [(doc_id, sum(cut <= at for cut in starts) - 1) for at in range(start, end)]
-            chosen = {"first": homes[:1], "last": homes[-1:], "majority": [max(homes, key=homes.count)]}
+            majority = max(homes, key=homes.count)
+            chosen = {"first": homes[:1], "last": homes[-1:], "majority": [majority]}
             for home in chosen.get(rule, homes):
                 expected[home] += 1 / len(chosen.get(rule, homes))
 
@@ -76,7 +77,8 @@ def test_paragraphs_of_odd_rows_add_up_to_the_document(spark, tokenizer):
 
 
 def test_fields_and_unstated_sections(spark):
-    records = spark.createDataFrame([(1, "Hello", None, "world")], "doc_id long, a string, b string, c string")
+    columns = "doc_id long, a string, b string, c string"
+    records = spark.createDataFrame([(1, "Hello", None, "world")], columns)
     joined = join_fields(records, ["a", "b", "c"], separator=" ")
 
     def counted(sections):
@@ -89,9 +91,11 @@ def test_fields_and_unstated_sections(spark):
 
 def test_packed_sequences_give_every_document_back(spark, tokenizer):
     dice = random.Random(2)
-    texts = ODD_TEXTS + [" a" * 127, " a" * 128] + [prose(dice, dice.randint(1, 40)) for _ in range(400)]
+    texts = [*ODD_TEXTS, " a" * 127, " a" * 128]
+    texts += [prose(dice, dice.randint(1, 40)) for _ in range(400)]
     pieces = cut_into_pieces(cluttered(documents(spark, texts), "length", "ids"), capacity=128)
-    packed = pack(pieces.withColumn("shard", F.lit("mine")), 128, Evolution(shard_pieces=1000)).cache()
+    labelled = pieces.withColumn("shard", F.lit("mine"))
+    packed = pack(labelled, 128, Evolution(shard_pieces=1000)).cache()
     sequences = {row.sequence_id: bytes(row.ids) for row in assemble_sequences(packed).collect()}
 
     restored = defaultdict(list)
