@@ -3,7 +3,7 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with the
-tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were
+tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns they were
 given. A document without text passes every stage and is packed as the end token alone.
 """
 
@@ -26,7 +26,7 @@ from reeltally.session import build_session, materialize_only, scratch_scope
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labels finds toxic."""
-    return drop_toxic(docs, labelled_toxicity_model(spark, sf_dir, usable=F.lit(True)))
+    return drop_toxic(docs, labelled_toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its token ids, their checksum and a place in a sequence."""
+    """Give every piece of a document its token ids, their checksum and a place in a sequence."""
     return pack(cut_into_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
