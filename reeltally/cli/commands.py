@@ -19,6 +19,7 @@ from reeltally.plans.maintenance.sales_ledger import SalesLedger
 from reeltally.plans.maintenance.scrapes import VideoDayStore
 from reeltally.plans.predictive import jobs
 from reeltally.plans.publishing import refresh, sales, targets
+from reeltally.plans.publishing.dashboard import RevenueExport
 from reeltally.plans.quality.findings import publish_findings
 from reeltally.plans.reports.build import build_reports, reopen_views
 from reeltally.plans.reports.models import Models
@@ -74,8 +75,9 @@ def run_sql(tables: SourceTables, args: Namespace) -> None:
 
 def land(tables: SourceTables, args: Namespace) -> None:
     """Register fetched JSON pages as a new snapshot of the order feeds."""
-    folders = dict(feed.split("=", 1) for feed in args.feeds)
-    landing.land_snapshot(tables, args.snapshot, args.run_at, folders)
+    named = enumerate(feed.split("=", 1) for feed in args.feeds)
+    feeds = [landing.SavedFeed(name, position, folder) for position, (name, folder) in named]
+    landing.land_snapshot(tables, args.snapshot, args.run_at, feeds)
 
 
 def land_targets(tables: SourceTables, args: Namespace) -> None:
@@ -95,7 +97,7 @@ def ingest(tables: SourceTables, args: Namespace) -> None:
 
 
 def build(tables: SourceTables, args: Namespace) -> None:
-    """Rebuild the models. Sources are looked for in the database, the warehouse, then the folder."""
+    """Rebuild the models, from sources in the database, else the warehouse, else the folder."""
     build_reports(tables, _warehouse(tables, args), _database(tables, args))
 
 
@@ -123,6 +125,13 @@ def export(tables: SourceTables, args: Namespace) -> None:
         database.replace_table(name, materialize(warehouse.read(name), "export"))
 
 
+def export_changes(tables: SourceTables, args: Namespace) -> None:
+    """Export the daily revenue rows that a dashboard must insert, update or delete."""
+    sources = refresh.prefer_published(_warehouse(tables, args), tables.read)
+    report = Models(sources, tables.rules).daily_revenue
+    log.info("batch exported: %d", RevenueExport(tables.spark, args.location).export(report))
+
+
 def check(tables: SourceTables, args: Namespace) -> None:
     """Publish the faulty orders, the repeated keys and the rows with nulls."""
     counts = publish_findings(tables, _warehouse(tables, args))

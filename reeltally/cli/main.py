@@ -55,6 +55,7 @@ COMMANDS: dict[str, tuple[Command, str]] = {
     "load-sales": (commands.load_sales, "--warehouse|--database"),
     "upgrade-schema": (commands.upgrade_schema, "--warehouse|--database"),
     "export": (commands.export, "relations --warehouse --database"),
+    "export-changes": (commands.export_changes, "--warehouse --location"),
     "check": (commands.check, "--warehouse --strict"),
     "update-report": (commands.update_report, "--location"),
     "backfill": (commands.backfill, "--location --first --last"),

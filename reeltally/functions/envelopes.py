@@ -61,7 +61,7 @@ def record_id(item: Item) -> str | None:
 
 
 def cells(item: Item) -> dict[str, str | None]:
-    """Give the texts under ``fields``, else the item's own. Other ``fields`` are a ``ValueError``."""
+    """Give the texts under ``fields``, which must be an object, or else the item's own."""
     found = item.get("fields", item)
     if not isinstance(found, dict):
         raise ValueError("the fields of a record are not an object")

@@ -81,7 +81,7 @@ def date_words(text: Column | str) -> Column:
 
 
 def time_of_day(text: Column | str) -> Column:
-    """Return the seconds from midnight UTC in a typed date: 0 without a time, null for a wrong one."""
+    """Return a typed date's seconds from midnight UTC: 0 without a time, null for a wrong one."""
 
     def part(group: int) -> Column:
         return F.regexp_extract(F.lower(text), _CLOCK, group)

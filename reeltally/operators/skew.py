@@ -27,7 +27,7 @@ def shuffle_tasks(rows: DataFrame) -> int:
 def find_hot_groups(rows: DataFrame, *key: str) -> Column | None:
     """Return a test for the rows of oversized groups, or ``None`` if there are no such groups.
 
-    A group is oversized if it passes both the session's limit and a tenth of an average task's rows,
+    A group is oversized if it passes the session's limit and a tenth of an average task's rows,
     so there are fewer than ten per task. Sizes are estimated from a sample of the key. The answer
     only decides which of two exact plans a group takes, so it may be rough or stale.
     """

@@ -44,7 +44,7 @@ def widen_records(
 
 
 def align_feeds(feeds: Mapping[str, DataFrame], carry: Sequence[str] = ()) -> DataFrame:
-    """Stack the records of named feeds as one wide table, with nulls under the headers they lack."""
+    """Stack the records of named feeds as one wide table, with nulls under headers they lack."""
     headers = {feed: find_headers(records) for feed, records in feeds.items()}
     names = column_names(dict.fromkeys(chain(*headers.values())), [*carry, "feed", "feed_pos"])
 

@@ -12,6 +12,9 @@ from reeltally.config import SALES_TABLES
 from reeltally.plans.ingest.feeds import OrderFeeds
 from reeltally.plans.ingest.targets import summarize_targets
 from reeltally.plans.publishing import refresh, sales, targets
+from reeltally.plans.publishing.dashboard import RevenueExport
+from reeltally.plans.reports.models import Models
+from reeltally.session import scratch_folder
 from reeltally.sources.tables import SourceTables
 from reeltally.sources.warehouse import Warehouse
 
@@ -54,3 +57,14 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = copy_to_scratch(tables, *SALES_TABLES.values())
     refresh.refresh_all(OrderFeeds.of(tables), tables, warehouse)
     return refresh.summarize_refresh(warehouse)
+
+
+def export_revenue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the daily revenue to a new dashboard, and then what an ingest changes in it."""
+    tables = SourceTables(spark, data_dir)
+    warehouse = copy_to_scratch(tables, *SALES_TABLES.values())
+    dashboard = RevenueExport(spark, scratch_folder(spark, "dashboard"))
+    dashboard.export(Models(warehouse.read, tables.rules).daily_revenue)
+    sales.ingest_sales(OrderFeeds.of(tables), warehouse)
+    dashboard.export(Models(warehouse.read, tables.rules).daily_revenue)
+    return dashboard.read()

@@ -24,7 +24,7 @@ POST = ("video_id", "channel_key", "editor_name", "published_date")
 def _with_channel_key(rows: DataFrame, mapped: Column) -> DataFrame:
     """Set ``channel_key``, which is null exactly where ``channel_name`` is.
 
-    Saying so turns filters and joins on non-null keys into a test of the name that reaches the scan,
+    Saying so turns filters and joins on non-null keys into a test of the name at the scan,
     where they would otherwise repeat the cleaning.
     """
     key = F.when(F.col("channel_name").isNotNull(), null_to_empty(mapped))

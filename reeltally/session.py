@@ -123,7 +123,9 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_only(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+def materialize_only(
+    spark: SparkSession, build: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
     """Materialize what ``build`` returns, and free the scratch tables and shuffles that it took."""
     folder = scratch_folder(spark, purpose)
     with scratch_scope(spark), tuned(spark, _FREE_SHUFFLES, "true"):

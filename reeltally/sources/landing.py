@@ -6,15 +6,17 @@ Any HTTP client can do the fetching. It saves each feed's pages in a folder of t
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import UTC, datetime
+from itertools import starmap
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.errors import DataCheckError
 from reeltally.operators.projections import typed_projection
-from reeltally.operators.unions import union_feeds
+from reeltally.operators.unions import union_all
 from reeltally.schemas import SOURCES
 from reeltally.session import materialize
 from reeltally.sources.folders import Bookmark
@@ -26,6 +28,14 @@ _FILE_NAME = r"/(\d{1,9})(?:\.(\d{3}))?\.json\z"
 _IDS_PER_PAGE = 1001
 
 
+class SavedFeed(NamedTuple):
+    """An order feed, its place in the order of priority, and the folder with its pages."""
+
+    name: str
+    position: int
+    folder: str
+
+
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read one feed's files as ``status``, ``body`` and a ``place`` that rises in page order.
 
@@ -49,37 +59,37 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_snapshot(
-    tables: SourceTables,
-    snapshot_id: int,
-    run_at: datetime,
-    feed_folders: Mapping[str, str],
-    finished: bool = True,
+    tables: SourceTables, snapshot_id: int, run_at: datetime, feeds: Sequence[SavedFeed]
 ) -> None:
-    """Append one fetch of all feeds, which are given in order of priority, and then announce it.
+    """Append one fetch of the order feeds, and then announce it as finished.
 
-    Pages that have landed before are skipped, so a rerun finishes an interrupted landing. A fetch
-    that is announced as not ``finished`` is kept for the record and never loaded.
+    What has landed before is skipped, so a rerun finishes an interrupted landing.
     """
-    spark, snapshot = tables.spark, F.lit(snapshot_id).cast("bigint")
+    land_pages(tables, snapshot_id, feeds)
+    announce(tables, snapshot_id, run_at, finished_at=datetime.now(UTC))
 
-    def append_new(name: str, rows: DataFrame, key: str) -> None:
-        rows = rows.withColumn("snapshot_id", snapshot)
-        if tables.has_table(name):
-            landed = tables.read(name).filter(F.col("snapshot_id") == snapshot)
-            rows = rows.join(landed, key, "left_anti")
-        typed_projection(rows, SOURCES[name]).write.mode("append").parquet(tables.path(name))
 
-    if feed_folders:
-        feeds = {feed: read_page_files(spark, folder) for feed, folder in feed_folders.items()}
-        place = F.col("place") * len(feeds) + F.col("feed_pos")
-        pages = materialize(union_feeds(feeds).withColumn("place", place), "pages")
-        response_id = _first_id(tables, snapshot_id, pages) + F.col("place")
-        stamps = {"response_id": response_id, "fetched_at": _utc_time(datetime.now(UTC))}
-        append_new("feed_responses", pages.withColumns(stamps), "response_id")
+def land_pages(tables: SourceTables, snapshot_id: int, feeds: Sequence[SavedFeed]) -> None:
+    """Append those of a snapshot's pages that have not landed yet."""
 
-    ended = _utc_time(datetime.now(UTC)) if finished else F.lit(None)
-    run = spark.range(1).select(_utc_time(run_at).alias("run_at"), ended.alias("finished_at"))
-    append_new("feed_runs", run, "snapshot_id")
+    def read(number: int, feed: SavedFeed) -> DataFrame:
+        labels = {"feed": F.lit(feed.name), "feed_pos": F.lit(feed.position)}
+        place = F.col("place") * len(feeds) + number
+        return read_page_files(tables.spark, feed.folder).withColumns({**labels, "place": place})
+
+    pages = materialize(union_all(starmap(read, enumerate(feeds))), "pages")
+    response_id = _first_id(tables, snapshot_id, pages) + F.col("place")
+    stamps = {"response_id": response_id, "fetched_at": _utc_time(datetime.now(UTC))}
+    _append_new(tables, "feed_responses", snapshot_id, pages.withColumns(stamps))
+
+
+def announce(
+    tables: SourceTables, snapshot_id: int, run_at: datetime, finished_at: datetime | None
+) -> None:
+    """List a snapshot in ``feed_runs``, once. Without an end it is on record but never loaded."""
+    ended = _utc_time(finished_at) if finished_at else F.lit(None)
+    times = _utc_time(run_at).alias("run_at"), ended.alias("finished_at")
+    _append_new(tables, "feed_runs", snapshot_id, tables.spark.range(1).select(*times))
 
 
 def land_targets(tables: SourceTables, folder: str) -> None:
@@ -89,6 +99,15 @@ def land_targets(tables: SourceTables, folder: str) -> None:
     tables.replace("target_responses", typed)
 
 
+def _append_new(tables: SourceTables, name: str, snapshot_id: int, rows: DataFrame) -> None:
+    """Append a snapshot's rows, less those whose first column the table holds already."""
+    rows = typed_projection(rows.withColumn("snapshot_id", F.lit(snapshot_id)), SOURCES[name])
+    if tables.has_table(name):
+        landed = tables.read(name).filter(F.col("snapshot_id") == snapshot_id)
+        rows = rows.join(landed, rows.columns[0], "left_anti")
+    rows.write.mode("append").parquet(tables.path(name))
+
+
 def _first_id(tables: SourceTables, snapshot_id: int, pages: DataFrame) -> int:
     """Reserve ids for a snapshot's pages above all others. A rerun gets the same ones."""
     notes = f"{tables.folder}/_landing"

@@ -79,7 +79,8 @@ def _parse(responses: DataFrame, read_item: ReadItem, fields: dict[str, str]) ->
                 pa.StructArray.from_arrays(columns, list(fields)),
                 mask=pa.array([state != READABLE for state in states]),
             )
-            yield batch.append_column("page_state", pa.array(states)).append_column("records", records)
+            stated = batch.append_column("page_state", pa.array(states))
+            yield stated.append_column("records", records)
 
     record = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
     added = StructType.fromDDL(f"page_state string, records array<struct<{record}>>")

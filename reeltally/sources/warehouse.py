@@ -85,7 +85,7 @@ class Warehouse:
         return self.spark.table(self.sql_name(name))
 
     def refresh(self) -> None:
-        """Make this session see every table's current files, which Spark otherwise lists only once."""
+        """Make this session see every table's current files, which Spark otherwise lists once."""
         for name in self.table_names():
             self._register(name)
         for table in self.spark.sql(f"SHOW TABLES IN {quoted(self.database)}").collect():
@@ -218,7 +218,7 @@ class Warehouse:
         self._registered[name] = current
 
     def _is_listed(self, name: str) -> bool:
-        """Tell whether the catalog has a table, refusing one whose files the catalog itself owns."""
+        """Tell whether the catalog has a table, refusing one whose files the catalog owns."""
         table, catalog = self.sql_name(name), self.spark.catalog
         listed = catalog.tableExists(table)
         if listed and catalog.getTable(table).tableType != "EXTERNAL":

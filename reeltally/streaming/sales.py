@@ -38,9 +38,10 @@ def _without_redeliveries(orders: DataFrame) -> DataFrame:
         F.when(~has_id, batch_time()).alias("batch"),
     ]
     all_count = F.bool_and(~has_id)
+    revenue = F.when(all_count, F.sum("revenue")).otherwise(F.max("revenue"))
     totals = [
         F.when(all_count, F.count("*")).otherwise(1).alias("order_rows"),
-        F.zeroifnull(F.when(all_count, F.sum("revenue")).otherwise(F.max("revenue"))).alias("revenue"),
+        F.zeroifnull(revenue).alias("revenue"),
     ]
     return first_sightings(orders, [*_REVENUE_KEY, *identity], *totals).drop("digest", "batch")
 

@@ -3,11 +3,13 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from reeltally.errors import DataCheckError, SchemaError
 from reeltally.plans.ingest import audit
 from reeltally.plans.ingest.feeds import OrderFeeds
+from reeltally.plans.publishing.dashboard import RevenueExport
 from reeltally.plans.publishing.refresh import refresh_all, summarize_refresh
 from reeltally.plans.publishing.sales import ingest_sales
 from reeltally.plans.publishing.targets import load_targets
@@ -15,7 +17,7 @@ from reeltally.plans.reports.build import build_reports
 from reeltally.sources.tables import SourceTables
 from reeltally.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, rows_of
-from tests.tables import RULES, append_rows, fetch, item, runs, sale, snapshot, write_tables
+from tests.tables import RULES, append_rows, fetch, frame, item, runs, sale, snapshot, write_tables
 
 DAY = date(2026, 4, 3)
 
@@ -94,3 +96,22 @@ def test_targets_keep_every_header_and_outlive_an_empty_feed(spark, odd_dir, war
 
     load_targets(responses.filter("status != 200"), warehouse)
     assert_same_rows(warehouse.read("channel_targets"), loaded)
+
+
+def test_a_dashboard_gets_each_change_once_and_small_drifts_add_up(spark, tmp_path, stop_at):
+    def report(revenues):
+        rows = [(None, key, revenue, 1, None) for key, revenue in revenues.items()]
+        figures = {"revenue": "double", "orders": "bigint", "devices": "bigint"}
+        return frame(spark, rows, log_date="date", channel_key="string", **figures)
+
+    dashboard = RevenueExport(spark, str(tmp_path))
+    assert dashboard.read().isEmpty()
+    dashboard.export(report({None: 1, "": 2, "unknown": None}))
+    with stop_at(DataFrameWriter, "json"):
+        dashboard.export(report({}))
+    for revenue in (1.0006, 1.0012, 1.0012):
+        dashboard.export(report({None: revenue, "unknown": 0}))
+    expected = [(1, None, "insert", 1.0), (1, "", "insert", 2.0), (1, "unknown", "insert", None)]
+    expected += [(2, "", "delete", None), (2, "unknown", "update", 0.0)]
+    expected += [(3, None, "update", 1.0012)]
+    assert_same_rows(dashboard.read().drop("log_date", "orders", "devices"), expected)

@@ -5,7 +5,7 @@ from tests.tables import sale, snapshot
 MANY_RULES = [
     (2 * (3000 - n) + offset, rule_set, text.format(n % 1500), None, f"handle{n}")
     for n in range(3000)
-    for offset, (rule_set, text) in enumerate([("sales_handle", "%shop {}"), ("handle_alias", "n{}")])
+    for offset, rule_set, text in [(0, "sales_handle", "%shop {}"), (1, "handle_alias", "n{}")]
 ]
 
 

@@ -51,7 +51,9 @@ def test_a_spike_may_sit_exactly_on_both_thresholds(worked):
     looks = series("edge", calm | {8: 600, 9: 1600}) + series("stale", calm | {9: 600, 10: 1600})
     looks += series("small", {1: 0, 2: 0, 3: 0, 4: 0, 5: 999})
     looks += series("paced", calm | {4: 601, 5: 1601})
-    worked("viral_spikes", video_snapshots=looks).gives(("edge", april(9), "ch000", "A", 1000, 200.0))
+    worked("viral_spikes", video_snapshots=looks).gives(
+        ("edge", april(9), "ch000", "A", 1000, 200.0)
+    )
 
 
 def test_editors_share_places_and_a_skipped_month_has_none(worked):
@@ -67,7 +69,8 @@ def test_editors_share_places_and_a_skipped_month_has_none(worked):
 
 
 def test_a_silent_week_fails_and_extends_a_streak(worked):
-    looks = [row for day, n in {6: 4, 13: 3, 27: 4}.items() for row in posts(day, n, editor_name=None)]
+    weeks = {6: 4, 13: 3, 27: 4}
+    looks = [row for day, count in weeks.items() for row in posts(day, count, editor_name=None)]
     worked("posting_quota_streaks", video_snapshots=looks).gives(
         ("ch000", None, april(6), 4, "PASS", 1),
         ("ch000", None, april(13), 3, "FAIL", 1),
@@ -87,7 +90,7 @@ def test_followers_are_the_days_greatest_count(worked):
 
 
 def test_rolling_windows_hold_exactly_7_and_28_days(worked):
-    sales = [sale("ch000", april(day), amount) for day, amount in {7: 1, 8: 2, 28: 4, 29: 8}.items()]
+    sales = [sale("ch000", april(day), paid) for day, paid in {7: 1, 8: 2, 28: 4, 29: 8}.items()]
     looks = series("v", {1: 1000})
     worked("channel_rolling_performance", video_snapshots=looks, instagram_sales=sales).gives(
         ("ch000", april(1), 1000, 1000, 0.0, 0.0, 0.0),
@@ -120,7 +123,7 @@ def test_a_correlation_needs_fourteen_pairs(worked):
 
 def test_editors_share_by_positive_views_or_else_equally(worked):
     seen = [(1, "A", 30), (1, None, 10), (1, "B", -5), (2, "A", 0), (2, "B", None)]
-    looks = [snapshot(f"{day}{who}", april(day), views, editor_name=who) for day, who, views in seen]
+    looks = [snapshot(f"{day}{who}", april(day), n, editor_name=who) for day, who, n in seen]
     sales = [sale("ch000", april(day), amount) for day, amount in {1: 8, 2: -6, 3: 99}.items()]
     worked("editor_revenue_allocation", video_snapshots=looks, tiktok_sales=sales).gives(
         (april(1), "ch000", "A", 0.75, 6.0),

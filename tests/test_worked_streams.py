@@ -72,7 +72,7 @@ def test_a_health_window_ends_just_before_its_fifth_minute(worked):
 
 def test_a_refund_of_the_same_moment_delays_an_alert_and_a_later_one_leaves_it(worked):
     booked = [(0, 12), (0, -3), (1, 1), (2, -9)]
-    sales = [sale("x", april(3), paid, created_at=RUN_AT + timedelta(days)) for days, paid in booked]
+    sales = [sale("x", april(3), paid, created_at=RUN_AT + timedelta(n)) for n, paid in booked]
     targets = [("T4/2026", "x", "10", None)]
     worked("stream_target_alerts", tiktok_sales=sales, channel_targets=targets).gives(
         ("x", april(1), Decimal("10.000000"), RUN_AT + timedelta(1), 10.0)
