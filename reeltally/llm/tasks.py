@@ -111,6 +111,21 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
+def carrying(
+    documents: DataFrame, keep: Sequence[str], schema: str
+) -> tuple[list[Column], list[str], StructType]:
+    """Prepare a task that reads ``text`` and returns the columns to ``keep`` before ``schema``.
+
+    Gives its input columns, the plain aliases that it sees the kept ones by, and its result type.
+    """
+    added = StructType.fromDDL(schema)
+    columns = columns_except(keep, added.names)
+    kept = documents.select(*columns).schema.toNullable()
+    aliases = [name if name == "text" else f"kept_{n}" for n, name in enumerate(kept.names)]
+    inputs = [column.alias(alias) for column, alias in zip(columns, aliases) if alias != "text"]
+    return [*inputs, text_of()], aliases, StructType([*kept, *added])
+
+
 def map_texts(
     documents: DataFrame, keep: Sequence[str], start: Callable[[], TextKernel], schema: str
 ) -> DataFrame:
@@ -118,15 +133,12 @@ def map_texts(
 
     Each task calls ``start`` once for its kernel, which gets batches of texts with nulls as empty.
     """
-    added = StructType.fromDDL(schema)
-    kept = documents.select(*columns_except(keep, added.names)).schema.toNullable()
-    names = kept.names
+    inputs, kept, result = carrying(documents, keep, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         kernel = None
         for batch in text_batches(batches):
             kernel = kernel or start()
-            yield [*(batch[name] for name in names), *kernel(batch["text"].fill_null(""))]
+            yield [*(batch[alias] for alias in kept), *kernel(batch["text"].fill_null(""))]
 
-    inputs = documents.select(*columns_except(names, ["text"]), text_of())
-    return map_batches(inputs, run, StructType([*kept, *added]))
+    return map_batches(documents.select(*inputs), run, result)

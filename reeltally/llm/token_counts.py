@@ -15,10 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reeltally.llm.arrays import bounds_of, owners_of, ranges
-from reeltally.llm.tasks import Columns, columns_except, map_batches, text_batches, text_of
+from reeltally.llm.tasks import Columns, carrying, map_batches, text_batches, text_of
 from reeltally.llm.tokenizing import Encoder, share_tokenizer
 
 RULES = ("first", "last", "majority", "proportional")
@@ -114,22 +113,21 @@ def count_tokens(
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}")
     tokenizer = share_tokenizer(documents.sparkSession, tokenizer_path)
-    added = StructType.fromDDL(_COUNTS)
-    kept = documents.select(*columns_except(keep, added.names)).schema.toNullable()
-    names, by_line = kept.names, sections is None
+    inputs, kept, result = carrying(documents, keep, _COUNTS)
+    by_line = sections is None
 
     def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoder = Encoder(tokenizer.value)
         for batch in text_batches(batches):
             texts = batch["text"].fill_null("")
-            counts, starts, labels = _paragraphs(texts) if by_line else _stated(batch["section"])
+            counts, starts, labels = _paragraphs(texts) if by_line else _stated(batch["sections"])
             owners, lengths = owners_of(counts), pc.utf8_length(texts).to_numpy()
             text_bounds = bounds_of(lengths)
             starts = starts.clip(0, lengths[owners])
             edges = np.append(text_bounds[owners] + starts, text_bounds[-1])
             encoded = encoder.encode(texts)
             yield [
-                *(batch[name].take(owners) for name in names),
+                *(batch[alias].take(owners) for alias in kept),
                 ranges(np.zeros_like(counts), counts),
                 labels,
                 starts,
@@ -138,9 +136,8 @@ def count_tokens(
                 np.diff(encoded.bounds)[owners],
             ]
 
-    stated = [] if by_line else [_in_order(sections).alias("section")]
-    inputs = documents.select(*columns_except(names, ["text"]), text_of(), *stated)
-    counted = map_batches(inputs, attribute, StructType([*kept, *added]))
+    stated = [] if by_line else [_in_order(sections).alias("sections")]
+    counted = map_batches(documents.select(*inputs, *stated), attribute, result)
     if rule == "proportional":
         return counted
     return counted.withColumn("n_tokens", F.col("n_tokens").cast("long"))
