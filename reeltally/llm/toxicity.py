@@ -15,6 +15,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +24,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.arrays import run_bounds
+from reeltally.llm.arrays import bounds_of, run_bounds
 from reeltally.llm.sampling import MAX_BYTES, MAX_ROWS, training_sample
 from reeltally.llm.tasks import Columns, TextKernel, map_texts, stowed, unstowed
 from reeltally.llm.words import Memo, Words
 
 TOXIC_FROM = 0.7
 
-# Characters of one width save the same in every script, and more than a match's position costs.
-_ENCODING = "utf-32-le"
+# Knuth's multiplier for hashing 32 bits.
+_SPREAD = np.uint32(2_654_435_761)
 _STEM_LENGTHS = range(3, 13)
 # A toxic stem is at least so many times as frequent in toxic text as in ordinary text.
 _MIN_LIFT = 12
@@ -40,6 +41,14 @@ _COVER_DECAY = 0.7
 _FOLDS = 4
 
 
+def _as_bytes(text: str) -> bytes:
+    """Spread each character over four bytes, none of which it shares with its whole script.
+
+    A matched character then saves the same in every script, and more than a match's position costs.
+    """
+    return (np.frombuffer(text.encode("utf-32-le"), np.uint32) * _SPREAD).tobytes()
+
+
 @dataclass(frozen=True)
 class Dictionaries:
     """The content of the two dictionaries."""
@@ -70,7 +79,9 @@ class WordSavings:
         return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        frames = [f" {word} ".encode(_ENCODING) for word in words.to_numpy(zero_copy_only=False)]
+        content = _as_bytes("".join([f" {word} " for word in words.to_numpy(zero_copy_only=False)]))
+        bounds = 4 * bounds_of(pc.utf8_length(words).to_numpy() + 2)
+        frames = [content[start:end] for start, end in pairwise(bounds.tolist())]
 
         def lengths(compressor: zstandard.ZstdCompressor) -> np.ndarray:
             return np.fromiter(map(len, map(compressor.compress, frames)), np.int32, len(frames))
@@ -114,7 +125,7 @@ class _Trainer:
         harmless = [part for stem in stems for part in _parts_found(stem, ordinary_text)]
         # Both end alike, so a word that holds no toxic stem takes the same matches in either.
         common = "\n".join(["", *dict.fromkeys(harmless), "\n"])
-        return Dictionaries(("\n".join(stems) + common).encode(_ENCODING), common.encode(_ENCODING))
+        return Dictionaries(_as_bytes("\n".join(["", *stems]) + common), _as_bytes(common))
 
     def _candidates(
         self, texts: np.ndarray, words: np.ndarray, ordinary_uses: np.ndarray
