@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.sources.folders import Folder
+from reeltally.sources.folders import Bookmark
 
 # A day is wrapped in a struct so that a null one is kept.
 _SCHEMA = "video_id string, days array<struct<log_date: date>>"
@@ -25,11 +27,12 @@ class Sightings:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._folder = Folder(spark, location)
+        self._spark = spark
+        self._location = location
 
     def has(self, batch: int) -> bool:
         """Tell whether a batch has been added in full."""
-        return self._folder.holds(f"{batch}/_SUCCESS")
+        return self._pointer(batch).is_set()
 
     def add(self, batch: int, snapshots: DataFrame) -> None:
         """Add the next batch, in place of any earlier attempt at it."""
@@ -38,12 +41,18 @@ class Sightings:
         if merged:
             seen = seen.union(self._read(merged).select("video_id", F.inline("days")))
         days = seen.groupBy("video_id").agg(F.collect_set(F.struct("log_date")).alias("days"))
-        days.write.mode("overwrite").parquet(f"{self._folder.path}/{batch}")
+        folder = f"{batch}/{uuid.uuid4().hex}"
+        days.write.parquet(f"{self._location}/{folder}")
+        self._pointer(batch).update(folder=folder)
 
     def before(self, batch: int) -> DataFrame:
         """Read what the batches below a positive number saw. A video may take a few rows."""
         return self._read(_segments_through(batch - 1))
 
+    def _pointer(self, segment: int) -> Bookmark:
+        return Bookmark(self._spark, f"{self._location}/{segment}/_current")
+
     def _read(self, segments: set[int]) -> DataFrame:
-        folders = [f"{self._folder.path}/{segment}" for segment in sorted(segments)]
-        return self._folder.spark.read.schema(_SCHEMA).parquet(*folders)
+        folders = [self._pointer(segment).read()["folder"] for segment in sorted(segments)]
+        paths = [f"{self._location}/{folder}" for folder in folders]
+        return self._spark.read.schema(_SCHEMA).parquet(*paths)

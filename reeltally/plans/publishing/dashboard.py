@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.operators.projections import no_rows
 from reeltally.operators.unions import union_all
 from reeltally.schemas import ddl
-from reeltally.sources.folders import Folder
+from reeltally.sources.folders import Bookmark
 
 REVENUE_TOLERANCE = 0.001
 
@@ -38,40 +40,38 @@ def revenue_changes(report: DataFrame, shown: DataFrame) -> DataFrame:
 
 
 class RevenueExport:
-    """Batches of JSON records in the folders ``1``, ``2`` and so on of one export folder.
+    """Numbered batches of JSON records in an export folder.
 
-    A batch exists once its ``_SUCCESS`` file does, for the job and its readers alike. What the
-    dashboard shows after a batch is written before it, so a stopped export is simply done again.
+    A batch exists once its note under ``batches`` does, which names the folder of its ``records``.
+    An export that stops before that has left nothing that counts, and is simply done again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = Folder(spark, folder)
-
-    def last_batch(self) -> int:
-        """Give the number of the last complete batch, or 0."""
-        numbers = sorted(map(int, filter(str.isdigit, self._folder.names())), reverse=True)
-        return next((number for number in numbers if self._folder.holds(f"{number}/_SUCCESS")), 0)
+        self._folder = folder.rstrip("/")
+        self._batches = Bookmark(spark, f"{self._folder}/batches")
 
     def export(self, report: DataFrame) -> int:
         """Write what differs from the dashboard as the next batch, and give its number."""
-        number = self.last_batch() + 1
-        shown = self._compared(number - 1).filter(~F.col("action").eqNullSafe("delete"))
+        last, attempt = self._batches.read(), uuid.uuid4().hex
+        number = last.get("batch_no", 0) + 1
+        batch = {"batch_no": number, "records": f"records/{attempt}", "shown": f"shown/{attempt}"}
+        before = self._compared(last) if last else no_rows(self._spark, _RECORD)
+        shown = before.filter(~F.col("action").eqNullSafe("delete"))
         compared = revenue_changes(report, shown).select(F.lit(number).alias("batch_no"), "*")
-        compared.write.mode("overwrite").parquet(self._comparison_path(number))
-        records = self._compared(number).filter(F.col("action").isNotNull())
-        records.write.json(f"{self._folder.path}/{number}", "overwrite", ignoreNullFields=False)
+        compared.write.parquet(self._path(batch, "shown"))
+        records = self._compared(batch).filter(F.col("action").isNotNull())
+        records.write.json(self._path(batch, "records"), ignoreNullFields=False)
+        self._batches.update(**batch)
         return number
 
     def read(self) -> DataFrame:
-        """Read the records of all complete batches."""
-        batches = [f"{self._folder.path}/{number + 1}" for number in range(self.last_batch())]
-        return self._spark.read.schema(ddl(_RECORD)).json(batches, mode="FAILFAST")
+        """Read the records of all batches."""
+        folders = [self._path(batch, "records") for batch in self._batches.history()]
+        return self._spark.read.schema(ddl(_RECORD)).json(folders, mode="FAILFAST")
 
-    def _comparison_path(self, number: int) -> str:
-        return f"{self._folder.path}/shown/{number}"
+    def _path(self, batch: dict, part: str) -> str:
+        return f"{self._folder}/{batch[part]}"
 
-    def _compared(self, number: int) -> DataFrame:
-        if not number:
-            return no_rows(self._spark, _RECORD)
-        return self._spark.read.schema(ddl(_RECORD)).parquet(self._comparison_path(number))
+    def _compared(self, batch: dict) -> DataFrame:
+        return self._spark.read.schema(ddl(_RECORD)).parquet(self._path(batch, "shown"))

@@ -94,6 +94,10 @@ class Bookmark:
         newest = self._newest()
         return self._folder.read_note(f"{newest:09d}.json") if newest else {}
 
+    def history(self) -> list[dict[str, Any]]:
+        """Return all that was ever remembered, oldest first."""
+        return [self._folder.read_note(f"{n + 1:09d}.json") for n in range(self._newest())]
+
     def update(self, **content: Any) -> None:
         """Remember something new."""
         self._folder.write_note(f"{self._newest() + 1:09d}.json", content)
