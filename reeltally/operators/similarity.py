@@ -44,11 +44,11 @@ def _remainders(texts: DataFrame, column: str, growths: list[tuple[int, ...]]) -
     start_b, end_b = border(piece_b) + growth_a, border(piece_b + 1) + growth_a + growth_b
     kept = between(F.lit(0), start_a), between(end_a, start_b), between(end_b, F.length(text))
     return (
-        texts.select(column, _each(growths, "growth_a", "growth_b"))
+        texts.select("id", column, _each(growths, "growth_a", "growth_b"))
         .withColumn("known_length", F.length(text) - growth_a - growth_b)
         .select("*", _each(list(combinations(range(_PIECES), 2)), "piece_a", "piece_b"))
         .filter((known_length >= 0) & (end_a >= start_a) & (end_b >= start_b))
-        .select(column, F.xxhash64(known_length, piece_a, piece_b, *kept).alias("remainder"))
+        .select("id", F.xxhash64(known_length, piece_a, piece_b, *kept).alias("remainder"))
     )
 
 
@@ -59,13 +59,19 @@ def near_matches(typed: DataFrame, known: DataFrame) -> DataFrame:
     inserts, deletes or replaces one code point.
     """
     (typed_text,), (known_text,) = typed.columns, known.columns
-    # The generator keeps the filter out of the join, where it would run once per shared key.
+    # Texts travel as hashes. Should two share one, each only gains candidates that then fail.
+    typed = typed.withColumn("id", F.xxhash64(typed_text))
+    known = known.withColumn("id", F.xxhash64(known_text))
+    known_keys = _remainders(known, known_text, [(0, 0)]).withColumnRenamed("id", "known_id")
+    # The generator keeps the filter out of the join, where the distance would be computed twice.
     distance = F.explode(F.array(F.levenshtein(typed_text, known_text, MAX_EDITS)))
     return (
         _remainders(typed, typed_text, _GROWTHS)
-        .join(_remainders(known, known_text, [(0, 0)]).hint("merge"), "remainder")
-        .select(typed_text, known_text)
+        .join(known_keys.hint("merge"), "remainder")
+        .select("id", "known_id")
         .distinct()
-        .withColumn("distance", distance)
+        .join(typed, "id")
+        .join(known.withColumnRenamed("id", "known_id"), "known_id")
+        .select(typed_text, known_text, distance.alias("distance"))
         .filter(F.col("distance") >= 0)
     )

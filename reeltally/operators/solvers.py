@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reeltally.operators.unions import union_all
@@ -36,16 +36,22 @@ def conjugate_gradient(
     zeros = dict.fromkeys(("solution", "direction", "direction_image"), F.lit(0.0))
     state = equations.withColumns({"residual": F.col("target"), **zeros})
     carried = [F.max(name).alias(name) for name in state.columns if name != key]
+    totals = {
+        "size": F.sum(residual * scaled),
+        "curvature": F.sum(image * scaled),
+        "worst": F.max(F.abs(residual)),
+    }
     step = last_size = None
     for _ in range(MAX_STEPS):
+        written = Observation()
         state = materialize(
             union_all([state, coupling(state.withColumn("value", scaled))])
             .groupBy(key)
-            .agg(*carried, (F.max(residual) + F.zeroifnull(F.sum("value"))).alias("image")),
+            .agg(*carried, (F.max(residual) + F.zeroifnull(F.sum("value"))).alias("image"))
+            .observe(written, *[total.alias(name) for name, total in totals.items()]),
             "solver",
         )
-        totals = F.sum(residual * scaled), F.sum(image * scaled), F.max(F.abs(residual))
-        size, curvature, worst = state.agg(*totals).first()
+        size, curvature, worst = map(written.get.get, totals)
         if worst is None or worst <= tolerance:
             return state.select(*equations.columns, "solution")
 
