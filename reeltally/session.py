@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +34,6 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -66,6 +64,11 @@ def tuned(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]
             spark.conf.set(setting, before)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free the shuffle files of each query in a block as soon as that query ends."""
+    return tuned(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 @contextmanager
 def with_defaults(spark: SparkSession) -> Iterator[None]:
     """Give a caller's own session, for a block, those defaults that it has made no choice on."""
@@ -128,7 +131,7 @@ def materialize_only(
 ) -> DataFrame:
     """Materialize what ``build`` returns, and free the scratch tables and shuffles that it took."""
     folder = scratch_folder(spark, purpose)
-    with scratch_scope(spark), tuned(spark, _FREE_SHUFFLES, "true"):
+    with scratch_scope(spark), freeing_shuffles(spark):
         rows = build()
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
