@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from dataclasses import dataclass
+from itertools import takewhile
 from pathlib import Path
 from types import SimpleNamespace
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.plain_sql import plain_sql
 from reeltally.schemas import SOURCES
@@ -99,3 +100,21 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain(mode)
     return printed.getvalue()
+
+
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """Give a list that holds, after a block, the plans of all that the block wrote or collected."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_first() -> Iterator:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList().reverseIterator()
+        while executions.hasNext():
+            yield executions.next()
+
+    plans: list[str] = []
+    before = next((run.executionId() for run in newest_first()), -1)
+    yield plans
+    since = takewhile(lambda run: run.executionId() > before, newest_first())
+    plans += [run.physicalPlanDescription() for run in since]

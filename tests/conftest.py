@@ -31,6 +31,10 @@ def spark(tmp_path_factory):
             # No result may depend on the session's zone, so the tests use a distant one.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "6g",
+            # The tests run thousands of tiny jobs, which never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")
