@@ -144,10 +144,8 @@ def test_the_revenue_forecast_beats_repeating_last_week(spark, large_dir, wareho
         if row.log_date and cutoff - timedelta(7) <= row.log_date < cutoff
     }
     repeated = [last_week.get((r.channel_key, r.log_date.weekday()), 0) for r in rows.itertuples()]
-    model, baseline = (
-        math.sqrt(((rows.actual_revenue - guess) ** 2).mean())
-        for guess in (rows.forecast_revenue, repeated)
-    )
+    guesses = rows.forecast_revenue, repeated
+    model, baseline = (((rows.actual_revenue - guess) ** 2).mean() for guess in guesses)
     assert model < baseline
     assert (error.model, error.baseline) == pytest.approx((model, baseline))
     assert 0.5 < rows.forecast_revenue.sum() / rows.actual_revenue.sum() < 2

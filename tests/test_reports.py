@@ -100,12 +100,23 @@ def test_text_columns_are_cast_strictly(spark, example):
 )
 def test_shuffles_when_nothing_can_be_broadcast(spark, example, name, shuffles):
     with tuned(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
-        assert plan_of(QUERIES[name](spark, example)).count("Exchange ") == shuffles
+        plan = plan_of(QUERIES[name](spark, example))
+    # Besides these, both sides of the join from snapshots to alias rules are then shuffled once.
+    rule_joins = int(name != "stage_sales")
+    for rule_key in ("_rule_key", "match_text"):
+        assert plan.count(f"Exchange hashpartitioning({rule_key}") == rule_joins
+    assert plan.count("Exchange ") == shuffles + 2 * rule_joins
+
+
+def test_rules_of_the_usual_size_are_joined_without_moving_the_snapshots(spark, example):
+    plan = plan_of(QUERIES["stage_video_stats"](spark, example))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(_rule_key" not in plan
 
 
 def test_filters_and_column_choice_reach_the_scan(spark, example):
     plan = plan_of(QUERIES["follower_growth"](spark, example), "formatted")
-    (pushed,) = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    pushed, on_rules = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert "handle_alias" in on_rules
     for column in ("channel_name", "log_date", "follower_count"):
         assert f"IsNotNull({column})" in pushed
     assert "view_count" not in plan
