@@ -199,7 +199,7 @@ def fit_language_identifier(
     label or a letter teach nothing.
     """
     lettered = examples.filter(F.col("text").cast("string").rlike(r"\p{L}"))
-    sample = training_sample(lettered, label, max_rows, max_bytes)
+    sample = training_sample(lettered, label, max_rows, max_bytes).toArrow().sort_by("ticket")
     texts = sample["text"].combine_chunks()
     languages, truth = np.unique(np.array(sample["label"].to_pylist(), str), return_inverse=True)
     members = [np.flatnonzero(truth == language) for language in range(len(languages))]

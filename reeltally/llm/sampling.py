@@ -28,12 +28,12 @@ def labelled_examples(
     return documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
 
-def training_sample(examples: DataFrame, label: str, max_rows: int, max_bytes: int) -> pa.Table:
-    """Collect at most ``max_rows`` whole texts of ``max_bytes`` in all, as ``label`` and ``text``.
+def training_sample(examples: DataFrame, label: str, max_rows: int, max_bytes: int) -> DataFrame:
+    """Draw at most ``max_rows`` whole texts of ``max_bytes`` in all, as ``label`` and ``text``.
 
     Labels get about equal shares, and a rare label is taken whole. Copies count once. Rows without
-    label or text are left out, as is a text that no longer fits. The draw and its order depend
-    only on the texts and their labels.
+    label or text are left out, as is a text that no longer fits. The draw goes by ``ticket``, a
+    hash of just the text and its label.
     """
     texts = (
         examples.select(F.col(label).alias("label"), text_of())
@@ -49,5 +49,4 @@ def training_sample(examples: DataFrame, label: str, max_rows: int, max_bytes: i
             chosen.append(ticket)
             room -= size
     wanted = examples.sparkSession.createDataFrame(pa.table({"ticket": pa.array(chosen, "int64")}))
-    sample = texts.join(F.broadcast(wanted), "ticket", "semi").distinct()
-    return sample.toArrow().sort_by("ticket").select(["label", "text"])
+    return texts.join(F.broadcast(wanted), "ticket", "semi").distinct()

@@ -2,7 +2,7 @@
 
 Texts are dealt into blocks of bounded size. Each block counts its own shingles and sends the counts
 to the buckets that own them, and gets the corpus-wide counts back. A shingle thus travels once per
-block however many texts hold it, packed with thousands of others into one row.
+block however many texts hold it, and all that a block has for one bucket travel as one row.
 """
 
 from __future__ import annotations
@@ -42,7 +42,8 @@ from reeltally.llm.words import Words, window_hashes
 # A shingle's leading byte holds its level of frequency, so that sorting puts the rarest first.
 LEVEL_SHIFT = 56
 
-_BLOCK_BYTES = 6 << 20
+_BLOCK_BYTES = 5 << 20
+_KEYS_REMEMBERED = 1 << 18
 _SETS = "text_key binary, id long, size long, shared array<long>"
 
 
@@ -150,8 +151,15 @@ def _rank_block(block: pa.Table, answers: pa.Table, similarity: Similarity) -> C
 
 
 def _distinct_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Drop the copies of texts that this task has recently passed on."""
+    seen: set[bytes] = set()
     for batch in batches:
-        yield [pc.unique(batch["text"])]
+        if len(seen) > _KEYS_REMEMBERED:
+            seen.clear()
+        keys = batch["text_key"].to_pylist()
+        fresh = {key: row for row, key in enumerate(keys) if key not in seen}
+        seen.update(fresh)
+        yield batch.take(pa.array(fresh.values(), pa.int64())).columns
 
 
 def ranked_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -164,7 +172,8 @@ def ranked_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
     texts = documents.select(text_of()).filter(F.col("text").isNotNull())
     volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(math.ceil(volume / _BLOCK_BYTES), shuffle_width(documents.sparkSession))
-    blocks = map_batches(texts, _distinct_texts, "text string").select("text", text_key())
+    keyed = texts.select("text", text_key())
+    blocks = map_batches(keyed, _distinct_texts, "text string, text_key binary")
     blocks = blocks.withColumn("block", F.pmod(F.xxhash64("text_key"), count)).repartition("block")
     requests = map_groups(
         blocks,

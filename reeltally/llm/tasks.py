@@ -16,7 +16,10 @@ from reeltally.llm.arrays import chunks
 from reeltally.workers import ship_library
 
 # Array code takes some tens of bytes per byte of text, so this sets the memory of a worker.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
+
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 4 * BATCH_BYTES
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 TextKernel = Callable[[pa.Array], Columns]
@@ -57,13 +60,24 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _result_types(rows: DataFrame, schema: str | StructType) -> pa.Schema:
-    ship_library(rows.sparkSession)
+def _prepare(rows: DataFrame, schema: str | StructType) -> pa.Schema:
+    """Ready the session for a Python task, and give the task's result type.
+
+    Unless the caller has chosen a size, Spark is told to hand over far smaller batches than usual.
+    """
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
 def _table(columns: Columns, types: pa.Schema) -> pa.Table:
-    return pa.Table.from_arrays(list(columns), schema=types)
+    """Assemble a result in small batches, and return the memory that making it took."""
+    table = pa.Table.from_arrays(list(columns), schema=types)
+    rows_per_batch = 1 + len(table) * _TRANSFER_BYTES // max(table.nbytes, 1)
+    pa.default_memory_pool().release_unused()
+    return pa.Table.from_batches(table.to_batches(rows_per_batch), types)
 
 
 def map_batches(
@@ -72,12 +86,11 @@ def map_batches(
     schema: str | StructType,
 ) -> DataFrame:
     """Run a generator over each partition's batches. It yields the columns of ``schema``."""
-    types = _result_types(rows, schema)
+    types = _prepare(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield from _table(columns, types).to_batches()
-        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -86,7 +99,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Run a function on each group. The caller must have bounded the size of the groups."""
-    types = _result_types(rows, schema)
+    types = _prepare(rows, schema)
     return rows.groupBy(*keys).applyInArrow(lambda group: _table(function(group), types), schema)
 
 
@@ -98,7 +111,7 @@ def map_cogroups(
     schema: str | StructType,
 ) -> DataFrame:
     """Run a function on the two groups of each key, whose size the caller must have bounded."""
-    types = _result_types(left, schema)
+    types = _prepare(left, schema)
     paired = left.groupBy(key).cogroup(right.groupBy(key))
     return paired.applyInArrow(lambda one, other: _table(function(one, other), types), schema)
 

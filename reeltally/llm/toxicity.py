@@ -15,7 +15,9 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +26,19 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.arrays import bounds_of, run_bounds
+from reeltally.llm.arrays import bounds_of, from_blobs, run_bounds
 from reeltally.llm.sampling import MAX_BYTES, MAX_ROWS, training_sample
-from reeltally.llm.tasks import Columns, TextKernel, map_texts, stowed, unstowed
-from reeltally.llm.words import Memo, Words
+from reeltally.llm.tasks import (
+    Columns,
+    TextKernel,
+    map_groups,
+    map_texts,
+    shuffle_width,
+    stowed,
+    text_batches,
+    unstowed,
+)
+from reeltally.llm.words import Memo, Words, window_hashes
 
 TOXIC_FROM = 0.7
 
@@ -38,6 +49,7 @@ _STEM_LENGTHS = range(3, 13)
 _MIN_LIFT = 12
 # What is left of a text's weight in choosing stems after each chosen stem that it holds.
 _COVER_DECAY = 0.7
+_SHINGLE_WORDS = 5
 _FOLDS = 4
 
 
@@ -67,12 +79,13 @@ class WordSavings:
     @staticmethod
     def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         settings = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_LAZY2,
+            strategy=zstandard.STRATEGY_BTOPT,
             window_log=17,
             hash_log=14,
             chain_log=16,
             search_log=8,
             min_match=6,
+            target_length=256,
         )
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(compression_params=settings)
@@ -89,92 +102,119 @@ class WordSavings:
         return pa.array(lengths(self._ordinary) - lengths(self._toxic))
 
 
-def best_window_savings(words: Words, savings: np.ndarray, window_words: int) -> np.ndarray:
-    """Give each text's largest saving in a window, from the savings of its distinct words."""
-    running = np.concatenate([[0], np.cumsum(savings[words.codes], dtype=np.int64)])
-    owners = words.owners
-    ends = np.minimum(np.arange(len(owners)) + window_words, words.bounds[1:][owners])
-    best = np.zeros(len(words.counts), np.int64)
-    np.maximum.at(best, owners, running[ends] - running[:-1])
-    return best
-
-
-class _Trainer:
-    """Trains dictionaries on any part of one labelled sample."""
-
-    def __init__(self, words: Words, toxic: np.ndarray):
-        self._toxic = toxic
-        self._spellings = [f" {word} " for word in words.vocabulary.to_pylist()]
-        size = max(len(self._spellings), 1)
-        uses = np.sort(words.owners * size + words.codes)
-        self._texts, self._words = np.divmod(uses[run_bounds(uses)[:-1]], size)
-        spelled = pa.array(self._spellings, pa.string())
-        self._stems = [
-            pc.utf8_slice_codeunits(spelled, 0, 1 + length).dictionary_encode()
-            for length in _STEM_LENGTHS
-        ]
-
-    def train(self, chosen: np.ndarray, max_stems: int) -> Dictionaries:
-        """Train on the texts that are marked as chosen."""
-        toxic = (chosen & self._toxic)[self._texts]
-        ordinary = self._words[(chosen & ~self._toxic)[self._texts]]
-        uses = np.bincount(ordinary, minlength=len(self._spellings))
-        candidates = self._candidates(self._texts[toxic], self._words[toxic], uses)
-        stems = self._cover(list(candidates), max_stems)
-        ordinary_text = "".join(self._spellings[word] for word in np.flatnonzero(uses))
-        harmless = [part for stem in stems for part in _parts_found(stem, ordinary_text)]
-        # Both end alike, so a word that holds no toxic stem takes the same matches in either.
-        common = "\n".join(["", *dict.fromkeys(harmless), "\n"])
-        return Dictionaries(_as_bytes("\n".join(["", *stems]) + common), _as_bytes(common))
-
-    def _candidates(
-        self, texts: np.ndarray, words: np.ndarray, ordinary_uses: np.ndarray
-    ) -> Iterator[tuple[str, float, np.ndarray]]:
-        """Yield stems that lean to toxic text, with their evidence in nats and their texts."""
-        if not len(words) or not ordinary_uses.any():
-            return
-        share = len(words) / (len(words) + ordinary_uses.sum())
-        for stems in self._stems:
-            of_word = stems.indices.to_numpy()
-            toxic = np.bincount(of_word[words], minlength=len(stems.dictionary)) + 1e-9
-            ordinary = np.bincount(of_word, ordinary_uses) + 1e-9
-            rate = toxic / (toxic + ordinary)
-            evidence = toxic * np.log(rate / share) + ordinary * np.log((1 - rate) / (1 - share))
-            leaning = toxic / share >= _MIN_LIFT * ordinary / (1 - share)
-            used = np.flatnonzero((leaning & (evidence >= self._min_evidence))[of_word[words]])
-            used = used[np.argsort(of_word[words[used]], kind="stable")]
-            for uses in np.split(used, run_bounds(of_word[words[used]])[1:-1]):
-                if len(uses) and texts[uses[0]] != texts[uses[-1]]:
-                    stem = of_word[words[uses[0]]]
-                    yield stems.dictionary[stem].as_py(), evidence[stem], texts[uses]
-
-    @property
-    def _min_evidence(self) -> float:
-        """About what the best of this many words would reach by chance."""
-        return np.log(len(self._spellings) + 1) - 2
-
-    def _cover(self, candidates: list[tuple[str, float, np.ndarray]], max_stems: int) -> list[str]:
-        """Choose stems greedily, discounting the texts that chosen stems already explain.
-
-        This keeps out the harmless words of a toxic text that has many near copies.
-        """
-        weights = np.ones(len(self._toxic))
-        queue = [(-nats, -len(stem), n) for n, (stem, nats, _) in enumerate(candidates)]
-        heapq.heapify(queue)
-        chosen: list[str] = []
-        while queue and len(chosen) < max_stems:
-            _, length, n = heapq.heappop(queue)
-            stem, nats, texts = candidates[n]
-            worth = nats * weights[texts].mean()
-            nested = any(stem.startswith(other) or other.startswith(stem) for other in chosen)
-            if nested or worth < self._min_evidence / 2:
-                continue
-            if queue and (-worth, length, n) > queue[0]:
-                heapq.heappush(queue, (-worth, length, n))
-                continue
-            chosen.append(stem)
-            weights[texts] *= _COVER_DECAY
-        return chosen
+class WindowSavings:
+    """Gives each text of a batch its largest saving in any window."""
+
+    def __init__(self, dictionaries: Dictionaries, window_words: int):
+        self._word_savings = Memo(WordSavings(dictionaries))
+        self._window_words = window_words
+
+    def __call__(self, texts: pa.Array) -> np.ndarray:
+        words = Words.plain(texts)
+        running = bounds_of(self._word_savings(words.vocabulary).to_numpy()[words.codes])
+        owners = words.owners
+        ends = np.minimum(np.arange(len(owners)) + self._window_words, words.bounds[1:][owners])
+        best = np.zeros(len(texts), np.int64)
+        np.maximum.at(best, owners, running[ends] - running[:-1])
+        return best
+
+
+class _Stem(NamedTuple):
+    """A word beginning that leans to toxic text, how surely, and the toxic texts that use it."""
+
+    spelling: str
+    nats: float
+    texts: np.ndarray
+
+
+def _word_uses(sample: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """List the distinct words of each text: all spellings, and the word and text of each use.
+
+    Texts with the same smallest shingle hash are probably near copies, and only the first counts.
+    """
+    words_used = [pa.array([], pa.large_string()).dictionary_encode()]
+    users, seen, offset = [], {}, 0
+    for batch in text_batches(sample.to_batches()):
+        words = Words.plain(batch["text"])
+        shingles, _, owners = window_hashes(words.hashes(), words.bounds, _SHINGLE_WORDS)
+        smallest = ~np.arange(offset, offset + len(batch), dtype=np.uint64)
+        np.minimum.at(smallest, owners, shingles)
+        kinds = enumerate(zip(smallest.tolist(), batch["label"].to_pylist()), offset)
+        is_first = np.array([seen.setdefault(kind, text) == text for text, kind in kinds])
+        uses = np.sort((words.owners << 32 | words.codes)[is_first[words.owners]])
+        uses = uses[run_bounds(uses)[:-1]]
+        words_used.append(pa.DictionaryArray.from_arrays(uses.astype(np.int32), words.vocabulary))
+        users.append((uses >> 32).astype(np.int32) + offset)
+        offset += len(batch)
+    merged = pa.chunked_array(words_used).unify_dictionaries().combine_chunks()
+    texts = pa.chunked_array(users, pa.int32()).to_numpy()
+    return merged.dictionary, merged.indices.to_numpy(), texts
+
+
+def train_dictionaries(sample: pa.Table, max_stems: int) -> Dictionaries:
+    """Train both dictionaries on a bounded sample of ``text`` with a boolean ``label``."""
+    vocabulary, words, texts = _word_uses(sample)
+    spellings = pc.binary_join_element_wise(" ", vocabulary.cast(pa.string()), " ", "")
+    toxic = sample["label"].to_numpy()[texts]
+    ordinary_uses = np.bincount(words[~toxic], minlength=len(spellings))
+    # About what the best of this many words would reach by chance.
+    min_nats = np.log(len(spellings) + 1) - 2
+    candidates = _leaning_stems(spellings, words[toxic], texts[toxic], ordinary_uses, min_nats)
+    stems = _cover(list(candidates), len(sample), min_nats / 2, max_stems)
+
+    ordinary_text = from_blobs(spellings.filter(ordinary_uses > 0))[0].tobytes().decode()
+    harmless = [part for stem in stems for part in _parts_found(stem, ordinary_text)]
+    # Both end alike, so a word that holds no toxic stem takes the same matches in either.
+    common = "\n".join(["", *dict.fromkeys(harmless), "\n"])
+    return Dictionaries(_as_bytes("\n".join(["", *stems]) + common), _as_bytes(common))
+
+
+def _leaning_stems(
+    spellings: pa.Array,
+    words: np.ndarray,
+    texts: np.ndarray,
+    ordinary_uses: np.ndarray,
+    min_nats: float,
+) -> Iterator[_Stem]:
+    """Test the beginnings of the ``words`` that toxic ``texts`` use, by their likelihood ratio."""
+    if not len(words) or not ordinary_uses.any():
+        return
+    share = len(words) / (len(words) + ordinary_uses.sum())
+    for length in _STEM_LENGTHS:
+        stems = pc.utf8_slice_codeunits(spellings, 0, 1 + length).dictionary_encode()
+        stem_of = stems.indices.to_numpy()
+        toxic = np.bincount(stem_of[words], minlength=len(stems.dictionary)) + 1e-9
+        ordinary = np.bincount(stem_of, ordinary_uses) + 1e-9
+        rate = toxic / (toxic + ordinary)
+        nats = toxic * np.log(rate / share) + ordinary * np.log((1 - rate) / (1 - share))
+        leaning = (toxic / share >= _MIN_LIFT * ordinary / (1 - share)) & (nats >= min_nats)
+        uses = np.flatnonzero(leaning[stem_of[words]])
+        uses = uses[np.argsort(stem_of[words[uses]], kind="stable")]
+        for start, end in pairwise(run_bounds(stem_of[words[uses]])):
+            stem, users = stem_of[words[uses[start]]], texts[uses[start:end]]
+            if users[0] != users[-1]:
+                yield _Stem(stems.dictionary[stem].as_py(), nats[stem], users)
+
+
+def _cover(stems: list[_Stem], texts: int, min_worth: float, max_stems: int) -> list[str]:
+    """Choose stems greedily, discounting the texts that chosen stems already explain."""
+    weights = np.ones(texts)
+    queue = [(-stem.nats, -len(stem.spelling), n) for n, stem in enumerate(stems)]
+    heapq.heapify(queue)
+    chosen: list[str] = []
+    while queue and len(chosen) < max_stems:
+        _, length, n = heapq.heappop(queue)
+        spelling, nats, users = stems[n]
+        worth = nats * weights[users].mean()
+        nested = any(spelling.startswith(other) or other.startswith(spelling) for other in chosen)
+        if nested or worth < min_worth:
+            continue
+        if queue and (-worth, length, n) > queue[0]:
+            heapq.heappush(queue, (-worth, length, n))
+            continue
+        chosen.append(spelling)
+        weights[users] *= _COVER_DECAY
+    return chosen
 
 
 def _parts_found(stem: str, text: str) -> Iterator[str]:
@@ -213,17 +253,27 @@ class ToxicityModel:
 
     def kernel(self) -> TextKernel:
         """Make the function that gives the columns of ``score_toxicity`` for a batch."""
-        word_savings = Memo(WordSavings(self.dictionaries))
+        window_savings = WindowSavings(self.dictionaries, self.window_words)
 
         def score(texts: pa.Array) -> Columns:
-            words = Words.plain(texts)
-            savings = word_savings(words.vocabulary).to_numpy()
-            best = best_window_savings(words, savings, self.window_words)
+            best = window_savings(texts)
             return np.interp(best, self.thresholds, self.probabilities), best
 
         return score
 
 
+def _train_without_fold(sample: pa.Table, window_words: int, max_stems: int) -> Columns:
+    """Train on the sample less one fold, and measure that fold. The last fold is empty."""
+    sample, fold = sample.sort_by("ticket"), sample["fold"][0].as_py()
+    held_out = np.arange(len(sample)) % _FOLDS == fold
+    dictionaries = train_dictionaries(sample.filter(~held_out), max_stems)
+    measure, unseen = WindowSavings(dictionaries, window_words), sample.filter(held_out)
+    batches = text_batches(unseen.to_batches())
+    savings = [best for batch in batches for best in measure(batch["text"])]
+    row = fold, dictionaries.toxic, dictionaries.ordinary, savings, unseen["label"].to_pylist()
+    return [[value] for value in row]
+
+
 def fit_toxicity_model(
     examples: DataFrame,
     label: str = "toxic",
@@ -239,18 +289,18 @@ def fit_toxicity_model(
     """
     labelled = examples.select("text", F.col(label).cast("boolean").alias("toxic"))
     sample = training_sample(labelled, "toxic", max_rows, max_bytes)
-    words = Words.plain(sample["text"].combine_chunks())
-    toxic = sample["label"].to_numpy()
-    trainer = _Trainer(words, toxic)
-
-    folds = np.arange(len(toxic)) % _FOLDS
-    unseen_savings = np.zeros(len(toxic), np.int64)
-    for fold in range(_FOLDS):
-        savings = WordSavings(trainer.train(folds != fold, max_stems))(words.vocabulary)
-        best = best_window_savings(words, savings.to_numpy(), window_words)
-        unseen_savings[folds == fold] = best[folds == fold]
-    dictionaries = trainer.train(np.ones(len(toxic), bool), max_stems)
-    return ToxicityModel(dictionaries, window_words, *_fit_scale(unseen_savings, toxic))
+    copies = sample.withColumn("fold", F.explode(F.lit(list(range(_FOLDS + 1)))))
+    fits = map_groups(
+        copies.repartition(shuffle_width(examples.sparkSession), "fold"),
+        ["fold"],
+        partial(_train_without_fold, window_words=window_words, max_stems=max_stems),
+        "fold int, toxic binary, ordinary binary, savings array<long>, labels array<boolean>",
+    ).collect()
+    whole = [Dictionaries(bytes(f.toxic), bytes(f.ordinary)) for f in fits if f.fold == _FOLDS]
+    savings = np.array([best for fit in fits for best in fit.savings], np.int64)
+    toxic = np.array([label for fit in fits for label in fit.labels], bool)
+    dictionaries = whole[0] if whole else Dictionaries(b"", b"")
+    return ToxicityModel(dictionaries, window_words, *_fit_scale(savings, toxic))
 
 
 def score_toxicity(

@@ -91,7 +91,7 @@ def window_hashes(
 class Memo:
     """Remembers a costly function of words from batch to batch, for up to ``capacity`` bytes."""
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 32 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 16 << 20):
         self._compute = compute
         self._capacity = capacity
         self._words: pa.Array | None = None

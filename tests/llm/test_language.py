@@ -90,7 +90,8 @@ def test_the_sample_is_bounded_and_keeps_a_rare_label(spark):
     texts = [f"text {number:04d}" for number in range(1000)] + ["copy"] * 500 + ["rare"]
     examples = documents(spark, texts, lang=["common"] * 1500 + ["rare"])
     sample = training_sample(examples, "lang", max_rows=100, max_bytes=450)
-    drawn = sample["text"].to_pylist()
+    drawn = sorted(row.text for row in sample.collect())
     assert "rare" in drawn and len(set(drawn)) == len(drawn)
     assert 400 < sum(map(len, drawn)) <= 450
-    assert sample == training_sample(examples.repartition(5), "lang", max_rows=100, max_bytes=450)
+    again = training_sample(examples.repartition(5), "lang", max_rows=100, max_bytes=450)
+    assert sorted(row.text for row in again.collect()) == drawn
