@@ -81,7 +81,9 @@ def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default) -
     """Find each wanted key among sorted ``keys`` and give its value, or ``default``."""
     if not len(keys):
         return np.full(len(wanted), default, values.dtype)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    # Searching in rising order keeps the search within the processor's cache.
+    order, places = np.argsort(wanted), np.empty(len(wanted), np.intp)
+    places[order] = np.minimum(np.searchsorted(keys, wanted[order]), len(keys) - 1)
     return np.where(keys[places] == wanted, values[places], default)
 
 

@@ -10,13 +10,16 @@ language models" (2011).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 
 from reeltally.llm.arrays import combine, ranges, scramble
 
-_STEP_TOKENS = 512
-_MAX_LOGIT = 40
+_STEP_CHOICES = 512
+_MAX_LOGIT = 60
+# The parts of a choice: which softmax makes it, its outcome, and each feature's row of weights.
+_SOFTMAX, _OUTCOME, _ROWS = 0, 1, slice(2, None)
 
 
 @dataclass(frozen=True)
@@ -51,17 +54,18 @@ class Predictor:
         # Softmax 0 chooses the class, and softmax 1 + c the slot within class c.
         priors = np.vstack([totals.T, by_class / np.maximum(totals, 1e-300)])
         self._priors = np.log(np.maximum(priors, 1e-30)).astype(np.float32)
-        self._ones = np.ones(shape.classes, np.float32)
+        self._across_outcomes = np.ones(shape.classes, np.float32)
+        self._across_features = np.ones(len(shape.features), np.float32)
 
     def log10_probabilities(self, slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Give the probability of every slot after those before it in its text."""
-        rows, softmaxes, outcomes = self._choices(slots, bounds)
-        chances = np.empty(len(outcomes))
-        for start in range(0, len(outcomes), _STEP_TOKENS):
-            step = slice(start, start + _STEP_TOKENS)
-            odds = self._odds(self.weights.take(rows[:, step], axis=0), softmaxes[step])
-            chances[step] = odds[np.arange(len(odds)), outcomes[step]] / (odds @ self._ones)
-        return np.log10(chances.clip(1e-38)).reshape(2, -1).sum(axis=0)
+        choices, chances = self._choices(slots, bounds), []
+        for start in range(0, choices.shape[1], _STEP_CHOICES):
+            step = choices[:, start : start + _STEP_CHOICES]
+            odds = self._odds(self.weights.take(step[_ROWS], axis=0), step[_SOFTMAX])
+            chosen = odds[np.arange(len(odds)), step[_OUTCOME]]
+            chances.append(chosen / (odds @ self._across_outcomes))
+        return np.log10(np.concatenate(chances).clip(1e-37)).reshape(2, -1).sum(axis=0, dtype=float)
 
     def learn(self, slots: np.ndarray, bounds: np.ndarray, rate: float) -> None:
         """Take gradient steps over all tokens, each step drawing on all the texts.
@@ -69,38 +73,39 @@ class Predictor:
         Where tokens of one step share a row, one of their updates takes effect, as in lock-free
         gradient descent. That keeps a frequent feature from overshooting.
         """
-        rows, softmaxes, outcomes = self._choices(slots, bounds)
-        steps = -(-len(outcomes) // _STEP_TOKENS)
+        choices = self._choices(slots, bounds)
+        whole_row = np.dtype((np.void, self.weights[0].nbytes))
+        steps = -(-choices.shape[1] // _STEP_CHOICES)
         for start in range(steps):
-            step = slice(start, None, steps)
-            touched = rows[:, step].copy()
-            active = self.weights.take(touched, axis=0)
-            gradient = self._odds(active, softmaxes[step])
-            gradient *= (rate / (gradient @ self._ones))[:, None]
-            gradient[np.arange(len(gradient)), outcomes[step]] -= rate
+            step = choices[:, start::steps].astype(np.intp)
+            active = self.weights.take(step[_ROWS], axis=0)
+            gradient = self._odds(active, step[_SOFTMAX])
+            gradient *= (rate / (gradient @ self._across_outcomes))[:, None]
+            gradient[np.arange(len(gradient)), step[_OUTCOME]] -= rate
             active -= gradient
-            self.weights[touched] = active
+            self.weights.view(whole_row).put(step[_ROWS], active.view(whole_row))
 
     def _odds(self, active: np.ndarray, softmaxes: np.ndarray) -> np.ndarray:
         logits = self._priors.take(softmaxes, axis=0)
-        for feature in active:
-            logits += feature
-        return np.exp(np.minimum(logits, _MAX_LOGIT, out=logits), out=logits)
-
-    def _choices(
-        self, slots: np.ndarray, bounds: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """List all choices of a class, then all of a slot: their rows, softmaxes and outcomes."""
+        logits += (self._across_features @ active.reshape(len(active), -1)).reshape(logits.shape)
+        return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+
+    def _choices(self, slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Give a column for each token's choice of a class, and then for each choice of a slot."""
         shape, lengths = self._shape, np.diff(bounds)
         places = ranges(np.zeros_like(lengths), lengths)
-        classes, members = np.divmod(slots, shape.classes)
-        rows = np.empty((len(shape.features), 2, len(slots)), np.intp)
-        for number, distances in enumerate(shape.features):
-            context = scramble(np.array([number]))
+        classes, members = np.divmod(slots.astype(np.int32), shape.classes)
+        earlier = {
+            distance: np.where(places >= distance, np.roll(slots, distance), shape.slots)
+            for distance in set(chain(*shape.features))
+        }
+        choices = np.zeros((2 + len(shape.features), 2, len(slots)), np.int32)
+        choices[_SOFTMAX, 1] = classes + 1
+        choices[_OUTCOME] = classes, members
+        for number, (rows, distances) in enumerate(zip(choices[_ROWS], shape.features)):
             for distance in distances:
-                earlier = np.where(places >= distance, np.roll(slots, distance), shape.slots)
-                context = combine(context, earlier)
-            rows[number, 0] = context >> (64 - shape.row_bits)
-            rows[number, 1] = (rows[number, 0] + 1 + classes) & (len(self.weights) - 1)
-        softmaxes = np.concatenate([np.zeros_like(classes), classes + 1])
-        return rows.reshape(len(rows), -1), softmaxes, np.concatenate([classes, members])
+                seed = combine(scramble(np.array([number])), distance)
+                row_of = combine(seed, np.arange(shape.slots + 1)) >> (64 - shape.row_bits)
+                rows[0] ^= row_of.astype(np.int32)[earlier[distance]]
+            rows[1] = (rows[0] + choices[_SOFTMAX, 1]) & (len(self.weights) - 1)
+        return choices.reshape(len(choices), -1)
