@@ -33,7 +33,7 @@ from reeltally.llm.tasks import (
     text_of,
 )
 from reeltally.llm.words import Words
-from reeltally.session import materialize, materialize_only
+from reeltally.session import freeing_shuffles, materialize, materialize_only
 
 SMOOTHING = 0.1
 
@@ -222,7 +222,9 @@ def train_language_model(
         share = texts.filter(F.pmod(F.xxhash64("text"), schedule.rounds) == number)
         start = spark.sparkContext.broadcast(weights)
         train = partial(_train_worker, lexicon=lexicon, start=start, rate=schedule.rate)
-        weights = _mixed(weights, map_batches(share.coalesce(workers), train, _UPDATES), workers)
+        updates = map_batches(share.coalesce(workers), train, _UPDATES)
+        with freeing_shuffles(spark):
+            weights = _mixed(weights, updates, workers)
         start.destroy()
     return LanguageModel(vocabulary, n_tokens, n_distinct, lexicon, weights)
 
