@@ -15,6 +15,8 @@ SYLLABLES = {
     "south": "la mi có ra ñe do sa llo ti ve".split(),
     "east": "ка ри то ну ше мо ла ды за ве".split(),
 }
+# Made-up insults, which take the endings of ordinary words.
+INSULTS = ["blorg", "quux", "жмых"]
 ODD_TEXTS = [
     None,
     "",
@@ -39,6 +41,14 @@ def prose(dice: random.Random, count: int, language: str = "north") -> str:
     return " ".join(some_words(dice, count, language)).capitalize() + "."
 
 
+def insulting(dice: random.Random, count: int) -> str:
+    """Invent a text with three insults in it."""
+    words = some_words(dice, count)
+    for _ in range(3):
+        words.insert(dice.randrange(count), dice.choice(INSULTS) + some_words(dice, 1)[0])
+    return " ".join(words)
+
+
 def words_of(text: str | None, lower: bool = False) -> list[str]:
     """Split at ASCII white space."""
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER if lower else {}))

@@ -6,25 +6,12 @@ from itertools import combinations
 
 import pytest
 
+from reeltally.llm import jaccard
 from reeltally.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from reeltally.llm.shingles import Similarity, ranked_sets
 from reeltally.llm.signatures import prefix_signatures
-from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, some_words, words_of
-
-
-def shingles(text, width=5):
-    words = words_of(text, lower=True)
-    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words}
-
-
-def plain_groups(texts):
-    sets = list(map(shingles, texts))
-    groups = list(range(len(texts)))
-    for (a, one), (b, other) in combinations(enumerate(sets), 2):
-        if one and 100 * len(one & other) >= 75 * len(one | other):
-            low, high = sorted([groups[a], groups[b]])
-            groups = [low if group == high else group for group in groups]
-    return [(n, len(sets[n]), group, groups.count(group)) for n, group in enumerate(groups)]
+from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, some_words
+from tests.llm.plain import plain_groups
 
 
 def family_trees(seed, count):
@@ -94,6 +81,22 @@ def test_one_row_of_a_large_group_stays_with_its_columns(spark):
     assert [row.doc_id for row in by_id(kept)] == [0, 1, 2, 3002]
 
 
+@pytest.mark.parametrize(("own_words", "groups"), [(3, 1), (20, 1000)])
+def test_a_common_passage_does_not_make_all_pairs_candidates(spark, monkeypatch, own_words, groups):
+    verified, verify = [], jaccard._verified
+
+    def counting(pairs, *arguments):
+        verified.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(jaccard, "_verified", counting)
+    passage = some_words(random.Random(4), 100)
+    texts = [" ".join(passage + [f"{n}-{k}" for k in range(own_words)]) for n in range(1000)]
+    found = near_duplicate_groups(documents(spark, texts))
+    assert found.select("component_id").distinct().count() == groups
+    assert sum(verified) < 3 * len(texts)
+
+
 @pytest.mark.parametrize("texts", [[], [None, None], [" ", " "]])
 def test_a_corpus_without_words_has_no_links(spark, texts):
     found = near_duplicate_groups(documents(spark, texts))

@@ -9,15 +9,12 @@ import pytest
 
 from reeltally.llm.lm_scoring import Schedule, score_texts, train_language_model
 from reeltally.llm.maxent import ModelShape, Predictor
-from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, prose
+from tests.llm.plain import tokens_of
 
 SMALL = ModelShape(classes=8, row_bits=14)
 
 
-def tokens_of(text):
-    return [*words_of(text, lower=True), None]
-
-
 def test_the_outcomes_of_any_context_add_up_to_one():
     dice = np.random.default_rng(1)
     weights = dice.normal(size=SMALL.zero_weights().shape).astype(np.float32)

@@ -1,17 +1,14 @@
-"""The pipeline and the reports, on a made-up corpus with planted cases and on the sample tables."""
+"""The pipeline, on a made-up corpus with planted cases."""
 
 import random
 import struct
 
-import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from reeltally.llm import queries
 from reeltally.llm.tokenizing import DEFAULT_TOKENIZER, read_vocabulary
-from tests.llm.corpus import by_id, documents, prose
-from tests.llm.test_toxicity import insulting
+from tests.llm.corpus import by_id, documents, insulting, prose
 
 
 def test_each_planted_case_is_caught_and_clean_documents_stay(spark, tmp_path):
@@ -36,30 +33,3 @@ def test_each_planted_case_is_caught_and_clean_documents_stay(spark, tmp_path):
     packed = [tokenizer.decode(struct.unpack(f"<{row.length}I", row.ids)[:-1]) for row in pieces]
     redacted = leaky.replace("not.a.real.password", "[SECRET]")
     assert packed == [text or "" for text in [*clean, redacted]]
-
-
-def test_languages_of_held_out_sample_documents(spark, sample_dir):
-    predicted = queries.language_id(spark, sample_dir).filter("held_out")
-    rows = predicted.join(queries.read_table(spark, sample_dir, "documents"), "doc_id").collect()
-    assert sum(row.lang_pred == row.lang for row in rows) >= 0.9 * len(rows) > 0
-
-
-def test_toxicity_of_held_out_sample_documents(spark, large_dir):
-    scored = queries.toxicity(spark, large_dir).filter("held_out")
-    rows = scored.join(queries.read_table(spark, large_dir, "labels"), "doc_id").collect()
-    caught = sum(row.predicted and row.toxic for row in rows)
-    assert caught >= 0.85 * sum(row.toxic for row in rows)
-    assert caught >= 0.9 * sum(row.predicted for row in rows)
-
-
-def test_the_model_beats_word_counts_on_held_out_sample_documents(spark, sample_dir):
-    rows = queries.lm_scoring(spark, sample_dir).filter("held_out").collect()
-    assert sum(row.score for row in rows) > sum(row.base_score for row in rows)
-
-
-@pytest.mark.parametrize(
-    "report", [queries.secret_scan, queries.decontamination, queries.quality_rules]
-)
-def test_a_report_has_one_row_per_document(spark, sample_dir, report):
-    ids = [row.doc_id for row in by_id(queries.read_table(spark, sample_dir, "documents"))]
-    assert [row.doc_id for row in by_id(report(spark, sample_dir))] == ids

@@ -1,31 +1,15 @@
 """Line-first cleaning, against a plain count and worked examples."""
 
 import random
-from collections import Counter
 
 from reeltally.llm.quality import clean_lines
-from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, words_of
+from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents
+from tests.llm.plain import plain_counts
 
 FIRST = "The harbour opened late in the spring, once the last of the ice had gone out to sea."
 SECOND = "Few of the older boats, by then hauled high on the shingle, ever sailed from it again."
 
 
-def plain_counts(text):
-    words = words_of(text)
-    lines = [line for line in (text or "").split("\n") if words_of(line)]
-    windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
-    seen = Counter(windows)
-    repeated = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)}
-    return (
-        len(words),
-        sum(map(len, words)),
-        sum(char in "#*$%&|<>" for char in text or ""),
-        len(lines) - len(set(lines)),
-        len(repeated),
-        len(words) < 10 or 100 * len(repeated) > 20 * len(words),
-    )
-
-
 def test_the_counts_are_those_of_a_plain_loop(spark):
     dice = random.Random(1)
     parts = ["a ", "a ", "A ", "b ", "é#", "\n", "\r\n", "<|>\t"]

@@ -5,17 +5,7 @@ import random
 import pytest
 
 from reeltally.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
-from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, prose, some_words
-
-# Made-up insults, which take the endings of ordinary words.
-INSULTS = ["blorg", "quux", "жмых"]
-
-
-def insulting(dice, count):
-    words = some_words(dice, count)
-    for _ in range(3):
-        words.insert(dice.randrange(count), dice.choice(INSULTS) + some_words(dice, 1)[0])
-    return " ".join(words)
+from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, insulting, prose
 
 
 def labelled(spark, seed, count):
