@@ -47,6 +47,11 @@ def strip_platform_tag(source: Column | str, tags: PlatformTags) -> Column:
     return F.coalesce(empty_to_null(rest), text)
 
 
+def usual_link(profile_host: str) -> str:
+    """Give the prefix that nearly all profile links have."""
+    return f"https://www.{profile_host}/@"
+
+
 def first_link(profile_host: str) -> str:
     """Give the pattern of a name up to the end of its first link prefix. Group 1 precedes that."""
     return rf"(?s)\A(.*?)https?://(?:www\.)?{re.escape(profile_host)}/@?"
@@ -54,11 +59,11 @@ def first_link(profile_host: str) -> str:
 
 def handle_from_url(name: Column | str, profile_host: str) -> Column:
     """Reduce a profile link or ``@handle`` to a lowercase handle. Only the first prefix goes."""
-    name, usual_link = as_column(name), f"https://www.{profile_host}/@"
+    name, usual = as_column(name), usual_link(profile_host)
     # This runs on the largest table, so the usual forms are spared the regular expression.
     bare = (
         F.when(name.startswith("@"), F.substr(name, F.lit(2)))
-        .when(name.startswith(usual_link), F.substr(name, F.lit(len(usual_link) + 1)))
+        .when(name.startswith(usual), F.substr(name, F.lit(len(usual) + 1)))
         .when(name.contains("://"), F.regexp_replace(name, first_link(profile_host), "$1"))
         .otherwise(name)
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reeltally.config import DEFAULTS, Settings
 from reeltally.operators.headers import has_field
+from reeltally.operators.unions import union_all
 from reeltally.sources.responses import HTTP_OK, MALFORMED
 
 LOADABLE = "loadable"
@@ -21,9 +22,11 @@ _CONTENT_COUNTS = ("malformed", "records", "with_channel")
 def check_landing(runs: DataFrame, responses: DataFrame, settings: Settings) -> DataFrame:
     """Check each snapshot without reading any body. ``landing_fault`` is null if it passes."""
     expected = F.col("feed_pos").isin(*settings.feed_positions)
-    counts = responses.groupBy("snapshot_id").agg(
-        F.count("*").alias("responses"),
-        F.count_distinct(F.when(expected, F.col("feed_pos"))).alias("feeds"),
+    both = union_all([runs, responses])
+    counts = both.groupBy("snapshot_id").agg(
+        F.max("finished_at").alias("finished_at"),
+        F.count("response_id").alias("responses"),
+        F.size(F.collect_set(F.when(expected, F.col("feed_pos")))).cast("bigint").alias("feeds"),
         F.count_if(F.col("status") != HTTP_OK).alias("failed"),
     )
     fault = (
@@ -31,11 +34,7 @@ def check_landing(runs: DataFrame, responses: DataFrame, settings: Settings) ->
         .when(F.col("feeds") < len(settings.feed_positions), "missing_feed")
         .when(F.col("failed") > 0, "failed_response")
     )
-    return (
-        runs.join(counts, "snapshot_id", "full")
-        .fillna(0, list(_LANDING_COUNTS))
-        .select("snapshot_id", *_LANDING_COUNTS, fault.alias("landing_fault"))
-    )
+    return counts.select("snapshot_id", *_LANDING_COUNTS, fault.alias("landing_fault"))
 
 
 def check_feeds_present(pages: DataFrame) -> DataFrame:
