@@ -35,7 +35,7 @@ from reeltally.llm.tokenizing import Encoder, share_tokenizer
 from reeltally.session import materialize
 
 _PLACE = "sequence_id long, offset long"
-_PACKINGS = "shard long, island int, sizes array<int>, packing binary"
+_PACKINGS = "shard int, island int, sizes array<int>, packing binary"
 
 
 @dataclass(frozen=True)
@@ -151,11 +151,11 @@ def pack(pieces: DataFrame, capacity: int = 1024, evolution: Evolution = Evoluti
         raise ValueError(f"{count - fitting} pieces have no length from 1 to {capacity}")
 
     shards = max(math.ceil(count / evolution.shard_pieces), 1)
-    shard = F.pmod(F.xxhash64("offset"), shards)
+    shard = F.pmod(F.xxhash64("offset"), shards).cast("int")
     packings = _evolve(ticketed.select(shard.alias("shard"), "length"), shards, capacity, evolution)
     return map_cogroups(
-        ticketed.withColumn("sequence_id", shard),
-        packings.withColumnRenamed("shard", "sequence_id"),
+        ticketed.withColumn("sequence_id", shard).repartitionById(shards, "sequence_id"),
+        packings.withColumnRenamed("shard", "sequence_id").repartitionById(shards, "sequence_id"),
         "sequence_id",
         partial(_place, capacity=capacity),
         StructType([*carried.schema.toNullable(), *place]),
