@@ -33,7 +33,6 @@ from reeltally.llm.tasks import (
     TextKernel,
     map_groups,
     map_texts,
-    shuffle_width,
     stowed,
     text_batches,
     unstowed,
@@ -291,7 +290,7 @@ def fit_toxicity_model(
     sample = training_sample(labelled, "toxic", max_rows, max_bytes)
     copies = sample.withColumn("fold", F.explode(F.lit(list(range(_FOLDS + 1)))))
     fits = map_groups(
-        copies.repartition(shuffle_width(examples.sparkSession), "fold"),
+        copies.repartitionById(_FOLDS + 1, "fold"),
         ["fold"],
         partial(_train_without_fold, window_words=window_words, max_stems=max_stems),
         "fold int, toxic binary, ordinary binary, savings array<long>, labels array<boolean>",
