@@ -22,6 +22,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # New words go to the tokenizer joined into lines of this many, since each call has a fixed cost.
 _WORDS_PER_LINE = 128
+_BYTES_REMEMBERED = 32 << 20
 
 
 def read_vocabulary(spark: SparkSession, path: str | None, default_name: str) -> bytes:
@@ -81,7 +82,7 @@ class Encoder:
         # A byte-level vocabulary spells each byte as one character.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._ids_of = Memo(self._encode_words)
+        self._ids_of = Memo(self._encode_words, _BYTES_REMEMBERED)
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Encode whole texts."""
