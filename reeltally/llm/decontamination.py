@@ -2,7 +2,8 @@
 
 Texts are compared as lower-case words without punctuation. A seed is a run of ``min_tile`` words
 that a document shares with an item. Every tile is made of seeds, so the part of an item that its
-seeds touch bounds the part that tiles can cover, and only pairs that pass this bound are tiled.
+seeds touch bounds the part that tiles can cover. Only pairs that pass this bound are tiled, and
+only on the words of their own seeds, so a text that holds many items costs no more per item.
 The tiling is that of Wise, "String similarity via greedy string tiling and running Karp-Rabin
 matching" (1993).
 
@@ -23,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.arrays import chunks, covered, ranges, run_bounds, sums
+from reeltally.llm.arrays import chunks, ranges, run_bounds, sums
 from reeltally.llm.tasks import (
     Columns,
     TextKernel,
@@ -92,6 +93,12 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, min_tile: int) -> list[tupl
     return tiles
 
 
+def _excerpt(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Keep the words of some windows, with one that matches nothing in the place of each gap."""
+    kept = np.unique(starts[:, None] + np.arange(width))
+    return np.insert(words[kept], np.flatnonzero(np.diff(kept) > 1) + 1, 0)
+
+
 @dataclass(frozen=True)
 class TilingRules:
     """The fewest words in a tile, and the part of an item's words that tiles must cover."""
@@ -112,6 +119,9 @@ class BenchmarkShard:
         seeds, starts, _ = window_hashes(self._words, self._bounds, rules.min_tile)
         order = np.argsort(seeds)
         self._seeds, self._starts = seeds[order], starts[order]
+        # A seed goes by the number of its first place among the sorted ones.
+        self._seed_at = np.zeros(len(self._words), np.int64)
+        self._seed_at[self._starts] = np.searchsorted(self._seeds, self._seeds)
         # Most windows are no seed, and their leading bits show it without a search.
         self._shift = 64 - (len(seeds).bit_length() + 5)
         self._present = np.zeros(1 << (64 - self._shift), bool)
@@ -119,21 +129,25 @@ class BenchmarkShard:
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         """List the items that each text covers enough of."""
-        words = Words.plain(texts)
+        words, min_tile = Words.plain(texts), self._rules.min_tile
         hashes = words.hashes()
-        windows, starts, owners = window_hashes(hashes, words.bounds, self._rules.min_tile)
+        windows, starts, owners = window_hashes(hashes, words.bounds, min_tile)
         likely = np.flatnonzero(self._present[windows >> self._shift])
         first = np.searchsorted(self._seeds, windows[likely])
         shared = self._seeds[np.minimum(first, len(self._seeds) - 1)] == windows[likely]
-        hits, first = likely[shared], first[shared]
-        # Words outside all seeds join no tile, so one word stands for each such stretch.
-        relevant = covered(starts[hits], self._rules.min_tile + 1, len(hashes) + 1)
+        hits, size = likely[shared], len(self._words) + 1
+        keys = owners[hits] * size + first[shared]
+        order = np.argsort(keys)
+        keys, starts = keys[order], starts[hits[order]]
 
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for text, item in self._candidates(owners[hits], first):
-            span = slice(*words.bounds[text : text + 2])
-            wanted = self._words[slice(*self._bounds[item : item + 2])]
-            tiles = greedy_tiles(wanted, hashes[span][relevant[span]], self._rules.min_tile)
+        for text, item in self._candidates(*np.divmod(np.unique(keys), size)):
+            begin, end = self._bounds[item : item + 2]
+            own = text * size + np.unique(self._seed_at[begin : end - min_tile + 1])
+            low, high = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
+            excerpt = _excerpt(hashes, starts[ranges(low, high - low)], min_tile)
+            wanted = self._words[begin:end]
+            tiles = greedy_tiles(wanted, excerpt, min_tile)
             lengths = [length for _, _, length in tiles]
             if lengths and sum(lengths) >= self._needed[item]:
                 coverage = sum(lengths) / len(wanted)
@@ -143,7 +157,6 @@ class BenchmarkShard:
     def _candidates(self, texts: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int]]:
         """Join seeds to items, and yield the pairs whose seeds touch enough of the item."""
         size = len(self._words) + 1
-        texts, first = np.divmod(np.unique(texts * size + first), size)
         uses = np.searchsorted(self._seeds, self._seeds[first], "right") - first
         text_bounds = run_bounds(texts)
         for some in chunks(sums(uses, text_bounds), _SEEDS_AT_ONCE):

@@ -8,6 +8,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reeltally.llm import decontamination
 from reeltally.llm.arrays import scramble
 from reeltally.llm.decontamination import (
     BenchmarkShard,
@@ -60,6 +61,30 @@ def test_the_seed_join_misses_no_pair(items, texts):
         assert [match[:2] for match in matches] == [c for c in enumerate(coverages) if c[1] >= 0.5]
 
 
+def shard_of(items):
+    return BenchmarkShard(pa.table({"item_id": range(len(items)), "text": items}), TilingRules())
+
+
+def test_a_tile_never_bridges_words_that_match_nothing():
+    shard = shard_of(["a b c d x e f g h i", "p q r s t u v w y z"])
+    text = "a b c d gap p q r s e gap gap f g h i"
+    assert shard.matches(pa.array([text])) == [[(0, 0.8, 2, 4)]]
+
+
+def test_a_text_that_holds_the_whole_benchmark_is_tiled_item_by_item(monkeypatch):
+    lengths = []
+
+    def measuring(item, text, min_tile):
+        lengths.append(len(text))
+        return greedy_tiles(item, text, min_tile)
+
+    monkeypatch.setattr(decontamination, "greedy_tiles", measuring)
+    items = [" ".join(f"w{number}x{word}" for word in range(40)) for number in range(500)]
+    found = shard_of(items).matches(pa.array([" ".join(items)]))
+    assert found == [[(number, 1.0, 1, 40) for number in range(500)]]
+    assert set(lengths) == {40}
+
+
 def test_reordered_and_restyled_items_are_found_in_any_number_of_shards(spark):
     dice = random.Random(1)
     items = [some_words(dice, 40, "south") for _ in range(3)]
