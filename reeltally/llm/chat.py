@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import batched, groupby
+from itertools import groupby
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
@@ -23,12 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.llm.tasks import Columns, map_batches, text_batches, text_of
+from reeltally.llm.tasks import BATCH_BYTES, Columns, map_batches, text_batches, text_of
 
 KINDS = ("message", "edit", "regenerate", "delta", "delete")
 
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
-_ROWS_PER_BATCH = 128
 _RENDERED = (
     "conv_id long, first_turn long, first_message_id long, n_turns long, text string,"
     " loss_spans array<struct<start: long, end: long>>"
@@ -135,7 +134,16 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _columns(rows: Iterable[tuple]) -> Iterator[Columns]:
-    return (list(map(list, zip(*some))) for some in batched(rows, _ROWS_PER_BATCH))
+    """Gather rows into batches by the length of their strings, however few or many that takes."""
+    held, chars = [], 0
+    for row in rows:
+        held.append(row)
+        chars += sum(len(value) for value in row if isinstance(value, str))
+        if chars >= BATCH_BYTES:
+            yield list(map(list, zip(*held)))
+            held, chars = [], 0
+    if held:
+        yield list(map(list, zip(*held)))
 
 
 def _fold(events: Iterable[tuple]) -> Iterator[_Message]:
