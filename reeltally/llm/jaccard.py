@@ -1,7 +1,7 @@
 """Groups of near duplicates from an exact Jaccard join on word shingles.
 
 Equal texts are one set. Sets that share a prefix signature are candidates, and a candidate pair is
-verified on the sets themselves. The pairs within a group are never listed: each set is first
+verified on the sets themselves. Grouping never lists the pairs within a group: each set is first
 compared with one hub per signature, which joins most of a group, and after that only sets that are
 still in different groups are compared. No link that could change a group is skipped.
 """
@@ -9,6 +9,7 @@ still in different groups are compared. No link that could change a group is ski
 from __future__ import annotations
 
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from reeltally.llm.shingles import Similarity, ranked_sets, text_key
 from reeltally.llm.signatures import prefix_signatures
 from reeltally.llm.tasks import stowed, unstowed
 from reeltally.operators.components import with_component
-from reeltally.operators.joins import join_null_safe, join_summary
+from reeltally.operators.joins import join_summary
 from reeltally.session import materialize, materialize_only
 
 # The sets under a frequent signature are compared in lanes of about this many.
@@ -27,13 +28,25 @@ _PAIRS_PER_ENTRY = 32
 _ENTRY = ("signature", "id", "size", "reach", "component")
 
 
+class SimilarTexts(NamedTuple):
+    """The ``links`` between different texts, and the ``members`` that each such text stands for."""
+
+    links: DataFrame
+    members: DataFrame
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Keep the pairs of ``id`` and ``partner`` whose sets link."""
+    """Keep the pairs of ``id`` and ``partner`` whose sets link, and add their ``jaccard``."""
     own = sets.select("id", "size", "shared")
     partners = own.toDF("partner", "partner_size", "partner_shared")
     overlap = F.size(F.array_intersect("shared", "partner_shared")).cast("long")
-    links = overlap * (100 + percent) >= percent * (F.col("size") + F.col("partner_size"))
-    return pairs.join(own, "id").join(partners, "partner").filter(links).select(*pairs.columns)
+    both_sizes = F.col("size") + F.col("partner_size")
+    return (
+        pairs.join(own, "id")
+        .join(partners, "partner")
+        .filter(overlap * (100 + percent) >= percent * both_sizes)
+        .select(*pairs.columns, (overlap / (both_sizes - overlap)).alias("jaccard"))
+    )
 
 
 def _hub_pairs(entries: DataFrame, attempt: int) -> DataFrame:
@@ -108,13 +121,18 @@ def _regrouped(rows: DataFrame, merges: DataFrame) -> DataFrame:
     return moved.withColumn("component", F.coalesce("component", "was")).select(*rows.columns)
 
 
+def _indexed(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Give the sets of the distinct texts, and their index entries with each set as a group."""
+    sets = materialize(ranked_sets(documents, similarity), "sets")
+    entries = materialize(prefix_signatures(sets, similarity), "signatures")
+    return sets, entries.withColumn("component", F.col("id"))
+
+
 def _grouped_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Give each distinct text's key its ``size`` and a ``component`` that its group shares."""
-    sets = materialize(ranked_sets(documents, similarity), "sets")
+    sets, entries = _indexed(documents, similarity)
     linkable = sets.filter(F.size("shared") > 0)
     grouped = sets.select("text_key", "size", F.col("id").alias("component"))
-    entries = materialize(prefix_signatures(sets, similarity), "signatures")
-    entries = entries.withColumn("component", F.col("id"))
 
     pairs_before = float("inf")
     for attempt in count():
@@ -132,6 +150,12 @@ def _grouped_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
     return _regrouped(grouped, _merges(links))
 
 
+def _members(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each ``doc_id`` and ``text_key`` a ``size`` and ``component``, null without a word."""
+    grouped = _grouped_sets(documents, similarity).filter(F.col("size") > 0)
+    return documents.select("doc_id", text_key()).join(grouped, "text_key", "left")
+
+
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Give every row ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
@@ -142,9 +166,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     """
 
     def build() -> DataFrame:
-        grouped = _grouped_sets(documents, similarity).filter(F.col("size") > 0)
-        keyed = documents.select("doc_id", text_key()).join(grouped, "text_key", "left")
-        members = materialize(keyed.drop("text_key"), "members")
+        members = materialize(_members(documents, similarity).drop("text_key"), "members")
         groups = members.groupBy("component").agg(
             F.min("doc_id").alias("first"), F.count("*").alias("rows")
         )
@@ -159,12 +181,48 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep whole the row with the smallest ``doc_id`` of each group.
+    """Keep whole exactly one row of each group: that with the smallest ``doc_id``.
+
+    A null id comes last, and equal ids go by a digest of the text. Rows without a word link to
+    nothing and stay, once for each id and text. Choosing the rows shuffles the texts just once.
+    """
+
+    def firsts() -> DataFrame:
+        row = F.struct("doc_id", "text_key").alias("row")
+        first = F.min(F.struct(F.isnull("doc_id"), row))["row"].alias("row")
+        alone = F.when(F.isnull("component"), row)
+        return _members(documents, similarity).groupBy("component", alone).agg(first).select("row")
 
-    Of rows with the same id and text, one stays. Rows that share an id stay if any of them does.
+    chosen = materialize_only(documents.sparkSession, firsts, "firsts")
+    rows = stowed(documents).withColumn("row", F.struct("others.doc_id", text_key()))
+    return unstowed(rows.dropDuplicates(["row"]).join(chosen, "row", "semi"), documents.columns)
+
+
+def similar_texts(documents: DataFrame, similarity: Similarity = Similarity()) -> SimilarTexts:
+    """List every link between two different texts, for a caller who needs more than the groups.
+
+    A text is named by the smallest ``doc_id`` of its copies. ``members`` gives every row's
+    ``doc_id`` that ``text_id``, and ``links`` has each link once, as ``text_id``, ``other_id`` and
+    ``jaccard``, the smaller id first. Null texts are one text, and like all without a word it has
+    no link. Copies add no pairs, but the cost follows the number of links between near copies.
     """
-    groups = near_duplicate_groups(documents, similarity)
-    firsts = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    rows = stowed(documents).withColumn("doc_id", F.col("others.doc_id"))
-    kept = join_null_safe(rows, firsts, ["doc_id"], "semi").dropDuplicates(["doc_id", "text"])
-    return unstowed(kept, documents.columns)
+    key = F.coalesce(text_key(), F.lit(b"")).alias("text_key")
+    keyed = materialize(documents.select("doc_id", key), "keys")
+    names = materialize(keyed.groupBy("text_key").agg(F.min("doc_id").alias("text_id")), "names")
+
+    def links() -> DataFrame:
+        sets, entries = _indexed(documents, similarity)
+        meetings = _remaining_pairs(materialize(_unsettled(entries), "unsettled"))
+        ends = F.least("id", "partner"), F.greatest("id", "partner")
+        pairs = meetings.select(*ends).toDF("id", "partner").distinct()
+        named = sets.join(names, "text_key").select("id", "text_id")
+        ids = F.sort_array(F.array("text_id", "other_id"))
+        return (
+            _verified(pairs, sets.filter(F.size("shared") > 0), similarity.percent)
+            .join(named, "id")
+            .join(named.toDF("partner", "other_id"), "partner")
+            .select(ids[0].alias("text_id"), ids[1].alias("other_id"), "jaccard")
+        )
+
+    members = join_summary(keyed, names, ["text_key"]).select("doc_id", "text_id")
+    return SimilarTexts(materialize_only(documents.sparkSession, links, "links"), members)

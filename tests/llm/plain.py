@@ -39,3 +39,12 @@ def plain_groups(texts):
             low, high = sorted([groups[a], groups[b]])
             groups = [low if group == high else group for group in groups]
     return [(n, len(sets[n]), group, groups.count(group)) for n, group in enumerate(groups)]
+
+
+def plain_links(texts):
+    sets = {texts.index(text): shingles(text) for text in texts}
+    return [
+        (a, b, len(one & other) / len(one | other))
+        for (a, one), (b, other) in combinations(sets.items(), 2)
+        if one and 100 * len(one & other) >= 75 * len(one | other)
+    ]

@@ -1,17 +1,17 @@
 """The Jaccard join, against a comparison of all pairs."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
 from reeltally.llm import jaccard
-from reeltally.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from reeltally.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_texts
 from reeltally.llm.shingles import Similarity, ranked_sets
 from reeltally.llm.signatures import prefix_signatures
 from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, some_words
-from tests.llm.plain import plain_groups
+from tests.llm.plain import plain_groups, plain_links
 
 
 def family_trees(seed, count):
@@ -37,6 +37,14 @@ def test_groups_are_those_of_all_pairs(spark, limits):
     assert list(map(tuple, by_id(found))) == plain_groups(texts)
 
 
+def test_links_are_those_of_all_pairs_of_different_texts(spark):
+    texts = [*ODD_TEXTS, None, "ONE\n", *family_trees(5, 300)]
+    rows = cluttered(documents(spark, texts), "text_id", "jaccard")
+    links, members = similar_texts(rows, Similarity(class_limits=(2, 6)))
+    assert sorted(map(tuple, links.collect())) == plain_links(texts)
+    assert [row.text_id for row in by_id(members)[::2]] == list(map(texts.index, texts))
+
+
 @pytest.mark.parametrize(
     "similarity",
     [Similarity(5, 75, (1,)), Similarity(2, 40, (2, 8)), Similarity(1, 90, ()), Similarity(3, 100)],
@@ -81,6 +89,14 @@ def test_one_row_of_a_large_group_stays_with_its_columns(spark):
     assert [row.doc_id for row in by_id(kept)] == [0, 1, 2, 3002]
 
 
+def test_repeated_and_null_ids_leave_one_row_of_each_group(spark):
+    rows = [(1, "a b"), (1, "A b"), (1, "c"), (0, "c"), (None, "c"), (None, "d"), (None, "D")]
+    blank = [(1, None), (1, ""), (None, None)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows + blank * 2, "doc_id long, text string"))
+    found = Counter((row.doc_id, row.text and row.text.lower()) for row in kept.collect())
+    assert found == Counter([(1, "a b"), (0, "c"), (None, "d"), *blank])
+
+
 @pytest.mark.parametrize(("own_words", "groups"), [(3, 1), (20, 1000)])
 def test_a_common_passage_does_not_make_all_pairs_candidates(spark, monkeypatch, own_words, groups):
     verified, verify = [], jaccard._verified
