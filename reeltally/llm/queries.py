@@ -47,7 +47,7 @@ def labelled_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel
     labels = read_table(spark, data_dir, "labels").filter(~_in_fold(*_TOXICITY_FOLD))
     verdicts = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     documents = read_table(spark, data_dir, "documents")
-    return fit_toxicity_model(labelled_examples(documents, verdicts, "toxic"))
+    return fit_toxicity_model(labelled_examples(documents, verdicts, "toxic"), drawn_from=verdicts)
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,7 @@ from reeltally.llm.tasks import (
     map_texts,
     stowed,
     text_batches,
+    text_of,
     unstowed,
 )
 from reeltally.llm.words import Memo, Words, window_hashes
@@ -228,11 +229,21 @@ def _parts_found(stem: str, text: str) -> Iterator[str]:
             yield stem[start:end]
 
 
-def _fit_scale(savings: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _sample_weights(toxic: np.ndarray, totals: dict[bool, int]) -> np.ndarray:
+    """Weigh each sampled text by how many of its kind it stands for. The mean weight is 1."""
+    kinds = toxic.astype(np.intp)
+    weights = np.where(toxic, totals.get(True, 1), totals.get(False, 1)) / np.bincount(kinds)[kinds]
+    return weights / weights.mean() if len(weights) else weights
+
+
+def _fit_scale(
+    savings: np.ndarray, toxic: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Fit the rising curve from savings to the share of toxic texts, by isotonic regression."""
     levels, level_of = np.unique(savings, return_inverse=True)
+    by_level = np.bincount(level_of, toxic * weights), np.bincount(level_of, weights)
     pools: list[tuple[float, float, float]] = []
-    for level, hits, count in zip(levels, np.bincount(level_of, toxic), np.bincount(level_of)):
+    for level, hits, count in zip(levels, *by_level):
         while pools and pools[-1][1] * count >= hits * pools[-1][2]:
             level, earlier_hits, earlier_count = pools.pop()
             hits, count = hits + earlier_hits, count + earlier_count
@@ -280,14 +291,18 @@ def fit_toxicity_model(
     max_stems: int = 1_000,
     max_rows: int = MAX_ROWS,
     max_bytes: int = MAX_BYTES,
+    drawn_from: DataFrame | None = None,
 ) -> ToxicityModel:
     """Train and calibrate on at most ``max_rows`` labelled texts of ``max_bytes`` in all.
 
     A label other than 0 is toxic. Rows without label or text teach nothing. Probabilities refer to
-    the sample's mix, which tends to half toxic. Without both kinds, all texts get the same score.
+    the mix of all examples, whatever the sample's. If the examples are a draw themselves, pass all
+    the labels as ``drawn_from``. Without both kinds, all texts get the same score.
     """
-    labelled = examples.select("text", F.col(label).cast("boolean").alias("toxic"))
-    sample = training_sample(labelled, "toxic", max_rows, max_bytes)
+    is_toxic = F.col(label).cast("boolean").alias("toxic")
+    population = examples.filter(text_of() != "") if drawn_from is None else drawn_from
+    totals = dict(population.groupBy(is_toxic).count().collect())
+    sample = training_sample(examples.select("text", is_toxic), "toxic", max_rows, max_bytes)
     copies = sample.withColumn("fold", F.explode(F.lit(list(range(_FOLDS + 1)))))
     fits = map_groups(
         copies.repartitionById(_FOLDS + 1, "fold"),
@@ -299,7 +314,8 @@ def fit_toxicity_model(
     savings = np.array([best for fit in fits for best in fit.savings], np.int64)
     toxic = np.array([label for fit in fits for label in fit.labels], bool)
     dictionaries = whole[0] if whole else Dictionaries(b"", b"")
-    return ToxicityModel(dictionaries, window_words, *_fit_scale(savings, toxic))
+    scale = _fit_scale(savings, toxic, _sample_weights(toxic, totals))
+    return ToxicityModel(dictionaries, window_words, *scale)
 
 
 def score_toxicity(

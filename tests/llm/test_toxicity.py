@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+from reeltally.llm.queries import labelled_toxicity_model
+from reeltally.llm.sampling import MAX_ROWS
 from reeltally.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, insulting, prose
 
@@ -15,6 +17,12 @@ def labelled(spark, seed, count):
     return documents(spark, texts, toxic=toxic)
 
 
+def ambiguous(spark, count):
+    """Put a made-up insult into one text in forty, and label two in five of those toxic."""
+    texts = [f"{'blorg' if number % 200 < 5 else 'hello'} {number:06}" for number in range(count)]
+    return documents(spark, texts, toxic=[int(number % 200 < 2) for number in range(count)])
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_toxicity_model(labelled(spark, 1, 400))
@@ -26,6 +34,23 @@ def test_held_out_texts_are_told_apart(spark, model):
     assert all(0 <= row.toxicity <= 1 for row in rows)
 
 
+@pytest.mark.parametrize("bound", [{}, {"max_rows": 4_000}, {"max_bytes": 48_000}])
+def test_a_score_means_the_same_however_small_the_sample(spark, bound):
+    model = fit_toxicity_model(ambiguous(spark, MAX_ROWS), **bound)
+    borderline = documents(spark, ["blorg"])
+    assert score_toxicity(borderline, model).first().toxicity == pytest.approx(0.4, abs=0.07)
+    assert drop_toxic(borderline, model).count() == 1
+
+
+def test_labels_beyond_the_draw_count_towards_the_scale(spark, tmp_path):
+    rows = ambiguous(spark, 5 * MAX_ROWS)
+    rows.drop("toxic").write.parquet(str(tmp_path / "documents.parquet"))
+    rows.drop("text").write.parquet(str(tmp_path / "labels.parquet"))
+    model = labelled_toxicity_model(spark, str(tmp_path))
+    borderline = score_toxicity(documents(spark, ["blorg"]), model).first()
+    assert borderline.toxicity == pytest.approx(0.4, abs=0.07)
+
+
 def test_a_shouted_passage_at_the_end_of_a_very_long_text_is_found(spark, model):
     dice = random.Random(3)
     harmless = prose(dice, 400_000)
