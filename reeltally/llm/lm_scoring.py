@@ -2,8 +2,9 @@
 
 The whole vocabulary is counted and stays a table. The commonest words have slots of their own in
 the model. The others share a slot with words that begin alike, and divide its probability by their
-counts. Training is iterative parameter mixing: in each round, workers take gradient steps on their
-own texts from the same weights, and their changes are averaged through a shuffle.
+counts. As context, every word stands for itself. Training is iterative parameter mixing: workers
+repeatedly take gradient steps on their own texts from the same weights, and their changes are
+averaged through a shuffle.
 """
 
 from __future__ import annotations
@@ -168,8 +169,9 @@ def _train_worker(
     predictor = lexicon.value.predictor(start.value.copy())
     for batch in text_batches(batches):
         tokens = _tokens(batch["text"].fill_null(""))
-        slots = lexicon.value.slots_of(tokens.vocabulary, tokens.vocabulary_hashes().view(np.int64))
-        predictor.learn(slots[tokens.codes], tokens.bounds, rate)
+        words = tokens.vocabulary_hashes().view(np.int64)
+        slots = lexicon.value.slots_of(tokens.vocabulary, words)
+        predictor.learn(words[tokens.codes], slots[tokens.codes], tokens.bounds, rate)
     worker = TaskContext.get().partitionId()
     for block, change in enumerate(np.array_split(predictor.weights - start.value, _WEIGHT_BLOCKS)):
         if change.any():
@@ -238,7 +240,7 @@ def _start_scoring(shared: Broadcast[Lexicon], weights: Broadcast[np.ndarray]) -
         words = tokens.vocabulary_hashes().view(np.int64)
         counts = look_up(lexicon.words, lexicon.counts, words, 0)
         slots = lexicon.slots_of(tokens.vocabulary, words)[tokens.codes]
-        per_mass = predictor.log10_probabilities(slots, tokens.bounds)
+        per_mass = predictor.log10_probabilities(words[tokens.codes], slots, tokens.bounds)
         per_mass -= np.log10(lexicon.slot_masses[slots])
         in_tail = (counts == 0)[tokens.codes]
         tail_bounds = bounds_of(sums(in_tail, tokens.bounds))

@@ -3,6 +3,7 @@
 Words are predicted as slots, numbered from the most frequent. A slot's probability is that of its
 class times its own within the class. Each of the two softmaxes adds one hashed row of weights per
 feature to the logarithms of the plain frequencies, so a model of zero weights is the unigram model.
+Features are hashed from the earlier words themselves, so words that share a slot differ as context.
 See Mikolov, Deoras, Povey, Burget and Černocký, "Strategies for training large scale neural network
 language models" (2011).
 """
@@ -10,7 +11,6 @@ language models" (2011).
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 
@@ -18,6 +18,8 @@ from reeltally.llm.arrays import combine, ranges, scramble
 
 _STEP_CHOICES = 512
 _MAX_LOGIT = 60
+# Stands in for a word that would lie before the start of its text.
+_NO_WORD = -1
 # The parts of a choice: which softmax makes it, its outcome, and each feature's row of weights.
 _SOFTMAX, _OUTCOME, _ROWS = 0, 1, slice(2, None)
 
@@ -27,11 +29,13 @@ class ModelShape:
     """The model has ``classes`` classes of as many slots, and ``2 ** row_bits`` rows of weights.
 
     A feature lists how far back its words lie: ``(1, 2)`` is a trigram and ``(2,)`` a skip-gram.
+    The ``backoffs`` are features of the words' slots, which still tell something after a rare word.
     """
 
     classes: int = 48
     row_bits: int = 17
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
+    backoffs: tuple[tuple[int, ...], ...] = ((1,), (2,))
 
     @property
     def slots(self) -> int:
@@ -44,7 +48,10 @@ class ModelShape:
 
 
 class Predictor:
-    """Scores and learns sequences of slots, given each slot's share of the training tokens."""
+    """Scores and learns sequences of tokens, given each slot's share of the training tokens.
+
+    A token has the 64-bit hash of its word in ``words``, and that word's slot in ``slots``.
+    """
 
     def __init__(self, shape: ModelShape, shares: np.ndarray, weights: np.ndarray):
         self.weights = weights
@@ -55,11 +62,13 @@ class Predictor:
         priors = np.vstack([totals.T, by_class / np.maximum(totals, 1e-300)])
         self._priors = np.log(np.maximum(priors, 1e-30)).astype(np.float32)
         self._across_outcomes = np.ones(shape.classes, np.float32)
-        self._across_features = np.ones(len(shape.features), np.float32)
+        self._across_features = np.ones(len(shape.features + shape.backoffs), np.float32)
 
-    def log10_probabilities(self, slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Give the probability of every slot after those before it in its text."""
-        choices, chances = self._choices(slots, bounds), []
+    def log10_probabilities(
+        self, words: np.ndarray, slots: np.ndarray, bounds: np.ndarray
+    ) -> np.ndarray:
+        """Give the probability of every token's slot after the words before it in its text."""
+        choices, chances = self._choices(words, slots, bounds), []
         for start in range(0, choices.shape[1], _STEP_CHOICES):
             step = choices[:, start : start + _STEP_CHOICES]
             odds = self._odds(self.weights.take(step[_ROWS], axis=0), step[_SOFTMAX])
@@ -67,13 +76,13 @@ class Predictor:
             chances.append(chosen / (odds @ self._across_outcomes))
         return np.log10(np.concatenate(chances).clip(1e-37)).reshape(2, -1).sum(axis=0, dtype=float)
 
-    def learn(self, slots: np.ndarray, bounds: np.ndarray, rate: float) -> None:
+    def learn(self, words: np.ndarray, slots: np.ndarray, bounds: np.ndarray, rate: float) -> None:
         """Take gradient steps over all tokens, each step drawing on all the texts.
 
         Where tokens of one step share a row, one of their updates takes effect, as in lock-free
         gradient descent. That keeps a frequent feature from overshooting.
         """
-        choices = self._choices(slots, bounds)
+        choices = self._choices(words, slots, bounds)
         whole_row = np.dtype((np.void, self.weights[0].nbytes))
         steps = -(-choices.shape[1] // _STEP_CHOICES)
         for start in range(steps):
@@ -90,22 +99,21 @@ class Predictor:
         logits += (self._across_features @ active.reshape(len(active), -1)).reshape(logits.shape)
         return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
 
-    def _choices(self, slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def _choices(self, words: np.ndarray, slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Give a column for each token's choice of a class, and then for each choice of a slot."""
         shape, lengths = self._shape, np.diff(bounds)
         places = ranges(np.zeros_like(lengths), lengths)
         classes, members = np.divmod(slots.astype(np.int32), shape.classes)
-        earlier = {
-            distance: np.where(places >= distance, np.roll(slots, distance), shape.slots)
-            for distance in set(chain(*shape.features))
-        }
-        choices = np.zeros((2 + len(shape.features), 2, len(slots)), np.int32)
+        features = [(words, distances) for distances in shape.features]
+        features += [(slots, distances) for distances in shape.backoffs]
+        choices = np.zeros((2 + len(features), 2, len(slots)), np.int32)
         choices[_SOFTMAX, 1] = classes + 1
         choices[_OUTCOME] = classes, members
-        for number, (rows, distances) in enumerate(zip(choices[_ROWS], shape.features)):
+        for number, (rows, (tokens, distances)) in enumerate(zip(choices[_ROWS], features)):
+            contexts = scramble(np.array([number]))
             for distance in distances:
-                seed = combine(scramble(np.array([number])), distance)
-                row_of = combine(seed, np.arange(shape.slots + 1)) >> (64 - shape.row_bits)
-                rows[0] ^= row_of.astype(np.int32)[earlier[distance]]
+                earlier = np.where(places >= distance, np.roll(tokens, distance), _NO_WORD)
+                contexts = combine(contexts, earlier)
+            rows[0] = contexts >> (64 - shape.row_bits)
             rows[1] = (rows[0] + choices[_SOFTMAX, 1]) & (len(self.weights) - 1)
         return choices.reshape(len(choices), -1)

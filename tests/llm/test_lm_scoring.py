@@ -20,7 +20,8 @@ def test_the_outcomes_of_any_context_add_up_to_one():
     weights = dice.normal(size=SMALL.zero_weights().shape).astype(np.float32)
     predictor = Predictor(SMALL, dice.dirichlet(np.ones(SMALL.slots)), weights)
     texts = np.array([[3, 17, outcome] for outcome in range(SMALL.slots)])
-    scores = predictor.log10_probabilities(texts.ravel(), np.arange(0, texts.size + 1, 3))
+    tokens = texts.ravel()
+    scores = predictor.log10_probabilities(tokens, tokens, np.arange(0, texts.size + 1, 3))
     assert (10 ** scores[2::3]).sum() == pytest.approx(1, rel=1e-5)
 
 
@@ -60,6 +61,17 @@ def test_workers_together_learn_a_dependency_that_skips_a_word(spark):
     assert shuffled.score < natural.unigram_score < natural.score
 
 
+def test_words_that_share_a_slot_differ_as_context(spark):
+    # Commoner words take all the slots of their own, and the two cues begin alike.
+    common = " ".join(["left", "right", *(f"w{n}" for n in range(SMALL.slots))])
+    texts = [common] * 3001 + ["cue1 left", "cue2 right"] * 3000
+    model = train_language_model(documents(spark, texts), SMALL, Schedule(rounds=1))
+    probes = documents(spark, ["cue1 left", "cue2 left", "cue2 right", "cue1 right"])
+    scores = [row.score for row in by_id(score_texts(probes, model))]
+    assert scores[0] > scores[1] + 0.5
+    assert scores[2] > scores[3] + 0.5
+
+
 def test_a_model_of_nothing_knows_no_word(spark):
     model = train_language_model(documents(spark, []), SMALL)
     row = score_texts(documents(spark, ["two words"]), model).first()
