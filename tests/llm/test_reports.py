@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from reeltally.llm import queries
 from reeltally.llm.tokenizing import DEFAULT_TOKENIZER, read_vocabulary
-from tests.llm.corpus import by_id
+from tests.llm.corpus import by_id, documents
 from tests.llm.plain import plain_counts, plain_groups, tokens_of
 
 ASSIGNED = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -51,7 +51,7 @@ def test_toxicity_of_held_out_documents(spark, large_dir):
 def test_secrets_of_known_shape(spark, sample_dir, sample):
     for row, given in zip(by_id(queries.secret_scan(spark, sample_dir)), sample, strict=True):
         spans = sorted(
-            (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, (pattern, group, least)) in enumerate(SHAPES.items())
             for match in re.finditer(pattern, given.text or "")
             if len(match[group]) >= least
@@ -62,6 +62,15 @@ def test_secrets_of_known_shape(spark, sample_dir, sample):
         assert set(listed) <= set(row.spans.split(","))
 
 
+def test_an_assignment_is_placed_from_its_name(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = "é Token = '0123456789abcdef' and passwd:correct.horse"
+    documents(spark, [text]).write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = queries.secret_scan(spark, str(tmp_path)).collect()
+    listed = "assign:2:27,hex:11:27,assign:33:53"
+    assert row[1:6] == (2, 0, 1, sha256(listed.encode()).hexdigest(), listed)
+
+
 def test_groups_of_near_duplicates(spark, sample_dir, sample):
     rows = by_id(queries.jaccard_join(spark, sample_dir))
     assert list(map(tuple, rows)) == plain_groups([row.text for row in sample])
