@@ -42,7 +42,14 @@ class Folder:
         """List what is here, sorted. A folder that does not exist yet is empty."""
         if not self.exists():
             return []
-        return sorted(item.getPath().getName() for item in self._files.listStatus(self._resolve()))
+        # The paths leave the JVM as one text, since a call for each would outlast the listing.
+        java = self.spark._jvm
+        hadoop = java.org.apache.hadoop
+        paths = hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._resolve()))
+        untyped = self.spark.sparkContext._gateway.new_array(java.Object, len(paths))
+        java.System.arraycopy(paths, 0, untyped, 0, len(paths))
+        listed = hadoop.util.StringUtils.join("\0", java.java.util.Arrays.asList(untyped))
+        return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
 
     def read_note(self, name: str) -> Any:
         """Read a JSON note."""

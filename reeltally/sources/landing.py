@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from itertools import starmap
+from itertools import batched, starmap
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +19,17 @@ from reeltally.errors import DataCheckError
 from reeltally.operators.projections import typed_projection
 from reeltally.operators.unions import union_all
 from reeltally.schemas import SOURCES
-from reeltally.session import materialize
-from reeltally.sources.folders import Bookmark
+from reeltally.session import materialize, tuned
+from reeltally.sources.folders import Bookmark, Folder
 from reeltally.sources.responses import HTTP_OK
 from reeltally.sources.tables import SourceTables
 
-_FILE_NAME = r"/(\d{1,9})(?:\.(\d{3}))?\.json\z"
+_FILE_NAME = r"\A(\d{1,9})(?:\.(\d{3}))?\.json\z"
 # Each page has an id for every status that it may fail with, and then one for its success.
 _IDS_PER_PAGE = 1001
+# Spark counts 4 MB for opening a file, which would start a task for every few pages.
+_OPEN_COST = ("spark.sql.files.openCostInBytes", "16k")
+_NAMES_PER_ROW = 10_000
 
 
 class SavedFeed(NamedTuple):
@@ -40,21 +44,23 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read one feed's files as ``status``, ``body`` and a ``place`` that rises in page order.
 
     The DataFrame readers pass over empty files, but a page without a body must spoil its fetch.
+    Such pages are therefore taken from the folder's listing.
     """
-    context = spark.sparkContext
-    files = context.wholeTextFiles(folder, context.defaultParallelism)
-    path = F.col("path")
-    page, stated = (F.regexp_extract(path, _FILE_NAME, part).try_cast("bigint") for part in (1, 2))
-    misnamed = F.raise_error(F.concat(F.lit("not the name of a page: "), path))
+    name = F.col("name")
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json").select(
+        F.substring_index("path", "/", -1).alias("name"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+    )
+    with tuned(spark, *_OPEN_COST):
+        filled = materialize(files, "pages")
+    empty = _page_names(Folder(spark, folder)).join(filled, "name", "left_anti")
+    page, stated = (F.regexp_extract(name, _FILE_NAME, part).try_cast("bigint") for part in (1, 2))
+    misnamed = F.raise_error(F.concat(F.lit(f"not the name of a page: {folder}/"), name))
     attempt = F.coalesce(stated, F.lit(_IDS_PER_PAGE - 1))
-    return (
-        spark.createDataFrame(files, "path string, body string")
-        .filter(path.endswith(".json"))
-        .select(
-            (F.coalesce(page, misnamed) * _IDS_PER_PAGE + attempt).alias("place"),
-            F.coalesce(stated, F.lit(HTTP_OK)).alias("status"),
-            "body",
-        )
+    return filled.unionByName(empty.withColumn("body", F.lit(""))).select(
+        (F.coalesce(page, misnamed) * _IDS_PER_PAGE + attempt).alias("place"),
+        F.coalesce(stated, F.lit(HTTP_OK)).alias("status"),
+        "body",
     )
 
 
@@ -77,7 +83,7 @@ def land_pages(tables: SourceTables, snapshot_id: int, feeds: Sequence[SavedFeed
         place = F.col("place") * len(feeds) + number
         return read_page_files(tables.spark, feed.folder).withColumns({**labels, "place": place})
 
-    pages = materialize(union_all(starmap(read, enumerate(feeds))), "pages")
+    pages = union_all(starmap(read, enumerate(feeds)))
     response_id = _first_id(tables, snapshot_id, pages) + F.col("place")
     stamps = {"response_id": response_id, "fetched_at": _utc_time(datetime.now(UTC))}
     _append_new(tables, "feed_responses", snapshot_id, pages.withColumns(stamps))
@@ -99,6 +105,14 @@ def land_targets(tables: SourceTables, folder: str) -> None:
     tables.replace("target_responses", typed)
 
 
+def _page_names(folder: Folder) -> DataFrame:
+    """List the ``name`` of every page in a folder. Like Spark, this passes over hidden files."""
+    names = [name for name in folder.names() if name.endswith(".json") and name[0] not in "._"]
+    packed = pa.array(map("/".join, batched(names, _NAMES_PER_ROW)), pa.string())
+    rows = folder.spark.createDataFrame(pa.table({"names": packed}))
+    return rows.select(F.explode(F.split("names", "/")).alias("name"))
+
+
 def _append_new(tables: SourceTables, name: str, snapshot_id: int, rows: DataFrame) -> None:
     """Append a snapshot's rows, less those whose first column the table holds already."""
     rows = typed_projection(rows.withColumn("snapshot_id", F.lit(snapshot_id)), SOURCES[name])
