@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltally.operators.skew import find_hot_groups
 from reeltally.schemas import ARRIVAL
 
 Keys = Sequence[Column | str]
@@ -27,6 +28,14 @@ def keep_first(rows: DataFrame, group: Keys, order: Keys) -> DataFrame:
     return top_per_group(rows, group, order, 1, "_place").drop("_place")
 
 
+def keep_first_in_ranges(rows: DataFrame, group: Sequence[str], order: Keys) -> DataFrame:
+    """Keep each group's first row, in one shuffle that also leaves neighbouring groups together."""
+    is_hot = find_hot_groups(rows, *group)
+    if is_hot is not None:
+        rows = rows.filter(~is_hot).unionByName(keep_first(rows.filter(is_hot), group, order))
+    return keep_first(rows.repartitionByRange(*group), group, order)
+
+
 def _without_id(*columns: str) -> Column:
     return F.when(F.col("record_id").isNull(), F.struct(*columns))
 

@@ -104,7 +104,10 @@ class VideoDayStore:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.days = PartitionedTable(spark, f"{location}/video_days", VIDEO_DAYS, "log_date")
+        # Late rows have most days rewritten by every delivery, so tight compression pays.
+        self.days = PartitionedTable(
+            spark, f"{location}/video_days", VIDEO_DAYS, "log_date", compression="zstd"
+        )
         self.intake = ScrapeIntake(spark, location)
         self.keyless = BatchLog(spark, f"{location}/keyless", VIDEO_SNAPSHOTS | _DELIVERY)
 

@@ -51,6 +51,10 @@ class Folder:
         listed = hadoop.util.StringUtils.join("\0", java.java.util.Arrays.asList(untyped))
         return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
 
+    def size(self) -> int:
+        """Count the bytes of all files here and below."""
+        return self._files.getContentSummary(self._resolve()).getLength()
+
     def read_note(self, name: str) -> Any:
         """Read a JSON note."""
         stream = self._files.open(self._resolve(name))

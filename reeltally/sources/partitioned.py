@@ -8,9 +8,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.operators.dedup import keep_first
+from reeltally.operators.dedup import keep_first, keep_first_in_ranges
 from reeltally.operators.joins import join_null_safe
-from reeltally.operators.projections import no_rows
+from reeltally.operators.projections import no_rows, typed_projection
+from reeltally.operators.sieve import KeySieve
 from reeltally.operators.unions import union_all
 from reeltally.schemas import Columns, ddl
 from reeltally.session import tuned
@@ -22,6 +23,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _READY, _APPLIED = "_READY", "_APPLIED"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+# A task sorts the rows that it copies by partition. Those of so much Parquet fit in memory.
+_COPY_SPLIT = ("spark.sql.files.maxPartitionBytes", "16m")
+_SMALL_FILE_BYTES = 8 << 20
+_SMALL_FILES_PER_PARTITION = 8
 
 
 def distinct_values(rows: DataFrame, column: Column | str) -> set[Any]:
@@ -40,16 +45,28 @@ def is_among(column: str, values: Collection[Any]) -> Column:
     return among | F.col(column).isNull() if None in values else among
 
 
-def _overwrite_partitions(rows: DataFrame, partition_by: Sequence[str], path: str) -> None:
+def _overwrite_partitions(
+    rows: DataFrame, partition_by: Sequence[str], path: str, compression: str | None = None
+) -> None:
     writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+    writer.mode("overwrite").parquet(path, compression=compression)
 
 
-def _overwrite_evenly(rows: DataFrame, partition_by: Sequence[str], path: str) -> None:
+def _overwrite_evenly(
+    rows: DataFrame, partition_by: Sequence[str], path: str, compression: str | None = None
+) -> None:
     # Rebalancing gives a small partition one file and spreads a large one over many tasks.
     # Creating a file costs the same whatever it holds, so even a small change uses all cores.
     with tuned(rows.sparkSession, _SMALLEST_TASK, "1k"):
-        _overwrite_partitions(rows.hint("rebalance", partition_by[0]), partition_by, path)
+        balanced = rows.hint("rebalance", partition_by[0])
+        _overwrite_partitions(balanced, partition_by, path, compression)
+
+
+def _is_worth_compacting(files: Collection[str], size: int) -> bool:
+    """Tell whether files of ``size`` bytes in all are so small that a shuffle should unite them."""
+    partitions = len({file.rpartition("/")[0] for file in files})
+    allowed = _SMALL_FILES_PER_PARTITION * partitions + size // _SMALL_FILE_BYTES
+    return size < _SMALL_FILE_BYTES or len(files) > allowed
 
 
 def _partition_folder(column: str, value: Any) -> str:
@@ -118,10 +135,18 @@ class PartitionedTable:
     job that checks the note applies each input exactly once.
     """
 
-    def __init__(self, spark: SparkSession, location: str, columns: Columns, partition_by: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        columns: Columns,
+        partition_by: str,
+        compression: str | None = None,
+    ):
         self.spark = spark
         self.columns = columns
         self.partition_by = partition_by
+        self._compression = compression
         self._rows = Folder(spark, f"{location}/rows")
         self._staging = Folder(spark, f"{location}/staged")
         self._progress = Bookmark(spark, f"{location}/progress")
@@ -143,24 +168,29 @@ class PartitionedTable:
         return _read_partitions(self._rows, self.columns, self.partition_by, wanted)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[Any] = (), progress: Progress | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[Any] = (),
+        progress: Progress | None = None,
+        kept: DataFrame | None = None,
     ) -> None:
         """Replace the partitions that hold any of ``rows``, and leave all others untouched.
 
         Those of ``partitions`` that get no rows are emptied. ``rows`` may be read from this table.
+        ``kept`` are stored rows that stay beside them, and are copied without a shuffle. That
+        leaves a partition one more file each time, until there are enough to be compacted.
         """
-        rows = rows.select(*self.columns)
         if not self.exists():
-            self._overwrite(rows)
-            self._progress.update(**(progress or {}))
+            self._create(rows, progress)
             return
         self._finish_staged_changes()
         change = WorkFolder(self._staging)
-        rows.write.parquet(change.path)
+        clustered = self._stage(change, rows.select(*self.columns), kept)
         emptied = set(partitions)
         if emptied:
             emptied -= distinct_values(self._staged_rows(change), self.partition_by)
-        change.write_note(_READY, {"emptied": list(emptied), "progress": progress})
+        note = {"emptied": list(emptied), "progress": progress, "clustered": clustered}
+        change.write_note(_READY, note)
         self._apply(change)
         change.remove()
 
@@ -182,12 +212,15 @@ class PartitionedTable:
     ) -> None:
         """Fold changes, which are read several times, into the partitions that they touch.
 
-        ``combine`` gets the stored rows and the changes in one table, and gives one row per key.
+        ``combine`` gets the changes and the stored rows that they may concern in one table, and
+        gives one row per key. It must leave a stored row as it is if that is alone with its key.
         """
         touched = self.touched_by(changes, key) if self.exists() else ()
-        both = union_all([self.read(touched), changes])
+        sieve = KeySieve(typed_projection(changes, {name: self.columns[name] for name in key}), key)
+        stored = self.read(touched)
+        both = union_all([sieve.candidates(stored), changes])
         may_empty = () if self.partition_by in key else touched
-        self.replace_partitions(combine(both), may_empty, progress)
+        self.replace_partitions(combine(both), may_empty, progress, kept=sieve.others(stored))
 
     def upsert(self, changes: DataFrame, key: Sequence[str], prefer: Sequence[Column] = ()) -> None:
         """Insert new keys and update known ones, rewriting only the partitions that they touch.
@@ -197,17 +230,42 @@ class PartitionedTable:
         """
         incoming = changes.select(*self.columns, F.lit(True).alias("_incoming"))
         order = [*prefer, F.desc_nulls_last("_incoming")]
-        self.merge(incoming, key, lambda both: keep_first(both, key, order))
+        if self.exists() or self.partition_by not in key:
+            self.merge(incoming, key, lambda both: keep_first(both, key, order))
+        else:
+            by_partition = list(dict.fromkeys([self.partition_by, *key]))
+            self._create(keep_first_in_ranges(incoming, by_partition, order), clustered=True)
+
+    def _create(
+        self, rows: DataFrame, progress: Progress | None = None, clustered: bool = False
+    ) -> None:
+        self._overwrite(rows.select(*self.columns), clustered)
+        self._progress.update(**(progress or {}))
+
+    def _stage(self, change: Folder, rows: DataFrame, kept: DataFrame | None) -> bool:
+        """Write a change's rows, and tell whether they can be published without a shuffle."""
+        if kept is None:
+            rows.write.parquet(change.path, compression=self._compression)
+            return False
+        both = kept.select(*self.columns).union(rows.hint("rebalance", self.partition_by))
+        with tuned(self.spark, *_COPY_SPLIT):
+            both.write.parquet(change.path, compression=self._compression)
+        return not _is_worth_compacting(kept.inputFiles(), change.size())
 
     def _staged_rows(self, change: Folder) -> DataFrame:
         return self.spark.read.schema(ddl(self.columns)).parquet(change.path)
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        _overwrite_evenly(rows, [self.partition_by], self.path)
+    def _overwrite(self, rows: DataFrame, clustered: bool) -> None:
+        """Publish rows. They are ``clustered`` if each partition's lie in a few tasks already."""
+        if clustered:
+            with tuned(self.spark, *_COPY_SPLIT):
+                _overwrite_partitions(rows, [self.partition_by], self.path, self._compression)
+        else:
+            _overwrite_evenly(rows, [self.partition_by], self.path, self._compression)
 
     def _apply(self, change: Folder) -> None:
         note = change.read_note(_READY)
-        self._overwrite(self._staged_rows(change))
+        self._overwrite(self._staged_rows(change), note.get("clustered", False))
         for value in note["emptied"]:
             partition = _partition_folder(self.partition_by, value)
             if self._rows.holds(partition):

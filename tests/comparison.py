@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from dataclasses import dataclass
 from itertools import takewhile
@@ -118,3 +119,18 @@ def plans_run(spark: SparkSession) -> Iterator[list[str]]:
     yield plans
     since = takewhile(lambda run: run.executionId() > before, newest_first())
     plans += [run.physicalPlanDescription() for run in since]
+
+
+def rows_shuffled(spark: SparkSession, run: Callable[[], object]) -> int:
+    """Count the rows that the jobs of a call write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        run()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), spark._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
