@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reeltally.config import DEFAULTS, Settings
 from reeltally.operators.aggregates import EDITOR_DAY, ENGAGEMENT_TOTALS, sum_by
 from reeltally.operators.counters import last_snapshots
+from reeltally.operators.sieve import KeySieve
 from reeltally.plans.maintenance.gains import Days, History, engagement_change
 from reeltally.plans.maintenance.scrapes import ScrapeIntake
 from reeltally.plans.maintenance.sightings import Sightings
@@ -62,6 +63,7 @@ def extend_report(
     progress: Progress,
     sales_days: Set[datetime.date | None] = frozenset(),
     settings: Settings = DEFAULTS,
+    has_current_revenue: Callable[[datetime.date | None], bool] = lambda day: True,
 ) -> None:
     """Add new snapshots to a stored report, rewriting only the days whose figures change.
 
@@ -73,13 +75,42 @@ def extend_report(
         progress: The note to store with the change, which must not be applied twice.
         sales_days: Days whose revenue has changed, too.
         settings: The settings that the report was built with.
+        has_current_revenue: Tells whether a stored day is known to agree with ``revenue_on``. If
+            so, only the channels that change are worked out again.
     """
     change = materialize(engagement_change(history, arrived), "report-change")
     days = distinct_values(change, "log_date") | sales_days
-    stored = report.read(days).select(*change.columns)
+    in_part = set(filter(has_current_revenue, days - sales_days))
+    whole, beside = days - in_part, report.read(in_part)
+    sieve = KeySieve(change, ["log_date", "channel_key"])
+    stored = report.read(whole).union(sieve.candidates(beside)).select(*change.columns)
+    revenue = revenue_on(whole).union(sieve.candidates(revenue_on(in_part)))
     totals = sum_by(stored.unionByName(change), EDITOR_DAY, ENGAGEMENT_TOTALS)
-    extended = complete_daily_report(totals, revenue_on(days), settings)
-    report.replace_partitions(extended, progress=progress)
+    extended = complete_daily_report(totals, revenue, settings)
+    report.replace_partitions(extended, progress=progress, kept=sieve.others(beside))
+
+
+class _DailyRevenue:
+    """The revenue that one update goes by. A day's is worked out when it is first asked for."""
+
+    def __init__(self, models: Models, is_in_report: bool):
+        self._models = models
+        self._is_in_report = is_in_report
+        self._days: set[datetime.date | None] = set()
+        self._rows = models.daily_revenue.limit(0)
+
+    def is_stored(self, day: datetime.date | None) -> bool:
+        """Tell whether this update has built or rewritten a day, and so given it this revenue."""
+        return self._is_in_report or day in self._days
+
+    def on(self, days: Days) -> DataFrame:
+        """Read the revenue per channel of some days that are being rewritten."""
+        missing = set(days) - self._days
+        if missing:
+            further = self._models.daily_revenue.filter(is_among("log_date", missing))
+            self._rows = self._rows.union(materialize(further, "revenue"))
+            self._days |= missing
+        return self._rows.filter(is_among("log_date", days))
 
 
 class StoredDailyReport:
@@ -109,8 +140,9 @@ class StoredDailyReport:
         The snapshots of ``models`` must be those that the report reflects. Of a delivery that
         comes again, only the rows that it did not hold before are added.
         """
+        revenue = _DailyRevenue(models, is_in_report=not self.report.exists())
         self.build(models)
-        self.intake.receive(scrapes, partial(self._apply, models))
+        self.intake.receive(scrapes, partial(self._apply, models, revenue))
 
     def backfill(self, models: Models, first: datetime.date, last: datetime.date) -> None:
         """Rebuild the days from ``first`` to ``last`` from the sources, and leave all others."""
@@ -133,7 +165,9 @@ class StoredDailyReport:
         counts = is_among("batch", list(map(int, self._applied())))
         return self._added.read(days).filter(counts).drop("batch")
 
-    def _apply(self, models: Models, day: datetime.date, accepted: DataFrame) -> None:
+    def _apply(
+        self, models: Models, revenue: _DailyRevenue, day: datetime.date, accepted: DataFrame
+    ) -> None:
         applied, delivery = self._applied(), day.isoformat()
         stats = stage_video_stats(accepted, models.rules, models.settings)
         fresh = stats.withColumn("delivery", F.lit(delivery))
@@ -142,9 +176,12 @@ class StoredDailyReport:
             fresh = fresh.exceptAll(earlier.filter(F.col("delivery") == delivery))
         arrived = materialize(fresh, "delivery")
 
-        def on_days(days: Days) -> DataFrame:
-            stored = models.stats.filter(is_among("log_date", days))
-            return stored.unionByName(self._counted(days).drop("delivery"))
+        def on_days(days: Days, sieve: KeySieve | None = None) -> DataFrame:
+            snapshots, added = models.source("video_snapshots"), self._counted(days)
+            if sieve:
+                snapshots, added = sieve.candidates(snapshots), sieve.candidates(added)
+            stored = stage_video_stats(snapshots, models.rules, models.settings)
+            return stored.filter(is_among("log_date", days)).unionByName(added.drop("delivery"))
 
         # An attempt that was stopped may have held other rows, so its number is not used again.
         batch, position = self._attempts.read().get("batch", 0) + 1, len(applied) + 1
@@ -155,9 +192,10 @@ class StoredDailyReport:
         self._sightings.add(position, arrived)
         extend_report(
             self.report,
-            History(self._sightings.before(position), on_days),
+            History(self._sightings.before(position), on_days, sieved_on_days=on_days),
             arrived,
-            lambda days: models.daily_revenue.filter(is_among("log_date", days)),
+            revenue.on,
             progress={"batches": {**applied, str(batch): delivery}},
             settings=models.settings,
+            has_current_revenue=revenue.is_stored,
         )

@@ -18,6 +18,7 @@ from reeltally.functions.metrics import engagement_gain
 from reeltally.operators.aggregates import EDITOR_DAY, ENGAGEMENT_TOTALS, new_video, sum_by
 from reeltally.operators.counters import VIDEO_DAY, counter_deltas, lag_counters
 from reeltally.operators.joins import join_null_safe
+from reeltally.operators.sieve import KeySieve
 from reeltally.plans.reports.staging import video_daily_deltas
 from reeltally.schemas import GAINS, TOTALS, VIDEO_STATS
 from reeltally.session import materialize
@@ -32,10 +33,18 @@ class History:
     Attributes:
         sightings: Each ``video_id`` with the ``days`` on which it was seen.
         on_days: Reads the snapshots of some days.
+        sieved_on_days: Reads just those that pass a sieve, if that is cheaper than sieving later.
     """
 
     sightings: DataFrame
     on_days: Callable[[Days], DataFrame]
+    sieved_on_days: Callable[[Days, KeySieve], DataFrame] | None = None
+
+    def candidates(self, days: Days, sieve: KeySieve) -> DataFrame:
+        """Read the snapshots of some days that pass a sieve of video days."""
+        if self.sieved_on_days:
+            return self.sieved_on_days(days, sieve)
+        return sieve.candidates(self.on_days(days))
 
 
 @dataclass(frozen=True)
@@ -54,10 +63,14 @@ class _Reach:
 
 
 def _find_reach(history: History, arrived: DataFrame) -> _Reach:
-    videos = arrived.select("video_id").distinct()
-    known = join_null_safe(history.sightings, videos, ["video_id"], "left_semi")
-    sightings = known.select("video_id", F.inline("days"), F.lit(False).alias("new")).unionByName(
-        arrived.select(*VIDEO_DAY, F.lit(True).alias("new"))
+    # A video that passes the sieve by chance has no new day, and so drops out below.
+    known = KeySieve(arrived, ["video_id"]).candidates(history.sightings)
+    fresh = arrived.select("video_id", F.array(F.struct("log_date")).alias("days")).distinct()
+    sightings = (
+        known.withColumn("new", F.lit(False))
+        .unionByName(fresh.withColumn("new", F.lit(True)))
+        .repartition("video_id")
+        .select("video_id", F.inline("days"), "new")
     )
     by_day = Window.partitionBy("video_id").orderBy(F.asc_nulls_last("log_date"))
     nearby = materialize(
@@ -70,11 +83,11 @@ def _find_reach(history: History, arrived: DataFrame) -> _Reach:
         "reach",
     )
     days = dict(nearby.groupBy("log_date").agg(F.max("changes")).collect())
-    on_those_days = history.on_days(days).select(*VIDEO_STATS)
+    candidates = history.candidates(days, KeySieve(nearby, VIDEO_DAY)).select(*VIDEO_STATS)
     return _Reach(
         changed=nearby.filter("changes").select(*VIDEO_DAY),
         days={day for day, changes in days.items() if changes},
-        neighbours=join_null_safe(on_those_days, nearby, VIDEO_DAY, "left_semi"),
+        neighbours=join_null_safe(candidates, nearby, VIDEO_DAY, "left_semi"),
     )
 
 

@@ -12,10 +12,11 @@ from reeltally.plans.maintenance.order_versions import VERSIONED, OrderHistory
 from reeltally.plans.maintenance.sales_ledger import SalesLedger
 from reeltally.plans.maintenance.scrapes import VideoDayStore
 from reeltally.plans.reports.models import Models
+from reeltally.session import tuned
 from reeltally.sources.partitioned import PartitionedTable
 from reeltally.sources.tables import SourceTables
-from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.tables import RUN_AT, append_rows, data_files, scraped, snapshot, write_tables
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_shuffled
+from tests.tables import RUN_AT, append_rows, data_files, sale, scraped, snapshot, write_tables
 
 DAYS = [date(2026, 4, 1) + timedelta(offset) for offset in range(6)]
 
@@ -94,6 +95,38 @@ def test_a_delivery_reads_only_its_own_and_its_neighbours_days(spark, tmp_path):
     assert [views_by_day(stored)[day] for day in DAYS] == [11, 10, 15, 1, 14, 10]
 
 
+def test_a_delivery_does_not_shuffle_the_snapshots_of_other_videos(spark, tmp_path):
+    history = [snapshot(f"v{n}", day, 10) for n in range(2000) for day in DAYS[:3]]
+    data_dir = write_tables(tmp_path / "data", video_snapshots=history)
+    tables, stored = SourceTables(spark, data_dir), StoredDailyReport(spark, f"{tmp_path}/report")
+
+    def deliver(row):
+        append_rows(data_dir, "video_scrapes", [scraped(row)])
+        stored.update(Models.of(tables), tables.read("video_scrapes"))
+
+    deliver(snapshot("v0", DAYS[2], 11))
+    late = snapshot("v1", DAYS[1], 15, loaded_at=RUN_AT + timedelta(1))
+    # Only the empty rules are then small enough to be broadcast, as with a large delivery.
+    with tuned(spark, "spark.sql.autoBroadcastJoinThreshold", 600):
+        assert rows_shuffled(spark, lambda: deliver(late)) < 500
+    assert views_by_day(stored) == {DAYS[0]: 20_000, DAYS[1]: 5, DAYS[2]: -4}
+
+
+def test_a_rewritten_day_gets_the_newest_revenue_of_all_its_channels(spark, tmp_path):
+    history = [snapshot(name, DAYS[0], 10, channel_name=name) for name in "ab"]
+    late = [
+        scraped(snapshot("a", DAYS[0], 10 + n, channel_name="a", loaded_at=RUN_AT + timedelta(n)))
+        for n in (1, 2)
+    ]
+    data_dir = write_tables(tmp_path / "data", video_snapshots=history, video_scrapes=late)
+    tables, stored = SourceTables(spark, data_dir), StoredDailyReport(spark, f"{tmp_path}/report")
+    stored.build(Models.of(tables))
+    append_rows(data_dir, "tiktok_sales", [sale("a", DAYS[0], 3), sale("b", DAYS[0], 4)])
+    stored.update(Models.of(tables), tables.read("video_scrapes"))
+    shown = stored.report.read().select("channel_key", "total_views", "revenue")
+    assert_same_rows(shown, [("a", 12, 3.0), ("b", 10, 4.0)])
+
+
 def test_a_backfill_replaces_exactly_its_range(spark, tmp_path):
     lasting = [snapshot("v", DAYS[0], 10), snapshot("v", DAYS[4], 100)]
     withdrawn = snapshot("w", DAYS[3], 1)
