@@ -42,6 +42,7 @@ _ONSET_CHARS = 3
 _COUNTS_HELD = 1 << 20
 _WEIGHT_BLOCKS = 512
 _UPDATES_PER_SUM = 256
+_RESULT_BYTES = 1 << 18
 _UPDATES = "block int, worker int, changes binary"
 
 
@@ -69,8 +70,9 @@ def _shared_slots(shape: ModelShape) -> int:
 def _onsets(vocabulary: pa.Array, shape: ModelShape) -> np.ndarray:
     """Give each word one of the shared slots, by how it begins."""
     beginnings = pc.utf8_slice_codeunits(vocabulary, 0, _ONSET_CHARS).dictionary_encode()
-    hashes = [zlib.crc32(beginning.encode()) for beginning in beginnings.dictionary.to_pylist()]
-    return (np.array(hashes) % _shared_slots(shape))[beginnings.indices.to_numpy()]
+    spellings = beginnings.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(zlib.crc32, spellings), np.int64, len(spellings))
+    return (hashes % _shared_slots(shape))[beginnings.indices.to_numpy()]
 
 
 @dataclass(frozen=True)
@@ -166,7 +168,7 @@ def _train_worker(
     rate: float,
 ) -> Iterator[Columns]:
     """Learn from a partition. Yield the changes in blocks, with a 1 after each row that changed."""
-    predictor = lexicon.value.predictor(start.value.copy())
+    predictor = lexicon.value.predictor(start.value)
     for batch in text_batches(batches):
         tokens = _tokens(batch["text"].fill_null(""))
         words = tokens.vocabulary_hashes().view(np.int64)
@@ -184,18 +186,22 @@ def _add_updates(updates: pa.Table) -> Columns:
     return updates["block"][:1], updates["worker"][:1], to_blobs(total, np.array([0, len(total)]))
 
 
-def _mixed(weights: np.ndarray, updates: DataFrame, workers: int) -> np.ndarray:
-    """Move each row by the mean change of the workers that changed it, summed in a tree."""
+def _mix_into(weights: np.ndarray, updates: DataFrame, workers: int) -> None:
+    """Move each row by the mean change of the workers that changed it, summed in a tree.
+
+    The collecting JVM copies a task's result several times over. So the sums come from many small
+    tasks, and as Arrow batches, which it passes on as they arrive.
+    """
     while workers > 1:
         workers = math.ceil(workers / _UPDATES_PER_SUM)
         fewer = updates.withColumn("worker", F.col("worker") % workers)
         updates = map_groups(fewer, ["block", "worker"], _add_updates, _UPDATES)
-    weights = weights.copy()
+    pieces = min(math.ceil(weights.nbytes / _RESULT_BYTES), _WEIGHT_BLOCKS)
+    totals = updates.repartition(pieces).toArrow()
     blocks = np.array_split(weights, _WEIGHT_BLOCKS)
-    for block, _, changes in updates.collect():
-        total = np.frombuffer(changes, np.float32).reshape(len(blocks[block]), -1)
+    for block, changes in zip(totals["block"].to_pylist(), totals["changes"]):
+        total = np.frombuffer(changes.as_buffer(), np.float32).reshape(len(blocks[block]), -1)
         blocks[block] += total[:, :-1] / np.maximum(total[:, -1:], 1)
-    return weights
 
 
 def train_language_model(
@@ -226,7 +232,7 @@ def train_language_model(
         train = partial(_train_worker, lexicon=lexicon, start=start, rate=schedule.rate)
         updates = map_batches(share.coalesce(workers), train, _UPDATES)
         with freeing_shuffles(spark):
-            weights = _mixed(weights, updates, workers)
+            _mix_into(weights, updates, workers)
         start.destroy()
     return LanguageModel(vocabulary, n_tokens, n_distinct, lexicon, weights)
 
@@ -268,6 +274,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     schema = "n_tokens long, log_per_mass double, log_masses double, tail array<long>"
     scored = map_texts(documents, ["doc_id"], start, schema)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+    weights.destroy()
 
     rare = scored.select("row", F.explode("tail").alias("word")).join(model.vocabulary, "word")
     found = rare.groupBy("row").agg(

@@ -10,6 +10,7 @@ language models" (2011).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,7 @@ from reeltally.llm.arrays import combine, ranges, scramble
 
 _STEP_CHOICES = 512
 _MAX_LOGIT = 60
+_CACHE_LINE_BYTES = 64
 # Stands in for a word that would lie before the start of its text.
 _NO_WORD = -1
 # The parts of a choice: which softmax makes it, its outcome, and each feature's row of weights.
@@ -47,14 +49,33 @@ class ModelShape:
         return np.zeros((1 << self.row_bits, self.classes), np.float32)
 
 
+def _aligned_copy(values: np.ndarray) -> np.ndarray:
+    """Copy an array to the start of a cache line, so that its rows span as few lines as can be."""
+    space = np.empty(values.nbytes + _CACHE_LINE_BYTES, np.uint8)
+    copy = np.ndarray(values.shape, values.dtype, space, -space.ctypes.data % _CACHE_LINE_BYTES)
+    copy[:] = values
+    return copy
+
+
+def _dealt(choices: np.ndarray) -> Iterator[np.ndarray]:
+    """Deal the columns out to steps in turn. One transposition spares each step a strided read."""
+    parts, count = choices.shape
+    steps = -(-count // _STEP_CHOICES)
+    padded = np.pad(choices, ((0, 0), (0, -count % _STEP_CHOICES)))
+    by_step = padded.reshape(parts, _STEP_CHOICES, steps).swapaxes(1, 2).copy()
+    for step in range(steps):
+        yield by_step[:, step, : len(range(step, count, steps))].astype(np.intp)
+
+
 class Predictor:
     """Scores and learns sequences of tokens, given each slot's share of the training tokens.
 
-    A token has the 64-bit hash of its word in ``words``, and that word's slot in ``slots``.
+    A token has the 64-bit hash of its word in ``words``, and that word's slot in ``slots``. The
+    predictor works on its own copy of the weights.
     """
 
     def __init__(self, shape: ModelShape, shares: np.ndarray, weights: np.ndarray):
-        self.weights = weights
+        self.weights = _aligned_copy(weights)
         self._shape = shape
         by_class = shares.reshape(shape.classes, shape.classes)
         totals = by_class.sum(axis=1, keepdims=True)
@@ -82,11 +103,8 @@ class Predictor:
         Where tokens of one step share a row, one of their updates takes effect, as in lock-free
         gradient descent. That keeps a frequent feature from overshooting.
         """
-        choices = self._choices(words, slots, bounds)
         whole_row = np.dtype((np.void, self.weights[0].nbytes))
-        steps = -(-choices.shape[1] // _STEP_CHOICES)
-        for start in range(steps):
-            step = choices[:, start::steps].astype(np.intp)
+        for step in _dealt(self._choices(words, slots, bounds)):
             active = self.weights.take(step[_ROWS], axis=0)
             gradient = self._odds(active, step[_SOFTMAX])
             gradient *= (rate / (gradient @ self._across_outcomes))[:, None]

@@ -1,14 +1,16 @@
 """The language model, against plain counts and on held-out texts."""
 
 import math
+import pickle
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
 
 from reeltally.llm.lm_scoring import Schedule, score_texts, train_language_model
-from reeltally.llm.maxent import ModelShape, Predictor
+from reeltally.llm.maxent import ModelShape, Predictor, _dealt
 from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, prose
 from tests.llm.plain import tokens_of
 
@@ -25,6 +27,14 @@ def test_the_outcomes_of_any_context_add_up_to_one():
     assert (10 ** scores[2::3]).sum() == pytest.approx(1, rel=1e-5)
 
 
+@pytest.mark.parametrize("count", [0, 2, 512, 514, 1024, 5000])
+def test_every_choice_is_dealt_to_one_step_in_turn(count):
+    choices = np.arange(8 * count, dtype=np.int32).reshape(8, count)
+    steps = math.ceil(count / 512)
+    expected = [choices[:, start::steps].tolist() for start in range(steps)]
+    assert [step.tolist() for step in _dealt(choices)] == expected
+
+
 @pytest.mark.parametrize("head_words", [0, 30, 100_000])
 def test_unigram_scores_are_exact_however_little_is_broadcast(spark, head_words):
     dice = random.Random(2)
@@ -77,3 +87,38 @@ def test_a_model_of_nothing_knows_no_word(spark):
     row = score_texts(documents(spark, ["two words"]), model).first()
     assert (row.n_tokens, row.n_known, row.unigram_score) == (3, 0, pytest.approx(0))
     assert score_texts(documents(spark, []), model).count() == 0
+
+
+@pytest.mark.parametrize("worker_tokens", [4_000_000, 1000])
+def test_weight_changes_are_collected_in_small_pieces(spark, monkeypatch, worker_tokens):
+    frame, sizes = type(spark.range(0)), []
+
+    def measuring(action):
+        def measured(rows):
+            sizes.extend(rows.rdd.glom().map(lambda part: len(pickle.dumps(part))).collect())
+            return action(rows)
+
+        return measured
+
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(frame, name, measuring(getattr(frame, name)))
+    dice = random.Random(4)
+    training = documents(spark, [prose(dice, 50) for _ in range(50)])
+    model = train_language_model(training, schedule=Schedule(1, worker_tokens))
+    assert sum(sizes) > model.weights.nbytes > 20 << 20
+    assert max(sizes) < 1 << 20
+
+
+def test_scoring_frees_its_copy_of_the_weights(spark, monkeypatch):
+    texts = documents(spark, ["one two", "two one"])
+    model = train_language_model(texts, SMALL, Schedule(rounds=1))
+    freed, destroy = [], Broadcast.destroy
+
+    def noted(shared):
+        freed.append(shared.value)
+        destroy(shared)
+
+    monkeypatch.setattr(Broadcast, "destroy", noted)
+    first, second = score_texts(texts, model), score_texts(texts, model)
+    assert np.array_equal(freed, [model.weights] * 2)
+    assert by_id(first) == by_id(second)
