upsert_video_snapshots: stage stored days once for all deliveries

Symptom: Every delivery scanned the stored days that it touches twice and staged a full copy of them, and late rows touch nearly every day.
Evidence: With 2.9 million snapshots and four deliveries the job read 38,133,538 rows in 39 scans and 59 stages, wrote 554 MB and shuffled 171 MB.
Fix: Match all waiting deliveries against the stored rows in one pass, noting from and until which delivery each row wins, and publish delivery by delivery from that one staged copy.
Effect: at 1 GB of input CPU 1572 -> 1273 s, shuffle 1.79 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 7.94 -> 5.32 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 8072 -> 6070 s, shuffle 10.81 -> 11.30 GB, spill 0.00 -> 0.00 GB, read 50.46 -> 33.74 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 268 -> 235 MB; with hot keys, at 1 GB of input CPU 1559 -> 1328 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 7.88 -> 5.28 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,7 +1,7 @@
 """Removing repeats.
 
-Every operator here thins out each group before the shuffle, so a key with very many copies sends
-at most a few rows per input partition to its task.
+Groups are thinned out before the shuffle, so a key with very many copies sends at most a few rows
+per input partition to its task.
 """
 
 from __future__ import annotations
@@ -28,12 +28,30 @@ def keep_first(rows: DataFrame, group: Keys, order: Keys) -> DataFrame:
     return top_per_group(rows, group, order, 1, "_place").drop("_place")
 
 
+def thin_hot_groups(rows: DataFrame, group: Sequence[str], order: Keys) -> DataFrame:
+    """Reduce each oversized group to its first row, and leave all other rows unshuffled."""
+    is_hot = find_hot_groups(rows, *group)
+    if is_hot is None:
+        return rows
+    return rows.filter(~is_hot).unionByName(keep_first(rows.filter(is_hot), group, order))
+
+
 def keep_first_in_ranges(rows: DataFrame, group: Sequence[str], order: Keys) -> DataFrame:
     """Keep each group's first row, in one shuffle that also leaves neighbouring groups together."""
-    is_hot = find_hot_groups(rows, *group)
-    if is_hot is not None:
-        rows = rows.filter(~is_hot).unionByName(keep_first(rows.filter(is_hot), group, order))
-    return keep_first(rows.repartitionByRange(*group), group, order)
+    return keep_first(thin_hot_groups(rows, group, order).repartitionByRange(*group), group, order)
+
+
+def keep_first_so_far(
+    rows: DataFrame, group: Sequence[str], order: Keys, turn: str, until: str
+) -> DataFrame:
+    """Keep each row that is its group's first among those of its own and all earlier turns.
+
+    The new column ``until`` holds the turn that brings a better row, if any. A group is sorted in
+    one task, so oversized ones should go through ``thin_hot_groups`` first.
+    """
+    better = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ended = rows.withColumn(until, F.min(turn).over(better))
+    return ended.filter(F.col(until).isNull() | (F.col(until) > F.col(turn)))
 
 
 def _without_id(*columns: str) -> Column:

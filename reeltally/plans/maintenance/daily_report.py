@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Callable, Set
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence, Set
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,7 +141,13 @@ class StoredDailyReport:
         """
         revenue = _DailyRevenue(models, is_in_report=not self.report.exists())
         self.build(models)
-        self.intake.receive(scrapes, partial(self._apply, models, revenue))
+
+        def apply(days: Sequence[datetime.date], accepted: DataFrame) -> Iterator[datetime.date]:
+            for day in days:
+                self._apply(models, revenue, day, accepted.filter(is_among("delivered_on", [day])))
+                yield day
+
+        self.intake.receive(scrapes, apply)
 
     def backfill(self, models: Models, first: datetime.date, last: datetime.date) -> None:
         """Rebuild the days from ``first`` to ``last`` from the sources, and leave all others."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,10 @@ from reeltally.plans.reports.staging import stage_video_stats
 from reeltally.rules import ChannelRules
 from reeltally.schemas import SOURCES, VIDEO_DAYS, VIDEO_SNAPSHOTS
 from reeltally.sources.folders import Bookmark
-from reeltally.sources.partitioned import BatchLog, PartitionedTable
+from reeltally.sources.partitioned import BatchLog, PartitionedTable, is_among
+
+# Takes the days of some deliveries, in order, and their accepted rows. Gives each day when done.
+ApplyDeliveries = Callable[[Sequence[datetime.date], DataFrame], Iterable[datetime.date]]
 
 _PARSERS = {"bigint": parse_count, "date": parse_iso_day}
 _DELIVERY = {"delivered_on": "date"}
@@ -45,6 +48,11 @@ def validate_scrapes(scrapes: DataFrame) -> DataFrame:
     return typed.select(*VIDEO_SNAPSHOTS, accepted, "bad_columns")
 
 
+def delivery_number(day: Column | str) -> Column:
+    """Number a delivery by its day, as ``date.toordinal`` does."""
+    return F.datediff(day, F.lit(datetime.date.min.isoformat())) + 1
+
+
 def _fingerprints(scrapes: DataFrame) -> dict[datetime.date, str]:
     """Sum up each delivery in a text that changes with its rows but not with their order."""
     row = F.xxhash64(F.to_json(F.struct(*SOURCES["video_scrapes"])), "loaded_at")
@@ -70,10 +78,8 @@ class ScrapeIntake:
         )
         self._settled = Bookmark(spark, f"{location}/settled")
 
-    def receive(
-        self, scrapes: DataFrame, apply: Callable[[datetime.date, DataFrame], None] | None = None
-    ) -> None:
-        """Store whole deliveries, and hand the accepted rows of each in turn to ``apply``.
+    def receive(self, scrapes: DataFrame, apply: ApplyDeliveries | None = None) -> None:
+        """Store whole deliveries, and hand their accepted rows to ``apply``.
 
         A delivery that went through before is skipped. One that has changed replaces its old self.
         """
@@ -87,9 +93,7 @@ class ScrapeIntake:
         accepted = validate_scrapes(scrapes).filter("accepted")
         self.quarantine.replace_partitions(rejected.withColumn("delivered_on", delivered_on), days)
         self.accepted.replace_partitions(accepted.withColumn("delivered_on", delivered_on), days)
-        for day in days:
-            if apply:
-                apply(day, self.accepted.read([day]))
+        for day in apply(days, self.accepted.read(days)) if apply else days:
             settled[day.isoformat()] = found[day]
             self._settled.update(**settled)
 
@@ -125,8 +129,13 @@ class VideoDayStore:
         """Validate the collector's rows and merge them, delivery by delivery."""
         lacks_key = F.col("video_id").isNull() | F.col("log_date").isNull()
 
-        def merge(day: datetime.date, accepted: DataFrame) -> None:
-            self.keyless.write(day.toordinal(), accepted.filter(lacks_key))
-            self.merge_looks(stage_video_stats(accepted, rules, settings, VIDEO_DAYS))
+        def merge(days: Sequence[datetime.date], accepted: DataFrame) -> Iterable[datetime.date]:
+            for day in days:
+                delivery = accepted.filter(is_among("delivered_on", [day]))
+                self.keyless.write(day.toordinal(), delivery.filter(lacks_key))
+            looks = stage_video_stats(accepted.filter(~lacks_key), rules, settings, VIDEO_DAYS)
+            turn = delivery_number(F.col("loaded_at").cast("date"))
+            self.days.upsert_in_turns(looks, VIDEO_DAY, latest_look_first(), turn)
+            return days
 
         self.intake.receive(scrapes, merge)

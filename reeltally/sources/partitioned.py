@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.operators.dedup import keep_first, keep_first_in_ranges
+from reeltally.operators.dedup import (
+    keep_first,
+    keep_first_in_ranges,
+    keep_first_so_far,
+    thin_hot_groups,
+)
 from reeltally.operators.joins import join_null_safe
 from reeltally.operators.projections import no_rows, typed_projection
 from reeltally.operators.sieve import KeySieve
@@ -21,6 +27,9 @@ Progress = Mapping[str, Any]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _READY, _APPLIED = "_READY", "_APPLIED"
+# In a change of several turns, a row is in the table from one turn until before another.
+_SINCE, _UNTIL = "_since", "_until"
+_LIFETIME = {_SINCE: "bigint", _UNTIL: "bigint"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 # A task sorts the rows that it copies by partition. Those of so much Parquet fit in memory.
@@ -185,12 +194,13 @@ class PartitionedTable:
             return
         self._finish_staged_changes()
         change = WorkFolder(self._staging)
-        clustered = self._stage(change, rows.select(*self.columns), kept)
+        lifetime = [name for name in _LIFETIME if name in rows.columns]
+        clustered = self._stage(change, rows.select(*self.columns, *lifetime), kept)
         emptied = set(partitions)
         if emptied:
             emptied -= distinct_values(self._staged_rows(change), self.partition_by)
         note = {"emptied": list(emptied), "progress": progress, "clustered": clustered}
-        change.write_note(_READY, note)
+        change.write_note(_READY, note | {"in_turns": bool(lifetime)})
         self._apply(change)
         change.remove()
 
@@ -236,6 +246,26 @@ class PartitionedTable:
             by_partition = list(dict.fromkeys([self.partition_by, *key]))
             self._create(keep_first_in_ranges(incoming, by_partition, order), clustered=True)
 
+    def upsert_in_turns(
+        self, changes: DataFrame, key: Sequence[str], prefer: Sequence[Column], turn: Column
+    ) -> None:
+        """Upsert changes by their ``turn``, a positive number, starting with the lowest.
+
+        The table goes through the same states as with one ``upsert`` per turn, but its rows are
+        read and staged once for all of them. A turn rewrites the partitions that it changes.
+        """
+        if self.partition_by not in key:
+            raise ValueError(f"the key must include {self.partition_by}")
+        if not self.exists():
+            self._create(no_rows(self.spark, self.columns))
+        incoming = changes.select(*self.columns, turn.cast("bigint").alias(_SINCE))
+        order = [*prefer, F.desc(_SINCE)]
+
+        def winners(both: DataFrame) -> DataFrame:
+            return keep_first_so_far(both.fillna({_SINCE: 0}), key, order, _SINCE, _UNTIL)
+
+        self.merge(thin_hot_groups(incoming, [*key, _SINCE], order), key, winners)
+
     def _create(
         self, rows: DataFrame, progress: Progress | None = None, clustered: bool = False
     ) -> None:
@@ -247,7 +277,7 @@ class PartitionedTable:
         if kept is None:
             rows.write.parquet(change.path, compression=self._compression)
             return False
-        both = kept.select(*self.columns).union(rows.hint("rebalance", self.partition_by))
+        both = union_all([kept.select(*self.columns), rows.hint("rebalance", self.partition_by)])
         with tuned(self.spark, *_COPY_SPLIT):
             both.write.parquet(change.path, compression=self._compression)
         return not _is_worth_compacting(kept.inputFiles(), change.size())
@@ -263,9 +293,26 @@ class PartitionedTable:
         else:
             _overwrite_evenly(rows, [self.partition_by], self.path, self._compression)
 
+    def _overwrite_in_turns(self, change: Folder, clustered: bool) -> None:
+        staged = self.spark.read.schema(ddl({**self.columns, **_LIFETIME})).parquet(change.path)
+        since, until = F.col(_SINCE), F.col(_UNTIL)
+        arrivals = staged.filter(since > 0).select(since, self.partition_by).distinct()
+        changed, last_turn = defaultdict(list), {}
+        for turn, partition in sorted(arrivals.collect(), key=lambda row: row[_SINCE]):
+            changed[turn].append(partition)
+            last_turn[partition] = turn
+        for turn, partitions in changed.items():
+            is_current = (since.isNull() | (since <= turn)) & (until.isNull() | (until > turn))
+            rows = staged.filter(is_among(self.partition_by, partitions) & is_current)
+            # Files that later turns replace are not worth compacting.
+            self._overwrite(rows.drop(*_LIFETIME), clustered or turn not in last_turn.values())
+
     def _apply(self, change: Folder) -> None:
         note = change.read_note(_READY)
-        self._overwrite(self._staged_rows(change), note.get("clustered", False))
+        if note.get("in_turns"):
+            self._overwrite_in_turns(change, note["clustered"])
+        else:
+            self._overwrite(self._staged_rows(change), note.get("clustered", False))
         for value in note["emptied"]:
             partition = _partition_folder(self.partition_by, value)
             if self._rows.holds(partition):

@@ -121,8 +121,7 @@ def plans_run(spark: SparkSession) -> Iterator[list[str]]:
     plans += [run.physicalPlanDescription() for run in since]
 
 
-def rows_shuffled(spark: SparkSession, run: Callable[[], object]) -> int:
-    """Count the rows that the jobs of a call write to shuffles."""
+def _stages_run(spark: SparkSession, run: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -133,4 +132,14 @@ def rows_shuffled(spark: SparkSession, run: Callable[[], object]) -> int:
     tracker, store = context.statusTracker(), spark._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
+
+
+def rows_shuffled(spark: SparkSession, run: Callable[[], object]) -> int:
+    """Count the rows that the jobs of a call write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_run(spark, run))
+
+
+def rows_read(spark: SparkSession, run: Callable[[], object]) -> int:
+    """Count the rows that the jobs of a call read from files."""
+    return sum(stage.inputRecords() for stage in _stages_run(spark, run))

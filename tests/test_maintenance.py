@@ -15,7 +15,7 @@ from reeltally.plans.reports.models import Models
 from reeltally.session import tuned
 from reeltally.sources.partitioned import PartitionedTable
 from reeltally.sources.tables import SourceTables
-from tests.comparison import assert_matches_sql, assert_same_rows, rows_shuffled
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_read, rows_shuffled
 from tests.tables import RUN_AT, append_rows, data_files, sale, scraped, snapshot, write_tables
 
 DAYS = [date(2026, 4, 1) + timedelta(offset) for offset in range(6)]
@@ -156,6 +156,26 @@ def test_video_days_do_not_depend_on_the_order_of_merges(spark, tables, tmp_path
     assert store.keyless.read().count() > 0
 
 
+def test_deliveries_share_one_staged_copy_of_the_video_days(spark, tmp_path):
+    history = [snapshot(f"v{n}", DAYS[0], 10) for n in range(5000)]
+    late = [scraped(snapshot("v0", DAYS[0], n, loaded_at=RUN_AT + timedelta(n))) for n in (1, 2, 3)]
+    data_dir = write_tables(tmp_path / "data", video_snapshots=history, video_scrapes=late)
+    tables, store = SourceTables(spark, data_dir), VideoDayStore(spark, f"{tmp_path}/days")
+    store.merge_looks(Models.of(tables).looks)
+    read = rows_read(spark, lambda: store.merge_scrapes(tables.read("video_scrapes"), tables.rules))
+    assert read < (len(late) + 2.1) * len(history)
+    assert_same_rows(store.days.read().groupBy("total_views").count(), [(3, 1), (10, 4999)])
+
+
+def test_a_merge_that_stopped_between_deliveries_is_finished(spark, tables, tmp_path, stop_at):
+    store, scrapes = VideoDayStore(spark, str(tmp_path)), tables.read("video_scrapes")
+    store.merge_looks(Models.of(tables).looks)
+    with stop_at(store.days, "_overwrite", call=2):
+        store.merge_scrapes(scrapes, tables.rules)
+    store.merge_scrapes(scrapes, tables.rules)
+    assert_matches_sql(store.days.read(), plain_sql("upsert_video_snapshots"), tables.folder)
+
+
 def test_merging_a_snapshot_again_changes_no_order(spark, tables, tmp_path, stop_at):
     ledger = SalesLedger(spark, str(tmp_path))
     ledger.start_from(tables.read("tiktok_sales"), tables.read("instagram_sales"))

@@ -1,6 +1,7 @@
 """Merges into partitioned tables move only the rows that they concern."""
 
 from datetime import date
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from reeltally.operators import sieve
 from reeltally.operators.skew import HOT_GROUP_ROWS
 from reeltally.session import materialize
 from reeltally.sources.partitioned import PartitionedTable
-from tests.comparison import assert_same_rows, rows_shuffled
-from tests.tables import data_files, frame
+from tests.comparison import assert_same_rows, in_order, rows_of, rows_shuffled
+from tests.tables import april, data_files, frame
 
 DAY = date(2026, 4, 1)
 NOTES = {"id": "bigint", "day": "date", "note": "string"}
@@ -61,6 +62,42 @@ def test_copies_of_one_key_are_thinned_before_a_load_shuffles(spark, table):
     assert_same_rows(table.read(), [(0, DAY, "0"), (1, DAY, "1")])
 
 
+def test_turns_take_the_table_through_the_states_of_single_upserts(spark, table, monkeypatch):
+    pick, ids, days = Random(0).choice, [None, *range(5)], [None, DAY, april(2)]
+    # Notes of one length tie, and their letter shows which turn they came in.
+    turns = [
+        [(pick(ids), pick(days), pick([None, "", letter, letter * 2])) for _ in range(15)]
+        for letter in "abcd"
+    ]
+    best, expected = {}, []
+    for rows in turns:
+        for row in rows:
+            rivals = (row, best.get(row[:2], row))
+            best[row[:2]] = max(rivals, key=lambda r: -1 if r[2] is None else len(r[2]))
+        expected.append(in_order(best.values()))
+
+    longest, overwrite, states = [F.length("note").desc_nulls_last()], table._overwrite, []
+
+    def overwrite_and_look(*args):
+        overwrite(*args)
+        states.append(rows_of(spark.read.parquet(table.path).select(*NOTES)))
+
+    monkeypatch.setattr(table, "_overwrite", overwrite_and_look)
+    table.upsert(frame(spark, turns[0], **NOTES), KEY, longest)
+    later = frame(spark, [(*row, n) for n in (3, 1, 2) for row in turns[n]], **NOTES, turn="int")
+    table.upsert_in_turns(later, KEY, longest, F.col("turn"))
+    table.upsert_in_turns(later.limit(0), KEY, longest, F.col("turn"))
+    assert states == expected
+
+
+def test_copies_of_one_key_are_thinned_before_turns_shuffle(spark, table):
+    row = {"note": F.col("id").cast("string"), "id": F.lit(1).cast("bigint"), "day": F.lit(DAY)}
+    copies = materialize(spark.range(3 * HOT_GROUP_ROWS).withColumns(row), "copies")
+    first, turn = [F.asc("note")], F.lit(1)
+    assert rows_shuffled(spark, lambda: table.upsert_in_turns(copies, KEY, first, turn)) < 1000
+    assert_same_rows(table.read(), [(1, DAY, "0")])
+
+
 def test_an_overfull_sieve_loses_no_row(spark, monkeypatch):
     monkeypatch.setattr(sieve, "_WORDS", 2)
     rows, wanted = spark.range(1000), sieve.KeySieve(spark.range(50), ["id"])
