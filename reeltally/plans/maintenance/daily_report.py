@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Callable, Iterator, Sequence, Set
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,13 @@ from reeltally.operators.aggregates import EDITOR_DAY, ENGAGEMENT_TOTALS, sum_by
 from reeltally.operators.counters import last_snapshots
 from reeltally.operators.sieve import KeySieve
 from reeltally.plans.maintenance.gains import Days, History, engagement_change
-from reeltally.plans.maintenance.scrapes import ScrapeIntake
+from reeltally.plans.maintenance.scrapes import ScrapeIntake, delivery_number
 from reeltally.plans.maintenance.sightings import Sightings
 from reeltally.plans.reports.facts import complete_daily_report, daily_performance
 from reeltally.plans.reports.models import Models
 from reeltally.plans.reports.staging import stage_video_stats, video_daily_deltas
 from reeltally.schemas import DAILY_PERFORMANCE, VIDEO_STATS
-from reeltally.session import materialize
+from reeltally.session import materialize, scratch_folder
 from reeltally.sources.folders import Bookmark
 from reeltally.sources.partitioned import (
     DayLog,
@@ -29,6 +30,8 @@ from reeltally.sources.partitioned import (
     is_among,
 )
 
+_ADDED = VIDEO_STATS | {"delivery": "string"}
+
 
 def report_table(spark: SparkSession, location: str) -> PartitionedTable:
     """Open a stored daily performance report."""
@@ -56,8 +59,7 @@ def report_for_range(
 
 def extend_report(
     report: PartitionedTable,
-    history: History,
-    arrived: DataFrame,
+    change: DataFrame,
     revenue_on: Callable[[Days], DataFrame],
     progress: Progress,
     sales_days: Set[datetime.date | None] = frozenset(),
@@ -67,9 +69,8 @@ def extend_report(
     """Add new snapshots to a stored report, rewriting only the days whose figures change.
 
     Args:
-        report: The report over ``history``.
-        history: The staged snapshots that it counts so far.
-        arrived: The new staged snapshots. They are read several times.
+        report: The report over the snapshots so far.
+        change: The ``engagement_change`` of their next turn. It is read several times.
         revenue_on: Reads all revenue so far of some days, per day and channel.
         progress: The note to store with the change, which must not be applied twice.
         sales_days: Days whose revenue has changed, too.
@@ -77,7 +78,7 @@ def extend_report(
         has_current_revenue: Tells whether a stored day is known to agree with ``revenue_on``. If
             so, only the channels that change are worked out again.
     """
-    change = materialize(engagement_change(history, arrived), "report-change")
+    change = change.drop("turn")
     days = distinct_values(change, "log_date") | sales_days
     in_part = set(filter(has_current_revenue, days - sales_days))
     whole, beside = days - in_part, report.read(in_part)
@@ -89,14 +90,20 @@ def extend_report(
     report.replace_partitions(extended, progress=progress, kept=sieve.others(beside))
 
 
+def _materialize_by_turn(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once into scratch space, so that a turn can be read without the others."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.partitionBy("turn").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 class _DailyRevenue:
-    """The revenue that one update goes by. A day's is worked out when it is first asked for."""
+    """The revenue that one update goes by, worked out once for all the days that it changes."""
 
-    def __init__(self, models: Models, is_in_report: bool):
-        self._models = models
+    def __init__(self, models: Models, days: Days, is_in_report: bool):
         self._is_in_report = is_in_report
         self._days: set[datetime.date | None] = set()
-        self._rows = models.daily_revenue.limit(0)
+        self._rows = materialize(models.daily_revenue.filter(is_among("log_date", days)), "revenue")
 
     def is_stored(self, day: datetime.date | None) -> bool:
         """Tell whether this update has built or rewritten a day, and so given it this revenue."""
@@ -104,11 +111,7 @@ class _DailyRevenue:
 
     def on(self, days: Days) -> DataFrame:
         """Read the revenue per channel of some days that are being rewritten."""
-        missing = set(days) - self._days
-        if missing:
-            further = self._models.daily_revenue.filter(is_among("log_date", missing))
-            self._rows = self._rows.union(materialize(further, "revenue"))
-            self._days |= missing
+        self._days.update(days)
         return self._rows.filter(is_among("log_date", days))
 
 
@@ -123,8 +126,7 @@ class StoredDailyReport:
     def __init__(self, spark: SparkSession, location: str):
         self.report = report_table(spark, location)
         self.intake = ScrapeIntake(spark, location)
-        columns = VIDEO_STATS | {"delivery": "string"}
-        self._added = DayLog(spark, f"{location}/added_snapshots", columns)
+        self._added = DayLog(spark, f"{location}/added_snapshots", _ADDED)
         self._sightings = Sightings(spark, f"{location}/sightings")
         self._attempts = Bookmark(spark, f"{location}/attempts")
 
@@ -139,15 +141,9 @@ class StoredDailyReport:
         The snapshots of ``models`` must be those that the report reflects. Of a delivery that
         comes again, only the rows that it did not hold before are added.
         """
-        revenue = _DailyRevenue(models, is_in_report=not self.report.exists())
+        is_new = not self.report.exists()
         self.build(models)
-
-        def apply(days: Sequence[datetime.date], accepted: DataFrame) -> Iterator[datetime.date]:
-            for day in days:
-                self._apply(models, revenue, day, accepted.filter(is_among("delivered_on", [day])))
-                yield day
-
-        self.intake.receive(scrapes, apply)
+        self.intake.receive(scrapes, partial(self._apply, models, is_new))
 
     def backfill(self, models: Models, first: datetime.date, last: datetime.date) -> None:
         """Rebuild the days from ``first`` to ``last`` from the sources, and leave all others."""
@@ -170,16 +166,21 @@ class StoredDailyReport:
         counts = is_among("batch", list(map(int, self._applied())))
         return self._added.read(days).filter(counts).drop("batch")
 
-    def _apply(
-        self, models: Models, revenue: _DailyRevenue, day: datetime.date, accepted: DataFrame
-    ) -> None:
-        applied, delivery = self._applied(), day.isoformat()
-        stats = stage_video_stats(accepted, models.rules, models.settings)
-        fresh = stats.withColumn("delivery", F.lit(delivery))
-        if delivery in applied.values():
-            earlier = self._counted(distinct_values(accepted, "log_date"))
-            fresh = fresh.exceptAll(earlier.filter(F.col("delivery") == delivery))
-        arrived = materialize(fresh, "delivery")
+    def _uncounted(
+        self, models: Models, days: Sequence[datetime.date], accepted: DataFrame
+    ) -> DataFrame:
+        """Stage the rows of some deliveries that the report lacks, each delivery as a ``turn``."""
+        delivery, applied = F.col("delivery"), self._applied().values()
+        named = accepted.withColumn("delivery", F.col("delivered_on").cast("string"))
+        fresh = stage_video_stats(named, models.rules, models.settings, _ADDED)
+        again = [day.isoformat() for day in days if day.isoformat() in applied]
+        if again:
+            earlier = self._counted(distinct_values(named.filter(delivery.isin(again)), "log_date"))
+            fresh = fresh.exceptAll(earlier.filter(delivery.isin(again)))
+        return fresh.withColumn("turn", delivery_number(delivery.cast("date")))
+
+    def _history(self, models: Models) -> History:
+        """Open the snapshots that the report counts now."""
 
         def on_days(days: Days, sieve: KeySieve | None = None) -> DataFrame:
             snapshots, added = models.source("video_snapshots"), self._counted(days)
@@ -188,19 +189,31 @@ class StoredDailyReport:
             stored = stage_video_stats(snapshots, models.rules, models.settings)
             return stored.filter(is_among("log_date", days)).unionByName(added.drop("delivery"))
 
-        # An attempt that was stopped may have held other rows, so its number is not used again.
-        batch, position = self._attempts.read().get("batch", 0) + 1, len(applied) + 1
-        self._attempts.update(batch=batch)
-        self._added.write(batch, arrived)
         if not self._sightings.has(0):
             self._sightings.add(0, models.stats)
-        self._sightings.add(position, arrived)
-        extend_report(
-            self.report,
-            History(self._sightings.before(position), on_days, sieved_on_days=on_days),
-            arrived,
-            revenue.on,
-            progress={"batches": {**applied, str(batch): delivery}},
-            settings=models.settings,
-            has_current_revenue=revenue.is_stored,
-        )
+        sightings = self._sightings.before(len(self._applied()) + 1)
+        return History(sightings, on_days, sieved_on_days=on_days)
+
+    def _apply(
+        self, models: Models, is_new: bool, days: Sequence[datetime.date], accepted: DataFrame
+    ) -> Iterator[datetime.date]:
+        """Work out all deliveries' changes in one pass over the sources, and store each in turn."""
+        arrived = _materialize_by_turn(self._uncounted(models, days, accepted), "deliveries")
+        changes = _materialize_by_turn(engagement_change(self._history(models), arrived), "changes")
+        revenue = _DailyRevenue(models, distinct_values(changes, "log_date"), is_in_report=is_new)
+        for day in days:
+            applied, is_own = self._applied(), F.col("turn") == day.toordinal()
+            # A stopped attempt may have held other rows, so its number is not used again.
+            batch = self._attempts.read().get("batch", 0) + 1
+            self._attempts.update(batch=batch)
+            self._added.write(batch, arrived.filter(is_own))
+            self._sightings.add(len(applied) + 1, arrived.filter(is_own))
+            extend_report(
+                self.report,
+                changes.filter(is_own),
+                revenue.on,
+                progress={"batches": {**applied, str(batch): day.isoformat()}},
+                settings=models.settings,
+                has_current_revenue=revenue.is_stored,
+            )
+            yield day

@@ -3,6 +3,9 @@
 A gain depends only on the snapshot before it. New snapshots therefore change a video's gains on
 their own days and on the next day it was seen, and need the day before to do so. An index of each
 video's days tells which days those are, and no other day of the history is read.
+
+New snapshots come in turns with positive numbers. Each turn is measured against the history and
+the turns before it, and all of them share one pass over the history.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ import datetime
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.metrics import engagement_gain
@@ -25,6 +28,9 @@ from reeltally.session import materialize
 
 Days = Collection[datetime.date | None]
 
+# The number of the null day, which sorts after every date.
+_UNDATED = 1 << 31
+
 
 @dataclass(frozen=True)
 class History:
@@ -54,7 +60,7 @@ class _Reach:
     Attributes:
         changed: The video days whose gains may change.
         days: Their days.
-        neighbours: The old snapshots of those video days, and of the ones just before.
+        neighbours: For each ``turn``, the older snapshots of its video days and those just before.
     """
 
     changed: DataFrame
@@ -62,39 +68,63 @@ class _Reach:
     neighbours: DataFrame
 
 
-def _find_reach(history: History, arrived: DataFrame) -> _Reach:
+def _day_number(day: Column) -> Column:
+    return F.coalesce(F.unix_date(day), F.lit(_UNDATED))
+
+
+def _nearby_days(sightings: DataFrame, arrived: DataFrame) -> DataFrame:
+    """List the video days whose gains each turn ``changes``, and those that precede them."""
     # A video that passes the sieve by chance has no new day, and so drops out below.
-    known = KeySieve(arrived, ["video_id"]).candidates(history.sightings)
-    fresh = arrived.select("video_id", F.array(F.struct("log_date")).alias("days")).distinct()
-    sightings = (
-        known.withColumn("new", F.lit(False))
-        .unionByName(fresh.withColumn("new", F.lit(True)))
-        .repartition("video_id")
-        .select("video_id", F.inline("days"), "new")
+    known = KeySieve(arrived, ["video_id"]).candidates(sightings).withColumn("turn", F.lit(0))
+    own_days = F.collect_set(F.struct("log_date")).alias("days")
+    so_far = Window.partitionBy("video_id").orderBy("turn")
+    new_days = (
+        known.unionByName(arrived.groupBy("video_id", "turn").agg(own_days))
+        .withColumn("days", F.transform("days.log_date", _day_number))
+        .withColumn("seen", F.array_distinct(F.flatten(F.collect_list("days").over(so_far))))
+        .filter("turn > 0")
+        .withColumn("day", F.explode("days"))
     )
-    by_day = Window.partitionBy("video_id").orderBy(F.asc_nulls_last("log_date"))
-    nearby = materialize(
-        sightings.groupBy(*VIDEO_DAY)
-        .agg(F.max("new").alias("new"))
-        .withColumn("changes", F.col("new") | F.lag("new", default=False).over(by_day))
-        .withColumn("precedes", F.lead("new", default=False).over(by_day))
-        .filter(F.col("changes") | F.col("precedes"))
-        .select(*VIDEO_DAY, "changes"),
-        "reach",
+    day, number = F.col("day"), F.col("number")
+    before = F.array_max(F.filter("seen", lambda other: other < day))
+    after = F.array_min(F.filter("seen", lambda other: other > day))
+    around = F.stack(F.lit(3), before, F.lit(False), day, F.lit(True), after, F.lit(True))
+    return (
+        new_days.select("video_id", "turn", around.alias("number", "changes"))
+        .filter(number.isNotNull())
+        .withColumn("log_date", F.when(number < _UNDATED, F.date_from_unix_date(number)))
+        .groupBy("turn", *VIDEO_DAY)
+        .agg(F.max("changes").alias("changes"))
     )
-    days = dict(nearby.groupBy("log_date").agg(F.max("changes")).collect())
-    candidates = history.candidates(days, KeySieve(nearby, VIDEO_DAY)).select(*VIDEO_STATS)
+
+
+def _find_reach(history: History, arrived: DataFrame) -> _Reach:
+    nearby = materialize(_nearby_days(history.sightings, arrived), "reach")
+    reached = nearby.groupBy("log_date").agg(F.max("changes"), F.max("turn")).collect()
+    days = {day: changes for day, changes, _ in reached}
+    last_turn = max((turn for *_, turn in reached), default=0)
+    stored = history.candidates(days, KeySieve(nearby, VIDEO_DAY))
+    candidates = stored.select(*VIDEO_STATS, F.lit(0).alias("came_in")).union(
+        arrived.filter(F.col("turn") < last_turn).select(*VIDEO_STATS, "turn")
+    )
+    neighbours = join_null_safe(candidates, nearby, VIDEO_DAY).filter("came_in < turn")
     return _Reach(
         changed=nearby.filter("changes").select(*VIDEO_DAY),
         days={day for day, changes in days.items() if changes},
-        neighbours=join_null_safe(candidates, nearby, VIDEO_DAY, "left_semi"),
+        neighbours=neighbours.select(*VIDEO_STATS, "turn"),
     )
 
 
+def in_one_turn(arrived: DataFrame) -> DataFrame:
+    """Mark new snapshots as having come together."""
+    return arrived.withColumn("turn", F.lit(1))
+
+
 def corrected_days(gains: History, arrived: DataFrame) -> DataFrame:
     """Give all rows, old and new, of the days of a gains table that new snapshots affect."""
-    reach = _find_reach(gains, arrived)
-    measured = video_daily_deltas(reach.neighbours.unionByName(arrived.select(*VIDEO_STATS)))
+    reach = _find_reach(gains, in_one_turn(arrived))
+    neighbours = reach.neighbours.drop("turn")
+    measured = video_daily_deltas(neighbours.unionByName(arrived.select(*VIDEO_STATS)))
     corrected = join_null_safe(measured, reach.changed, VIDEO_DAY, "left_semi")
     beside = gains.on_days(reach.days)
     unchanged = join_null_safe(beside, reach.changed, VIDEO_DAY, "left_anti")
@@ -102,19 +132,19 @@ def corrected_days(gains: History, arrived: DataFrame) -> DataFrame:
 
 
 def engagement_change(history: History, arrived: DataFrame) -> DataFrame:
-    """Give what new snapshots add to, or take from, the totals per day, channel and editor.
+    """Give what each ``turn`` of new snapshots adds to the totals per day, channel and editor.
 
     The totals are sums over videos, so the change is that of the neighbouring snapshots alone:
     their gains with the new ones (``sign`` 1) less their gains without (``sign`` -1). Where one of
     them is measured against the wrong predecessor, it is so on both sides.
     """
-    sign = F.col("sign")
+    sign, group = F.col("sign"), ["turn", *EDITOR_DAY]
     neighbours = materialize(_find_reach(history, arrived).neighbours, "neighbours")
     sides = neighbours.withColumn("sign", F.explode(F.lit([1, -1]))).unionByName(
-        arrived.select(*VIDEO_STATS, F.lit(1).alias("sign"))
+        arrived.select(*VIDEO_STATS, "turn", F.lit(1).alias("sign"))
     )
-    deltas = counter_deltas(lag_counters(sides, key=["video_id", "sign"]))
-    per_video = deltas.groupBy(*EDITOR_DAY, new_video().alias("new_video")).agg(
+    deltas = counter_deltas(lag_counters(sides, key=["video_id", "turn", "sign"]))
+    per_video = deltas.groupBy(*group, new_video().alias("new_video")).agg(
         *[F.sum(sign * F.col(gain)).alias(total) for gain, total in zip(GAINS, TOTALS)],
         F.sum(sign * engagement_gain()).alias("total_engagement"),
         F.sum(sign).alias("snapshots"),
@@ -122,5 +152,5 @@ def engagement_change(history: History, arrived: DataFrame) -> DataFrame:
     )
     counts_as_new = (F.col("new_video").isNotNull() & F.col("unseen")).cast("int")
     measures = [*ENGAGEMENT_TOTALS, "snapshots"]
-    change = sum_by(per_video.withColumn("new_videos", counts_as_new), EDITOR_DAY, measures)
+    change = sum_by(per_video.withColumn("new_videos", counts_as_new), group, measures)
     return change.filter(" OR ".join(f"{name} != 0" for name in measures)).drop("snapshots")

@@ -16,7 +16,13 @@ from reeltally.operators.counters import TIE_BREAKERS
 from reeltally.operators.projections import filter_published
 from reeltally.operators.unions import union_labelled
 from reeltally.plans.maintenance.daily_report import extend_report, report_table
-from reeltally.plans.maintenance.gains import Days, History, corrected_days
+from reeltally.plans.maintenance.gains import (
+    Days,
+    History,
+    corrected_days,
+    engagement_change,
+    in_one_turn,
+)
 from reeltally.plans.maintenance.sightings import Sightings
 from reeltally.plans.reports.facts import daily_performance, posting_quota, with_quota_status
 from reeltally.plans.reports.staging import POST, stage_sales, stage_video_stats, video_daily_deltas
@@ -168,8 +174,9 @@ class LiveDailyPerformance(LiveJob):
 
         if self._report.exists():
             history = History(sightings.before(number), earlier_on)
+            change = materialize(engagement_change(history, in_one_turn(arrived)), "report-change")
             sold_on = distinct_values(sold, "log_date")
-            extend_report(self._report, history, arrived, revenue_on, progress, sold_on, settings)
+            extend_report(self._report, change, revenue_on, progress, sold_on, settings)
         else:
             opening = daily_performance(video_daily_deltas(arrived), sold, settings)
             self._report.replace_partitions(opening, progress=progress)

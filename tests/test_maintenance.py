@@ -1,6 +1,7 @@
 """The incremental jobs end in the same state however their input is cut, repeated or stopped."""
 
 from datetime import date, timedelta
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,6 +113,54 @@ def test_a_delivery_does_not_shuffle_the_snapshots_of_other_videos(spark, tmp_pa
     assert views_by_day(stored) == {DAYS[0]: 20_000, DAYS[1]: 5, DAYS[2]: -4}
 
 
+def test_deliveries_share_one_pass_over_the_snapshots(spark, tmp_path):
+    history = [snapshot(f"v{n}", day, 10) for n in range(2000) for day in DAYS[:3]]
+    late = [
+        scraped(snapshot("v0", DAYS[1], 11 + n, loaded_at=RUN_AT + timedelta(n))) for n in range(3)
+    ]
+    data_dir = write_tables(tmp_path / "data", video_snapshots=history, video_scrapes=late[:1])
+    tables, stored = SourceTables(spark, data_dir), StoredDailyReport(spark, f"{tmp_path}/report")
+
+    def update():
+        stored.update(Models.of(tables), tables.read("video_scrapes"))
+
+    update()
+    append_rows(data_dir, "video_scrapes", late[1:])
+    assert rows_read(spark, update) < 2 * len(history)
+    assert views_by_day(stored) == {DAYS[0]: 20_000, DAYS[1]: 3, DAYS[2]: -3}
+
+
+def test_the_report_is_right_after_every_delivery_of_odd_rows(spark, tmp_path, monkeypatch):
+    pick, videos = Random(0).choice, [None, "", *"abcdefgh"]
+
+    def odd_row(days_later):
+        return snapshot(
+            pick(videos),
+            pick([None, *DAYS]),
+            pick([None, 0, 5, 40, 300]),
+            editor_name=pick([None, "A"]),
+            published_date=pick([None, *DAYS[:2]]),
+            loaded_at=RUN_AT + timedelta(days_later),
+        )
+
+    loads = [[odd_row(n) for _ in range(12)] + [odd_row(n)] * 2 for n in range(4)]
+    rejected = scraped(odd_row(4)) | {"view_count": "1.2K"}
+    scrapes = [*(scraped(row) for rows in loads[1:] for row in rows), rejected]
+    data_dir = write_tables(tmp_path / "data", video_snapshots=loads[0], video_scrapes=scrapes)
+    so_far, awaited = write_tables(tmp_path / "so_far", video_snapshots=loads[0]), [*loads[1:], []]
+    stored, models = StoredDailyReport(spark, str(tmp_path)), Models.from_folder(spark, data_dir)
+    apply = stored.report._apply
+
+    def apply_and_compare(change):
+        apply(change)
+        append_rows(so_far, "video_snapshots", awaited.pop(0))
+        assert_matches_sql(stored.report.read(), plain_sql("daily_performance"), so_far)
+
+    monkeypatch.setattr(stored.report, "_apply", apply_and_compare)
+    stored.update(models, models.source("video_scrapes"))
+    assert not awaited
+
+
 def test_a_rewritten_day_gets_the_newest_revenue_of_all_its_channels(spark, tmp_path):
     history = [snapshot(name, DAYS[0], 10, channel_name=name) for name in "ab"]
     late = [
